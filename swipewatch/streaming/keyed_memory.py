@@ -1,0 +1,113 @@
+"""Run trackers over a stream, with each key's memory in Spark's state store.
+
+Spark allows one such operator per query, so all trackers share one state row. A key's rows of one micro-batch pass
+through one task; the sources bound how many that can be.
+"""
+
+import json
+from collections.abc import Iterable, Iterator, Mapping
+from dataclasses import dataclass
+from datetime import timedelta
+from itertools import pairwise
+
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+from pyspark.sql.types import StructField, StructType
+
+from swipewatch.functions.times import micros
+from swipewatch.operators.trackers import Tracker, TrackerSet
+from swipewatch.operators.tracking import MEMORY
+
+_SEED = "_seed"
+
+
+@dataclass(frozen=True)
+class IdleExpiry:
+    """Forget a key once the timestamp column ``clock`` has moved on by more than ``after`` without a row of it.
+
+    ``disorder`` is the most that the clock ever runs backwards in the stream. It becomes the watermark delay, so it
+    must not be too small: Spark drops rows that are behind the watermark.
+    """
+
+    after: timedelta
+    disorder: timedelta = timedelta(hours=1)
+    clock: str = "received_at"
+
+
+def track_stream(
+    stream: DataFrame,
+    key: str,
+    order: str,
+    trackers: Mapping[str, Tracker],
+    seeds: DataFrame | None = None,
+    expiry: IdleExpiry | None = None,
+) -> DataFrame:
+    """Add one struct column per tracker, like ``Sequences.track``. Within a batch, rows are taken in ``order``.
+
+    ``seeds`` is a stream of keys with a ``memory`` to start from; it must arrive whole in the first batch.
+    """
+    tracker_set = TrackerSet(trackers)
+    # pandas holds timestamps only for a few centuries and converts them slowly, so they cross as numbers.
+    timestamps = [name for name, kind in stream.dtypes if kind == "timestamp"]
+    rows = stream.withColumns({name: F.unix_micros(name) for name in timestamps})
+    passed = rows.columns
+    output_type = StructType([StructField(field.name, field.dataType) for field in rows.schema] + tracker_set.output_fields)
+    state_type = StructType().add(MEMORY, tracker_set.memory_type).add("last_seen", "long")
+
+    if expiry:
+        # The first watermark is the start of 1970, and only later rows are safe from it.
+        clock = F.timestamp_micros(F.greatest(expiry.clock, F.lit(1000)))
+        delay = expiry.disorder + timedelta(seconds=1)
+        rows = rows.withColumn("_clock", clock).withWatermark("_clock", f"{delay.total_seconds():f} seconds")
+    if seeds is not None:
+        # Nulls would turn whole-number columns into floats in pandas.
+        fillers = [F.lit(0).cast(kind).alias(name) for name, kind in rows.dtypes if kind == "bigint" and name != key]
+        seed_rows = seeds.select(key, F.to_json(MEMORY).alias(_SEED), *fillers)
+        rows = rows.unionByName(seed_rows, allowMissingColumns=True)
+
+    def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        if state.hasTimedOut:
+            state.remove()
+            return
+        memory, last_seen = state.get if state.exists else (tracker_set.empty, None)
+        columns, seed = _gather(frames, passed, order)
+        if seed is not None:
+            memory = tracker_set.memory_from(json.loads(seed))
+        row_count = len(columns[order])
+        resets = _idle_gaps(last_seen, columns[expiry.clock], micros(expiry.after)) if expiry else []
+        reports = tracker_set.new_reports()
+        for run_no, (start, stop) in enumerate(pairwise([0, *resets, row_count])):
+            memory = tracker_set.empty if run_no else memory
+            if start < stop:
+                memory = tracker_set.scan(memory, columns, slice(start, stop), reports)
+        last_seen = columns[expiry.clock][-1] if expiry and row_count else last_seen
+        state.update((memory, last_seen))
+        if last_seen is not None:
+            due = (max(last_seen, 0) + micros(expiry.after)) // 1000 + 1
+            state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
+        if row_count:
+            yield pd.DataFrame(dict(zip(output_type.names, [*columns.values(), *tracker_set.output_columns(reports)])))
+
+    timeout = GroupStateTimeout.EventTimeTimeout if expiry else GroupStateTimeout.NoTimeout
+    tracked = rows.groupBy(key).applyInPandasWithState(update, output_type, state_type, "append", timeout)
+    restored = tracked.withColumns({name: F.timestamp_micros(name) for name in timestamps})
+    return restored.select(*passed, *tracker_set.output_structs())
+
+
+def _gather(frames: Iterable[pd.DataFrame], names: list[str], order: str) -> tuple[dict[str, list], str | None]:
+    """A key's rows of this batch as sorted column lists, and its seed if one came with them."""
+    columns: dict[str, list] = {}
+    for frame in frames:
+        for name, values in frame.items():
+            columns.setdefault(name, []).extend(values.tolist())
+    seeds = {row: seed for row, seed in enumerate(columns.get(_SEED, ())) if seed is not None}
+    rows = sorted((row for row in range(len(columns[order])) if row not in seeds), key=columns[order].__getitem__)
+    return {name: [columns[name][row] for row in rows] for name in names}, next(iter(seeds.values()), None)
+
+
+def _idle_gaps(last_seen: int | None, clock: list[int], idle: int) -> list[int]:
+    """The rows that come more than ``idle`` after the row before them."""
+    steps = enumerate(pairwise([clock[0] if last_seen is None else last_seen, *clock])) if clock else ()
+    return [row for row, (before, now) in steps if now - before > idle]
