@@ -1,9 +1,10 @@
 """All rules together, for tables of transactions."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from swipewatch.detection.amounts import BaselineTracker, baseline, zscore_rule
 from swipewatch.detection.bursts import BurstTracker, burst_rule
@@ -12,7 +13,9 @@ from swipewatch.detection.rules import Rule, limit_rule, raise_alarms
 from swipewatch.detection.travel import PreviousTracker, previous, travel_rule
 from swipewatch.operators.sequences import Sequences
 from swipewatch.operators.trackers import Tracker
+from swipewatch.schemas import TRANSACTION
 from swipewatch.settings import Thresholds
+from swipewatch.sources.tables import empty_frame
 
 ARRIVAL_ORDER = ("tx_id",)
 TIME_ORDER = ("ts", "tx_id")
@@ -67,7 +70,14 @@ class Detector:
     def alarms(self, transactions: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
         return raise_alarms(self.signals(transactions, order).rows, self.rules())
 
-    def resume(self, transactions: DataFrame, memory: DataFrame, order: Sequence[str] = ARRIVAL_ORDER) -> DataFrame:
+    def alarm_schema(self, spark: SparkSession) -> StructType:
+        """The schema of the alarms, with the detail fields of the caller's rules."""
+        signals = [f"{name} struct<{tracker.output_schema}>" for name, tracker in self.trackers().items()]
+        return raise_alarms(empty_frame(spark, ", ".join([TRANSACTION, *signals])), self.rules()).schema
+
+    def resume(
+        self, transactions: DataFrame, memory: DataFrame | None, order: Sequence[str] = ARRIVAL_ORDER
+    ) -> DataFrame:
         """Continue from the cards' ``memory``; see ``Sequences.resume``."""
         return by_card(self.narrow(transactions), order).resume(self.trackers(), memory)
 

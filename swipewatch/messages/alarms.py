@@ -1,6 +1,6 @@
 """Alarm messages: from typed alarms to JSON and back, and the flat form of an alarm's details."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,13 +50,14 @@ def alarm_json(alarms: DataFrame) -> Column:
     return F.concat(opening, F.lit(',"details":'), F.coalesce(F.to_json(details), F.lit("{}")), F.lit("}"))
 
 
-def encode_alarms(alarms: DataFrame, message_id: str) -> DataFrame:
+def encode_alarms(alarms: DataFrame, message_id: str, keep: Sequence[str] = ()) -> DataFrame:
     """One unkeyed message per alarm, numbered by the column ``message_id``."""
     return alarms.select(
         F.col(message_id).alias("message_id"),
         F.lit(0).alias("topic_partition"),
         F.lit(None).cast("string").alias("message_key"),
         alarm_json(alarms).alias("payload"),
+        *keep,
     )
 
 
@@ -75,6 +76,16 @@ def flatten_alarms(alarms: DataFrame) -> DataFrame:
     return alarms.withColumns(flat_details()).drop("details")
 
 
+def canonical_details() -> Column:
+    """The details in a form that is equal whenever all values are: a missing struct equals one of nulls."""
+
+    def canonical(name: str, kind: str) -> Column:
+        value = F.col(f"details.{name}")
+        return F.when(F.coalesce(value["lat"], value["lon"]).isNotNull(), value) if kind == POINT else value
+
+    return F.struct(*(canonical(name, kind).alias(name) for name, kind in DETAIL_TYPES.items())).alias("details")
+
+
 def with_alarm_date(alarms: DataFrame) -> DataFrame:
     return alarms.withColumn("alarm_date", utc_date("ts"))
 

@@ -7,14 +7,16 @@ from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
 
 
 def joint_feed(transaction_messages: DataFrame, alarm_messages: DataFrame) -> DataFrame:
-    """The messages of both topics with the name of their ``topic``."""
+    """The messages of both topics, raw or decoded, with the name of their ``topic``."""
     transactions = transaction_messages.withColumn("topic", F.lit(TRANSACTION_TOPIC))
-    return transactions.unionByName(alarm_messages.withColumn("topic", F.lit(ALARM_TOPIC)))
+    return transactions.unionByName(alarm_messages.withColumn("topic", F.lit(ALARM_TOPIC)), allowMissingColumns=True)
 
 
 def on_topic(feed: DataFrame, topic: str) -> DataFrame:
     return feed.where(F.col("topic") == topic)
 
 
-def with_skip_reason(unreadable: DataFrame) -> DataFrame:
-    return unreadable.withColumn("reason", F.when(F.col("payload").isNull(), "no_payload").otherwise("bad_json"))
+def unreadable(decoded: DataFrame) -> DataFrame:
+    """The messages that are not ``is_readable``, as ``schemas.REJECTED_MESSAGE``."""
+    reason = F.when(F.col("payload").isNull(), "no_payload").otherwise("bad_json")
+    return decoded.where(~F.col("is_readable")).select("message_id", reason.alias("reason"), "payload")

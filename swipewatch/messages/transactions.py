@@ -11,41 +11,38 @@ from swipewatch.messages.archive import first_unmet, label
 TOPIC_PARTITIONS = 3
 
 
-def sent_fields() -> dict[str, Column]:
-    """The fields of a parsed message just as sent: null if absent or of another JSON kind."""
-    return {
-        "card_id": as_string(member("card_id")),
-        "user_id": as_string(member("user_id")),
-        "lat": as_number(member("location.lat")),
-        "lon": as_number(member("location.lon")),
-        "amount": as_number(member("amount")),
-        "card_limit": as_number(member("limit")),
-        "timestamp_text": as_string(member("timestamp")),
-        "is_anomaly": as_boolean(member("is_anomaly")),
-        "anomaly_type": as_string(member("anomaly_type")),
-    }
+def decode_as_sent(messages: DataFrame, **more: Column) -> DataFrame:
+    """Add ``is_readable`` and each message's fields just as sent: null if absent or of another JSON kind."""
+    return with_computed(
+        with_document(messages),
+        is_readable=F.col("document").isNotNull(),
+        card_id=as_string(member("card_id")),
+        user_id=as_string(member("user_id")),
+        lat=as_number(member("location.lat")),
+        lon=as_number(member("location.lon")),
+        amount=as_number(member("amount")),
+        card_limit=as_number(member("limit")),
+        timestamp_text=as_string(member("timestamp")),
+        is_anomaly=as_boolean(member("is_anomaly")),
+        anomaly_type=as_string(member("anomaly_type")),
+        **more,
+    ).drop("document")
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded fields and the ``reason`` why it is unusable, which is null if it is fine."""
-    decoded = with_computed(
-        with_document(messages),
-        **sent_fields(),
-        is_object=F.col("document").isNotNull(),
-        has_amount=member("amount").isNotNull(),
-        has_limit=member("limit").isNotNull(),
-    )
+    decoded = decode_as_sent(messages, has_amount=member("amount").isNotNull(), has_limit=member("limit").isNotNull())
     requirements = {
         "no_payload": F.col("payload").isNotNull(),
-        "bad_json": F.col("is_object"),
+        "bad_json": F.col("is_readable"),
         "bad_card": F.col("card_id").isNotNull(),
         "bad_location": F.col("lat").isNotNull() & F.col("lon").isNotNull(),
         "bad_amount": F.col("amount").isNotNull() | ~F.col("has_amount"),
         "bad_limit": F.col("card_limit").isNotNull() | ~F.col("has_limit"),
         "bad_timestamp": F.col("ts").isNotNull(),
     }
-    timed = with_computed(decoded.drop("document"), ts=parse_instant(F.col("timestamp_text")))
-    return timed.withColumn("reason", first_unmet(requirements)).drop("is_object", "has_amount", "has_limit")
+    timed = with_computed(decoded, ts=parse_instant(F.col("timestamp_text")))
+    return timed.withColumn("reason", first_unmet(requirements)).drop("is_readable", "has_amount", "has_limit")
 
 
 def accepted(checked: DataFrame) -> DataFrame:
@@ -70,6 +67,12 @@ def rejected(checked: DataFrame) -> DataFrame:
     return checked.where(F.col("reason").isNotNull()).select("message_id", "reason", "payload")
 
 
+def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The accepted transactions and the rejected messages. Every message is in exactly one of the two."""
+    checked = check_messages(messages)
+    return accepted(checked), rejected(checked)
+
+
 def encode_transactions(transactions: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:
     """One message per transaction, keyed and partitioned by card. ``check_messages`` reads every value back exactly."""
     document = F.struct(

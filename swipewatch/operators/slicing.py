@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from swipewatch.settings import slice_rows
+from swipewatch.sources.folders import cached
 
 SLICE = "_slice"
 
@@ -35,18 +36,19 @@ class Slicing:
     min_rows: int
     cut_count: int
     _cuts: Column
-    _position: Column
+    _key: Column
+    _at: Column
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1) -> "Slicing":
         """Find the cuts in one pass over the key and order columns. Without keys, all rows form one sequence."""
-        position = F.struct(_portable(rows, keys).alias("key"), _portable(rows, order).alias("at"))
-        positions = rows.select(position.alias("position")).select("position.*")
+        key, at = _portable(rows, keys), _portable(rows, order)
+        positions = rows.select(key.alias("key"), at.alias("at"))
         target_rows = max(slice_rows(rows.sparkSession), min_rows)
         stride = max(min(_SAMPLES_PER_SLICE, target_rows), min_rows)
         cut_count, cuts_json = _pick_cuts(positions.sample(stride / target_rows, seed=0), stride)
         cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema)))
-        return cls(tuple(keys), tuple(order), stride, cut_count, cuts, position)
+        return cls(tuple(keys), tuple(order), stride, cut_count, cuts, key, at)
 
     @property
     def group(self) -> list[str]:
@@ -54,13 +56,14 @@ class Slicing:
         return [*self.keys, SLICE]
 
     def slice_of_row(self) -> Column:
-        return self._count_cuts(lambda cut: cut <= self._position)
+        position = F.struct(self._key.alias("key"), self._at.alias("at"))
+        return self._count_cuts(lambda cut: cut <= position)
 
     def first_slice_of_key(self) -> Column:
-        return self._count_cuts(lambda cut: cut["key"] < self._position["key"])
+        return self._count_cuts(lambda cut: cut["key"] < self._key)
 
     def last_slice_of_key(self) -> Column:
-        return self._count_cuts(lambda cut: cut["key"] <= self._position["key"])
+        return self._count_cuts(lambda cut: cut["key"] <= self._key)
 
     def has_next(self) -> Column:
         """Whether the key of a sliced row goes on in a later slice."""
@@ -71,7 +74,7 @@ class Slicing:
         return self._is_own_cut(F.col(SLICE)) | self._is_own_cut(F.col(SLICE) - 1)
 
     def _is_own_cut(self, index: Column) -> Column:
-        return F.get(self._cuts, index)["key"].eqNullSafe(self._position["key"])
+        return F.get(self._cuts, index)["key"].eqNullSafe(self._key)
 
     def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
         """Binary search for the number of leading cuts that satisfy ``is_passed``."""
@@ -93,8 +96,7 @@ def _portable(rows: DataFrame, names: Sequence[str]) -> Column:
 
 def _pick_cuts(sampled: DataFrame, stride: int) -> tuple[int, str]:
     """Every ``stride``-th sampled position of each key: how many there are, and the positions as JSON."""
-    sampled.persist()
-    try:
+    with cached(sampled):
         (hot_samples,) = sampled.groupBy("key").count().where(F.col("count") > stride).agg(F.sum("count")).first()
         if not hot_samples:
             return 0, "[]"
@@ -106,5 +108,3 @@ def _pick_cuts(sampled: DataFrame, stride: int) -> tuple[int, str]:
             .limit(MAX_CUTS)
         )
         return tuple(cuts.agg(F.count("*"), F.to_json(F.collect_list(F.struct("key", "at")))).first())
-    finally:
-        sampled.unpersist()

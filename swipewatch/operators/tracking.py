@@ -19,7 +19,7 @@ from pyspark.sql.types import StructField, StructType
 
 from swipewatch.operators.slicing import SLICE, Slicing
 from swipewatch.operators.trackers import TrackerSet
-from swipewatch.sources.folders import checkpointed
+from swipewatch.sources.folders import cached, checkpointed
 
 MEMORY = "memory"
 _IS_SEED = "_is_seed"
@@ -94,8 +94,7 @@ def _scan_slices(rows: DataFrame, passed: list[str], trackers: TrackerSet, keep_
 def _memory_at_cuts(sliced: DataFrame, slicing: Slicing, trackers: TrackerSet, seeds: DataFrame | None) -> DataFrame:
     """The true memory at the start of every slice that follows another."""
     columns = dict.fromkeys([*slicing.group, *slicing.order, *trackers.inputs])
-    hot = sliced.where(slicing.has_next()).select(*columns).repartition(*slicing.group).persist()
-    try:
+    with cached(sliced.where(slicing.has_next()).select(*columns).repartition(*slicing.group)) as hot:
         uncertain = hot.select(*slicing.group).distinct()
         if seeds is not None:
             uncertain = uncertain.join(seeds, slicing.group, "left")
@@ -105,8 +104,6 @@ def _memory_at_cuts(sliced: DataFrame, slicing: Slicing, trackers: TrackerSet, s
             summaries = _summarize_slices(hot, uncertain, slicing, trackers)
             passes.append(checkpointed(_carry_memory(summaries, slicing, trackers)))
             uncertain = passes[-1].where(~F.col("is_certain"))
-    finally:
-        hot.unpersist()
     certain = reduce(DataFrame.unionByName, passes).where("is_certain")
     return certain.select(*slicing.keys, (F.col(SLICE) + 1).alias(SLICE), MEMORY)
 

@@ -1,0 +1,31 @@
+"""How cards and their holders behave."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.analysis import clipping, geography, homes, spending
+from swipewatch.sources.datasets import read_transactions
+
+
+def card_velocity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with its card's counts and spending over the last ten seconds, hour and day."""
+    return spending.velocity(read_transactions(spark, data_dir))
+
+
+def daily_limit_exhaustion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which a card's payments add up to more than its limit."""
+    return spending.limit_exhaustion(read_transactions(spark, data_dir))
+
+
+def user_cross_card_travel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Impossible travel between two cards of the same holder."""
+    return geography.cross_card_travel(read_transactions(spark, data_dir))
+
+
+def clipped_amount_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's normal amounts, once outliers have been peeled off for as long as there are any."""
+    return clipping.clipped_baselines(read_transactions(spark, data_dir))
+
+
+def card_home_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's home, estimated as the geometric median of its transactions."""
+    return homes.estimate_homes(read_transactions(spark, data_dir))

@@ -1,0 +1,103 @@
+"""The fraud rules on the transaction archive."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swipewatch.detection import single_rules
+from swipewatch.detection.custom import lifetime_zscore, sanity_rules
+from swipewatch.detection.detector import TIME_ORDER
+from swipewatch.detection.rules import limit_rule, raise_alarms
+from swipewatch.jobs.backfill import backfill, backfill_from_states
+from swipewatch.jobs.incremental import IncrementalDetection
+from swipewatch.messages.alarms import flatten_alarms
+from swipewatch.schemas import ENVELOPE
+from swipewatch.sources.datasets import read_archive, read_table, read_transactions
+from swipewatch.sources.folders import work_folder
+
+
+def fraud_detection_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the archive through all five rules in arrival order, and write the alarms by date."""
+    alarms = backfill(read_archive(spark, data_dir), work_folder(spark, "backfill"))
+    return flatten_alarms(alarms.drop("alarm_date"))
+
+
+def event_time_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the archive in true time order, so that late deliveries do not distort the rules."""
+    alarms = backfill(read_archive(spark, data_dir), work_folder(spark, "backfill"), order=TIME_ORDER)
+    return flatten_alarms(alarms.drop("alarm_date"))
+
+
+def resume_from_saved_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the archive starting from saved card states, and save the states that it ends with."""
+    states = read_table(spark, data_dir, "card_states")
+    return backfill_from_states(read_archive(spark, data_dir), states, work_folder(spark, "resume")).select(*ENVELOPE)
+
+
+def incremental_detection_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the archive in three runs that hand on the cards' memory, and outline each card's final memory."""
+    job = IncrementalDetection(work_folder(spark, "incremental"))
+    job.run_in_steps(read_transactions(spark, data_dir), steps=3)
+    return job.card_summary()
+
+
+def limit_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions for more than the card's limit."""
+    alarms = single_rules.limit_alarms(read_transactions(spark, data_dir))
+    return _with_details(alarms, "attempted_amount", "available_limit")
+
+
+def amount_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every transaction with the number, mean and deviation of its card's previous 30 amounts."""
+    window = (F.col("baseline")[field].alias(f"window_{field}") for field in ("size", "mean", "std"))
+    return single_rules.with_baseline(read_transactions(spark, data_dir)).select("tx_id", "card_id", "amount", *window)
+
+
+def zscore_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Amounts more than four deviations from the card's recent ones."""
+    alarms = single_rules.zscore_alarms(read_transactions(spark, data_dir))
+    return _with_details(alarms, "amount", "window_mean", "window_std", "z_score", "window_size")
+
+
+def travel_legs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Distance, time and speed from each transaction of a card to its next."""
+    legs = single_rules.with_leg(read_transactions(spark, data_dir)).where(F.col("previous_tx_id").isNotNull())
+    return legs.select("tx_id", "card_id", "previous_tx_id", "distance_km", "previous.gap_seconds", "speed_kmh")
+
+
+def impossible_travel_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions that the card could have reached only at more than 1000 km/h."""
+    alarms = single_rules.travel_alarms(read_transactions(spark, data_dir))
+    return _with_details(alarms, "speed_kmh", "previous_lat", "previous_lon", "current_lat", "current_lon")
+
+
+def burst_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each fifth transaction of a card within ten seconds."""
+    alarms = single_rules.burst_alarms(read_transactions(spark, data_dir))
+    return _with_details(alarms, "transaction_count", "time_window_seconds")
+
+
+def location_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The up to ten places that each card knows in the end, with their visits."""
+    return single_rules.location_profiles(read_transactions(spark, data_dir))
+
+
+def unusual_location_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions more than 50 km from every frequent place of the card."""
+    alarms = single_rules.unusual_location_alarms(read_transactions(spark, data_dir))
+    return _with_details(alarms, "current_lat", "current_lon", "frequent_locations", "note")
+
+
+def custom_rule_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The limit rule together with three added ones: near the limit, nothing charged, and off the map."""
+    alarms = raise_alarms(read_transactions(spark, data_dir), [limit_rule(), *sanity_rules()], keep=["amount"])
+    return alarms.drop("details")
+
+
+def custom_keyed_detector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """An added per-card detector: amounts more than four deviations from the card's whole past."""
+    alarms = lifetime_zscore().alarms(read_transactions(spark, data_dir))
+    return alarms.select(*ENVELOPE, "details.history_size", "details.z_score")
+
+
+def _with_details(alarms: DataFrame, *details: str) -> DataFrame:
+    return flatten_alarms(alarms).select(*ENVELOPE, *details)

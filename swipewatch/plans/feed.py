@@ -1,0 +1,80 @@
+"""The shape and health of the feed."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.analysis import feed_health, geography, sketches, spending
+from swipewatch.reports import transaction_metrics
+from swipewatch.sources.datasets import read_archive, read_feed, read_register, read_table, read_transactions
+from swipewatch.sources.folders import work_folder
+from swipewatch.sources.tables import save_result
+
+
+def transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, distinct cards, total and mean amount, and labelled anomalies of the whole archive."""
+    return transaction_metrics.totals(read_archive(spark, data_dir))
+
+
+def running_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transaction figures as they stood after each transaction, with exact distinct cards."""
+    return transaction_metrics.running_totals(read_archive(spark, data_dir))
+
+
+def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A histogram per label of amounts in tenths of the limit."""
+    return spending.amount_histogram(read_transactions(spark, data_dir))
+
+
+def location_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions, cards, anomalies and money on a one-degree world grid."""
+    return geography.world_grid(read_transactions(spark, data_dir))
+
+
+def home_distance_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far from the registered home the transactions of each label take place."""
+    return geography.distance_from_home(read_transactions(spark, data_dir), read_register(spark, data_dir))
+
+
+def card_register_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Unused and unregistered cards, and holders or limits on which feed and register disagree."""
+    return feed_health.register_audit(read_archive(spark, data_dir), read_register(spark, data_dir))
+
+
+def traffic_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All cards ranked by traffic, with their cumulative share."""
+    return feed_health.card_ranking(read_transactions(spark, data_dir))
+
+
+def lateness_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day, how late and how far out of order transactions arrive."""
+    return feed_health.lateness_by_day(read_archive(spark, data_dir))
+
+
+def resent_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Repeated deliveries of a transaction, each with its original."""
+    return feed_health.resends(read_transactions(spark, data_dir))
+
+
+def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The fields and JSON kinds that really occur on the two topics."""
+    return feed_health.observed_fields(read_feed(spark, data_dir))
+
+
+def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards whose messages are unkeyed, wrongly keyed or spread over partitions."""
+    return feed_health.misrouted_cards(read_table(spark, data_dir, "transaction_messages"))
+
+
+def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated distinct cards per day and trailing week, from one saved sketch per day."""
+    saved = save_result(sketches.daily_card_sketches(read_archive(spark, data_dir)), work_folder(spark, "sketches"))
+    return sketches.active_cards(saved).withColumnsRenamed({"day_cards": "cards_1d", "period_cards": "cards_7d"})
+
+
+def approx_amount_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated daily amount percentiles of normal and anomalous transactions."""
+    return sketches.amount_quantiles(read_transactions(spark, data_dir))
+
+
+def approx_heavy_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cards with at least half a percent of all traffic, found with a fixed number of counters."""
+    return sketches.heavy_cards(read_archive(spark, data_dir))

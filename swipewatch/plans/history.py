@@ -1,0 +1,86 @@
+"""Reports on the stored alarms, and their upkeep."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.analysis import clusters, investigations
+from swipewatch.jobs.exports import write_alarm_report
+from swipewatch.jobs.history import DailyRollup, compact_history, merge_history
+from swipewatch.messages.alarms import flatten_alarms
+from swipewatch.reports import alarm_metrics
+from swipewatch.reports.listings import recent_alarms
+from swipewatch.schemas import IMPOSSIBLE_TRAVEL
+from swipewatch.sources.datasets import read_history, read_register, read_table, read_transactions
+from swipewatch.sources.folders import work_folder
+
+
+def alarm_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The number of alarms, the money at risk and the largest z-score, also as display texts."""
+    return alarm_metrics.overview(read_history(spark, data_dir))
+
+
+def history_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarm counts by type in alphabetical order, and their total."""
+    return alarm_metrics.counts_with_total(read_history(spark, data_dir))
+
+
+def running_alarm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The headline figures as they stood after each stored alarm."""
+    return alarm_metrics.running_figures(read_history(spark, data_dir))
+
+
+def recent_alarms_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 newest impossible-travel alarms."""
+    newest = flatten_alarms(recent_alarms(read_history(spark, data_dir), alarm_type=IMPOSSIBLE_TRAVEL))
+    return newest.select(
+        "alarm_id", "row_no", "card_id", "ts", "speed_kmh", "previous_lat", "previous_lon", "current_lat", "current_lon"
+    )
+
+
+def alarm_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write all stored alarms as a flat CSV table of texts."""
+    return write_alarm_report(read_history(spark, data_dir), work_folder(spark, "report"))
+
+
+def alarm_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Add to the history those alarms of a replayed topic that it does not have yet."""
+    messages = read_table(spark, data_dir, "alarm_messages")
+    merged = merge_history(read_history(spark, data_dir), messages, work_folder(spark, "merge"))
+    return merged.select("origin", "alarm_id", "alarm_type", "card_id", "ts")
+
+
+def alarm_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rewrite the history with each alarm once."""
+    compacted = compact_history(read_history(spark, data_dir), work_folder(spark, "compaction"))
+    return compacted.select("alarm_id", "alarm_type", "card_id", "ts", "alarm_date", "copies")
+
+
+def daily_alarm_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the daily summary by type in two runs, the second of which corrects days of the first."""
+    rollup = DailyRollup(work_folder(spark, "rollup"))
+    rollup.run_in_steps(read_history(spark, data_dir), steps=2)
+    return rollup.summary.read()
+
+
+def alarm_context(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each stored alarm with its card's last transaction and its activity in the day before."""
+    return investigations.card_activity_before(read_history(spark, data_dir), read_transactions(spark, data_dir))
+
+
+def user_alarm_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms and money at risk per card holder."""
+    return investigations.holder_exposure(read_history(spark, data_dir), read_register(spark, data_dir))
+
+
+def alarm_rate_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hours in which an alarm type had more than four times its rate of the day before."""
+    return investigations.surges(read_history(spark, data_dir))
+
+
+def linked_card_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cards that may have been cloned together, as they raise location alarms at the same spots on the same days."""
+    return clusters.linked_cards(read_history(spark, data_dir))
+
+
+def alarm_hotspots(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Connected areas in which many cards raise location alarms."""
+    return clusters.hotspots(read_history(spark, data_dir))

@@ -1,0 +1,62 @@
+"""Models, trained on the archive."""
+
+from datetime import UTC, datetime
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.messages.transactions import split_messages
+from swipewatch.models import classifiers, features, outliers, segments
+from swipewatch.sources.datasets import read_register, read_table, read_transactions
+from swipewatch.sources.folders import work_folder
+from swipewatch.sources.replay import replay
+from swipewatch.streaming.scoring import LiveScoring, RefreshingScoring
+
+# Transactions received before this moment are learnt from, later ones are held out.
+CUT_OFF = datetime(2025, 3, 22, tzinfo=UTC)
+
+
+def anomaly_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from labelled transactions and give those after the cut-off a fraud score."""
+    scored = classifiers.score_anomalies(_examples(spark, data_dir), CUT_OFF, work_folder(spark, "classifier"))
+    return scored.select("tx_id", "card_id", "is_anomaly", "score")
+
+
+def anomaly_type_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Learn from labelled transactions and name the kind of anomaly of those after the cut-off."""
+    return classifiers.name_anomalies(_examples(spark, data_dir), CUT_OFF, work_folder(spark, "type-classifier"))
+
+
+def alarm_triage_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Queue the alarmed transactions after the cut-off by how likely they are real anomalies."""
+    queue = classifiers.triage_alarms(_examples(spark, data_dir), CUT_OFF, work_folder(spark, "triage"))
+    return queue.select("tx_id", "alarm_count", "is_anomaly", "score", "queue_no")
+
+
+def unsupervised_outlier_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every transaction by how rare its amount, place and timing are, without reading a label."""
+    return outliers.score_outliers(read_transactions(spark, data_dir), work_folder(spark, "outliers"))
+
+
+def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Five groups of cards with similar activity, amounts and range."""
+    return segments.segment_cards(read_transactions(spark, data_dir), work_folder(spark, "segments"))
+
+
+def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the live messages with a model learnt from the archive."""
+    job = LiveScoring(work_folder(spark, "scoring"), read_register(spark, data_dir))
+    messages = replay(read_table(spark, data_dir, "transaction_messages"), "message_id")
+    job.learn_from(read_transactions(spark, data_dir)).catch_up(*split_messages(messages))
+    return job.scores.read().drop("model_version")
+
+
+def online_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the live messages, retrain on their labels and switch to better models; one row per batch."""
+    job = RefreshingScoring(work_folder(spark, "refresh"), read_register(spark, data_dir))
+    messages = replay(read_table(spark, data_dir, "transaction_messages"), "message_id", min_batches=3)
+    job.learn_from(read_transactions(spark, data_dir)).catch_up(*split_messages(messages))
+    return job.decisions.read()
+
+
+def _examples(spark: SparkSession, data_dir: str) -> DataFrame:
+    return features.examples(read_transactions(spark, data_dir), read_register(spark, data_dir))

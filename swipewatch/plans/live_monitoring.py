@@ -1,0 +1,95 @@
+"""Storage and monitoring on streams, run on the stored messages."""
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swipewatch.messages.alarms import flatten_alarms
+from swipewatch.sources.datasets import read_history, read_register, read_table, stream_table
+from swipewatch.sources.folders import work_folder
+from swipewatch.sources.replay import replay
+from swipewatch.streaming.alarm_tables import AlarmWindows, CardRisk, Incidents
+from swipewatch.streaming.attribution import AlarmAttribution
+from swipewatch.streaming.monitor import LatestAlarms, LatestTransactions, LiveMonitor
+from swipewatch.streaming.store import AlarmStore, HistoryView
+from swipewatch.streaming.totals import AlarmTypeCounts, CustomMetrics, UniqueCardEstimates, severity_metrics
+
+
+def alarm_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every readable alarm message in a history by date, and return that history."""
+    store = AlarmStore(work_folder(spark, "store")).catch_up(_alarms(spark, data_dir))
+    return flatten_alarms(store.history.read().drop("document", "stored_at"))
+
+
+def history_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Keep the 200 newest alarms and the totals current while arriving alarms are added to the history."""
+    job = HistoryView(work_folder(spark, "history-view"), read_history(spark, data_dir))
+    view = job.catch_up(_alarms(spark, data_dir)).view()
+    return view.select("row_no", "origin", "alarm_id", "alarm_type", "card_id", "ts", "type_total", "history_total")
+
+
+def live_monitor_stream(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow both topics, publishing figures and latest messages after each batch; returns the last figures."""
+    monitor = LiveMonitor(work_folder(spark, "monitor"))
+    return monitor.catch_up(_transactions(spark, data_dir), _alarms(spark, data_dir)).current()
+
+
+def stream_alarms_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live alarm counts by type, in alphabetical order."""
+    return AlarmTypeCounts(work_folder(spark, "type-counts")).catch_up(_alarms(spark, data_dir)).current()
+
+
+def custom_running_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Four added live metrics: excess over the limit, top speed, lowest z-score, and transactions in bursts."""
+    job = CustomMetrics(work_folder(spark, "metrics"), severity_metrics())
+    return job.catch_up(stream_table(spark, data_dir, "alarm_history")).current()
+
+
+def stream_approx_unique_cards(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Live estimates of the distinct cards and holders, in fixed memory."""
+    return UniqueCardEstimates(work_folder(spark, "unique-cards")).catch_up(_transactions(spark, data_dir)).current()
+
+
+def stream_latest_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live feed of the last 20 alarms of each type."""
+    return LatestAlarms(work_folder(spark, "latest-alarms")).catch_up(_alarms(spark, data_dir)).feed.read()
+
+
+def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A live feed of the last 100 transaction messages."""
+    job = LatestTransactions(work_folder(spark, "latest-transactions"))
+    return job.catch_up(_transactions(spark, data_dir)).feed.read()
+
+
+def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms and money at risk per type in one-hour windows that start every 15 minutes."""
+    return AlarmWindows(work_folder(spark, "windows")).catch_up(_alarms(spark, data_dir)).windows.read()
+
+
+def stream_alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each card's alarms grouped into incidents, which a pause of more than 30 minutes ends."""
+    incidents = Incidents(work_folder(spark, "incidents")).catch_up(_alarms(spark, data_dir)).incidents.read()
+    type_count = F.size("alarm_types").cast("bigint").alias("type_count")
+    return incidents.select("card_id", "first_ts", "last_ts", "alarm_count", type_count, "money_at_risk")
+
+
+def stream_card_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A table with the current risk of every alarmed card and its holder."""
+    job = CardRisk(work_folder(spark, "card-risk"), read_register(spark, data_dir))
+    return job.catch_up(_alarms(spark, data_dir)).cards.read()
+
+
+def stream_alarm_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every live alarm with the transactions that have its card and time and arrived within an hour of it."""
+    transactions, alarms = (
+        replay(read_table(spark, data_dir, name), "received_at", "message_id")
+        for name in ("transaction_messages", "alarm_messages")
+    )
+    return AlarmAttribution(work_folder(spark, "attribution")).catch_up(transactions, alarms).finish().attributed.read()
+
+
+def _alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "alarm_messages")
+
+
+def _transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    return stream_table(spark, data_dir, "transaction_messages")

@@ -1,0 +1,50 @@
+"""Messages in and out."""
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from swipewatch.jobs.exports import publish_archive, publish_history
+from swipewatch.jobs.ingest import daily_volumes, route_feed, store_rejects, store_transactions
+from swipewatch.sources.datasets import read_archive, read_feed, read_history, read_table
+from swipewatch.sources.folders import work_folder
+from swipewatch.sources.topics import FolderTopic
+
+
+def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validate the raw transaction messages and write the usable ones to a typed table."""
+    messages = read_table(spark, data_dir, "transaction_messages")
+    return store_transactions(messages, work_folder(spark, "ingest")).drop("received_at")
+
+
+def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Quarantine the transaction messages that cannot be used, each with its text and the reason."""
+    return store_rejects(read_table(spark, data_dir, "transaction_messages"), work_folder(spark, "ingest"))
+
+
+def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sort a joint feed into its two topics and skipped messages, and report the daily volumes."""
+    return daily_volumes(route_feed(read_feed(spark, data_dir), work_folder(spark, "routed")))
+
+
+def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the archive as JSON messages keyed by card, and return them as a reader finds them."""
+    folder = work_folder(spark, "publish")
+    topic = FolderTopic(folder / "topic")
+    publish_archive(read_archive(spark, data_dir), topic, folder)
+    tx_id = F.col("message_id").alias("tx_id")
+    return topic.read().select(tx_id, "message_key", "topic_partition", _timestamp_text(), "payload")
+
+
+def alarm_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the stored alarms as JSON messages in time order, and return them as a reader finds them."""
+    folder = work_folder(spark, "export")
+    topic = FolderTopic(folder / "topic")
+    publish_history(read_history(spark, data_dir), topic, folder)
+    detail_keys = F.array_join(F.sort_array(F.json_object_keys(F.get_json_object("payload", "$.details"))), ",")
+    return topic.read("alarm_id bigint").select(
+        "alarm_id", F.col("message_id").alias("row_no"), _timestamp_text(), detail_keys.alias("detail_keys"), "payload"
+    )
+
+
+def _timestamp_text() -> Column:
+    return F.get_json_object("payload", "$.timestamp").alias("timestamp_text")

@@ -1,0 +1,2 @@
+-- uses: usable
+SELECT *, card_id AS memory_key, row_number() OVER (PARTITION BY card_id ORDER BY tx_id) AS step FROM usable

@@ -1,0 +1,2 @@
+-- uses: fraud_detection_stream
+SELECT * FROM fraud_detection_stream

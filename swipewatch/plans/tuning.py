@@ -1,0 +1,58 @@
+"""Judging and tuning the rules."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from swipewatch.analysis import backtests, rule_quality
+from swipewatch.detection.detector import Detector
+from swipewatch.sources.datasets import read_history, read_transactions
+
+
+def detector_quality(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Precision and recall of each rule, and of all together, against the labels."""
+    return rule_quality.precision_and_recall(read_transactions(spark, data_dir))
+
+
+def alarm_combinations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which rules fire together under each label, and how much money that counts twice."""
+    return rule_quality.rule_combinations(read_transactions(spark, data_dir))
+
+
+def missed_amount_spikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why the z-score rule let a labelled amount spike pass."""
+    return rule_quality.missed_spikes(read_transactions(spark, data_dir))
+
+
+def late_arrival_alarm_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Alarms that exist, or are missing, only because transactions arrived out of order."""
+    return rule_quality.order_dependent_alarms(read_transactions(spark, data_dir))
+
+
+def alarm_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per day and type, the alarms that today's rules would keep, add to the history or drop from it."""
+    replayed = Detector().alarms(read_transactions(spark, data_dir))
+    return rule_quality.reconcile(read_history(spark, data_dir), replayed)
+
+
+def zscore_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The z-score rule at 20 combinations of window length and threshold."""
+    return backtests.sweep_zscore(read_transactions(spark, data_dir))
+
+
+def travel_threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The travel rule at 16 combinations of top speed and minimum distance."""
+    return backtests.sweep_travel(read_transactions(spark, data_dir))
+
+
+def burst_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The burst rule at 12 combinations of time span and allowed count."""
+    return backtests.sweep_bursts(read_transactions(spark, data_dir))
+
+
+def location_setting_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The unusual-location rule at 18 combinations of radius, memory size and visits needed."""
+    return backtests.sweep_places(read_transactions(spark, data_dir))
+
+
+def approx_threshold_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Estimated z-score and speed thresholds that would flag 0.5, 1 and 5 percent of the transactions."""
+    return backtests.calibrate_thresholds(read_transactions(spark, data_dir))

@@ -51,6 +51,7 @@ TRANSACTION = (
 )
 MESSAGE = "message_id bigint, topic_partition int, message_key string, payload string, received_at timestamp"
 REJECTED_MESSAGE = "message_id bigint, reason string, payload string"
+ENVELOPE = ("tx_id", "alarm_type", "card_id", "ts")
 RAISED_ALARM = f"tx_id bigint, alarm_type string, card_id string, ts timestamp, details {DETAILS}"
 STORED_ALARM = f"alarm_id bigint, alarm_type string, card_id string, ts timestamp, details {DETAILS}"
 CARD = f"card_id string, user_id string, card_limit double, home_location {POINT}"

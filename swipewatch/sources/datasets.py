@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch import schemas
 from swipewatch.messages.archive import usable_transactions
+from swipewatch.messages.routing import joint_feed
 
 TABLE_SCHEMAS = {
     "card_transactions": schemas.ARCHIVED_TRANSACTION,
@@ -23,9 +24,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_archive(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "card_transactions")
+
+
 def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The archived transactions that are complete enough to be scored."""
-    return usable_transactions(read_table(spark, data_dir, "card_transactions"))
+    return usable_transactions(read_archive(spark, data_dir))
+
+
+def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The stored messages of both topics."""
+    return joint_feed(*(read_table(spark, data_dir, name) for name in ("transaction_messages", "alarm_messages")))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -38,16 +38,16 @@ def stream_files(folder: Folder, schema: str | StructType, files_per_batch: int
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder.path)
 
 
-def replay(rows: DataFrame, *order: str) -> DataFrame:
+def replay(rows: DataFrame, *order: str, min_batches: int = 2) -> DataFrame:
     """A stream of all the rows in which no row comes in an earlier batch than one that precedes it in ``order``.
 
-    Even a small table arrives in two batches, so that a replay carries memory forward just as live traffic does.
+    Even a small table arrives in ``min_batches``, so that a replay carries memory forward as live traffic does.
     """
     folder = work_folder(rows.sparkSession, "replay")
     row_count = rows.count()
-    files_per_batch = min(_FILES_PER_BATCH, row_count // (2 * _MIN_FILE_ROWS) + 1)
+    files_per_batch = min(_FILES_PER_BATCH, row_count // (min_batches * _MIN_FILE_ROWS) + 1)
     # Ranges come out uneven; some slack keeps nearly all of them within one file.
-    tasks = max(2 * files_per_batch, math.ceil(1.25 * row_count / _file_rows(folder)))
+    tasks = max(min_batches * files_per_batch, math.ceil(1.25 * row_count / _file_rows(folder)))
     write_in_order(rows, order, folder, tasks)
     return stream_files(folder, rows.schema, files_per_batch)
 

@@ -10,7 +10,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from swipewatch.sources.folders import Folder
 
@@ -18,8 +18,7 @@ _VERSION = "version"
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
-    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-    return spark.range(0).select(F.lit(None).cast(fields).alias("row")).select("row.*").limit(0)
+    return spark.range(0).select(F.lit(None).cast(_struct(schema)).alias("row")).select("row.*").limit(0)
 
 
 def versions_in(folder: Folder) -> list[int]:
@@ -48,7 +47,7 @@ def publish_version(folder: Folder, version: int, write: Callable[[Folder], None
 class _Table:
     def __init__(self, folder: Folder, schema: str | StructType, partition_by: str | None = None):
         self.folder = folder
-        self.schema = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+        self.schema = _struct(schema).toNullable()
         self._partition_by = [partition_by] if partition_by else []
 
     def versions(self, before: int | None = None) -> list[int]:
@@ -62,9 +61,9 @@ class _Table:
         return self._scan([version]).drop(_VERSION)
 
     def _write(self, version: int, rows: DataFrame) -> None:
-        rows = rows.select(*self.schema.names)
-        if self._partition_by:
-            # Few files for a quiet partition, many tasks for a busy one.
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if any(isinstance(self.schema[name].dataType, DateType) for name in self._partition_by):
+            # Otherwise every task would write a small file for every date. A busy date still gets many tasks.
             rows = rows.hint("rebalance", *self._partition_by)
         publish_version(self.folder, version, lambda draft: rows.write.parquet(draft.path, None, self._partition_by))
 
@@ -154,3 +153,7 @@ def current_version(folder: Folder) -> Folder:
     if not versions:
         raise FileNotFoundError(f"Nothing has been published in {folder.path}")
     return version_folder(folder, versions[-1])
+
+
+def _struct(schema: str | StructType) -> StructType:
+    return StructType.fromDDL(schema) if isinstance(schema, str) else schema

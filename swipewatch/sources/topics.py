@@ -1,5 +1,6 @@
 """Message topics, on Kafka or in a folder. Both deliver and accept the columns of ``schemas.MESSAGE``."""
 
+import uuid
 from dataclasses import dataclass
 from typing import Literal
 
@@ -24,9 +25,10 @@ class FolderTopic:
 
     folder: Folder
 
-    def read(self) -> DataFrame:
+    def read(self, *extra_fields: str) -> DataFrame:
+        """All messages so far. Further columns that were published with them can be asked for as DDL."""
         self.folder.create()
-        reader = self.folder.spark.read.schema(schemas.MESSAGE)
+        reader = self.folder.spark.read.schema(", ".join([schemas.MESSAGE, *extra_fields]))
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
     def stream(self, start: StartPosition = "earliest", consumer: Folder | None = None) -> DataFrame:
@@ -44,9 +46,8 @@ class FolderTopic:
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int, ordered: bool = False) -> None:
         """Add a producer's batch; if ``ordered``, so that readers get it in order of ``message_id``."""
-        rows = messages.select(
-            "message_id", "topic_partition", "message_key", "payload", F.current_timestamp().alias("received_at")
-        )
+        is_forwarded = "received_at" in messages.columns
+        rows = messages if is_forwarded else messages.withColumn("received_at", F.current_timestamp())
 
         def write(draft: Folder) -> None:
             if ordered:
@@ -98,6 +99,11 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
     return KafkaTopic(spark, servers, name)
 
 
+def producer_name(job_folder: Folder) -> str:
+    """A name that a job keeps over restarts and shares with no other, so that their batch ids cannot collide."""
+    return f"producer-{uuid.uuid5(uuid.NAMESPACE_URL, job_folder.uri()).hex}"
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Messages whose ids are unique in the topic and ascend within each partition, and so for each key."""
     return records.select(

@@ -5,10 +5,13 @@ from abc import ABC, abstractmethod
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from swipewatch.sources.folders import Folder
+from swipewatch.jobs.ingest import log_set_aside
+from swipewatch.sources.folders import Folder, cached
+from swipewatch.sources.tables import AppendTable, SnapshotTable
 
 logger = logging.getLogger(__name__)
 
@@ -21,6 +24,7 @@ class StreamJob(ABC):
     """
 
     output_mode = "append"
+    default_interval = timedelta(0)
 
     def __init__(self, folder: Folder):
         self.folder = folder
@@ -34,31 +38,68 @@ class StreamJob(ABC):
         """Write one micro-batch of what ``prepare`` gives."""
 
     def start(self, *streams: DataFrame, every: timedelta | None = None) -> StreamingQuery:
-        """Run a batch at the interval ``every`` until stopped, or without one, until the present input is used up."""
-        trigger = {"availableNow": True} if every is None else {"processingTime": f"{every.total_seconds():f} seconds"}
-        return (
-            self.prepare(*streams)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", (self.folder / "checkpoint").path)
-            .foreachBatch(self._run_batch)
-            .trigger(**trigger)
-            .start()
-        )
+        """Look for new input at the interval ``every`` until the query is stopped."""
+        interval = self.default_interval if every is None else every
+        return self._writer(streams).trigger(processingTime=f"{interval.total_seconds():f} seconds").start()
 
     def catch_up(self, *streams: DataFrame) -> Self:
         """Process all input that is there now, and wait for that."""
-        query = self.start(*streams)
+        query = self._writer(streams).trigger(availableNow=True).start()
         try:
             query.awaitTermination()
         finally:
             query.stop()
         return self
 
-    def _run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
+    def run_batch(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
             # Counting runs the whole batch, which commits its state even when all outputs exist from an earlier try.
             logger.info("%s: batch %d has %d rows", type(self).__name__, batch_id, batch.count())
             self.handle(batch, batch_id)
-        finally:
-            batch.unpersist()
+
+    def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
+        writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
+        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).foreachBatch(self.run_batch)
+
+
+class WaitingJob(StreamJob):
+    """A job that holds rows back in a table until the stream has moved far enough past them.
+
+    A batch writes the version ``2 * batch_id``, which leaves the odd number after it for ``finish``.
+    """
+
+    def __init__(self, folder: Folder, waiting_schema: str):
+        super().__init__(folder)
+        self.waiting = SnapshotTable(folder / "waiting", waiting_schema)
+
+    @abstractmethod
+    def release(self, due: DataFrame, version: int) -> None:
+        """Process rows whose wait is over."""
+
+    def hold(self, arrivals: DataFrame, is_due: Column, batch_id: int) -> None:
+        """Add a batch's rows to the waiting ones and release all that are due."""
+        version = 2 * batch_id
+        pool = self.waiting.read(before=version).unionByName(arrivals.select(*self.waiting.schema.names))
+        self.release(pool.where(is_due), version)
+        self.waiting.publish(version, pool.where(~is_due.eqNullSafe(True)).hint("rebalance"))
+
+    def finish(self) -> Self:
+        """Release all waiting rows. Call this after ``catch_up``, once the input has ended for good."""
+        versions = self.waiting.versions()
+        if versions and versions[-1] % 2 == 0:
+            rest = self.waiting.read_version(versions[-1])
+            self.release(rest, versions[-1] + 1)
+            self.waiting.publish(versions[-1] + 1, rest.limit(0))
+        return self
+
+
+def set_aside(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
+    """Keep and log the rows of a batch that a job does not process."""
+    if count := rows.count():
+        table.append(batch_id, rows)
+        log_set_aside(count, table.folder)
+
+
+def latest_arrival(batch: DataFrame) -> Column:
+    """The newest ``received_at`` of a batch as a constant, in microseconds; null for an empty batch."""
+    return F.lit(batch.agg(F.unix_micros(F.max("received_at"))).first()[0]).cast("bigint")

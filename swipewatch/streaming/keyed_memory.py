@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from datetime import timedelta
 from itertools import pairwise
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -54,6 +55,7 @@ def track_stream(
     rows = stream.withColumns({name: F.unix_micros(name) for name in timestamps})
     passed = rows.columns
     output_type = StructType([StructField(field.name, field.dataType) for field in rows.schema] + tracker_set.output_fields)
+    output_names = pd.Index(output_type.names)
     state_type = StructType().add(MEMORY, tracker_set.memory_type).add("last_seen", "long")
 
     if expiry:
@@ -88,7 +90,9 @@ def track_stream(
             due = (max(last_seen, 0) + micros(expiry.after)) // 1000 + 1
             state.setTimeoutTimestamp(max(due, state.getCurrentWatermarkMs() + 1))
         if row_count:
-            yield pd.DataFrame(dict(zip(output_type.names, [*columns.values(), *tracker_set.output_columns(reports)])))
+            # One block of objects is several times quicker to build and to concatenate than a block per column.
+            cells = np.array([*columns.values(), *tracker_set.output_columns(reports)], dtype=object)
+            yield pd.DataFrame(cells.T, columns=output_names, dtype=object, copy=False)
 
     timeout = GroupStateTimeout.EventTimeTimeout if expiry else GroupStateTimeout.NoTimeout
     tracked = rows.groupBy(key).applyInPandasWithState(update, output_type, state_type, "append", timeout)
