@@ -5,7 +5,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.json_values import as_string, json_kind, member, with_computed, with_document
+from swipewatch.functions.json_values import json_kind, with_document, with_variant
 from swipewatch.functions.numbers import finite_or_null, floor_div
 from swipewatch.functions.times import HOUR, SECOND, micros_between, seconds_between, utc_date
 from swipewatch.operators.sequences import Extent, Sequences, running_count, running_max, running_min, running_sum
@@ -101,7 +101,7 @@ def register_audit(archive: DataFrame, register: DataFrame) -> DataFrame:
 def misrouted_cards(messages: DataFrame) -> DataFrame:
     """Cards whose messages lack the card as their key or lie in several partitions, and so may lose their order."""
     key, card = F.col("message_key"), F.col("card_id")
-    keyed = with_computed(with_document(messages), card_id=as_string(member("card_id"))).where(card.isNotNull())
+    keyed = with_document(messages, "card_id string").select("*", "document.card_id").where(card.isNotNull())
     cards = keyed.groupBy(card).agg(
         F.count("*").alias("message_count"),
         F.count_if(key.isNull()).alias("unkeyed_count"),
@@ -129,7 +129,7 @@ def observed_fields(feed: DataFrame) -> DataFrame:
 
     # A key "a.b" and a key "b" inside "a" are one field, which a message has only once.
     fields = F.array_distinct(F.flatten(F.transform(members(F.col("document")), with_children)))
-    occurrences = with_document(feed).select("topic", "message_id", F.inline(fields))
+    occurrences = with_variant(feed).select("topic", "message_id", F.inline(fields))
     return occurrences.groupBy("topic", "field", "json_kind").agg(
         F.count("*").alias("message_count"), F.min("message_id").alias("first_message_id")
     )

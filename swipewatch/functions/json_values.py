@@ -1,70 +1,106 @@
-"""Strict JSON access on Spark's variant type.
+"""Strict JSON parsing of a message's ``payload``.
 
-``from_json`` turns ``"12"`` into a number and ``12`` into a text, and cannot tell an absent key from a null.
-A variant keeps each value's JSON kind, which validation needs.
+``from_json`` alone is too lenient for validation: it ignores whatever follows the first value, turns ``12`` into the
+text ``"12"``, and reports a field of the wrong kind just like broken JSON. The variant type keeps every value's kind
+but is several times slower. So ``from_json`` reads the messages that leave no doubt, and a variant the few others.
 """
 
+import operator
+from collections.abc import Callable, Iterator
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, DoubleType, StringType, StructType
 
 from swipewatch.functions.numbers import finite_or_null
+from swipewatch.functions.projection import with_computed
 
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "error"}
 
-def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
-    """Add costly columns so that each is evaluated once per row.
+# Texts that ``from_json`` may have made out of another kind of value.
+_MAYBE_NO_STRING = r"""\A\s*(["{\[]|([-+.\dEe]++|true|false|-?Infinity)\W*\z)"""
 
-    Catalyst copies a projected expression into every later filter on it, but never the output of a generator.
-    """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(computed)))
+# The first three letters of a variant's SQL type name: what JSON kind they mean, and which of them fit a column type.
+_KINDS = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
+_FITTING = {"string": ["STR"], "boolean": ["BOO"], "long": ["BIG"], "double": ["BIG", "DEC", "DOU"]}
 
 
-def with_document(messages: DataFrame) -> DataFrame:
-    """Add ``document``: the ``payload`` as a variant if it is exactly one standard JSON object, else null.
+def with_document(messages: DataFrame, schema: str) -> DataFrame:
+    """Add ``document``: the payload as a struct of ``schema`` if it is exactly one standard JSON object, else null.
 
-    Of a repeated key the last counts. Spark offers that only as a session setting, which this switches on.
+    A field that is absent, of another JSON kind or not finite is null. Of a repeated key the last counts.
     """
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
-    payload = F.col("payload")
-    # Spark's parser ignores whatever follows the first value. Parsing [payload, its hash] exposes such leftovers,
-    # since the hash comes second only after exactly one value.
-    seal = F.xxhash64(payload)
-    sealed = F.try_parse_json(F.concat(F.lit("["), payload, F.lit(","), seal.cast("string"), F.lit("]")))
-    is_object = payload.rlike(r"\A\s*\{") & (F.try_variant_get("_sealed", "$[1]", "bigint") == seal)
-    parsed = with_computed(messages, _sealed=sealed)
-    document = F.when(is_object, F.try_variant_get("_sealed", "$[0]", "variant"))
-    return with_computed(parsed, document=document).drop("_sealed")
+    shape = StructType.fromDDL(schema)
+    wrapper = StructType().add("items", ArrayType(StructType(list(shape)).add("_seal", "long"))).add("error", "string")
+    parsed = with_computed(messages, _quick=F.from_json(_sealed_payload(), wrapper, _STANDARD_JSON))
+    first, second = F.get("_quick.items", 0), F.get("_quick.items", 1)
+    is_whole = F.col("_quick.error").isNull() & (second["_seal"] == _seal())
+    has_doubt = reduce(operator.or_, _doubts(first, shape), F.lit(False)).eqNullSafe(True)
+    exact = _from_variant(messages, lambda document: _typed(document, shape))
+    document = F.when(is_whole & ~has_doubt, first.dropFields("_seal")).otherwise(exact)
+    return with_computed(parsed, document=document).drop("_quick")
+
+
+def with_variant(messages: DataFrame) -> DataFrame:
+    """Like ``with_document``, but the ``document`` is a variant with all of the payload's fields."""
+    return with_computed(messages, document=_from_variant(messages, lambda document: document))
 
 
-def member(path: str) -> Column:
-    """The variant at a dotted path of ``document``; null only if the key is absent."""
-    return F.try_variant_get("document", f"$.{path}", "variant")
+def has_key(name: str) -> Column:
+    """Whether a readable payload has the top-level key, even with the value null. This parses it again."""
+    return F.array_contains(F.json_object_keys("payload"), name)
 
 
 def json_kind(value: Column) -> Column:
-    """``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
-    kinds = {"STR": "string", "BOO": "boolean", "VOI": "null", "OBJ": "object", "ARR": "array"}
-    by_type_name = F.create_map(*(F.lit(text) for pair in kinds.items() for text in pair))
-    return F.coalesce(F.try_element_at(by_type_name, _type_name(value)), F.lit("number"))
+    """Whether a variant is a ``string``, ``number``, ``boolean``, ``null``, ``object`` or ``array``."""
+    kinds = F.create_map(*(F.lit(text) for pair in _KINDS.items() for text in pair))
+    return F.coalesce(F.try_element_at(kinds, _type_name(value)), F.lit("number"))
 
 
-def as_string(value: Column) -> Column:
-    return F.when(_type_name(value) == "STR", value.try_cast("string"))
+def _seal() -> Column:
+    return F.xxhash64("payload")
+
+
+def _sealed_payload() -> Column:
+    """The payload in a list with its own hash, which comes second there only after exactly one JSON value."""
+    return F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":'), _seal().cast("string"), F.lit("}]}"))
+
+
+def _from_variant(messages: DataFrame, convert: Callable[[Column], Column]) -> Column:
+    """``convert`` of the payload as a variant; null unless the payload is one standard JSON object."""
+    # Spark offers this only as a session setting. Without it, a repeated key would make a message unreadable.
+    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
+    def unseal(sealed: Column) -> Column:
+        is_whole = F.try_variant_get(sealed, "$.items[1]._seal", "bigint") == _seal()
+        is_object = F.col("payload").rlike(r"\A\s*\{")
+        return F.when(is_whole & is_object, F.try_variant_get(sealed, "$.items[0]", "variant"))
 
-def as_boolean(value: Column) -> Column:
-    return F.when(_type_name(value) == "BOO", value.try_cast("boolean"))
+    # Going through an array of one makes each step run once, however often the next one uses its result.
+    documents = F.array_compact(F.transform(F.array(F.try_parse_json(_sealed_payload())), unseal))
+    return F.get(F.transform(documents, convert), 0)
 
 
-def as_integer(value: Column) -> Column:
-    return F.when(_type_name(value) == "BIG", value.try_cast("bigint"))
+def _typed(value: Column, kind: DataType) -> Column:
+    if isinstance(kind, StructType):
+        members = ((field, F.try_variant_get(value, f"$.{field.name}", "variant")) for field in kind)
+        fields = (_typed(member, field.dataType).alias(field.name) for field, member in members)
+        return F.when(_type_name(value) == "OBJ", F.struct(*fields))
+    typed = F.when(_type_name(value).isin(_FITTING[kind.typeName()]), value.try_cast(kind))
+    return finite_or_null(typed) if isinstance(kind, DoubleType) else typed
 
 
-def as_number(value: Column) -> Column:
-    """A finite JSON number; null for anything else, quoted digits included."""
-    return F.when(_type_name(value).isin("BIG", "DEC", "DOU"), finite_or_null(value.try_cast("double")))
+def _doubts(value: Column, kind: DataType) -> Iterator[Column]:
+    """The conditions under which a value from ``from_json`` may differ from the strict one."""
+    if isinstance(kind, StructType):
+        for field in kind:
+            yield from _doubts(value[field.name], field.dataType)
+    elif isinstance(kind, StringType):
+        yield value.rlike(_MAYBE_NO_STRING)
+    elif isinstance(kind, DoubleType):
+        yield F.abs(value) == float("inf")
 
 
 def _type_name(value: Column) -> Column:
-    """The first three letters of the variant's SQL type, which leave out precisions and member lists."""
     return F.substring(F.schema_of_variant(value), 1, 3)

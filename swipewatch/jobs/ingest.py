@@ -43,7 +43,8 @@ def store_rejects(messages: DataFrame, folder: Folder) -> DataFrame:
 def route_feed(feed: DataFrame, folder: Folder) -> DataFrame:
     """Write each topic's readable messages to ``route=<topic>`` and all others to ``route=skipped``, in one pass."""
     route = F.when(F.col("document").isNotNull(), F.col("topic")).otherwise(SKIPPED_ROUTE)
-    routed = save_result(with_document(feed).withColumn("route", route).drop("document"), folder, partition_by="route")
+    sorted_feed = with_document(feed, "card_id string").select(*feed.columns, route.alias("route"))
+    routed = save_result(sorted_feed, folder, partition_by="route")
     log_set_aside(routed.where(F.col("route") == SKIPPED_ROUTE).count(), folder)
     return routed
 

@@ -1,18 +1,18 @@
 """Alarm messages: from typed alarms to JSON and back, and the flat form of an alarm's details."""
 
-from collections.abc import Callable, Sequence
+import operator
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructType
 
-from swipewatch.functions.geo import point
-from swipewatch.functions.json_values import as_integer, as_number, as_string, member, with_computed, with_document
+from swipewatch.functions.json_values import with_document
 from swipewatch.functions.numbers import finite_or_null
+from swipewatch.functions.projection import with_computed
 from swipewatch.functions.times import iso_text, parse_instant, utc_date
-from swipewatch.schemas import DETAIL_TYPES, POINT
-
-_READERS: dict[str, Callable[[Column], Column]] = {"double": as_number, "bigint": as_integer, "string": as_string}
+from swipewatch.schemas import ALARM_JSON, DETAIL_TYPES, POINT
 
 
 def decode_alarms(messages: DataFrame) -> DataFrame:
@@ -20,21 +20,9 @@ def decode_alarms(messages: DataFrame) -> DataFrame:
 
     Any JSON object is readable. A field that is absent or of the wrong JSON kind becomes null.
     """
-    return with_alarm_fields(with_document(messages)).drop("document")
-
-
-def with_alarm_fields(parsed: DataFrame) -> DataFrame:
-    """``decode_alarms`` for messages that have their ``document`` already."""
-    envelope = with_computed(
-        parsed,
-        is_readable=F.col("document").isNotNull(),
-        alarm_type=as_string(member("alarm_type")),
-        card_id=as_string(member("card_id")),
-        _timestamp=as_string(member("timestamp")),
-    )
-    timed = with_computed(envelope, ts=parse_instant(F.col("_timestamp"))).drop("_timestamp")
-    # A plain projection, so that Catalyst drops the details that a job does not use.
-    return timed.withColumn("details", F.struct(*(_read_detail(*field).alias(field[0]) for field in DETAIL_TYPES.items())))
+    is_readable = F.col("document").isNotNull().alias("is_readable")
+    decoded = with_document(messages, ALARM_JSON).select(*messages.columns, is_readable, "document.*")
+    return with_computed(decoded, ts=parse_instant(F.col("timestamp"))).drop("timestamp")
 
 
 def readable_alarms(messages: DataFrame) -> DataFrame:
@@ -46,8 +34,8 @@ def alarm_json(alarms: DataFrame) -> Column:
     """The message text for each row of ``alarms``. Its details hold only the values that the alarm really has."""
     envelope = F.struct("alarm_type", "card_id", iso_text("ts").alias("timestamp"))
     opening = F.regexp_replace(F.to_json(envelope, {"ignoreNullFields": "false"}), r"\}\z", "")
-    details = _without_blanks(F.col("details"), alarms.schema["details"].dataType)
-    return F.concat(opening, F.lit(',"details":'), F.coalesce(F.to_json(details), F.lit("{}")), F.lit("}"))
+    details = F.struct(*_cleaned_fields(F.col("details"), alarms.schema["details"].dataType))
+    return F.concat(opening, F.lit(',"details":'), F.to_json(details, {"ignoreNullFields": "true"}), F.lit("}"))
 
 
 def encode_alarms(alarms: DataFrame, message_id: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -90,19 +78,13 @@ def with_alarm_date(alarms: DataFrame) -> DataFrame:
     return alarms.withColumn("alarm_date", utc_date("ts"))
 
 
-def _read_detail(name: str, kind: str) -> Column:
-    if kind != POINT:
-        return _READERS[kind](member(f"details.{name}"))
-    lat, lon = (as_number(member(f"details.{name}.{axis}")) for axis in ("lat", "lon"))
-    return F.when(member(f"details.{name}").isNotNull(), point(lat, lon))
+def _cleaned_fields(struct: Column, shape: StructType) -> list[Column]:
+    """The fields with null for non-finite numbers, which JSON cannot hold, and for structs of nothing but nulls."""
 
+    def cleaned(value: Column, kind: DataType) -> Column:
+        if not isinstance(kind, StructType):
+            return finite_or_null(value) if isinstance(kind, DoubleType) else value
+        fields = _cleaned_fields(value, kind)
+        return F.when(reduce(operator.or_, (field.isNotNull() for field in fields)), F.struct(*fields))
 
-def _without_blanks(value: Column, kind: DataType) -> Column:
-    """The value with null for non-finite numbers, which JSON cannot hold, and for structs of nothing but nulls."""
-    if isinstance(kind, DoubleType):
-        return finite_or_null(value)
-    if not isinstance(kind, StructType):
-        return value
-    fields = {field.name: _without_blanks(value[field.name], field.dataType) for field in kind}
-    has_value = F.array_contains(F.array(*(field.isNotNull() for field in fields.values())), True)
-    return F.when(has_value, F.struct(*(field.alias(name) for name, field in fields.items())))
+    return [cleaned(struct[field.name], field.dataType).alias(field.name) for field in shape]

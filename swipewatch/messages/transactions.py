@@ -1,48 +1,48 @@
 """Transaction messages: from JSON to validated rows and back. Works on tables and streams alike."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.functions.geo import point
-from swipewatch.functions.json_values import as_boolean, as_number, as_string, member, with_computed, with_document
+from swipewatch.functions.json_values import has_key, with_document
+from swipewatch.functions.projection import with_computed
 from swipewatch.functions.times import iso_text, parse_instant
 from swipewatch.messages.archive import first_unmet, label
+from swipewatch.schemas import TRANSACTION_JSON
 
 TOPIC_PARTITIONS = 3
 
 
-def decode_as_sent(messages: DataFrame, **more: Column) -> DataFrame:
+def decode_as_sent(messages: DataFrame) -> DataFrame:
     """Add ``is_readable`` and each message's fields just as sent: null if absent or of another JSON kind."""
-    return with_computed(
-        with_document(messages),
-        is_readable=F.col("document").isNotNull(),
-        card_id=as_string(member("card_id")),
-        user_id=as_string(member("user_id")),
-        lat=as_number(member("location.lat")),
-        lon=as_number(member("location.lon")),
-        amount=as_number(member("amount")),
-        card_limit=as_number(member("limit")),
-        timestamp_text=as_string(member("timestamp")),
-        is_anomaly=as_boolean(member("is_anomaly")),
-        anomaly_type=as_string(member("anomaly_type")),
-        **more,
-    ).drop("document")
+    return with_document(messages, TRANSACTION_JSON).select(
+        *messages.columns,
+        F.col("document").isNotNull().alias("is_readable"),
+        "document.card_id",
+        "document.user_id",
+        "document.location.lat",
+        "document.location.lon",
+        "document.amount",
+        F.col("document.limit").alias("card_limit"),
+        F.col("document.timestamp").alias("timestamp_text"),
+        "document.is_anomaly",
+        "document.anomaly_type",
+    )
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
     """Every message with its decoded fields and the ``reason`` why it is unusable, which is null if it is fine."""
-    decoded = decode_as_sent(messages, has_amount=member("amount").isNotNull(), has_limit=member("limit").isNotNull())
     requirements = {
         "no_payload": F.col("payload").isNotNull(),
         "bad_json": F.col("is_readable"),
         "bad_card": F.col("card_id").isNotNull(),
         "bad_location": F.col("lat").isNotNull() & F.col("lon").isNotNull(),
-        "bad_amount": F.col("amount").isNotNull() | ~F.col("has_amount"),
-        "bad_limit": F.col("card_limit").isNotNull() | ~F.col("has_limit"),
+        "bad_amount": F.col("amount").isNotNull() | ~has_key("amount"),
+        "bad_limit": F.col("card_limit").isNotNull() | ~has_key("limit"),
         "bad_timestamp": F.col("ts").isNotNull(),
     }
-    timed = with_computed(decoded, ts=parse_instant(F.col("timestamp_text")))
-    return timed.withColumn("reason", first_unmet(requirements)).drop("is_readable", "has_amount", "has_limit")
+    timed = with_computed(decode_as_sent(messages), ts=parse_instant(F.col("timestamp_text")))
+    return with_computed(timed, reason=first_unmet(requirements)).drop("is_readable")
 
 
 def accepted(checked: DataFrame) -> DataFrame:

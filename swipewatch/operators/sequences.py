@@ -62,7 +62,7 @@ class Sequences:
     def of(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], reach: int = 1) -> "Sequences":
         """``order`` ascends and is unique within a key; ``reach`` is the farthest that ``look_back`` will look."""
         slicing = Slicing.plan(rows, keys, order, reach)
-        return cls(rows.withColumn(SLICE, slicing.slice_of_row()), slicing)
+        return cls(slicing.assign(rows), slicing)
 
     @property
     def rows(self) -> DataFrame:
@@ -116,8 +116,7 @@ class Sequences:
 
     def attach(self, dimension: DataFrame) -> "Sequences":
         """Left-join a table with one row per key. A hot key's row is copied to each of its slices."""
-        slices = F.sequence(self.slicing.first_slice_of_key(), self.slicing.last_slice_of_key())
-        salted = dimension.withColumn(SLICE, F.explode(slices))
+        salted = self.slicing.assign_all(dimension)
         return replace(self, sliced=self.sliced.join(salted, self.slicing.group, "left"))
 
     def split_by_size(self) -> tuple[DataFrame, DataFrame | None]:

@@ -8,11 +8,13 @@ result, and are frozen into the plan, so a task that is retried puts every row i
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
+from pyspark.sql.types import ArrayType, StructType
 
+from swipewatch.functions.projection import with_computed
 from swipewatch.settings import slice_rows
 from swipewatch.sources.folders import cached
 
@@ -34,77 +36,89 @@ class Slicing:
     keys: tuple[str, ...]
     order: tuple[str, ...]
     min_rows: int
-    cut_count: int
-    _cuts: Column
+    _cuts: list[str]
+    _cut_type: StructType
     _key: Column
     _at: Column
 
     @classmethod
     def plan(cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], min_rows: int = 1) -> "Slicing":
         """Find the cuts in one pass over the key and order columns. Without keys, all rows form one sequence."""
-        key, at = _portable(rows, keys), _portable(rows, order)
-        positions = rows.select(key.alias("key"), at.alias("at"))
+        key, at = _portable(rows, keys).alias("key"), _portable(rows, order).alias("at")
+        positions = rows.select(key, at)
         target_rows = max(slice_rows(rows.sparkSession), min_rows)
         stride = max(min(_SAMPLES_PER_SLICE, target_rows), min_rows)
-        cut_count, cuts_json = _pick_cuts(positions.sample(stride / target_rows, seed=0), stride)
-        cuts = F.sort_array(F.from_json(F.lit(cuts_json), ArrayType(positions.schema)))
-        return cls(tuple(keys), tuple(order), stride, cut_count, cuts, key, at)
+        cuts = _pick_cuts(positions.sample(stride / target_rows, seed=0), stride)
+        return cls(tuple(keys), tuple(order), stride, cuts, positions.schema, key, at)
+
+    @property
+    def cut_count(self) -> int:
+        return len(self._cuts)
 
     @property
     def group(self) -> list[str]:
         """The columns that identify one slice of one key."""
         return [*self.keys, SLICE]
 
-    def slice_of_row(self) -> Column:
-        position = F.struct(self._key.alias("key"), self._at.alias("at"))
-        return self._count_cuts(lambda cut: cut <= position)
+    def assign(self, rows: DataFrame) -> DataFrame:
+        """Add each row's slice."""
+        placed = rows.withColumn("_cut_position", F.struct(self._key, self._at))
+        return self._count_cuts(placed, SLICE, lambda cut: cut <= F.col("_cut_position")).drop("_cut_position")
 
-    def first_slice_of_key(self) -> Column:
-        return self._count_cuts(lambda cut: cut["key"] < self._key)
+    def assign_first(self, keyed: DataFrame) -> DataFrame:
+        """Add the first slice of each row's key."""
+        return self._count_cuts(keyed, SLICE, lambda cut: cut["key"] < self._key)
 
-    def last_slice_of_key(self) -> Column:
-        return self._count_cuts(lambda cut: cut["key"] <= self._key)
+    def assign_all(self, keyed: DataFrame) -> DataFrame:
+        """Repeat each row for every slice of its key."""
+        bounded = self._count_cuts(self.assign_first(keyed), "_last_slice", lambda cut: cut["key"] <= self._key)
+        return bounded.withColumn(SLICE, F.explode(F.sequence(SLICE, "_last_slice"))).drop("_last_slice")
 
     def has_next(self) -> Column:
         """Whether the key of a sliced row goes on in a later slice."""
-        return self._is_own_cut(F.col(SLICE))
+        return F.get(self._cut_keys, SLICE).eqNullSafe(self._key)
 
     def is_hot(self) -> Column:
         """Whether the key of a sliced row has more than one slice."""
-        return self._is_own_cut(F.col(SLICE)) | self._is_own_cut(F.col(SLICE) - 1)
+        return self.has_next() | F.get(self._cut_keys, F.col(SLICE) - 1).eqNullSafe(self._key)
 
-    def _is_own_cut(self, index: Column) -> Column:
-        return F.get(self._cuts, index)["key"].eqNullSafe(self._key)
+    @cached_property
+    def _cut_keys(self) -> Column:
+        return self._constant(self._cuts)["key"]
 
-    def _count_cuts(self, is_passed: Callable[[Column], Column]) -> Column:
-        """Binary search for the number of leading cuts that satisfy ``is_passed``."""
-        steps = F.lit([2**bit for bit in reversed(range(self.cut_count.bit_length()))]).cast("array<int>")
+    def _constant(self, cuts: list[str]) -> Column:
+        return F.from_json(F.lit(f"[{','.join(cuts)}]"), ArrayType(self._cut_type))
 
-        def advance(passed: Column, step: Column) -> Column:
-            return F.when(is_passed(F.get(self._cuts, passed + step - 1)), passed + step).otherwise(passed)
+    def _count_cuts(self, rows: DataFrame, name: str, is_passed: Callable[[Column], Column]) -> DataFrame:
+        """Add the number of leading cuts that satisfy ``is_passed``.
 
-        return F.aggregate(steps, F.lit(0), advance)
+        This is a binary search with one projection per binary digit, which unlike a loop gets compiled.
+        """
+        count = F.lit(0)
+        for step in (2**digit for digit in reversed(range(self.cut_count.bit_length()))):
+            middle = F.get(self._constant(self._cuts[step - 1 :: 2 * step]), count)
+            rows = rows.withColumn("_cuts_passed", 2 * count + F.when(is_passed(middle), 1).otherwise(0))
+            count = F.col("_cuts_passed")
+        return with_computed(rows, **{name: count}).drop("_cuts_passed")
 
 
 def _portable(rows: DataFrame, names: Sequence[str]) -> Column:
     """The columns as a struct that sorts like them and comes back from JSON unchanged."""
     types = dict(rows.dtypes)
-    as_number = {"timestamp": F.unix_micros, "date": F.unix_date}
-    fields = [as_number.get(types[name], F.col)(name).alias(name) for name in names]
+    exact = {"timestamp": F.unix_micros, "date": F.unix_date, "string": lambda name: F.col(name).cast("binary")}
+    fields = [exact.get(types[name], F.col)(name).alias(name) for name in names]
     return F.struct(*fields) if fields else F.lit(0)
 
 
-def _pick_cuts(sampled: DataFrame, stride: int) -> tuple[int, str]:
-    """Every ``stride``-th sampled position of each key: how many there are, and the positions as JSON."""
+def _pick_cuts(sampled: DataFrame, stride: int) -> list[str]:
+    """Every ``stride``-th sampled position of each key, in ascending order and as JSON."""
     with cached(sampled):
         (hot_samples,) = sampled.groupBy("key").count().where(F.col("count") > stride).agg(F.sum("count")).first()
         if not hot_samples:
-            return 0, "[]"
-        thinned = sampled.sample(min(1.0, MAX_CUTS * stride / hot_samples), seed=1)
+            return []
+        # Thinning lengthens the slices, and bounds how many positions of one key are sorted together.
+        thinned = sampled.sample(min(1.0, 0.99 * MAX_CUTS * stride / hot_samples), seed=1)
         earlier = F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1
-        cuts = (
-            thinned.withColumn("earlier", earlier)
-            .where((F.col("earlier") > 0) & (F.col("earlier") % stride == 0))
-            .limit(MAX_CUTS)
-        )
-        return tuple(cuts.agg(F.count("*"), F.to_json(F.collect_list(F.struct("key", "at")))).first())
+        is_cut = (F.col("earlier") > 0) & (F.col("earlier") % stride == 0)
+        cuts = thinned.withColumn("earlier", earlier).where(is_cut).orderBy("key", "at").limit(MAX_CUTS)
+        return [text for (text,) in cuts.select(F.to_json(F.struct("key", "at"))).collect()]

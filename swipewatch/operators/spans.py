@@ -35,13 +35,13 @@ def with_trailing(
         period.alias("_period"),
         phase.alias("_phase"),
         F.explode(F.lit([_THIS_PERIOD, _LAST_PERIOD])).alias("_role"),
-        *(measure.value.alias(f"_{name}") for name, measure in measures.items()),
+        *(measure.value.alias(f"_{name}_value") for name, measure in measures.items()),
     ).withColumn("_period", F.col("_period") + (role == _LAST_PERIOD).cast("int"))
 
     halves: dict[str, Running] = {}
     merged: list[Column] = []
     for name, measure in measures.items():
-        value = F.col(f"_{name}")
+        value = F.col(f"_{name}_value")
         halves[f"_{name}_old"] = replace(measure, value=F.when(role == _LAST_PERIOD, value), extent=Extent.ONWARD)
         halves[f"_{name}_new"] = replace(measure, value=F.when(role == _THIS_PERIOD, value), extent=Extent.THROUGH)
         merged.append(measure.merge(F.col(f"_{name}_old"), F.col(f"_{name}_new")).alias(name))

@@ -32,7 +32,7 @@ def run_trackers(
     """Add the trackers' outputs; with ``keep_memory`` also ``memory``, set on the last row of each key."""
     seeds = []
     if memory is not None:
-        seeds.append(memory.select(*slicing.keys, slicing.first_slice_of_key().alias(SLICE), MEMORY))
+        seeds.append(slicing.assign_first(memory.select(*slicing.keys, MEMORY)))
     if slicing.cut_count:
         seeds.append(_memory_at_cuts(sliced, slicing, trackers, seeds[0] if seeds else None))
 

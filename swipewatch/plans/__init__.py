@@ -4,3 +4,23 @@ Every plan is a function of ``(spark, data_dir)`` that runs one job with its def
 What a plan writes on the way goes to a new folder under ``spark.checkpoint.dir``. For other settings or lasting
 outputs, call the DataFrame functions and jobs that the plans are made of, or use the command line.
 """
+
+import importlib
+import inspect
+import pkgutil
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+
+Plan = Callable[[SparkSession, str], DataFrame]
+
+
+def catalogue() -> dict[str, Plan]:
+    """All plans by name, grouped by the module that defines them."""
+    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__) if not m.ispkg)
+    return {
+        name: function
+        for module in modules
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -41,6 +41,13 @@ DETAIL_TYPES = {
 }
 DETAILS = "struct<" + ",".join(f"{name}:{kind}" for name, kind in DETAIL_TYPES.items()) + ">"
 
+# The two kinds of message, as they are written in JSON.
+TRANSACTION_JSON = (
+    f"card_id string, user_id string, location {POINT}, amount double, `limit` double, `timestamp` string, "
+    "is_anomaly boolean, anomaly_type string"
+)
+ALARM_JSON = f"alarm_type string, card_id string, `timestamp` string, details {DETAILS}"
+
 ARCHIVED_TRANSACTION = (
     f"tx_id bigint, card_id string, user_id string, location {POINT}, amount double, card_limit double, "
     "ts timestamp, is_anomaly boolean, anomaly_type string, received_at timestamp"

@@ -45,9 +45,11 @@ def replay(rows: DataFrame, *order: str, min_batches: int = 2) -> DataFrame:
     """
     folder = work_folder(rows.sparkSession, "replay")
     row_count = rows.count()
-    files_per_batch = min(_FILES_PER_BATCH, row_count // (min_batches * _MIN_FILE_ROWS) + 1)
     # Ranges come out uneven; some slack keeps nearly all of them within one file.
-    tasks = max(min_batches * files_per_batch, math.ceil(1.25 * row_count / _file_rows(folder)))
+    needed = math.ceil(1.25 * row_count / _file_rows(folder))
+    worthwhile = max(needed, row_count // _MIN_FILE_ROWS, 1)
+    files_per_batch = min(_FILES_PER_BATCH, math.ceil(worthwhile / min_batches))
+    tasks = max(needed, min_batches * files_per_batch)
     write_in_order(rows, order, folder, tasks)
     return stream_files(folder, rows.schema, files_per_batch)
 

@@ -1,16 +1,25 @@
 """Helpers for building test input and comparing results. All cards, holders and messages here are made up."""
 
+import itertools
 import json
 import math
+import os
 import random
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from unittest.mock import patch
 
+import duckdb
 import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from swipewatch import schemas
+from swipewatch.sources.datasets import TABLE_SCHEMAS
+from swipewatch.sources.folders import Folder
+from swipewatch.streaming.job import StreamJob
 
 START = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -131,3 +140,81 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
     for got, wanted in zip(sorted(actual, key=identity), sorted(expected, key=identity)):
         assert is_close(got, wanted), f"{got} != {wanted}"
+
+
+def write_tables(directory, **tables):
+    """A folder with all input tables; those that are not given are empty."""
+    directory.mkdir(exist_ok=True)
+    for name, schema in TABLE_SCHEMAS.items():
+        pq.write_table(arrow_table(tables.get(name, []), schema), directory / f"{name}.parquet")
+    return str(directory)
+
+
+def table_records(data_dir, name):
+    return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
+
+
+def sql_records(data_dir, query):
+    with duckdb.connect() as connection:
+        connection.sql("SET TimeZone = 'UTC'")
+        for name in TABLE_SCHEMAS:
+            connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
+        return connection.sql(query).to_arrow_table().to_pylist()
+
+
+def alarm_message(message_id, seconds, alarm_type="AMOUNT_LIMIT_EXCEEDED", card_id="A", delay=0, **details):
+    document = {"alarm_type": alarm_type, "card_id": card_id, "timestamp": at(seconds).isoformat(), "details": details}
+    return message(message_id, document, seconds + delay)
+
+
+def stored_alarm(alarm_id, seconds=0, alarm_type="AMOUNT_LIMIT_EXCEEDED", card_id="A", **details):
+    ts = None if seconds is None else at(seconds)
+    return {"alarm_id": alarm_id, "alarm_type": alarm_type, "card_id": card_id, "ts": ts, "details": details or None}
+
+
+class Feed:
+    """A stream that a test fills by hand; each delivery becomes one micro-batch."""
+
+    def __init__(self, spark, directory, schema=schemas.MESSAGE):
+        directory.mkdir()
+        self._directory, self._schema, self._deliveries = directory, schema, 0
+        self.stream = spark.readStream.schema(schema).option("maxFilesPerTrigger", 1).parquet(str(directory))
+
+    def deliver(self, *batches):
+        for rows in batches:
+            self._deliveries += 1
+            path = self._directory / f"{self._deliveries}.parquet"
+            pq.write_table(arrow_table(reversed(list(rows)), self._schema), path)
+            os.utime(path, (self._deliveries, self._deliveries))
+        return self.stream
+
+
+class InjectedFailure(Exception):
+    pass
+
+
+@contextmanager
+def failing_publication(number):
+    """Makes the ``number``-th publication of any table version fail, after its data has been written."""
+    publish, calls = Folder.rename_to, itertools.count(1)
+
+    def publish_or_fail(draft, target):
+        if next(calls) == number:
+            raise InjectedFailure("InjectedFailure")
+        publish(draft, target)
+
+    with patch.object(Folder, "rename_to", publish_or_fail), pytest.raises(Exception, match="InjectedFailure"):
+        yield
+
+
+@contextmanager
+def failing_commit():
+    """Makes the next micro-batch fail once all its output is written, so that Spark runs it again on restart."""
+    run_batch = StreamJob.run_batch
+
+    def run_and_fail(job, batch, batch_id):
+        run_batch(job, batch, batch_id)
+        raise InjectedFailure("InjectedFailure")
+
+    with patch.object(StreamJob, "run_batch", run_and_fail), pytest.raises(Exception, match="InjectedFailure"):
+        yield
