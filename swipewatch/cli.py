@@ -21,20 +21,20 @@ from swipewatch.jobs.history import DailyRollup, compact_history, merge_history
 from swipewatch.jobs.incremental import IncrementalDetection
 from swipewatch.jobs.ingest import store_rejects, store_transactions
 from swipewatch.messages.archive import usable_transactions
-from swipewatch.messages.transactions import split_messages
+from swipewatch.messages.transactions import check_messages
 from swipewatch.reports.listings import RECENT_ALARMS, alarm_cells, recent_alarms
 from swipewatch.session import build_session
-from swipewatch.settings import Thresholds
+from swipewatch.settings import IdleExpiry, Thresholds
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import save_result
 from swipewatch.sources.topics import Topic, open_topic
-from swipewatch.streaming.detection import BacklogDetector, LiveDetector
+from swipewatch.streaming.detection import LiveDetector
 from swipewatch.streaming.hygiene import ResendFilter
 from swipewatch.streaming.job import StreamJob
-from swipewatch.streaming.keyed_memory import IdleExpiry
 from swipewatch.streaming.monitor import LiveMonitor
 from swipewatch.streaming.store import AlarmStore, HistoryView
 from swipewatch.streaming.system import FraudSystem
+from swipewatch.streaming.tracking_job import MemoryHome
 
 
 def _duration(unit: str) -> Callable[[str], timedelta]:
@@ -53,6 +53,12 @@ _OPTIONS = {
     "history": {"metavar": "PARQUET", "help": "stored alarms"},
     "states": {"metavar": "PARQUET", "help": "saved card states to start from"},
     "warm-up": {"metavar": "PARQUET", "help": "archived transactions from which the cards get their first memory"},
+    "memory": {
+        "type": MemoryHome,
+        "choices": list(MemoryHome),
+        "default": MemoryHome.STATE_STORE,
+        "help": "where the cards' memory lies: state-store for short batches, table for large ones and hot cards",
+    },
     "idle-hours": {"type": _duration("hours"), "help": "forget a card after this long without a transaction"},
     "silence-minutes": {"type": _duration("minutes"), "default": "60", "help": "how long a payload counts as resent"},
     "start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new job begins to read"},
@@ -101,7 +107,8 @@ class _Call:
         return open_topic(self.spark, address) if address else None
 
     def stream(self, option: str) -> DataFrame:
-        return self.topic(option).stream(self.args.start, self.folder / f"start_of_{option}")
+        max_rows = self.args.memory.max_batch_rows(self.spark) if "memory" in self.args else None
+        return self.topic(option).stream(self.args.start, self.folder / f"start_of_{option}", max_rows)
 
     def run(self, job: StreamJob, *streams: DataFrame) -> None:
         if self.args.once:
@@ -113,15 +120,10 @@ class _Call:
 def _detect(call: _Call) -> None:
     """Score transaction messages as they arrive and publish the alarms."""
     expiry = IdleExpiry(call.args.idle_hours) if call.args.idle_hours else None
-    job = LiveDetector(call.folder, call.detector, call.topic("alarms"), expiry)
+    job = LiveDetector(call.folder, call.detector, call.topic("alarms"), call.args.memory, expiry)
     if call.args.warm_up:
         job.warm_up(usable_transactions(call.table(call.args.warm_up, schemas.ARCHIVED_TRANSACTION)))
-    call.run(job, *split_messages(call.stream("transactions")))
-
-
-def _detect_backlog(call: _Call) -> None:
-    """Like detect, for very large batches: the cards' memory lies in a table and hot cards are split."""
-    call.run(BacklogDetector(call.folder, call.detector, call.topic("alarms")), call.stream("transactions"))
+    call.run(job, check_messages(call.stream("transactions")))
 
 
 def _store(call: _Call) -> None:
@@ -141,7 +143,8 @@ def _monitor(call: _Call) -> None:
 
 def _system(call: _Call) -> None:
     """Run detection, alarm storage and the report on the history together."""
-    system = FraudSystem(call.folder, LiveDetector(call.folder / "detection", call.detector, call.topic("alarms")))
+    detection = LiveDetector(call.folder / "detection", call.detector, call.topic("alarms"), call.args.memory)
+    system = FraudSystem(call.folder, detection)
     if call.args.once:
         system.catch_up(call.stream("transactions")).report().show(truncate=False)
         return
@@ -249,12 +252,11 @@ def build_parser() -> ArgumentParser:
                 flag = "--" + field.name.replace("_", "-")
                 group.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
 
-    add(_detect, "transactions folder", ["alarms", "warm-up", "idle-hours", *_STREAMING], has_rules=True)
-    add(_detect_backlog, "transactions folder", ["alarms", *_STREAMING], has_rules=True)
+    add(_detect, "transactions folder", ["alarms", "memory", "warm-up", "idle-hours", *_STREAMING], has_rules=True)
     add(_store, "alarms folder", _STREAMING)
     add(_history_view, "alarms history folder", ["limit", *_STREAMING])
     add(_monitor, "transactions alarms folder", _STREAMING)
-    add(_system, "transactions folder", ["alarms", *_STREAMING], has_rules=True)
+    add(_system, "transactions folder", ["alarms", "memory", *_STREAMING], has_rules=True)
     add(_drop_resends, "transactions folder", ["sink", "silence-minutes", *_STREAMING])
     add(_backfill, "archive folder", ["states", "time-order"], has_rules=True)
     add(_detect_new, "archive folder", has_rules=True)

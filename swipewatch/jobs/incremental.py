@@ -1,39 +1,17 @@
-"""Detection that keeps the cards' memory in a table, and so can go on from run to run at any size."""
-
-from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+"""Scheduled detection, which goes on from the memory that its last run left."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
-from swipewatch.detection.detector import ARRIVAL_ORDER, Detector
+from swipewatch.detection.detector import Detector
+from swipewatch.detection.memory_table import MemoryTable
 from swipewatch.detection.rules import raise_alarms
 from swipewatch.detection.saved_memory import export_memory
 from swipewatch.jobs.runs import IncrementalJob
 from swipewatch.messages.alarms import with_alarm_date
-from swipewatch.operators.trackers import TrackerSet
-from swipewatch.operators.tracking import MEMORY, final_memory, tracked_rows
 from swipewatch.reports.alarm_metrics import alarm_count
-from swipewatch.sources.folders import Folder, cached
-from swipewatch.sources.tables import AppendTable, UpsertTable
-
-
-class MemoryTable(UpsertTable):
-    """One row per card with its full memory and the id of its last transaction."""
-
-    def __init__(self, folder: Folder, detector: Detector):
-        fields = StructType.fromDDL("card_id string, last_tx_id bigint")
-        super().__init__(folder, fields.add(MEMORY, TrackerSet(detector.trackers()).memory_type), keys=["card_id"])
-        self._detector = detector
-
-    @contextmanager
-    def scoring(self, transactions: DataFrame, version: int, order: Sequence[str] = ARRIVAL_ORDER) -> Iterator[DataFrame]:
-        """Give the alarms of some transactions. Once the caller has stored them, upsert the memory of their cards."""
-        known = self.read(before=version, keys_of=transactions)
-        with cached(self._detector.resume(transactions, known, order)) as resumed:
-            yield raise_alarms(tracked_rows(resumed), self._detector.rules())
-            self.upsert(version, final_memory(resumed).withColumnRenamed("tx_id", "last_tx_id"))
+from swipewatch.sources.folders import Folder
+from swipewatch.sources.tables import AppendTable
 
 
 class IncrementalDetection(IncrementalJob):
@@ -45,12 +23,13 @@ class IncrementalDetection(IncrementalJob):
         super().__init__(folder)
         schema = detector.alarm_schema(folder.spark).add("alarm_date", "date")
         self.alarms = AppendTable(folder / "alarms", schema, partition_by="alarm_date")
-        self.memory = MemoryTable(folder / "memory", detector)
-        self._min_visits = detector.thresholds.min_visits
+        self.memory = MemoryTable(folder / "memory", detector.trackers())
+        self._detector = detector
 
     def process(self, rows: DataFrame, first_id: int, last_id: int, run_no: int) -> None:
-        with self.memory.scoring(rows.where(F.col("tx_id").between(first_id, last_id)), run_no) as alarms:
-            self.alarms.append(run_no, with_alarm_date(alarms))
+        new_rows = self._detector.narrow(rows.where(F.col("tx_id").between(first_id, last_id)))
+        with self.memory.tracking(new_rows, run_no) as tracked:
+            self.alarms.append(run_no, with_alarm_date(raise_alarms(tracked, self._detector.rules())))
 
     def is_finished(self, run_no: int) -> bool:
         return self.memory.has(run_no)
@@ -59,7 +38,7 @@ class IncrementalDetection(IncrementalJob):
         """One row per card that outlines its memory and counts its alarms so far."""
         alarms = self.alarms.read().groupBy("card_id").agg(alarm_count())
         cards = export_memory(self.memory.read()).join(alarms, "card_id", "left")
-        frequent = F.filter("places", lambda place: place["visits"] >= self._min_visits)
+        frequent = F.filter("places", lambda place: place["visits"] >= self._detector.thresholds.min_visits)
         return cards.select(
             "card_id",
             F.size("amounts").cast("bigint").alias("amount_count"),

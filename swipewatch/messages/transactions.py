@@ -31,7 +31,10 @@ def decode_as_sent(messages: DataFrame) -> DataFrame:
 
 
 def check_messages(messages: DataFrame) -> DataFrame:
-    """Every message with its decoded fields and the ``reason`` why it is unusable, which is null if it is fine."""
+    """Every message as ``schemas.TRANSACTION``, and if it is unusable, with the ``reason`` and its ``payload``.
+
+    An absent amount or limit is 0, and an absent label means no anomaly.
+    """
     requirements = {
         "no_payload": F.col("payload").isNotNull(),
         "bad_json": F.col("is_readable"),
@@ -42,12 +45,7 @@ def check_messages(messages: DataFrame) -> DataFrame:
         "bad_timestamp": F.col("ts").isNotNull(),
     }
     timed = with_computed(decode_as_sent(messages), ts=parse_instant(F.col("timestamp_text")))
-    return with_computed(timed, reason=first_unmet(requirements)).drop("is_readable")
-
-
-def accepted(checked: DataFrame) -> DataFrame:
-    """The usable messages as ``schemas.TRANSACTION``. An absent amount or limit is 0, an absent label no anomaly."""
-    return checked.where(F.col("reason").isNull()).select(
+    return with_computed(timed, reason=first_unmet(requirements)).select(
         F.col("message_id").alias("tx_id"),
         "card_id",
         "user_id",
@@ -59,18 +57,19 @@ def accepted(checked: DataFrame) -> DataFrame:
         F.coalesce("is_anomaly", F.lit(False)).alias("is_anomaly"),
         label(),
         "received_at",
+        "reason",
+        F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload"),
     )
 
 
-def rejected(checked: DataFrame) -> DataFrame:
-    """All other messages, as ``schemas.REJECTED_MESSAGE``."""
-    return checked.where(F.col("reason").isNotNull()).select("message_id", "reason", "payload")
+def accepted(checked: DataFrame) -> DataFrame:
+    """The usable ones among checked messages, as ``schemas.TRANSACTION``."""
+    return checked.where(F.col("reason").isNull()).drop("reason", "payload")
 
 
-def split_messages(messages: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The accepted transactions and the rejected messages. Every message is in exactly one of the two."""
-    checked = check_messages(messages)
-    return accepted(checked), rejected(checked)
+def rejected(checked: DataFrame) -> DataFrame:
+    """All others, as ``schemas.REJECTED_MESSAGE``."""
+    return checked.where(F.col("reason").isNotNull()).select(F.col("tx_id").alias("message_id"), "reason", "payload")
 
 
 def encode_transactions(transactions: DataFrame, partitions: int = TOPIC_PARTITIONS) -> DataFrame:

@@ -5,6 +5,10 @@ number of edges and needs few passes even for long chains. Each step is a pre-ag
 neighbours of a hub are never gathered in one place.
 """
 
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,13 +22,27 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``, of any one sortable type.
     """
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    links = checkpointed(downward.where(F.col("node") != F.col("other")).distinct())
+    distinct = downward.where(F.col("node") != F.col("other")).distinct()
+    links = checkpointed(distinct.mapInPandas(_collapse, distinct.schema).distinct())
     while not _forms_stars(links):
         links = checkpointed(_small_star(checkpointed(_large_star(links))))
     members = links.select("node", F.col("other").alias("component"))
     return members.unionByName(members.select(F.col("component").alias("node"), "component").distinct())
 
 
+def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """Turn the chains within each Arrow batch into stars, which saves passes over the whole graph."""
+    for batch in batches:
+        ends, names = pd.factorize(pd.concat([batch["node"], batch["other"]]), sort=True)
+        ends = ends.reshape(2, -1)
+        root = np.arange(len(names))
+        while (root[ends[0]] != root[ends[1]]).any():
+            np.minimum.at(root, root[ends].max(axis=0), root[ends].min(axis=0))
+            while (root[root] != root).any():
+                root = root[root]
+        yield pd.DataFrame({"node": names, "other": names[root]})[root != np.arange(len(names))]
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one. Links always lead from the larger node down."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest")).withColumnRenamed("node", "other")

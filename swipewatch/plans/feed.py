@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.analysis import feed_health, geography, sketches, spending
 from swipewatch.reports import transaction_metrics
-from swipewatch.sources.datasets import read_archive, read_feed, read_register, read_table, read_transactions
+from swipewatch.sources.datasets import read_archive, read_feed, read_register, read_transaction_messages, read_transactions
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.tables import save_result
 
@@ -61,7 +61,7 @@ def message_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def key_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cards whose messages are unkeyed, wrongly keyed or spread over partitions."""
-    return feed_health.misrouted_cards(read_table(spark, data_dir, "transaction_messages"))
+    return feed_health.misrouted_cards(read_transaction_messages(spark, data_dir))
 
 
 def approx_active_cards(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from swipewatch.messages.alarms import flatten_alarms
 from swipewatch.reports import alarm_metrics
 from swipewatch.reports.listings import recent_alarms
 from swipewatch.schemas import IMPOSSIBLE_TRAVEL
-from swipewatch.sources.datasets import read_history, read_register, read_table, read_transactions
+from swipewatch.sources.datasets import read_alarm_messages, read_history, read_register, read_transactions
 from swipewatch.sources.folders import work_folder
 
 
@@ -43,7 +43,7 @@ def alarm_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def alarm_history_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Add to the history those alarms of a replayed topic that it does not have yet."""
-    messages = read_table(spark, data_dir, "alarm_messages")
+    messages = read_alarm_messages(spark, data_dir)
     merged = merge_history(read_history(spark, data_dir), messages, work_folder(spark, "merge"))
     return merged.select("origin", "alarm_id", "alarm_type", "card_id", "ts")
 

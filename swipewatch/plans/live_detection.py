@@ -8,45 +8,53 @@ from swipewatch.analysis.feed_health import arrival_disorder
 from swipewatch.detection.custom import with_card_testing
 from swipewatch.detection.detector import Detector
 from swipewatch.messages.alarms import flatten_alarms
-from swipewatch.messages.transactions import split_messages
+from swipewatch.messages.transactions import check_messages
 from swipewatch.schemas import ENVELOPE
-from swipewatch.sources.datasets import read_table, read_transactions
+from swipewatch.settings import IdleExpiry
+from swipewatch.sources.datasets import read_transaction_messages, read_transactions
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.replay import replay
-from swipewatch.streaming.detection import BacklogDetector, LiveDetector, ReorderingDetector
+from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
 from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
-from swipewatch.streaming.keyed_memory import IdleExpiry
 from swipewatch.streaming.latency import MeasuredDetector
 from swipewatch.streaming.system import FraudSystem
+from swipewatch.streaming.tracking_job import MemoryHome
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live detector on the raw transaction messages, and return the alarms that it published."""
-    job = LiveDetector(work_folder(spark, "detector")).catch_up(*split_messages(_live_messages(spark, data_dir)))
-    return flatten_alarms(job.alarms.read())
+    messages = read_transaction_messages(spark, data_dir)
+    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.for_replay_of(messages))
+    return flatten_alarms(job.catch_up(check_messages(replay(messages, "message_id"))).alarms.read())
 
 
 def backlog_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The live detector's alarms from batches of any size, with the cards' memory in a table."""
-    job = BacklogDetector(work_folder(spark, "backlog")).catch_up(_live_messages(spark, data_dir))
-    return flatten_alarms(job.alarms.read())
+    """Run the live detector as for a backlog of any size: memory in a table, and hot cards split within a batch."""
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id")
+    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.TABLE)
+    return flatten_alarms(job.catch_up(check_messages(messages)).alarms.read())
 
 
 def fraud_system_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect, store and report as one chain; one row of figures per alarm type."""
-    return FraudSystem(work_folder(spark, "system")).catch_up(_live_messages(spark, data_dir)).report()
+    folder, messages = work_folder(spark, "system"), read_transaction_messages(spark, data_dir)
+    detection = LiveDetector(folder / "detection", home=MemoryHome.for_replay_of(messages))
+    return FraudSystem(folder, detection).catch_up(replay(messages, "message_id")).report()
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm the cards' memory on the archive, then detect on the live messages without a blind period."""
-    job = LiveDetector(work_folder(spark, "detector")).warm_up(read_transactions(spark, data_dir))
-    return job.catch_up(*split_messages(_live_messages(spark, data_dir))).alarms.read().select(*ENVELOPE)
+    messages = read_transaction_messages(spark, data_dir)
+    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.for_replay_of(messages))
+    job.warm_up(read_transactions(spark, data_dir)).catch_up(check_messages(replay(messages, "message_id")))
+    return job.alarms.read().select(*ENVELOPE)
 
 
 def stream_custom_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect live with an added per-card detector, for tiny charges before a large one."""
-    job = LiveDetector(work_folder(spark, "detector"), with_card_testing(Detector()))
     transactions = Detector().narrow(read_transactions(spark, data_dir))
+    detector = with_card_testing(Detector())
+    job = LiveDetector(work_folder(spark, "detector"), detector, home=MemoryHome.for_replay_of(transactions))
     return job.catch_up(replay(transactions, "tx_id")).alarms.read().select(*ENVELOPE)
 
 
@@ -54,7 +62,7 @@ def stream_idle_card_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect live, forgetting every card that has been idle for three days."""
     transactions = Detector().narrow(read_transactions(spark, data_dir), keep=["received_at"])
     expiry = IdleExpiry(after=timedelta(hours=72), disorder=arrival_disorder(transactions))
-    job = LiveDetector(work_folder(spark, "detector"), expiry=expiry)
+    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.for_replay_of(transactions), expiry=expiry)
     return job.catch_up(replay(transactions, "tx_id")).alarms.read().select(*ENVELOPE)
 
 
@@ -67,13 +75,14 @@ def stream_reordered_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report live the transactions that arrive after a newer one of their card."""
-    transactions = replay(read_transactions(spark, data_dir).select("tx_id", "card_id", "ts"), "tx_id")
-    return LateRowReport(work_folder(spark, "late-rows")).catch_up(transactions).late_rows.read()
+    transactions = read_transactions(spark, data_dir)
+    job = LateRowReport(work_folder(spark, "late-rows"), MemoryHome.for_replay_of(transactions))
+    return job.catch_up(replay(job.narrow(transactions), "tx_id")).late_rows.read()
 
 
 def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pass on only the transaction messages whose payload was not seen in the hour before."""
-    messages = replay(read_table(spark, data_dir, "transaction_messages"), "received_at", "message_id")
+    messages = replay(read_transaction_messages(spark, data_dir), "received_at", "message_id")
     kept = ResendFilter(work_folder(spark, "resends")).catch_up(messages).topic.read()
     return kept.select("message_id", "message_key", "received_at")
 
@@ -81,12 +90,9 @@ def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame
 def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run detector and store, and report for each batch the throughput, the backlog and the delay of its alarms."""
     folder = work_folder(spark, "latency")
-    stored = read_table(spark, data_dir, "transaction_messages")
+    stored = read_transaction_messages(spark, data_dir)
     messages = replay(stored, "message_id", min_batches=3)
-    detection = MeasuredDetector(folder / "detection", lambda: stored, replayed_at=datetime.now(UTC))
+    home = MemoryHome.for_replay_of(stored)
+    detection = MeasuredDetector(folder / "detection", lambda: stored, home=home, replayed_at=datetime.now(UTC))
     system = FraudSystem(folder, detection).catch_up(messages)
     return detection.latency_report(system.store.history.read())
-
-
-def _live_messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return replay(read_table(spark, data_dir, "transaction_messages"), "message_id")

@@ -5,20 +5,20 @@ from pyspark.sql import functions as F
 
 from swipewatch.jobs.exports import publish_archive, publish_history
 from swipewatch.jobs.ingest import daily_volumes, route_feed, store_rejects, store_transactions
-from swipewatch.sources.datasets import read_archive, read_feed, read_history, read_table
+from swipewatch.sources.datasets import read_archive, read_feed, read_history, read_transaction_messages
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.topics import FolderTopic
 
 
 def ingest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate the raw transaction messages and write the usable ones to a typed table."""
-    messages = read_table(spark, data_dir, "transaction_messages")
+    messages = read_transaction_messages(spark, data_dir)
     return store_transactions(messages, work_folder(spark, "ingest")).drop("received_at")
 
 
 def ingest_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the transaction messages that cannot be used, each with its text and the reason."""
-    return store_rejects(read_table(spark, data_dir, "transaction_messages"), work_folder(spark, "ingest"))
+    return store_rejects(read_transaction_messages(spark, data_dir), work_folder(spark, "ingest"))
 
 
 def route_topics(spark: SparkSession, data_dir: str) -> DataFrame:

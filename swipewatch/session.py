@@ -10,6 +10,8 @@ _OPTIONS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # Recording the Python call site of every column costs several JVM calls each, in every micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # With isolation, every streaming query starts Python workers and compiles generated code of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     # Card memory grows with the number of cards: keep it off the heap and checkpoint only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -17,10 +19,19 @@ _OPTIONS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# On a local disk, Hadoop's default classes start a process for nearly every file that they create or rename.
+_LOCAL_OPTIONS = {
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
 
 def build_session(name: str, local_cores: int | None = None, options: Mapping[str, str] | None = None) -> SparkSession:
     """Start a session on ``local_cores`` cores of this machine, or else wherever ``spark-submit`` says."""
     builder = SparkSession.builder.appName(name)
     if local_cores:
-        builder = builder.master(f"local[{local_cores}]").config("spark.sql.shuffle.partitions", local_cores)
+        builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_OPTIONS)
+        builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()

@@ -1,6 +1,7 @@
 """Rule thresholds, and the session settings that size the work."""
 
 from dataclasses import dataclass
+from datetime import timedelta
 
 from pyspark.sql import SparkSession
 
@@ -34,11 +35,23 @@ class Thresholds:
                 raise ValueError(f"{name} must not be negative")
 
 
+@dataclass(frozen=True)
+class IdleExpiry:
+    """Forget a card once ``received_at`` has moved on by more than ``after`` without a transaction of it.
+
+    ``disorder`` is the most that ``received_at`` ever runs backwards in the stream. Memory is released only that much
+    later. In the state store it is also the watermark delay, and Spark drops rows that are behind the watermark.
+    """
+
+    after: timedelta
+    disorder: timedelta = timedelta(hours=1)
+
+
 def slice_rows(spark: SparkSession) -> int:
     """About how many rows of one key are handled together; a key with more is spread over several tasks."""
     return int(spark.conf.get(SLICE_ROWS, "50000"))
 
 
 def batch_rows(spark: SparkSession) -> int:
-    """The most messages that an ordered source hands to one micro-batch."""
-    return int(spark.conf.get(BATCH_ROWS, "2000000"))
+    """The most messages that a topic or a replay hands to one micro-batch; by default 250,000 per core."""
+    return int(spark.conf.get(BATCH_ROWS, None) or 250_000 * spark.sparkContext.defaultParallelism)

@@ -33,9 +33,17 @@ def read_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     return usable_transactions(read_archive(spark, data_dir))
 
 
+def read_transaction_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "transaction_messages")
+
+
+def read_alarm_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "alarm_messages")
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored messages of both topics."""
-    return joint_feed(*(read_table(spark, data_dir, name) for name in ("transaction_messages", "alarm_messages")))
+    return joint_feed(read_transaction_messages(spark, data_dir), read_alarm_messages(spark, data_dir))
 
 
 def read_history(spark: SparkSession, data_dir: str) -> DataFrame:

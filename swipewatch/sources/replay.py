@@ -13,7 +13,7 @@ from swipewatch.sources.folders import Folder, work_folder
 
 # Spark names a data file after its task and its position among that task's files.
 _DATA_FILE = re.compile(r"part-(\d+)-.*c(\d+)(?:\.\w+)?\.parquet")
-_FILES_PER_BATCH = 8
+_MAX_FILE_ROWS = 250_000
 _MIN_FILE_ROWS = 5000
 
 
@@ -28,12 +28,13 @@ def write_in_order(rows: DataFrame, order: Sequence[str], folder: Folder, tasks:
 
 
 def write_stream_files(rows: DataFrame, folder: Folder) -> None:
-    """Write files small enough for a micro-batch of them to stay within the batch size setting."""
+    """Write files with a known most number of rows, by which ``stream_files`` can bound a micro-batch."""
     rows.write.option("maxRecordsPerFile", _file_rows(folder)).parquet(folder.path)
 
 
-def stream_files(folder: Folder, schema: str | StructType, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
-    """Stream the files below a folder, oldest first."""
+def stream_files(folder: Folder, schema: str | StructType, max_rows: int | None = None) -> DataFrame:
+    """Stream the files below a folder, oldest first, in batches of at most ``max_rows`` or the batch size setting."""
+    files_per_batch = max(1, (max_rows or batch_rows(folder.spark)) // _file_rows(folder))
     reader = folder.spark.readStream.schema(schema)
     return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder.path)
 
@@ -48,11 +49,11 @@ def replay(rows: DataFrame, *order: str, min_batches: int = 2) -> DataFrame:
     # Ranges come out uneven; some slack keeps nearly all of them within one file.
     needed = math.ceil(1.25 * row_count / _file_rows(folder))
     worthwhile = max(needed, row_count // _MIN_FILE_ROWS, 1)
-    files_per_batch = min(_FILES_PER_BATCH, math.ceil(worthwhile / min_batches))
+    files_per_batch = min(batch_rows(folder.spark) // _file_rows(folder), math.ceil(worthwhile / min_batches))
     tasks = max(needed, min_batches * files_per_batch)
     write_in_order(rows, order, folder, tasks)
-    return stream_files(folder, rows.schema, files_per_batch)
+    return stream_files(folder, rows.schema, files_per_batch * _file_rows(folder))
 
 
 def _file_rows(folder: Folder) -> int:
-    return max(1, batch_rows(folder.spark) // _FILES_PER_BATCH)
+    return min(_MAX_FILE_ROWS, batch_rows(folder.spark))

@@ -133,6 +133,9 @@ class UpsertTable(_Table):
         return version % self._full_every == 0
 
     def _live_versions(self, before: int | None) -> list[int]:
+        """The last full version and all later ones. A running job finds them without listing the folder."""
+        if before is not None and self.has(expected := (before - 1) // self._full_every * self._full_every):
+            return list(filter(self.has, range(expected, before)))
         versions = self.versions(before)
         last_full = max(filter(self._is_full, versions), default=0)
         return [version for version in versions if version >= last_full]

@@ -31,10 +31,12 @@ class FolderTopic:
         reader = self.folder.spark.read.schema(", ".join([schemas.MESSAGE, *extra_fields]))
         return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
 
-    def stream(self, start: StartPosition = "earliest", consumer: Folder | None = None) -> DataFrame:
+    def stream(
+        self, start: StartPosition = "earliest", consumer: Folder | None = None, max_rows: int | None = None
+    ) -> DataFrame:
         """Stream the messages. ``latest`` skips those present at the first start, and notes that in ``consumer``."""
         self.folder.create()
-        messages = stream_files(self.folder, schemas.MESSAGE)
+        messages = stream_files(self.folder, schemas.MESSAGE, max_rows)
         if start == "earliest":
             return messages
         if consumer is None:
@@ -69,10 +71,12 @@ class KafkaTopic:
     def read(self) -> DataFrame:
         return from_kafka_records(self.spark.read.format("kafka").options(**self._subscription()).load())
 
-    def stream(self, start: StartPosition = "earliest", consumer: Folder | None = None) -> DataFrame:
+    def stream(
+        self, start: StartPosition = "earliest", consumer: Folder | None = None, max_rows: int | None = None
+    ) -> DataFrame:
         """Stream the messages. Spark keeps the position in the query's checkpoint, so ``consumer`` stays unused."""
-        options = {**self._subscription(), "startingOffsets": start, "maxOffsetsPerTrigger": batch_rows(self.spark)}
-        return from_kafka_records(self.spark.readStream.format("kafka").options(**options).load())
+        reader = self.spark.readStream.format("kafka").options(**self._subscription(), startingOffsets=start)
+        return from_kafka_records(reader.option("maxOffsetsPerTrigger", max_rows or batch_rows(self.spark)).load())
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int, ordered: bool = False) -> None:
         """Send a batch; if ``ordered``, each key's messages in order of ``message_id``."""

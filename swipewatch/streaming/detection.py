@@ -1,25 +1,22 @@
 """Live detection: transactions in, JSON alarms out."""
 
-from abc import abstractmethod
 from datetime import timedelta
-from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.detection.detector import TIME_ORDER, Detector
+from swipewatch.detection.memory_table import MemoryTable
 from swipewatch.detection.rules import raise_alarms
 from swipewatch.functions.times import micros, micros_between
-from swipewatch.jobs.incremental import MemoryTable
 from swipewatch.messages.alarms import encode_alarms, readable_alarms
-from swipewatch.messages.transactions import accepted, check_messages, rejected
-from swipewatch.operators.tracking import final_memory
-from swipewatch.schemas import REJECTED_MESSAGE, TRANSACTION
+from swipewatch.schemas import TRANSACTION
+from swipewatch.settings import IdleExpiry
 from swipewatch.sources.folders import Folder
-from swipewatch.sources.tables import AppendTable, version_folder
+from swipewatch.sources.tables import AppendTable
 from swipewatch.sources.topics import FolderTopic, Topic, producer_name
-from swipewatch.streaming.job import StreamJob, WaitingJob, latest_arrival, set_aside
-from swipewatch.streaming.keyed_memory import IdleExpiry, track_stream
+from swipewatch.streaming.job import WaitingJob, latest_arrival, set_aside
+from swipewatch.streaming.tracking_job import MemoryHome, TrackingJob
 
 
 class AlarmOutlet:
@@ -41,52 +38,7 @@ class AlarmOutlet:
         return alarms.select(F.col("message_id").alias("tx_id"), "alarm_type", "card_id", "ts", "details")
 
 
-class SignalJob(StreamJob):
-    """Gives live transactions their signals, in arrival order, with the cards' memory in Spark's state store.
-
-    Start it with a stream of transactions and, optionally, one of rejected messages; ``split_messages`` gives both.
-    Late transactions are scored as they come. Memory lasts for ever unless ``expiry`` is set.
-    """
-
-    kept_columns: tuple[str, ...] = ()
-
-    def __init__(self, folder: Folder, detector: Detector = Detector(), expiry: IdleExpiry | None = None):
-        super().__init__(folder)
-        self.detector = detector
-        self.quarantine = AppendTable(folder / "quarantine", REJECTED_MESSAGE)
-        self._expiry = expiry
-        self._start_memory = MemoryTable(folder / "start_memory", detector)
-
-    @abstractmethod
-    def handle_scored(self, scored: DataFrame, batch_id: int) -> None:
-        """Write what follows from one batch of transactions with their signals."""
-
-    def warm_up(self, past_transactions: DataFrame, memory: DataFrame | None = None) -> Self:
-        """Begin with the memory that earlier transactions leave. A job that was warmed up before skips this."""
-        if not self._start_memory.has(0):
-            if (self.folder / "checkpoint").exists():
-                raise RuntimeError(f"The job in {self.folder.path} has run already; warm up a new one instead")
-            warmed = final_memory(self.detector.resume(past_transactions, memory))
-            self._start_memory.upsert(0, warmed.withColumnRenamed("tx_id", "last_tx_id"))
-        return self
-
-    def prepare(self, transactions: DataFrame, rejects: DataFrame | None = None) -> DataFrame:
-        seeds = None
-        if self._start_memory.has(0):
-            reader = self.folder.spark.readStream.schema(self._start_memory.schema)
-            seeds = reader.parquet(version_folder(self._start_memory.folder, 0).path)
-        keep = dict.fromkeys([*self.kept_columns, *([self._expiry.clock] if self._expiry else [])])
-        rows = self.detector.narrow(transactions, list(keep))
-        scored = track_stream(rows, "card_id", "tx_id", self.detector.trackers(), seeds, self._expiry)
-        return scored if rejects is None else scored.unionByName(rejects, allowMissingColumns=True)
-
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if "reason" in batch.columns:
-            set_aside(self.quarantine, batch.where(F.col("reason").isNotNull()), batch_id)
-        self.handle_scored(batch.where(F.col("tx_id").isNotNull()), batch_id)
-
-
-class LiveDetector(SignalJob):
+class LiveDetector(TrackingJob):
     """Scores every transaction on arrival with all rules of a ``Detector`` and publishes the alarms."""
 
     def __init__(
@@ -94,35 +46,19 @@ class LiveDetector(SignalJob):
         folder: Folder,
         detector: Detector = Detector(),
         alarm_topic: Topic | None = None,
+        home: MemoryHome = MemoryHome.STATE_STORE,
         expiry: IdleExpiry | None = None,
     ):
-        super().__init__(folder, detector, expiry)
-        self.alarms = AlarmOutlet(folder, alarm_topic)
-
-    def handle_scored(self, scored: DataFrame, batch_id: int) -> None:
-        self.alarms.publish(raise_alarms(scored, self.detector.rules()), batch_id)
-
-
-class BacklogDetector(StreamJob):
-    """Raises the alarms of ``LiveDetector`` from raw messages, but with the cards' memory in a table.
-
-    A batch takes some seconds longer, yet may be of any size, because even within it a hot card is spread over many
-    tasks. That suits a long backlog, or a card with more traffic than one task can follow.
-    """
-
-    def __init__(self, folder: Folder, detector: Detector = Detector(), alarm_topic: Topic | None = None):
-        super().__init__(folder)
+        super().__init__(folder, detector.trackers(), home, expiry)
+        self.detector = detector
         self.alarms = AlarmOutlet(folder, alarm_topic)
-        self.memory = MemoryTable(folder / "memory", detector)
-        self.quarantine = AppendTable(folder / "quarantine", REJECTED_MESSAGE)
+        self.rules = detector.rules()
 
-    def prepare(self, messages: DataFrame) -> DataFrame:
-        return check_messages(messages)
+    def narrow(self, transactions: DataFrame) -> DataFrame:
+        return self.detector.narrow(transactions)
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        set_aside(self.quarantine, rejected(batch), batch_id)
-        with self.memory.scoring(accepted(batch), batch_id) as alarms:
-            self.alarms.publish(alarms, batch_id)
+    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
+        self.alarms.publish(raise_alarms(tracked, self.rules), batch_id)
 
 
 class ReorderingDetector(WaitingJob):
@@ -142,8 +78,9 @@ class ReorderingDetector(WaitingJob):
     ):
         super().__init__(folder, TRANSACTION)
         self.alarms = AlarmOutlet(folder, alarm_topic)
-        self.memory = MemoryTable(folder / "memory", detector)
+        self.memory = MemoryTable(folder / "memory", detector.trackers())
         self.too_late = AppendTable(folder / "too_late", TRANSACTION)
+        self._detector = detector
         self._allowance = micros(allowance)
 
     def prepare(self, transactions: DataFrame) -> DataFrame:
@@ -155,5 +92,5 @@ class ReorderingDetector(WaitingJob):
         self.hold(batch.where(~is_late), F.unix_micros("ts") < latest_arrival(batch) - self._allowance, batch_id)
 
     def release(self, due: DataFrame, version: int) -> None:
-        with self.memory.scoring(due, version, TIME_ORDER) as alarms:
-            self.alarms.publish(alarms, version)
+        with self.memory.tracking(self._detector.narrow(due), version, TIME_ORDER) as tracked:
+            self.alarms.publish(raise_alarms(tracked, self._detector.rules()), version)

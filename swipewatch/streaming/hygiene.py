@@ -12,7 +12,7 @@ from swipewatch.sources.folders import Folder, cached
 from swipewatch.sources.tables import AppendTable, SnapshotTable
 from swipewatch.sources.topics import FolderTopic, Topic, producer_name
 from swipewatch.streaming.job import StreamJob, latest_arrival
-from swipewatch.streaming.keyed_memory import track_stream
+from swipewatch.streaming.tracking_job import MemoryHome, TrackingJob
 
 _LATE_ROW = "tx_id bigint, card_id string, ts timestamp, newest_ts timestamp, behind_seconds double"
 
@@ -29,23 +29,27 @@ class NewestTimeTracker(Tracker):
         newest = [(time,) for time in accumulate(times, max, initial=memory[0])]
         return newest[-1], newest[-len(times) :]
 
+    def summarize(self, guess: Memory, times: list[int]) -> int:
+        return max(times)
 
-class LateRowReport(StreamJob):
+    def advance(self, memory: Memory, summary: int) -> tuple[Memory, bool]:
+        return self.scan(memory, [summary])[0], True
+
+
+class LateRowReport(TrackingJob):
     """Writes to ``late_rows`` every transaction that arrives after a newer one of its card, however late."""
 
-    def __init__(self, folder: Folder):
-        super().__init__(folder)
+    def __init__(self, folder: Folder, home: MemoryHome = MemoryHome.STATE_STORE):
+        super().__init__(folder, {"newest": NewestTimeTracker()}, home)
         self.late_rows = AppendTable(folder / "late_rows", _LATE_ROW)
 
-    def prepare(self, transactions: DataFrame) -> DataFrame:
-        rows = transactions.select("tx_id", "card_id", "ts")
-        tracked = track_stream(rows, "card_id", "tx_id", {"newest": NewestTimeTracker()})
-        newest = F.timestamp_micros("newest.micros")
-        late = tracked.where(F.col("ts") < newest)
-        return late.withColumns({"newest_ts": newest, "behind_seconds": seconds_between("ts", newest)})
+    def narrow(self, transactions: DataFrame) -> DataFrame:
+        return transactions.select("tx_id", "card_id", "ts")
 
-    def handle(self, batch: DataFrame, batch_id: int) -> None:
-        self.late_rows.append(batch_id, batch)
+    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
+        newest = F.timestamp_micros("newest.micros")
+        described = tracked.withColumns({"newest_ts": newest, "behind_seconds": seconds_between("ts", newest)})
+        self.late_rows.append(batch_id, described.where(F.col("ts") < newest))
 
 
 class ResendFilter(StreamJob):

@@ -28,6 +28,7 @@ class StreamJob(ABC):
 
     def __init__(self, folder: Folder):
         self.folder = folder
+        self.checkpoint = folder / "checkpoint"
 
     @abstractmethod
     def prepare(self, *streams: DataFrame) -> DataFrame:
@@ -59,7 +60,7 @@ class StreamJob(ABC):
 
     def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
-        return writer.option("checkpointLocation", (self.folder / "checkpoint").path).foreachBatch(self.run_batch)
+        return writer.option("checkpointLocation", self.checkpoint.path).foreachBatch(self.run_batch)
 
 
 class WaitingJob(StreamJob):

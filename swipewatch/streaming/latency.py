@@ -11,8 +11,8 @@ from swipewatch.detection.rules import raise_alarms
 from swipewatch.functions.times import seconds_between
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import AppendTable
-from swipewatch.sources.topics import Topic
 from swipewatch.streaming.detection import LiveDetector
+from swipewatch.streaming.tracking_job import MemoryHome
 
 _BATCH = (
     "batch_id bigint, started_at timestamp, finished_at timestamp, message_count bigint, rejected_count bigint, "
@@ -29,39 +29,45 @@ class MeasuredDetector(LiveDetector):
         replayed_at: When old messages were handed to the job. Their delay counts from then.
     """
 
-    kept_columns = ("received_at",)
-
     def __init__(
         self,
         folder: Folder,
         read_input: Callable[[], DataFrame],
         detector: Detector = Detector(),
-        alarm_topic: Topic | None = None,
+        home: MemoryHome = MemoryHome.STATE_STORE,
         replayed_at: datetime | None = None,
     ):
-        super().__init__(folder, detector, alarm_topic)
+        super().__init__(folder, detector, home=home)
         self.batches = AppendTable(folder / "batches", _BATCH)
         self.traces = AppendTable(folder / "traces", _TRACE)
         self._read_input = read_input
         self._replayed_at = replayed_at
-        self._batch_started_at: datetime | None = None
+        self._started_at: datetime | None = None
+
+    def narrow(self, transactions: DataFrame) -> DataFrame:
+        return self.detector.narrow(transactions, keep=["received_at"])
+
+    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
+        super().handle_tracked(tracked, batch_id)
+        trace = {
+            "batch_id": F.lit(batch_id),
+            "alarm_id": F.col("tx_id"),
+            "arrived_at": F.greatest("received_at", F.lit(self._replayed_at)),
+        }
+        self.traces.append(batch_id, raise_alarms(tracked, self.rules, keep=["received_at"]).withColumns(trace))
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self._batch_started_at = datetime.now(UTC)
+        self._started_at = datetime.now(UTC)
         super().run_batch(batch, batch_id)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
         finished_at = datetime.now(UTC)
-        this_batch = F.lit(batch_id).alias("batch_id")
-        arrived_at = F.greatest("received_at", F.lit(self._replayed_at)).alias("arrived_at")
-        alarms = raise_alarms(batch, self.detector.rules(), keep=["received_at"])
-        self.traces.append(batch_id, alarms.select(this_batch, F.col("tx_id").alias("alarm_id"), "alarm_type", arrived_at))
-        (last_id,) = batch.agg(F.max(F.coalesce("tx_id", "message_id"))).first()
+        (last_id,) = batch.agg(F.max("tx_id")).first()
         backlog = self._read_input().where(F.col("message_id") > F.lit(last_id)).count()
         entry = batch.agg(
-            this_batch,
-            F.lit(self._batch_started_at).alias("started_at"),
+            F.lit(batch_id).alias("batch_id"),
+            F.lit(self._started_at).alias("started_at"),
             F.lit(finished_at).alias("finished_at"),
             F.count("*").alias("message_count"),
             F.count("reason").alias("rejected_count"),

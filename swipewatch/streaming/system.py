@@ -6,7 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from swipewatch.messages.transactions import split_messages
+from swipewatch.messages.transactions import check_messages
 from swipewatch.reports.alarm_metrics import summary_by_type
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import save_result
@@ -26,7 +26,7 @@ class FraudSystem:
         """Start both stages on a stream of raw transaction messages."""
         storing = self.store.start(self.detection.alarms.topic.stream("earliest"), every=every)
         try:
-            return [self.detection.start(*split_messages(messages), every=every), storing]
+            return [self.detection.start(check_messages(messages), every=every), storing]
         except Exception:
             storing.stop()
             raise
@@ -36,7 +36,7 @@ class FraudSystem:
         alarm_messages = self.detection.alarms.topic.stream("earliest")
         storing = self.store.start(alarm_messages)
         try:
-            self.detection.catch_up(*split_messages(messages))
+            self.detection.catch_up(check_messages(messages))
             storing.processAllAvailable()
         finally:
             storing.stop()

@@ -12,7 +12,10 @@ from tests.support import setting
 
 @pytest.fixture(scope="session")
 def spark():
-    session = build_session("swipewatch-tests", local_cores=4, options={"spark.ui.showConsoleProgress": "false"})
+    # The inputs are so small that the JVM's optimizing compiler would cost more than it saves.
+    options = {"spark.ui.showConsoleProgress": "false", "spark.sql.codegen.cache.maxEntries": "2000"}
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
+    session = build_session("swipewatch-tests", local_cores=4, options=options)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

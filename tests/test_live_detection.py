@@ -10,12 +10,13 @@ from swipewatch import schemas
 from swipewatch.analysis.feed_health import arrival_disorder
 from swipewatch.detection.custom import with_card_testing
 from swipewatch.detection.detector import TIME_ORDER, Detector
-from swipewatch.messages.transactions import split_messages
+from swipewatch.messages.transactions import check_messages
 from swipewatch.plans.live_detection import stream_latency_monitor
-from swipewatch.streaming.detection import BacklogDetector, LiveDetector, ReorderingDetector
+from swipewatch.settings import IdleExpiry
+from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
 from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
-from swipewatch.streaming.keyed_memory import IdleExpiry
 from swipewatch.streaming.system import FraudSystem
+from swipewatch.streaming.tracking_job import MemoryHome
 from tests import brute_force
 from tests.support import (
     Feed,
@@ -50,15 +51,15 @@ def transaction_feed(spark, tmp_path):
 def test_the_live_detector_equals_the_backfill_across_failures(spark, folder, message_feed):
     rows = [*busy_traffic(500, seed=1), transaction(2**60, 0, card_id="HOT", ts=datetime(9999, 1, 1, tzinfo=UTC), lon=7.0)]
     first, second, third = pieces([transaction_message(row) for row in rows], 3, 260)
-    streams = split_messages(message_feed.deliver([*first, message(1, "{'a': 1}")]))
+    stream = check_messages(message_feed.deliver([*first, message(1, "{'a': 1}")]))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
-        LiveDetector(folder).catch_up(*streams)
+        LiveDetector(folder).catch_up(stream)
         message_feed.deliver([*second, message(2, None)], third)
         with failing_commit():
-            LiveDetector(folder).catch_up(*streams)
+            LiveDetector(folder).catch_up(stream)
         with failing_publication(1):
-            LiveDetector(folder).catch_up(*streams)
-        job = LiveDetector(folder).catch_up(*streams)
+            LiveDetector(folder).catch_up(stream)
+        job = LiveDetector(folder).catch_up(stream)
     assert_same_rows(records(job.alarms.read()), records(Detector().alarms(transactions_frame(spark, rows))))
     assert sorted(job.quarantine.read().collect()) == [(1, "bad_json", "{'a': 1}"), (2, "no_payload", None)]
     documents = [json.loads(row.payload) for row in job.alarms.topic.read().collect()]
@@ -71,20 +72,24 @@ def test_the_live_detector_equals_the_backfill_across_failures(spark, folder, me
     }
 
 
-def test_the_backlog_detector_survives_a_failure_between_alarms_and_memory(folder, message_feed):
+def test_memory_in_a_table_survives_a_failure_after_the_alarms(folder, message_feed, short_slices):
     rows = busy_traffic(400, seed=2)
-    stream = message_feed.deliver(*pieces([transaction_message(row) for row in rows], 150))
+    stream = check_messages(message_feed.deliver(*pieces([transaction_message(row) for row in rows], 50)))
     with failing_publication(2):
-        BacklogDetector(folder).catch_up(stream)
-    assert brute_force.raised(BacklogDetector(folder).catch_up(stream).alarms.read()) == brute_force.alarms(rows)
+        LiveDetector(folder, home=MemoryHome.TABLE).catch_up(stream)
+    with pytest.raises(ValueError, match="keeps its memory in the table"):
+        LiveDetector(folder).catch_up(stream)
+    job = LiveDetector(folder, home=MemoryHome.TABLE).catch_up(stream)
+    assert brute_force.raised(job.alarms.read()) == brute_force.alarms(rows)
 
 
-def test_a_warm_start_is_used_once_and_kept_for_cards_that_come_later(spark, folder, transaction_feed):
+@pytest.mark.parametrize("home", MemoryHome)
+def test_a_warm_start_is_used_once_and_kept_for_cards_that_come_later(spark, folder, transaction_feed, home):
     past, live = pieces(busy_traffic(600, seed=3), 350)
-    job = LiveDetector(folder).warm_up(transactions_frame(spark, past))
-    job.catch_up(transaction_feed.deliver(live[:1], live[1:100]))
-    restarted = LiveDetector(folder).warm_up(transactions_frame(spark, []))
-    restarted.catch_up(transaction_feed.deliver(live[100:]))
+    job = LiveDetector(folder, home=home).warm_up(transactions_frame(spark, past))
+    job.catch_up(transaction_feed.deliver(live[:20]))
+    restarted = LiveDetector(folder, home=home).warm_up(transactions_frame(spark, []))
+    restarted.catch_up(transaction_feed.deliver(live[20:]))
     expected = [alarm for alarm in brute_force.alarms(past + live) if alarm[0] >= live[0]["tx_id"]]
     assert brute_force.raised(restarted.alarms.read()) == expected
 
@@ -97,17 +102,23 @@ def test_an_added_detector_keeps_its_memory_over_a_restart(folder, transaction_f
     assert brute_force.raised(job.alarms.read()) == [(3, "CARD_TESTING")]
 
 
-def test_idle_cards_are_forgotten_and_their_memory_released(spark, folder, transaction_feed):
+@pytest.mark.parametrize("home", MemoryHome)
+def test_idle_cards_are_forgotten_and_their_memory_released(spark, folder, transaction_feed, home):
     hour = 3600
     visits = [(card, second, 0.0) for card in ("back in time", "too late", "gone") for second in (0, 60, 120)]
     visits += [("other", 80 * hour, 0.0), ("back in time", 120 + 72 * hour, 5.0), ("too late", 120.001 + 72 * hour, 5.0)]
     visits += [("other", 100 * hour, 0.0)]
     rows = [transaction(index, seconds, card_id=card, lon=lon) for index, (card, seconds, lon) in enumerate(visits)]
     expiry = IdleExpiry(timedelta(hours=72), disorder=arrival_disorder(transactions_frame(spark, rows)))
-    for piece in pieces(rows, 10):
-        job = LiveDetector(folder, expiry=expiry).catch_up(transaction_feed.deliver(piece))
+    past, first, second = pieces(rows, 9, 10)
+    LiveDetector(folder, home=home, expiry=expiry).warm_up(transactions_frame(spark, past))
+    for piece in (first, second):
+        job = LiveDetector(folder, home=home, expiry=expiry).catch_up(transaction_feed.deliver(piece))
     assert brute_force.raised(job.alarms.read()) == [(10, schemas.UNUSUAL_LOCATION)]
-    remembered = spark.read.format("statestore").load((folder / "checkpoint").path).select("key.card_id")
+    if home is MemoryHome.TABLE:
+        remembered = job.memory.read().select("card_id")
+    else:
+        remembered = spark.read.format("statestore").load(job.checkpoint.path).select("key.card_id")
     assert sorted(card for (card,) in remembered.collect()) == ["back in time", "other", "too late"]
 
 
@@ -151,7 +162,7 @@ def test_the_stages_of_the_system_restart_on_their_own(folder, message_feed):
     rows = busy_traffic(300, seed=5)
     first, second = pieces([transaction_message(row) for row in rows], 120)
     system = FraudSystem(folder)
-    system.detection.catch_up(*split_messages(message_feed.deliver(first)))
+    system.detection.catch_up(check_messages(message_feed.deliver(first)))
     with failing_commit():
         system.store.catch_up(system.detection.alarms.topic.stream())
     report = FraudSystem(folder).catch_up(message_feed.deliver(second)).report()

@@ -15,7 +15,7 @@ from swipewatch.functions.numbers import money_sum, money_text, round_cents
 from swipewatch.functions.times import iso_text, parse_instant
 from swipewatch.messages.alarms import decode_alarms, encode_alarms, flatten_alarms
 from swipewatch.messages.archive import unusable_transactions, usable_transactions
-from swipewatch.messages.transactions import check_messages, encode_transactions, split_messages
+from swipewatch.messages.transactions import accepted, check_messages, encode_transactions, rejected
 from tests.support import archived, at, frame, message, records, setting, stored_alarm, transaction, transactions_frame
 
 GOOD = '"card_id": "A", "location": {"lat": 1, "lon": 2.5}, "timestamp": "2025-03-01T00:00:00Z"'
@@ -91,14 +91,15 @@ def messages_frame(spark, payloads):
 
 
 def test_each_message_gets_the_first_reason_that_applies(spark):
-    checked = records(check_messages(messages_frame(spark, REASONS)))
-    assert {row["payload"]: row["reason"] for row in checked} == REASONS
+    checked, payloads = check_messages(messages_frame(spark, REASONS)), list(REASONS)
+    assert {payloads[row["tx_id"]]: row["reason"] for row in records(checked)} == REASONS
+    assert all(row["payload"] == payloads[row["message_id"]] for row in records(rejected(checked)))
 
 
 def test_absent_and_mistyped_optional_fields_get_defaults(spark):
-    transactions, rejects = split_messages(messages_frame(spark, [list(REASONS)[-1]]))
+    checked = check_messages(messages_frame(spark, [list(REASONS)[-1]]))
     expected = transaction(0, user_id=None, lat=1.0, lon=2.5, amount=0.0, card_limit=0.0)
-    assert (records(transactions), rejects.count()) == ([expected], 0)
+    assert (records(accepted(checked)), rejected(checked).count()) == ([expected], 0)
 
 
 def test_parsing_agrees_with_a_standard_parser_on_random_damage(spark):
@@ -162,7 +163,8 @@ def test_transactions_survive_encoding_exactly(spark):
         transaction(2, 0, card_id="12", user_id=None, is_anomaly=True, anomaly_type="x" * 5000),
     ]
     sent = encode_transactions(transactions_frame(spark, rows)).withColumn("received_at", F.lit(at(0)))
-    assert records(split_messages(sent)[0].orderBy("tx_id")) == [row | {"received_at": at(0)} for row in rows]
+    received = accepted(check_messages(sent)).orderBy("tx_id")
+    assert records(received) == [row | {"received_at": at(0)} for row in rows]
     keys = ["card_id", "user_id", "location", "amount", "limit", "timestamp", "is_anomaly", "anomaly_type"]
     assert all(list(json.loads(row.payload)) == keys for row in sent.collect())
 

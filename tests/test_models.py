@@ -8,7 +8,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import functions as F
 
 from swipewatch import schemas
-from swipewatch.messages.transactions import split_messages
+from swipewatch.messages.transactions import check_messages
 from swipewatch.models import classifiers, features
 from swipewatch.models.outliers import score_outliers
 from swipewatch.models.segments import FEATURES, segment_cards
@@ -123,13 +123,13 @@ def test_live_scores_are_accurate_and_independent_of_batches(spark, folder, tmp_
     archive, register = read_transactions(spark, small_dir), read_register(spark, small_dir)
     sent = sorted(table_records(small_dir, "transaction_messages"), key=lambda row: row["message_id"])
     whole = LiveScoring(folder / "whole", register).learn_from(archive)
-    whole.catch_up(*split_messages(Feed(spark, tmp_path / "one").deliver(sent)))
+    whole.catch_up(check_messages(Feed(spark, tmp_path / "one").deliver(sent)))
     cut = LiveScoring(folder / "cut", register, models=whole.models).warm_up(archive)
-    streams = split_messages(Feed(spark, tmp_path / "two").deliver(sent[:1234], sent[1234:]))
+    stream = check_messages(Feed(spark, tmp_path / "two").deliver(sent[:1234], sent[1234:]))
     with failing_commit():
-        cut.catch_up(*streams)
+        cut.catch_up(stream)
     scores = records(whole.scores.read().orderBy("tx_id"))
-    assert records(cut.catch_up(*streams).scores.read().orderBy("tx_id")) == scores
+    assert records(cut.catch_up(stream).scores.read().orderBy("tx_id")) == scores
     assert len(scores) + whole.quarantine.read().count() == len(sent)
     assert area_under_roc(scores) >= 0.8
 

@@ -6,7 +6,7 @@ import pytest
 
 from swipewatch import plans
 from swipewatch.detection.detector import Detector
-from swipewatch.messages.transactions import split_messages
+from swipewatch.messages.transactions import accepted, check_messages
 from swipewatch.sources.datasets import read_table, read_transactions
 
 PYTHON_STEP = re.compile("Python|InArrow|InPandas")
@@ -33,7 +33,7 @@ def test_all_rules_share_one_shuffle_one_sort_and_one_python_step(spark, tiny_di
 
 
 def test_a_message_is_parsed_once(spark, tiny_dir, explain):
-    transactions, _ = split_messages(read_table(spark, tiny_dir, "transaction_messages"))
+    transactions = accepted(check_messages(read_table(spark, tiny_dir, "transaction_messages")))
     text = explain(transactions.where("amount > card_limit AND card_id <> user_id"))
     assert text.count("from_json(") == 1 and not PYTHON_STEP.search(text)
 
