@@ -45,10 +45,13 @@ class Detector:
         with_signals = (zscore_rule, travel_rule, unusual_location_rule, burst_rule)
         return [limit_rule(), *(rule(self.thresholds) for rule in with_signals), *self.own_rules]
 
-    def trackers(self) -> dict[str, Tracker]:
-        """Every signal as a tracker, for runs that start from memory or leave some."""
+    def trackers(self, exact_visits: bool = False) -> dict[str, Tracker]:
+        """Every signal as a tracker, for runs that start from memory or leave some.
+
+        No alarm depends on ``exact_visits``; it is for memory that others will read. See ``PlaceTracker``.
+        """
         windowed = {"baseline": BaselineTracker(self.thresholds.window_size), "previous": PreviousTracker()}
-        return windowed | self._stepwise_trackers(exact_visits=True)
+        return windowed | self._stepwise_trackers(exact_visits)
 
     def narrow(self, transactions: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
         """Only the columns that the rules read, and those in ``keep``. Catalyst cannot prune through a tracker."""
@@ -79,7 +82,7 @@ class Detector:
         self, transactions: DataFrame, memory: DataFrame | None, order: Sequence[str] = ARRIVAL_ORDER
     ) -> DataFrame:
         """Continue from the cards' ``memory``; see ``Sequences.resume``."""
-        return by_card(self.narrow(transactions), order).resume(self.trackers(), memory)
+        return by_card(self.narrow(transactions), order).resume(self.trackers(exact_visits=True), memory)
 
     def _stepwise_trackers(self, exact_visits: bool) -> dict[str, Tracker]:
         limits = self.thresholds

@@ -60,10 +60,9 @@ class PlaceTracker(Tracker):
     def summarize(self, guess: Memory, lats: list[float], lons: list[float]) -> tuple:
         after, _, effects = self._walk(guess, zip(lats, lons, repeat(1)))
         rows, effects = np.column_stack([lats, lons, np.ones(len(lats))]), np.array(effects)
+        # Routine visits do not change the outline, so a guess needs only the other rows.
         notable = np.flatnonzero(effects != _ROUTINE)
-        # Of several rows turned away without a lesson in between, only the first can change the outline.
-        turned_away = effects[notable] == _TURNED_AWAY
-        notable = notable[~(turned_away & np.append(False, turned_away)[:-1])]
+        notable = notable[~_is_repeated_ranking(effects[notable])]
         lasting = self._covering(after, rows[notable], min_visits=2).any(axis=1)
         lasting[-_GUESS_ROWS:] = True
         tallies = self._tally(after, rows, effects) if self._exact_visits else None
@@ -115,7 +114,8 @@ class PlaceTracker(Tracker):
 
     def _tally(self, after: Memory, rows: np.ndarray, effects: np.ndarray) -> np.ndarray:
         """Merge routine visits that lie within the same places, with no other kind of row between them."""
-        is_routine = effects == _ROUTINE
+        matters = ~_is_repeated_ranking(effects)
+        rows, is_routine = rows[matters], effects[matters] == _ROUTINE
         stretch = 2 * np.cumsum(~is_routine) + is_routine
         traits = np.column_stack([stretch, np.packbits(self._covering(after, rows, self._mature), axis=1)])
         _, first, counts = np.unique(traits, axis=0, return_index=True, return_counts=True)
@@ -137,6 +137,12 @@ def unusual_location_rule(thresholds: Thresholds) -> Rule:
     return Rule(UNUSUAL_LOCATION, is_far, details)
 
 
+def _is_repeated_ranking(effects: np.ndarray) -> np.ndarray:
+    """Whether a row is turned away right after another one, and so finds the list ranked already."""
+    turned_away = effects == _TURNED_AWAY
+    return turned_away & np.append(False, turned_away)[:-1]
+
+
 def _direction(lat: float, lon: float) -> tuple[float, float, float]:
     north, east = math.radians(lat), math.radians(lon)
     from_axis = math.cos(north)

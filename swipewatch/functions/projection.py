@@ -9,5 +9,6 @@ def with_computed(rows: DataFrame, **columns: Column) -> DataFrame:
 
     Catalyst copies a projected expression into every later filter on it, but never the output of a generator.
     """
-    computed = F.struct(*(column.alias(name) for name, column in columns.items()))
-    return rows.select("*", F.inline_outer(F.array(computed)))
+    # The generator only hands the values on, since expressions inside it would often be interpreted.
+    computed = rows.withColumn("_computed", F.array(F.struct(*(value.alias(name) for name, value in columns.items()))))
+    return computed.select("*", F.inline_outer("_computed")).drop("_computed")

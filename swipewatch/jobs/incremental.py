@@ -23,7 +23,7 @@ class IncrementalDetection(IncrementalJob):
         super().__init__(folder)
         schema = detector.alarm_schema(folder.spark).add("alarm_date", "date")
         self.alarms = AppendTable(folder / "alarms", schema, partition_by="alarm_date")
-        self.memory = MemoryTable(folder / "memory", detector.trackers())
+        self.memory = MemoryTable(folder / "memory", detector.trackers(exact_visits=True))
         self._detector = detector
 
     def process(self, rows: DataFrame, first_id: int, last_id: int, run_no: int) -> None:

@@ -78,9 +78,12 @@ class Slicing:
         """Whether the key of a sliced row goes on in a later slice."""
         return F.get(self._cut_keys, SLICE).eqNullSafe(self._key)
 
+    def has_previous(self) -> Column:
+        """Whether the key of a sliced row began in an earlier slice."""
+        return F.get(self._cut_keys, F.col(SLICE) - 1).eqNullSafe(self._key)
+
     def is_hot(self) -> Column:
-        """Whether the key of a sliced row has more than one slice."""
-        return self.has_next() | F.get(self._cut_keys, F.col(SLICE) - 1).eqNullSafe(self._key)
+        return self.has_next() | self.has_previous()
 
     @cached_property
     def _cut_keys(self) -> Column:

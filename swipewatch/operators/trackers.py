@@ -1,12 +1,13 @@
 """Per-key logic that no window can express, because each step depends on what the earlier ones decided."""
 
+import json
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 Memory = tuple
 
@@ -96,10 +97,19 @@ class TrackerSet:
             for name, fields in self._outputs.items()
         ]
 
-    def memory_from(self, record: Mapping[str, Mapping] | None) -> Memory:
-        """The joint memory that nested dictionaries of ``memory_type`` hold. A missing part is empty."""
-        parts = ((record or {}).get(field.name) for field in self.memory_type)
+    def parse_memory(self, text: str | None) -> Memory:
+        """The joint memory from ``to_json`` of a ``memory_type`` struct. A missing part is empty."""
+        parts = json.loads(text or "{}")
         return tuple(
-            empty if part is None else tuple(map(part.get, field.dataType.names))
-            for part, field, empty in zip(parts, self.memory_type, self.empty)
+            tuple(_restore(parts[part.name].get(field.name), field.dataType) for field in part.dataType)
+            if part.name in parts
+            else empty
+            for part, empty in zip(self.memory_type, self.empty)
         )
+
+
+def _restore(value: Any, kind: DataType) -> Any:
+    """Undo the one change that JSON makes: Spark writes doubles that are not finite as texts."""
+    if isinstance(value, list) and str in map(type, value):
+        return [_restore(item, kind.elementType) for item in value]
+    return float(value) if isinstance(value, str) and isinstance(kind, DoubleType) else value

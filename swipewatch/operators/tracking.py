@@ -22,30 +22,39 @@ from swipewatch.operators.trackers import TrackerSet
 from swipewatch.sources.folders import cached, checkpointed
 
 MEMORY = "memory"
+# The memory that a slice starts with, as JSON. Spark's Arrow writer takes quadratic time on mostly null arrays.
+_START = "_start_memory"
 _IS_SEED = "_is_seed"
 _IS_LAST = "_is_last"
 
 
 def run_trackers(
-    sliced: DataFrame, slicing: Slicing, trackers: TrackerSet, memory: DataFrame | None = None, keep_memory: bool = False
+    sliced: DataFrame,
+    slicing: Slicing,
+    trackers: TrackerSet,
+    memory: DataFrame | None = None,
+    keep_memory: bool = False,
 ) -> DataFrame:
     """Add the trackers' outputs; with ``keep_memory`` also ``memory``, set on the last row of each key."""
-    seeds = []
+    rows = sliced.withColumns({_IS_SEED: F.lit(False), _START: F.lit(None).cast("string")})
+    order, seeds = list(slicing.order), None
     if memory is not None:
-        seeds.append(slicing.assign_first(memory.select(*slicing.keys, MEMORY)))
-    if slicing.cut_count:
-        seeds.append(_memory_at_cuts(sliced, slicing, trackers, seeds[0] if seeds else None))
+        # A key's saved memory travels as one extra row in front of its first slice; a join would repeat it.
+        seeds = slicing.assign_first(memory.select(*slicing.keys, F.to_json(MEMORY).alias(_START)))
+        rows = rows.unionByName(seeds.withColumn(_IS_SEED, F.lit(True)), allowMissingColumns=True)
+        order.insert(0, F.desc(_IS_SEED))
+    in_slice = Window.partitionBy(*slicing.group).orderBy(*order)
+    rows = rows.withColumn(_IS_LAST, F.lead(SLICE).over(in_slice).isNull())
 
-    # A slice's starting memory travels as one extra row in front of it; a join would repeat it on every row.
-    rows = sliced.withColumn(_IS_SEED, F.lit(False))
-    for seed in seeds:
-        rows = rows.unionByName(seed.withColumn(_IS_SEED, F.lit(True)), allowMissingColumns=True)
-    order = [F.desc(_IS_SEED), *slicing.order] if seeds else list(slicing.order)
-    is_last = F.lead(SLICE).over(Window.partitionBy(*slicing.group).orderBy(*order)).isNull()
-    rows = rows.withColumn(_IS_LAST, is_last).sortWithinPartitions(*slicing.group, *order)
+    if slicing.cut_count:
+        follows_cut = F.when(F.lag(SLICE).over(in_slice).isNull() & slicing.has_previous(), F.col(SLICE) - 1)
+        # One row per cut, and the cuts are bounded by MAX_CUTS.
+        at_cuts = F.broadcast(_memory_at_cuts(sliced, slicing, trackers, seeds))
+        rows = rows.withColumn("_cut", follows_cut).join(at_cuts, "_cut", "left")
+        rows = rows.withColumn(_START, F.coalesce("_cut_memory", _START)).drop("_cut", "_cut_memory")
 
     passed = [*sliced.columns, _IS_SEED]
-    scanned = _scan_slices(rows, passed, trackers, keep_memory)
+    scanned = _scan_slices(rows.sortWithinPartitions(*slicing.group, *order), passed, trackers, keep_memory)
     if keep_memory:
         final = F.when(~slicing.has_next(), F.col(MEMORY))
         return scanned.select(*passed, *trackers.output_structs(), final.alias(MEMORY))
@@ -65,19 +74,20 @@ def final_memory(resumed: DataFrame) -> DataFrame:
 def _scan_slices(rows: DataFrame, passed: list[str], trackers: TrackerSet, keep_memory: bool) -> DataFrame:
     """Stream sorted slices through the trackers, one Arrow batch at a time."""
     fields = [StructField(name, rows.schema[name].dataType) for name in passed] + trackers.output_fields
-    schema = StructType(fields + [StructField(MEMORY, trackers.memory_type)] * keep_memory)
+    schema = StructType([*fields, StructField(MEMORY, trackers.memory_type)] if keep_memory else fields)
     arrow_schema = to_arrow_schema(schema)
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         memory = trackers.empty
         for batch in batches:
             is_seed, is_last = (batch[flag].to_numpy(zero_copy_only=False) for flag in (_IS_SEED, _IS_LAST))
-            seeds = iter(batch[MEMORY].filter(is_seed).to_pylist() if is_seed.any() else ())
-            columns = {name: _values(batch[name]) for name in trackers.inputs}
+            columns = {name: _values(batch[name]) for name in (*trackers.inputs, _START)}
             reports, finals, start = trackers.new_reports(), [], 0
             for stop in [*(np.flatnonzero(is_last[:-1]) + 1).tolist(), len(batch)]:
+                if saved := columns[_START][start]:
+                    memory = trackers.parse_memory(saved)
                 if is_seed[start]:
-                    memory, start = trackers.memory_from(next(seeds)), start + 1
+                    start += 1
                 if start < stop:
                     memory = trackers.scan(memory, columns, slice(start, stop), reports)
                 if is_last[stop - 1]:
@@ -92,12 +102,12 @@ def _scan_slices(rows: DataFrame, passed: list[str], trackers: TrackerSet, keep_
 
 
 def _memory_at_cuts(sliced: DataFrame, slicing: Slicing, trackers: TrackerSet, seeds: DataFrame | None) -> DataFrame:
-    """The true memory at the start of every slice that follows another."""
+    """The true memory at every cut, as JSON. A cut has the number of the slice that ends there."""
     columns = dict.fromkeys([*slicing.group, *slicing.order, *trackers.inputs])
     with cached(sliced.where(slicing.has_next()).select(*columns).repartition(*slicing.group)) as hot:
         uncertain = hot.select(*slicing.group).distinct()
         if seeds is not None:
-            uncertain = uncertain.join(seeds, slicing.group, "left")
+            uncertain = uncertain.join(seeds.where(slicing.has_next()), slicing.group, "left")
         uncertain = checkpointed(uncertain)
         passes = []
         while not passes or not uncertain.isEmpty():
@@ -105,7 +115,7 @@ def _memory_at_cuts(sliced: DataFrame, slicing: Slicing, trackers: TrackerSet, s
             passes.append(checkpointed(_carry_memory(summaries, slicing, trackers)))
             uncertain = passes[-1].where(~F.col("is_certain"))
     certain = reduce(DataFrame.unionByName, passes).where("is_certain")
-    return certain.select(*slicing.keys, (F.col(SLICE) + 1).alias(SLICE), MEMORY)
+    return certain.select(F.col(SLICE).alias("_cut"), F.to_json(MEMORY).alias("_cut_memory"))
 
 
 def _summarize_slices(hot: DataFrame, uncertain: DataFrame, slicing: Slicing, trackers: TrackerSet) -> DataFrame:
@@ -120,7 +130,7 @@ def _summarize_slices(hot: DataFrame, uncertain: DataFrame, slicing: Slicing, tr
             if "progress" in known:
                 steps = pickle.loads(known["progress"])
             else:
-                steps = [{"before": own} for own in trackers.memory_from(known.get(MEMORY))]
+                steps = [{"before": own} for own in trackers.parse_memory(known.get(_START))]
             rows = rows.sort_by(order, null_placement="at_start")
             for tracker, step in zip(trackers.members, steps):
                 if "after" not in step:

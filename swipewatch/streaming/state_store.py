@@ -48,7 +48,7 @@ def track_stream(
         entries = json.loads("[" + ",".join(text for frame in frames for text in frame["entry"].values) + "]")
         for entry in entries:
             if MEMORY in entry:
-                memory, last_seen = tracker_set.memory_from(entry[MEMORY]), entry.get("last_seen")
+                memory, last_seen = tracker_set.parse_memory(entry[MEMORY]), entry.get("last_seen")
         rows = sorted((entry["row"] for entry in entries if "row" in entry), key=itemgetter("tx_id"))
         columns = {name: [row.get(name) for row in rows] for name in passed}
 
@@ -93,7 +93,8 @@ def _entries(rows: DataFrame, seeds: DataFrame | None, expiry: IdleExpiry | None
         entries = packed.select("card_id", "entry", clock).withWatermark("clock", f"{micros(delay)} microseconds")
     if seeds is None:
         return entries
-    seed = F.struct(MEMORY, F.unix_micros("last_seen").alias("last_seen")) if expiry else F.struct(MEMORY)
+    memory = F.to_json(MEMORY).alias(MEMORY)
+    seed = F.struct(memory, F.unix_micros("last_seen").alias("last_seen")) if expiry else F.struct(memory)
     seed_entries = seeds.select("card_id", F.to_json(seed).alias("entry"))
     return entries.unionByName(seed_entries, allowMissingColumns=True)
 
