@@ -112,7 +112,9 @@ def _tally(scored: DataFrame, setting_fields: str, flags: Mapping[tuple, Column]
     # Number 0 stands for a rule that flags exactly the targets, which gives their total in the same pass.
     numbers = F.array(*(F.when(flag, number) for number, flag in enumerate([is_target, *flags.values()])))
     flagged = scored.select("card_id", is_target, F.explode(numbers).alias("number")).dropna(subset="number")
-    per_card = flagged.groupBy("number", "card_id").agg(F.count("*").alias("alarms"), F.count_if(is_target).alias("hits"))
+    per_card = flagged.groupBy("number", "card_id").agg(
+        F.count("*").alias("alarms"), F.count_if(is_target).alias("hits")
+    )
     counts = F.struct(count_sum("alarms").alias("alarms"), F.count("*").alias("cards"), count_sum("hits").alias("hits"))
     # One entry per setting.
     outcomes = per_card.groupBy("number").agg(counts.alias("counts")).agg(

@@ -81,7 +81,6 @@ def _clip_by_aggregation(hot: DataFrame, deviations: float) -> DataFrame:
             step = checkpointed(described)
             shrinks = (low < high) & ~F.isnan(mean - reach) & ((low < mean - reach) | (high > mean + reach))
             finished.append(step.where(~shrinks).select("card_id", *_FIELDS))
-            ranges = step.where(shrinks).select(
-                "card_id", "total", F.greatest(low, mean - reach).alias("low"), F.least(high, mean + reach).alias("high")
-            )
+            narrowed = F.greatest(low, mean - reach).alias("low"), F.least(high, mean + reach).alias("high")
+            ranges = step.where(shrinks).select("card_id", "total", *narrowed)
     return reduce(DataFrame.unionByName, finished)

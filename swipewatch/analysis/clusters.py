@@ -59,6 +59,7 @@ def hotspots(history: DataFrame, cells_per_degree: int = 8, min_cards: int = 3)
 
 def _located(history: DataFrame) -> DataFrame:
     """Card, day and place of the location alarms that have all three, with the place on the map."""
-    alarms = history.where(F.col("alarm_type").isin(IMPOSSIBLE_TRAVEL, UNUSUAL_LOCATION)).dropna(subset=["card_id", "ts"])
+    is_about_location = F.col("alarm_type").isin(IMPOSSIBLE_TRAVEL, UNUSUAL_LOCATION)
+    alarms = history.where(is_about_location).dropna(subset=["card_id", "ts"])
     placed = alarms.select("card_id", utc_date("ts").alias("day"), "details.current_location.*")
     return placed.where((F.abs("lat") <= 90) & (F.abs("lon") <= 180))

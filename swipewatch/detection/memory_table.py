@@ -28,7 +28,9 @@ class MemoryTable(UpsertTable):
         self.trackers = trackers
 
     @contextmanager
-    def tracking(self, transactions: DataFrame, version: int, order: Sequence[str] = ARRIVAL_ORDER) -> Iterator[DataFrame]:
+    def tracking(
+        self, transactions: DataFrame, version: int, order: Sequence[str] = ARRIVAL_ORDER
+    ) -> Iterator[DataFrame]:
         """Give the transactions with their signals. Once the caller has used them, upsert their cards' memory."""
         with cached(self._resume(transactions, version, order)) as resumed:
             yield tracked_rows(resumed)
@@ -71,7 +73,9 @@ class ExpiringMemoryTable(MemoryTable):
 
     def _save(self, cards: DataFrame, version: int) -> None:
         latest = cards.where(F.col("_period") == F.col("_last_period"))
-        active = latest.withColumnsRenamed({"tx_id": "last_tx_id", "received_at": "last_seen"}).select(*self.schema.names)
+        active = latest.select(
+            "card_id", F.col("tx_id").alias("last_tx_id"), F.col("received_at").alias("last_seen"), MEMORY
+        )
         now = active.agg(F.max("last_seen")).scalar()
         is_expired = micros_between("last_seen", now) > micros(self._expiry.after + self._expiry.disorder)
         others = self.read(before=version).join(active, "card_id", "left_anti")

@@ -107,7 +107,7 @@ class PlaceTracker(Tracker):
         return visits.count(self._min_visits), max(visits, default=0)
 
     def _outline(self, memory: Memory) -> list[tuple]:
-        """The list without what cannot affect a signal: the visits of mature places and their order among themselves."""
+        """The list without what no signal depends on: the visits of mature places, and their order among themselves."""
         capped = [(min(visits, self._mature), lat, lon) for lat, lon, visits in zip(*memory)]
         runs = groupby(capped, key=lambda place: place[0] == self._mature)
         return [place for is_mature, run in runs for place in (sorted(run) if is_mature else run)]

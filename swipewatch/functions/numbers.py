@@ -29,7 +29,7 @@ def floor_double(value: Column) -> Column:
 
 
 def floor_div(value: Column, divisor: int) -> Column:
-    """Exact integer division that rounds towards minus infinity."""
+    """Exact integer division like Python's ``//``."""
     return F.call_function("div", value - F.pmod(value, F.lit(divisor)), F.lit(divisor))
 
 

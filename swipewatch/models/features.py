@@ -39,9 +39,10 @@ def features() -> dict[str, Column]:
 
 def with_features(signals: Sequences, register: DataFrame) -> DataFrame:
     """Add the vector ``features``, on a signed logarithmic scale. Unregistered cards get one too."""
-    scaled = (finite_or_null(F.asinh(value)) for value in features().values())
-    vector = array_to_vector(F.array(*(F.coalesce(value, F.lit(_MISSING)) for value in scaled)))
-    return signals.attach(registered_homes(register)).rows.withColumn("features", vector)
+    located = signals.attach(registered_homes(register)).rows
+    scaled = {f"_{name}": F.asinh(value) for name, value in features().items()}
+    vector = array_to_vector(F.array(*(F.coalesce(finite_or_null(F.col(name)), F.lit(_MISSING)) for name in scaled)))
+    return located.withColumns(scaled).select(*located.columns, vector.alias("features"))
 
 
 def no_features() -> Column:

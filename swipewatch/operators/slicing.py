@@ -116,8 +116,9 @@ def _portable(rows: DataFrame, names: Sequence[str]) -> Column:
 def _pick_cuts(sampled: DataFrame, stride: int) -> list[str]:
     """Every ``stride``-th sampled position of each key, in ascending order and as JSON."""
     with cached(sampled):
-        (hot_samples,) = sampled.groupBy("key").count().where(F.col("count") > stride).agg(F.sum("count")).first()
-        if not hot_samples:
+        sizes = sampled.groupBy("key").count().where(F.col("count") > stride)
+        hot_samples, largest = sizes.agg(F.sum("count"), F.max("count")).first()
+        if largest is None or largest <= 2 * stride:
             return []
         # Thinning lengthens the slices, and bounds how many positions of one key are sorted together.
         thinned = sampled.sample(min(1.0, 0.99 * MAX_CUTS * stride / hot_samples), seed=1)

@@ -16,11 +16,11 @@ Plan = Callable[[SparkSession, str], DataFrame]
 
 
 def catalogue() -> dict[str, Plan]:
-    """All plans by name, grouped by the module that defines them."""
-    modules = (importlib.import_module(f"{__name__}.{m.name}") for m in pkgutil.iter_modules(__path__) if not m.ispkg)
+    """All plans by name, grouped by the package that defines them."""
+    packages = (found.name for found in pkgutil.iter_modules(__path__, f"{__name__}.") if found.ispkg)
     return {
         name: function
-        for module in modules
+        for module in map(importlib.import_module, packages)
         for name, function in inspect.getmembers(module, inspect.isfunction)
         if function.__module__ == module.__name__ and not name.startswith("_")
     }

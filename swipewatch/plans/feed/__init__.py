@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from swipewatch.analysis import feed_health, geography, sketches, spending
-from swipewatch.reports import transaction_metrics
-from swipewatch.sources.datasets import read_archive, read_feed, read_register, read_transaction_messages, read_transactions
+from swipewatch.reports import listings, transaction_metrics
+from swipewatch.sources.datasets import (
+    read_archive,
+    read_feed,
+    read_register,
+    read_transaction_messages,
+    read_transactions,
+)
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.tables import save_result
 
@@ -19,6 +25,11 @@ def running_transaction_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return transaction_metrics.running_totals(read_archive(spark, data_dir))
 
 
+def latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 100 archived transactions that arrived last, incomplete ones included, with a flat location."""
+    return listings.latest_rows(read_archive(spark, data_dir), "tx_id").select("*", "location.*").drop("location")
+
+
 def amount_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """A histogram per label of amounts in tenths of the limit."""
     return spending.amount_histogram(read_transactions(spark, data_dir))

@@ -13,7 +13,8 @@ WITH homes AS (
   LEFT JOIN homes h ON h.card_id = t.card_id
 )
 SELECT coalesce(anomaly_type, 'NONE') AS anomaly_type,
-       CASE WHEN km <= 50 THEN 'home' WHEN km <= 500 THEN 'regional' WHEN km > 500 THEN 'far' ELSE 'no_home' END AS band,
+       CASE WHEN km <= 50 THEN 'home' WHEN km <= 500 THEN 'regional' WHEN km > 500 THEN 'far'
+            ELSE 'no_home' END AS band,
        count(*) AS transaction_count, avg(km) AS mean_km, max(km) AS max_km
 FROM measured
 GROUP BY ALL

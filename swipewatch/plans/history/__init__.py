@@ -6,8 +6,7 @@ from swipewatch.analysis import clusters, investigations
 from swipewatch.jobs.exports import write_alarm_report
 from swipewatch.jobs.history import DailyRollup, compact_history, merge_history
 from swipewatch.messages.alarms import flatten_alarms
-from swipewatch.reports import alarm_metrics
-from swipewatch.reports.listings import recent_alarms
+from swipewatch.reports import alarm_metrics, listings
 from swipewatch.schemas import IMPOSSIBLE_TRAVEL
 from swipewatch.sources.datasets import read_alarm_messages, read_history, read_register, read_transactions
 from swipewatch.sources.folders import work_folder
@@ -28,9 +27,24 @@ def running_alarm_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return alarm_metrics.running_figures(read_history(spark, data_dir))
 
 
+def alarm_summary_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per alarm type: the alarms, their cards, their first and last time, the money at risk and the largest z-score."""
+    return alarm_metrics.summary_by_type(read_history(spark, data_dir))
+
+
+def latest_alarms_per_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 alarms of each type that were stored last, with flat details."""
+    return flatten_alarms(listings.latest_per_type(read_history(spark, data_dir), "alarm_id"))
+
+
+def recent_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 200 newest alarms of any type, with flat details."""
+    return flatten_alarms(listings.recent_alarms(read_history(spark, data_dir)))
+
+
 def recent_alarms_of_type(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 200 newest impossible-travel alarms."""
-    newest = flatten_alarms(recent_alarms(read_history(spark, data_dir), alarm_type=IMPOSSIBLE_TRAVEL))
+    newest = flatten_alarms(listings.recent_alarms(read_history(spark, data_dir), alarm_type=IMPOSSIBLE_TRAVEL))
     return newest.select(
         "alarm_id", "row_no", "card_id", "ts", "speed_kmh", "previous_lat", "previous_lon", "current_lat", "current_lon"
     )

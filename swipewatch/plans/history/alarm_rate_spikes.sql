@@ -5,7 +5,8 @@ WITH hours AS (
   WHERE ts IS NOT NULL
   GROUP BY ALL
 )
-SELECT h.alarm_type, h.hour_start, h.alarm_count, coalesce(sum(p.alarm_count), 0)::BIGINT AS previous_count, h.card_count
+SELECT h.alarm_type, h.hour_start, h.alarm_count, coalesce(sum(p.alarm_count), 0)::BIGINT AS previous_count,
+       h.card_count
 FROM hours h
 LEFT JOIN hours p ON p.alarm_type = h.alarm_type AND epoch(h.hour_start) - epoch(p.hour_start) BETWEEN 1 AND 86400
 GROUP BY ALL

@@ -1,5 +1,6 @@
 -- uses: fraud_detection_backfill
-SELECT (ts AT TIME ZONE 'UTC')::DATE AS alarm_date, alarm_type, count(*) FILTER (is_stored AND is_replayed) AS both_count,
+SELECT (ts AT TIME ZONE 'UTC')::DATE AS alarm_date, alarm_type,
+       count(*) FILTER (is_stored AND is_replayed) AS both_count,
        count(*) FILTER (is_replayed IS NULL) AS stored_only, count(*) FILTER (is_stored IS NULL) AS replay_only
 FROM (SELECT DISTINCT alarm_type, card_id, ts, true AS is_stored
       FROM alarm_history

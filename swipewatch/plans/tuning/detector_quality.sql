@@ -6,7 +6,8 @@ WITH outcomes AS (
     {name: 'HIGH_FREQUENCY_TRANSACTIONS', label: 'HIGH FREQUENCY'}, {name: 'ANY', label: NULL}], recursive := true)
 ), judged AS (
   SELECT name,
-         coalesce(CASE WHEN name = 'ANY' THEN len(raised) > 0 ELSE list_contains(raised, name) END, false) AS is_flagged,
+         coalesce(CASE WHEN name = 'ANY' THEN len(raised) > 0 ELSE list_contains(raised, name) END, false)
+           AS is_flagged,
          coalesce(CASE WHEN name = 'ANY' THEN is_anomaly ELSE anomaly_type = label END, false) AS is_target
   FROM outcomes
   LEFT JOIN usable ON true

@@ -6,8 +6,12 @@ from pyspark.sql import functions as F
 from swipewatch.functions.times import iso_text
 from swipewatch.messages.alarms import flat_details
 from swipewatch.operators.ranking import top_rows
+from swipewatch.reports.alarm_metrics import type_or_unknown
 
+# How many rows the lists show by default.
 RECENT_ALARMS = 200
+LATEST_ALARMS_PER_TYPE = 20
+LATEST_TRANSACTIONS = 100
 
 
 def newest_first() -> list[Column]:
@@ -20,6 +24,16 @@ def recent_alarms(history: DataFrame, limit: int = RECENT_ALARMS, alarm_type: st
     return top_rows(wanted, newest_first(), limit)
 
 
+def latest_per_type(alarms: DataFrame, arrival_id: str, limit: int = LATEST_ALARMS_PER_TYPE) -> DataFrame:
+    """The alarms of each type that arrived last, numbered, so that a flood of one type hides no other."""
+    return top_rows(alarms.withColumn("alarm_type", type_or_unknown()), [F.desc(arrival_id)], limit, per=["alarm_type"])
+
+
+def latest_rows(rows: DataFrame, arrival_id: str, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
+    """The rows that arrived last, numbered."""
+    return top_rows(rows, [F.desc(arrival_id)], limit)
+
+
 def as_text(value: Column) -> Column:
     """A table cell: never null, and a number in it parses back exactly."""
     return F.coalesce(value.cast("string"), F.lit(""))
@@ -28,7 +42,8 @@ def as_text(value: Column) -> Column:
 def alarm_cells(history: DataFrame) -> DataFrame:
     """``alarm_id`` and one text cell for each other value of an alarm."""
     values = {"alarm_type": F.col("alarm_type"), "card_id": F.col("card_id"), "timestamp_text": iso_text("ts")}
-    return history.select("alarm_id", *(as_text(value).alias(name) for name, value in (values | flat_details()).items()))
+    cells = (as_text(value).alias(name) for name, value in (values | flat_details()).items())
+    return history.select("alarm_id", *cells)
 
 
 def text_cells(rows: DataFrame) -> DataFrame:

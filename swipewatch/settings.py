@@ -48,8 +48,8 @@ class IdleExpiry:
 
 
 def slice_rows(spark: SparkSession) -> int:
-    """About how many rows of one key are handled together; a key with more is spread over several tasks."""
-    return int(spark.conf.get(SLICE_ROWS, "50000"))
+    """About how many rows of one key are handled together. A key with twice as many is spread over several tasks."""
+    return int(spark.conf.get(SLICE_ROWS, "20000"))
 
 
 def batch_rows(spark: SparkSession) -> int:

@@ -21,7 +21,8 @@ def write_in_order(rows: DataFrame, order: Sequence[str], folder: Folder, tasks:
     """Write files, in parallel, whose names and modification times both follow ``order``."""
     ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
     write_stream_files(ranged.sortWithinPartitions(*order), folder)
-    files = sorted((int(match[1]), int(match[2]), match[0]) for match in map(_DATA_FILE.fullmatch, folder.names()) if match)
+    matches = filter(None, map(_DATA_FILE.fullmatch, folder.names()))
+    files = sorted((int(match[1]), int(match[2]), match[0]) for match in matches)
     now = time.time_ns() // 1_000_000
     for position, (_, _, name) in enumerate(files):
         folder.stamp(name, now + position)

@@ -19,7 +19,8 @@ from swipewatch.streaming.job import WaitingJob, latest_arrival
 _WAITING_ALARM = "message_id bigint, alarm_type string, card_id string, ts timestamp, received_at timestamp"
 _CANDIDATE = "message_id bigint, card_id string, ts timestamp, user_id string, amount double, received_micros bigint"
 _ATTRIBUTED = (
-    "alarm_id bigint, alarm_type string, card_id string, match_count bigint, tx_id bigint, user_id string, amount double"
+    "alarm_id bigint, alarm_type string, card_id string, match_count bigint, tx_id bigint, user_id string, "
+    "amount double"
 )
 
 

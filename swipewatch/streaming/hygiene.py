@@ -76,7 +76,10 @@ class ResendFilter(StreamJob):
             F.max("received_at").alias("last_seen"),
         )
         in_order = Window.partitionBy("digest").orderBy("period")
-        neighbours = {"seen_before": F.lag("last_seen").over(in_order), "seen_after": F.lead("last_seen").over(in_order)}
+        neighbours = {
+            "seen_before": F.lag("last_seen").over(in_order),
+            "seen_after": F.lead("last_seen").over(in_order),
+        }
         known = periods.unionByName(self.recent.read(before=batch_id), allowMissingColumns=True)
         with cached(known.withColumns(neighbours)) as sightings:
             is_resend = (micros_between("seen_before", "first.received_at") <= self._silence).eqNullSafe(True)

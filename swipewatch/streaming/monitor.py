@@ -7,9 +7,8 @@ from swipewatch.functions.numbers import count_sum, money_sum
 from swipewatch.messages.alarms import decode_alarms, readable_alarms
 from swipewatch.messages.routing import joint_feed, on_topic
 from swipewatch.messages.transactions import decode_as_sent
-from swipewatch.operators.ranking import top_rows
+from swipewatch.reports import listings
 from swipewatch.reports.alarm_metrics import alarm_count, max_abs_z, money_at_risk, type_or_unknown
-from swipewatch.reports.listings import text_cells
 from swipewatch.reports.transaction_metrics import additive_figures, shown_figures
 from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
 from swipewatch.sources.folders import Folder
@@ -32,7 +31,7 @@ _FIGURES = (
 class LatestAlarms(StreamJob):
     """Keeps the last alarms of each type by arrival, so that a flood of one type hides no other."""
 
-    def __init__(self, folder: Folder, per_type: int = 20):
+    def __init__(self, folder: Folder, per_type: int = listings.LATEST_ALARMS_PER_TYPE):
         super().__init__(folder)
         self.feed = SnapshotTable(folder / "feed", _LATEST_ALARM)
         self._per_type = per_type
@@ -42,15 +41,14 @@ class LatestAlarms(StreamJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         shown = self.feed.read(before=batch_id).drop("row_no")
-        arrived = batch.withColumn("alarm_type", type_or_unknown()).select(*shown.columns)
-        latest = top_rows(shown.unionByName(arrived), [F.desc("message_id")], self._per_type, per=["alarm_type"])
-        self.feed.publish(batch_id, latest)
+        candidates = shown.unionByName(batch.select(*shown.columns))
+        self.feed.publish(batch_id, listings.latest_per_type(candidates, "message_id", self._per_type))
 
 
 class LatestTransactions(StreamJob):
     """Keeps the last transaction messages just as they were sent, typed in ``feed`` and as CSV in ``text``."""
 
-    def __init__(self, folder: Folder, limit: int = 100):
+    def __init__(self, folder: Folder, limit: int = listings.LATEST_TRANSACTIONS):
         super().__init__(folder)
         self.feed = SnapshotTable(folder / "feed", _LATEST_TRANSACTION)
         self._limit = limit
@@ -61,8 +59,8 @@ class LatestTransactions(StreamJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         shown = self.feed.read(before=batch_id).drop("row_no")
         candidates = shown.unionByName(batch.select(*shown.columns))
-        self.feed.publish(batch_id, top_rows(candidates, [F.desc("message_id")], self._limit))
-        write_text_table(text_cells(self.feed.read_version(batch_id)), self.folder / "text", batch_id)
+        self.feed.publish(batch_id, listings.latest_rows(candidates, "message_id", self._limit))
+        write_text_table(listings.text_cells(self.feed.read_version(batch_id)), self.folder / "text", batch_id)
 
 
 class LiveMonitor(StreamJob):

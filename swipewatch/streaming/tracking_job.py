@@ -31,7 +31,7 @@ class MemoryHome(StrEnum):
 
     def max_batch_rows(self, spark: SparkSession) -> int:
         """How large a batch may be. For the state store, no larger than what one task could take alone."""
-        return min(5 * slice_rows(spark), batch_rows(spark)) if self is MemoryHome.STATE_STORE else batch_rows(spark)
+        return batch_rows(spark) if self is MemoryHome.TABLE else min(batch_rows(spark), 10 * slice_rows(spark))
 
     @classmethod
     def for_replay_of(cls, rows: DataFrame) -> "MemoryHome":

@@ -57,8 +57,9 @@ def test_clipping_goes_on_until_nothing_is_removed(spark, slice_rows):
             mean, std = statistics.mean(stages[-1]), statistics.stdev(stages[-1])
             kept = [amount for amount in stages[-1] if abs(amount - mean) <= 4 * std]
             if kept == stages[-1]:
-                counts = {"kept_count": len(kept), "removed_count": len(history) - len(kept), "round_count": len(stages) - 1}
-                expected.append({"card_id": card, **counts, "kept_mean": mean, "kept_std": std})
+                counts = {"kept_count": len(kept), "removed_count": len(history) - len(kept)}
+                figures = {"round_count": len(stages) - 1, "kept_mean": mean, "kept_std": std}
+                expected.append({"card_id": card, **counts, **figures})
                 break
             stages.append(kept)
     with setting(spark, SLICE_ROWS, slice_rows):

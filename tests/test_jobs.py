@@ -84,19 +84,21 @@ def test_saved_states_carry_a_backfill_on(spark, folder, short_slices):
 
 def test_saved_states_are_cleaned_and_idle_cards_kept(spark, folder):
     home = {"lat": 0.0, "lon": 50.0, "visits": 3}
+    here = {**home, "lon": 0.0}
     full = {
         "amounts": [900.0, *[9.0, 11.0] * 15, None, math.inf],
         "recent_times": [at(-99), at(-4), None, at(-3), at(-2), at(-1)],
         "last_ts": at(-1),
         "last_location": {"lat": 0.0, "lon": 50.0},
-        "places": [None, {**home, "lon": 0.0, "visits": None}, {**home, "lat": math.nan}, *[home] * 10, {**home, "lon": 0.0}],
+        "places": [None, {**here, "visits": None}, {**home, "lat": math.nan}, *[home] * 10, here],
     }
     states = [
         {"card_id": "A", **full},
         {"card_id": "idle", **full},
         {"card_id": "B", "last_ts": at(-1), "last_location": {"lat": 40.0, "lon": None}},
     ]
-    archive = archive_frame(spark, [transaction(index, 0, card_id=card, amount=50.0) for index, card in enumerate("ABC")])
+    rows = [transaction(index, 0, card_id=card, amount=50.0) for index, card in enumerate("ABC")]
+    archive = archive_frame(spark, rows)
     alarms = backfill_from_states(archive, frame(spark, states, schemas.CARD_STATE), folder)
     remembering = (schemas.ZSCORE_ANOMALY, schemas.HIGH_FREQUENCY, schemas.IMPOSSIBLE_TRAVEL, schemas.UNUSUAL_LOCATION)
     assert brute_force.raised(alarms) == [(0, alarm_type) for alarm_type in remembering]
@@ -143,9 +145,12 @@ def test_compaction_compares_values_not_their_spelling(spark, folder):
 
 def test_merging_inserts_each_new_alarm_once(spark, folder):
     history = frame(spark, [stored_alarm(1, amount=5.0), stored_alarm(2, amount=5.0)], schemas.STORED_ALARM)
-    respelled = '{"details": {"amount": 5e0, "new": 1}, "timestamp": "2025-03-01T02:00:00+02:00", "card_id": "\\u0041", '
+    respelled = (
+        '{"details": {"amount": 5e0, "new": 1}, "timestamp": "2025-03-01T02:00:00+02:00", '
+        '"card_id": "\\u0041", "alarm_type": "AMOUNT_LIMIT_EXCEEDED"}'
+    )
     sent = [
-        message(1, respelled + '"alarm_type": "AMOUNT_LIMIT_EXCEEDED"}'),
+        message(1, respelled),
         alarm_message(3, 0, amount=6),
         alarm_message(2, 0, amount=6),
         message(4, "cut off {"),

@@ -49,7 +49,8 @@ def transaction_feed(spark, tmp_path):
 
 
 def test_the_live_detector_equals_the_backfill_across_failures(spark, folder, message_feed):
-    rows = [*busy_traffic(500, seed=1), transaction(2**60, 0, card_id="HOT", ts=datetime(9999, 1, 1, tzinfo=UTC), lon=7.0)]
+    far_ahead = transaction(2**60, 0, card_id="HOT", ts=datetime(9999, 1, 1, tzinfo=UTC), lon=7.0)
+    rows = [*busy_traffic(500, seed=1), far_ahead]
     first, second, third = pieces([transaction_message(row) for row in rows], 3, 260)
     stream = check_messages(message_feed.deliver([*first, message(1, "{'a': 1}")]))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
@@ -106,7 +107,8 @@ def test_an_added_detector_keeps_its_memory_over_a_restart(folder, transaction_f
 def test_idle_cards_are_forgotten_and_their_memory_released(spark, folder, transaction_feed, home):
     hour = 3600
     visits = [(card, second, 0.0) for card in ("back in time", "too late", "gone") for second in (0, 60, 120)]
-    visits += [("other", 80 * hour, 0.0), ("back in time", 120 + 72 * hour, 5.0), ("too late", 120.001 + 72 * hour, 5.0)]
+    visits += [("other", 80 * hour, 0.0)]
+    visits += [("back in time", 120 + 72 * hour, 5.0), ("too late", 120.001 + 72 * hour, 5.0)]
     visits += [("other", 100 * hour, 0.0)]
     rows = [transaction(index, seconds, card_id=card, lon=lon) for index, (card, seconds, lon) in enumerate(visits)]
     expiry = IdleExpiry(timedelta(hours=72), disorder=arrival_disorder(transactions_frame(spark, rows)))
@@ -154,7 +156,8 @@ def test_every_resend_extends_the_silence(folder, message_feed):
     with failing_commit():
         ResendFilter(folder).catch_up(stream)
     job = ResendFilter(folder).catch_up(stream)
-    assert sorted(job.topic.read().select("message_id", "payload").collect()) == [(0, "a"), (3, "a "), (5, "b"), (7, "a")]
+    kept = job.topic.read().select("message_id", "payload")
+    assert sorted(kept.collect()) == [(0, "a"), (3, "a "), (5, "b"), (7, "a")]
     assert job.recent.read().count() == 1
 
 

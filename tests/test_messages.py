@@ -104,14 +104,17 @@ def test_absent_and_mistyped_optional_fields_get_defaults(spark):
 
 def test_parsing_agrees_with_a_standard_parser_on_random_damage(spark):
     rng = random.Random(3)
-    values = ['"a"', '"12"', '""', '"true"', '"{x"', '"\\u00e9\\n"', "12", "-0.5", "1E3", "1e999", "2.0", "true", "null"]
+    values = ['"a"', '"12"', '""', '"true"', '"{x"', '"\\u00e9\\n"']
+    values += ["12", "-0.5", "1E3", "1e999", "2.0", "true", "null"]
     values += ["[]", "[1]", "{}", '{"n": 1.5}', '{"n": "1"}', '{"n": 1, "n": 2}', "123456789012345678901234567890"]
     payloads = []
     for _ in range(4000):
-        pairs = (f'"{rng.choice("sniboxS")}"{rng.choice([":", " : "])}{rng.choice(values)}' for _ in range(rng.randrange(4)))
+        keys = rng.choices("sniboxS", k=rng.randrange(4))
+        pairs = (f'"{key}"' + rng.choice([":", " : "]) + rng.choice(values) for key in keys)
         text = "{" + rng.choice([",", " ,\n"]).join(pairs) + rng.choice(["}", " }"])
         cut = rng.randrange(len(text) + 1)
-        payloads.append(rng.choice([text, text, text[:cut] + rng.choice("{}[]\",:'x 0") + text[cut + rng.randrange(2) :]]))
+        damaged = text[:cut] + rng.choice("{}[]\",:'x 0") + text[cut + rng.randrange(2) :]
+        payloads.append(rng.choice([text, text, damaged]))
 
     def number(value):
         return float(value) if type(value) in (int, float) and math.isfinite(value) else None
@@ -130,7 +133,8 @@ def test_parsing_agrees_with_a_standard_parser_on_random_damage(spark):
             "o": {"n": number(inner.get("n"))} if type(inner) is dict else None,
         }
 
-    parsed = with_document(messages_frame(spark, payloads), "s string, n double, i bigint, b boolean, o struct<n:double>")
+    shape = "s string, n double, i bigint, b boolean, o struct<n:double>"
+    parsed = with_document(messages_frame(spark, payloads), shape)
     for row in records(parsed):
         assert row["document"] == expected(row["payload"]), row["payload"]
 

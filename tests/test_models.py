@@ -60,7 +60,9 @@ def test_the_type_classifier_recognises_every_kind(spark, small_dir, held_out_id
     named = records(learning.anomaly_type_classifier(spark, small_dir))
     assert sorted(row["tx_id"] for row in named) == held_out_ids
     assert {row["predicted_type"] for row in named} == set(schemas.LABELS)
-    hits = [[row["predicted_type"] == label for row in named if row["anomaly_type"] == label] for label in schemas.LABELS]
+    hits = [
+        [row["predicted_type"] == label for row in named if row["anomaly_type"] == label] for label in schemas.LABELS
+    ]
     assert np.mean([np.mean(of_label) for of_label in hits]) >= 0.65
 
 
@@ -88,7 +90,8 @@ def test_features_depend_on_no_label_and_no_later_row(spark, tiny_dir):
 
 def test_a_classifier_without_labelled_rows_still_scores(spark, folder):
     rows = transactions_frame(spark, [transaction(1, is_anomaly=None), transaction(30, amount=1e308, card_limit=0.0)])
-    (scored,) = classifiers.score_anomalies(features.examples(rows, frame(spark, [], schemas.CARD)), at(10**6), folder).collect()
+    examples = features.examples(rows, frame(spark, [], schemas.CARD))
+    (scored,) = classifiers.score_anomalies(examples, at(10**6), folder).collect()
     assert 0 <= scored.score <= 1
 
 
@@ -137,7 +140,10 @@ def test_live_scores_are_accurate_and_independent_of_batches(spark, folder, tmp_
 def test_a_better_model_takes_over_when_fraud_changes(spark, folder, tmp_path):
     def traffic(start, is_fraud):
         amounts = {index: float(index * 37 % 100) for index in range(start, start + 300)}
-        return [transaction(i, i, card_id=f"C{i}", amount=amount, is_anomaly=is_fraud(amount)) for i, amount in amounts.items()]
+        return [
+            transaction(index, index, card_id=f"C{index}", amount=amount, is_anomaly=is_fraud(amount))
+            for index, amount in amounts.items()
+        ]
 
     job = RefreshingScoring(folder, frame(spark, [], schemas.CARD))
     job.learn_from(transactions_frame(spark, traffic(0, lambda amount: amount > 90)))

@@ -93,7 +93,8 @@ def test_looking_back_beyond_the_reach_is_refused(table):
 
 
 def test_attaching_equals_a_left_join(spark, table):
-    names = frame(spark, [{"key": key, "name": key.upper()} for key in ("hot", "k1", "unused")], "key string, name string")
+    listed = [{"key": key, "name": key.upper()} for key in ("hot", "k1", "unused")]
+    names = frame(spark, listed, "key string, name string")
     attached = Sequences.of(table, ["key"], ["id"]).attach(names).rows
     assert_same_rows(records(attached), records(table.join(names, "key", "left")))
 
@@ -121,7 +122,8 @@ def test_a_tracker_that_never_forgets_is_exact_too(spark, table, rows):
 @pytest.mark.parametrize("seconds", [1, 30])
 def test_trailing_spans_include_both_ends(table, rows, seconds):
     def expected(probe):
-        inside = [r for r in rows if r["key"] == probe["key"] and 0 <= (probe["ts"] - r["ts"]).total_seconds() <= seconds]
+        own = (row for row in rows if row["key"] == probe["key"])
+        inside = [row for row in own if 0 <= (probe["ts"] - row["ts"]).total_seconds() <= seconds]
         values = [row["value"] for row in inside if row["value"] is not None]
         return {**probe, "count": len(inside), "total": float(sum(values)), "top": max(values, default=None)}
 

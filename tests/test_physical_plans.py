@@ -10,6 +10,7 @@ from swipewatch.messages.transactions import accepted, check_messages
 from swipewatch.sources.datasets import read_table, read_transactions
 
 PYTHON_STEP = re.compile("Python|InArrow|InPandas")
+WINDOW_PLANS = ["zscore_alarms", "impossible_travel_alarms", "custom_keyed_detector", "alarm_context"]
 
 
 @pytest.fixture
@@ -43,7 +44,7 @@ def test_newest_alarms_need_no_full_sort(spark, tiny_dir, explain):
     assert "TakeOrderedAndProject" in text and "Exchange" not in text
 
 
-@pytest.mark.parametrize("name", ["zscore_alarms", "impossible_travel_alarms", "custom_keyed_detector", "alarm_context"])
+@pytest.mark.parametrize("name", WINDOW_PLANS)
 def test_window_jobs_on_hot_cards_stay_in_the_jvm_and_form_no_pairs(spark, tiny_dir, short_slices, explain, name):
     text = explain(plans.catalogue()[name](spark, tiny_dir))
     assert re.search(r"hashpartitioning\(card_id#\d+, _slice#", text)

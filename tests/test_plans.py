@@ -23,9 +23,9 @@ from tests.support import (
 
 EXACT_PLANS = {name: plan for name, plan in plans.catalogue().items() if name in sql.names()}
 # The rules and the streams have hot-key tests of their own.
-ANALYSES = [
-    name for name, plan in EXACT_PLANS.items() if plan.__module__.endswith((".feed", ".history", ".behaviour", ".tuning"))
-] + ["custom_keyed_detector"]
+ANALYSIS_PACKAGES = (".feed", ".history", ".behaviour", ".tuning")
+ANALYSES = [name for name, plan in EXACT_PLANS.items() if plan.__module__.endswith(ANALYSIS_PACKAGES)]
+ANALYSES.append("custom_keyed_detector")
 
 
 def assert_matches_sql(spark, data_dir, name):

@@ -69,7 +69,8 @@ def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
 
 
 def test_text_cells_read_back_exactly(spark, folder):
-    texts = ["", " ", ' a,"b" ', "line\nbreak", "cr\r\nlf\r", "x\\", '\\"', '""', "#", "端末 💳", "null", "\t", "y" * 70_000]
+    texts = ["", " ", ' a,"b" ', "line\nbreak", "cr\r\nlf\r", "x\\", '\\"', '""', "#", "端末 💳", "null", "\t"]
+    texts.append("y" * 70_000)
     cells = frame(spark, [{"left": text, "right": text[::-1]} for text in texts], "`left` string, `right` string")
     write_text_table(cells, folder)
     assert content(read_text_table(folder)) == content(cells)
