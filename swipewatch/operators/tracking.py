@@ -3,7 +3,7 @@
 Every slice is scanned by its own task, from the memory that its key has at that point. For hot keys this memory is
 worked out first, by speculation: all slices are summarized in parallel from a guess, the memory is carried across
 the summaries, and slices whose outcome is still uncertain are summarized again from the improved guesses. The first
-uncertain slice always starts from the true memory, so every pass makes progress; one to three passes are usual.
+uncertain slice always starts from the true memory, so every pass makes progress; up to four passes are usual.
 """
 
 import pickle

@@ -12,6 +12,8 @@ _OPTIONS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     # With isolation, every streaming query starts Python workers and compiles generated code of its own.
     "spark.sql.artifact.isolation.enabled": "false",
+    # Jobs run many small plans over and over; keep their generated classes.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Card memory grows with the number of cards: keep it off the heap and checkpoint only what changed.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

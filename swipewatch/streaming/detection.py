@@ -19,18 +19,20 @@ from swipewatch.streaming.job import WaitingJob, latest_arrival, set_aside
 from swipewatch.streaming.tracking_job import MemoryHome, TrackingJob
 
 
-class AlarmOutlet:
-    """Where a job publishes its alarms: the given topic, or else ``alarms`` in the job's folder.
+def alarm_messages(tracked: DataFrame, detector: Detector) -> DataFrame:
+    """One JSON message per alarm. It carries the id of the transaction that raised the alarm."""
+    return encode_alarms(raise_alarms(tracked, detector.rules()), "tx_id")
 
-    An alarm's message carries the id of the transaction that raised it.
-    """
+
+class AlarmOutlet:
+    """Where a job publishes its alarm messages: the given topic, or else ``alarms`` in the job's folder."""
 
     def __init__(self, job_folder: Folder, topic: Topic | None = None):
         self.topic = topic or FolderTopic(job_folder / "alarms")
         self._producer = producer_name(job_folder)
 
-    def publish(self, alarms: DataFrame, batch_id: int) -> None:
-        self.topic.publish(encode_alarms(alarms, "tx_id"), self._producer, batch_id)
+    def publish(self, messages: DataFrame, batch_id: int) -> None:
+        self.topic.publish(messages, self._producer, batch_id)
 
     def read(self) -> DataFrame:
         """The alarms on a folder topic, decoded as ``schemas.RAISED_ALARM``."""
@@ -52,13 +54,15 @@ class LiveDetector(TrackingJob):
         super().__init__(folder, detector.trackers(), home, expiry)
         self.detector = detector
         self.alarms = AlarmOutlet(folder, alarm_topic)
-        self.rules = detector.rules()
 
     def narrow(self, transactions: DataFrame) -> DataFrame:
         return self.detector.narrow(transactions)
 
-    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
-        self.alarms.publish(raise_alarms(tracked, self.rules), batch_id)
+    def derive(self, tracked: DataFrame) -> DataFrame:
+        return alarm_messages(tracked, self.detector)
+
+    def write(self, derived: DataFrame, batch_id: int) -> None:
+        self.alarms.publish(derived, batch_id)
 
 
 class ReorderingDetector(WaitingJob):
@@ -93,4 +97,4 @@ class ReorderingDetector(WaitingJob):
 
     def release(self, due: DataFrame, version: int) -> None:
         with self.memory.tracking(self._detector.narrow(due), version, TIME_ORDER) as tracked:
-            self.alarms.publish(raise_alarms(tracked, self._detector.rules()), version)
+            self.alarms.publish(alarm_messages(tracked, self._detector), version)

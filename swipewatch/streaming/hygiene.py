@@ -46,10 +46,13 @@ class LateRowReport(TrackingJob):
     def narrow(self, transactions: DataFrame) -> DataFrame:
         return transactions.select("tx_id", "card_id", "ts")
 
-    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
+    def derive(self, tracked: DataFrame) -> DataFrame:
         newest = F.timestamp_micros("newest.micros")
         described = tracked.withColumns({"newest_ts": newest, "behind_seconds": seconds_between("ts", newest)})
-        self.late_rows.append(batch_id, described.where(F.col("ts") < newest))
+        return described.where(F.col("ts") < newest)
+
+    def write(self, derived: DataFrame, batch_id: int) -> None:
+        self.late_rows.append(batch_id, derived)
 
 
 class ResendFilter(StreamJob):

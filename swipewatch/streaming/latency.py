@@ -47,14 +47,19 @@ class MeasuredDetector(LiveDetector):
     def narrow(self, transactions: DataFrame) -> DataFrame:
         return self.detector.narrow(transactions, keep=["received_at"])
 
-    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
-        super().handle_tracked(tracked, batch_id)
+    def derive(self, tracked: DataFrame) -> DataFrame:
+        """Keep all transactions in the batch, so that they can be counted."""
+        return tracked
+
+    def write(self, derived: DataFrame, batch_id: int) -> None:
+        super().write(super().derive(derived), batch_id)
+        alarms = raise_alarms(derived, self.detector.rules(), keep=["received_at"])
         trace = {
             "batch_id": F.lit(batch_id),
             "alarm_id": F.col("tx_id"),
             "arrived_at": F.greatest("received_at", F.lit(self._replayed_at)),
         }
-        self.traces.append(batch_id, raise_alarms(tracked, self.rules, keep=["received_at"]).withColumns(trace))
+        self.traces.append(batch_id, alarms.withColumns(trace))
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._started_at = datetime.now(UTC)
@@ -63,14 +68,14 @@ class MeasuredDetector(LiveDetector):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
         finished_at = datetime.now(UTC)
-        (last_id,) = batch.agg(F.max("tx_id")).first()
+        (last_id,) = batch.agg(F.max(F.coalesce("tx_id", "reject.message_id"))).first()
         backlog = self._read_input().where(F.col("message_id") > F.lit(last_id)).count()
         entry = batch.agg(
             F.lit(batch_id).alias("batch_id"),
             F.lit(self._started_at).alias("started_at"),
             F.lit(finished_at).alias("finished_at"),
             F.count("*").alias("message_count"),
-            F.count("reason").alias("rejected_count"),
+            F.count("reject").alias("rejected_count"),
             F.lit(backlog).alias("backlog_count"),
         )
         self.batches.append(batch_id, entry)

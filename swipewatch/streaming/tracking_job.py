@@ -6,9 +6,9 @@ from enum import StrEnum
 from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.detection.memory_table import ExpiringMemoryTable, MemoryTable
-from swipewatch.messages.transactions import accepted, rejected
 from swipewatch.operators.trackers import Tracker
 from swipewatch.schemas import REJECTED_MESSAGE
 from swipewatch.settings import IdleExpiry, batch_rows, slice_rows
@@ -65,9 +65,13 @@ class TrackingJob(StreamJob):
     def narrow(self, transactions: DataFrame) -> DataFrame:
         """The columns that the job needs."""
 
+    def derive(self, tracked: DataFrame) -> DataFrame:
+        """What follows, row by row, from transactions with the trackers' signals."""
+        return tracked
+
     @abstractmethod
-    def handle_tracked(self, tracked: DataFrame, batch_id: int) -> None:
-        """Write what follows from one batch of transactions with the trackers' signals."""
+    def write(self, derived: DataFrame, batch_id: int) -> None:
+        """Write one batch of what ``derive`` gives."""
 
     def warm_up(self, past_transactions: DataFrame) -> Self:
         """Begin with the memory that earlier transactions leave. A job that was warmed up before skips this."""
@@ -78,27 +82,33 @@ class TrackingJob(StreamJob):
         return self
 
     def prepare(self, stream: DataFrame) -> DataFrame:
+        """The rows to go on with, and between them the rejected messages, each with its ``reject`` struct."""
         self._claim_home()
+        has_rejects = "reason" in stream.columns
+        reject = F.lit(None).cast(self.quarantine.schema)
+        if has_rejects:
+            described = F.struct(F.col("tx_id").alias("message_id"), "reason", "payload")
+            reject = F.when(F.col("reason").isNotNull(), described)
+        marked = stream.withColumn("reject", reject).drop("reason", "payload")
         if self._home is MemoryHome.TABLE:
-            return stream
-        tracked = track_stream(self._needed(stream), self.memory.trackers, self._seeds(), self._expiry)
-        if "reason" not in stream.columns:
-            return tracked
-        rejects = rejected(stream).withColumnRenamed("message_id", "tx_id")
-        return tracked.unionByName(rejects, allowMissingColumns=True)
+            return marked
+        transactions = self._needed(marked.where(F.col("reject").isNull()).drop("reject"))
+        derived = self.derive(track_stream(transactions, self.memory.trackers, self._seeds(), self._expiry))
+        if not has_rejects:
+            return derived.withColumn("reject", reject)
+        return derived.unionByName(marked.select("reject").dropna(), allowMissingColumns=True)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        if "reason" in batch.columns:
-            set_aside(self.quarantine, rejected(batch), batch_id)
-            batch = accepted(batch)
+        is_rejected = F.col("reject").isNotNull()
+        rows = batch.where(~is_rejected).drop("reject")
         if self._home is MemoryHome.STATE_STORE:
-            self.handle_tracked(batch, batch_id)
-            return
-        with self.memory.tracking(self._needed(batch), batch_id + 1) as tracked:
-            self.handle_tracked(tracked, batch_id)
+            self.write(rows, batch_id)
+        else:
+            with self.memory.tracking(self._needed(rows), batch_id + 1) as tracked:
+                self.write(self.derive(tracked), batch_id)
+        set_aside(self.quarantine, batch.where(is_rejected).select("reject.*"), batch_id)
 
-    def _needed(self, rows: DataFrame) -> DataFrame:
-        transactions = accepted(rows) if "reason" in rows.columns else rows
+    def _needed(self, transactions: DataFrame) -> DataFrame:
         names = self.narrow(transactions).columns + (["received_at"] if self._expiry else [])
         return transactions.select(*dict.fromkeys(names))
 
