@@ -16,11 +16,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
+from swipewatch.functions.numbers import clamp
 from swipewatch.functions.times import micros
 from swipewatch.operators.trackers import Tracker, TrackerSet
 from swipewatch.operators.tracking import MEMORY
 from swipewatch.settings import IdleExpiry
 
+# The watermark column, in microseconds, must lie after Spark's first watermark and within what pandas can hold.
+_EARLIEST_CLOCK, _LATEST_CLOCK = 1000, 9 * 10**15
+
 
 def track_stream(
     transactions: DataFrame,
@@ -64,7 +68,7 @@ def track_stream(
 
         state.update((memory, last_seen))
         if expiry and last_seen is not None:
-            due_millis = (max(last_seen, 0) + micros(expiry.after)) // 1000 + 1
+            due_millis = (max(last_seen, _EARLIEST_CLOCK) + micros(expiry.after)) // 1000 + 1
             state.setTimeoutTimestamp(max(due_millis, state.getCurrentWatermarkMs() + 1))
         if rows:
             # One block of objects is several times quicker to build and to concatenate than a block per column.
@@ -87,8 +91,7 @@ def _entries(rows: DataFrame, seeds: DataFrame | None, expiry: IdleExpiry | None
     packed = rows.withColumn("entry", F.to_json(F.struct(F.struct(*rows.columns).alias("row"))))
     entries = packed.select("card_id", "entry")
     if expiry:
-        # The first watermark is the start of 1970, and only later rows are safe from it.
-        clock = F.timestamp_micros(F.greatest("received_at", F.lit(1000))).alias("clock")
+        clock = F.timestamp_micros(clamp(F.col("received_at"), _EARLIEST_CLOCK, _LATEST_CLOCK)).alias("clock")
         delay = expiry.disorder + timedelta(seconds=1)
         entries = packed.select("card_id", "entry", clock).withWatermark("clock", f"{micros(delay)} microseconds")
     if seeds is None:

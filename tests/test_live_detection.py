@@ -124,6 +124,14 @@ def test_idle_cards_are_forgotten_and_their_memory_released(spark, folder, trans
     assert sorted(card for (card,) in remembered.collect()) == ["back in time", "other", "too late"]
 
 
+def test_no_row_is_dropped_for_an_absurd_arrival_time(spark, folder, transaction_feed):
+    arrivals = [datetime(year, 1, 1, tzinfo=UTC) for year in (1960, 9999, 2025)]
+    rows = [transaction(index, amount=2000.0, received_at=arrival) for index, arrival in enumerate(arrivals)]
+    expiry = IdleExpiry(timedelta(hours=72), disorder=arrival_disorder(transactions_frame(spark, rows)))
+    job = LiveDetector(folder, expiry=expiry).catch_up(transaction_feed.deliver(*pieces(rows, 2)))
+    assert brute_force.raised(job.alarms.read()) == [(index, schemas.LIMIT_EXCEEDED) for index in range(3)]
+
+
 def test_reordering_scores_in_time_order_while_the_stream_runs(folder, transaction_feed):
     rows = busy_traffic(400, seed=4)
     timely = [row for row in rows if row["received_at"] - row["ts"] <= timedelta(hours=2)]
