@@ -28,10 +28,13 @@ from swipewatch.settings import IdleExpiry, Thresholds
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import save_result
 from swipewatch.sources.topics import Topic, open_topic
-from swipewatch.streaming.detection import LiveDetector
-from swipewatch.streaming.hygiene import ResendFilter
-from swipewatch.streaming.job import StreamJob
+from swipewatch.streaming.alarm_tables import AlarmWindows, CardRisk, Incidents
+from swipewatch.streaming.attribution import AlarmAttribution
+from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
+from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
+from swipewatch.streaming.job import StreamJob, WaitingJob
 from swipewatch.streaming.monitor import LiveMonitor
+from swipewatch.streaming.scoring import LiveScoring, RefreshingScoring
 from swipewatch.streaming.store import AlarmStore, HistoryView
 from swipewatch.streaming.system import FraudSystem
 from swipewatch.streaming.tracking_job import MemoryHome
@@ -51,6 +54,7 @@ _OPTIONS = {
     "sink": {"metavar": "TOPIC", "help": "where the kept messages go"},
     "archive": {"metavar": "PARQUET", "help": "archived transactions"},
     "history": {"metavar": "PARQUET", "help": "stored alarms"},
+    "cards": {"metavar": "PARQUET", "help": "the card register"},
     "states": {"metavar": "PARQUET", "help": "saved card states to start from"},
     "warm-up": {"metavar": "PARQUET", "help": "archived transactions from which the cards get their first memory"},
     "memory": {
@@ -61,9 +65,13 @@ _OPTIONS = {
     },
     "idle-hours": {"type": _duration("hours"), "help": "forget a card after this long without a transaction"},
     "silence-minutes": {"type": _duration("minutes"), "default": "60", "help": "how long a payload counts as resent"},
+    "allowance-minutes": {"type": _duration("minutes"), "default": "60", "help": "how late a message may arrive"},
+    "disorder-minutes": {"type": _duration("minutes"), "default": "10", "help": "how far partitions may drift apart"},
+    "retrain-every": {"type": int, "metavar": "BATCHES", "help": "how often to try a model learnt from live labels"},
     "start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new job begins to read"},
     "every": {"type": _duration("seconds"), "metavar": "SECONDS", "help": "the interval between batches"},
     "once": {"action": "store_true", "help": "stop when the messages that are there now are done"},
+    "finish": {"action": "store_true", "help": "like --once, and then release the rows that still wait"},
     "time-order": {"action": "store_true", "help": "order each card's transactions by time instead of arrival"},
     "type": {"help": "only alarms of exactly this type"},
     "limit": {"type": int, "default": RECENT_ALARMS, "help": "how many rows to show"},
@@ -71,6 +79,7 @@ _OPTIONS = {
     "data": {"metavar": "DIR", "help": "the folder of input tables"},
 }
 _STREAMING = ("start", "every", "once")
+_WAITING = (*_STREAMING, "disorder-minutes", "finish")
 
 
 @dataclasses.dataclass(frozen=True)
@@ -99,6 +108,10 @@ class _Call:
     def history(self) -> DataFrame:
         return self.table(self.args.history, schemas.STORED_ALARM)
 
+    @property
+    def register(self) -> DataFrame:
+        return self.table(self.args.cards, schemas.CARD).dropDuplicates(["card_id"])
+
     def table(self, path: str, schema: str) -> DataFrame:
         return self.spark.read.schema(schema).parquet(path)
 
@@ -111,7 +124,9 @@ class _Call:
         return self.topic(option).stream(self.args.start, self.folder / f"start_of_{option}", max_rows)
 
     def run(self, job: StreamJob, *streams: DataFrame) -> None:
-        if self.args.once:
+        if isinstance(job, WaitingJob) and self.args.finish:
+            job.catch_up(*streams).finish()
+        elif self.args.once:
             job.catch_up(*streams)
         else:
             job.start(*streams, every=self.args.every).awaitTermination()
@@ -119,7 +134,7 @@ class _Call:
 
 def _detect(call: _Call) -> None:
     """Score transaction messages as they arrive and publish the alarms."""
-    expiry = IdleExpiry(call.args.idle_hours) if call.args.idle_hours else None
+    expiry = IdleExpiry(call.args.idle_hours, call.args.disorder_minutes) if call.args.idle_hours else None
     job = LiveDetector(call.folder, call.detector, call.topic("alarms"), call.args.memory, expiry)
     if call.args.warm_up:
         job.warm_up(usable_transactions(call.table(call.args.warm_up, schemas.ARCHIVED_TRANSACTION)))
@@ -155,7 +170,50 @@ def _system(call: _Call) -> None:
 
 def _drop_resends(call: _Call) -> None:
     """Pass transaction messages on without those that were sent again."""
-    call.run(ResendFilter(call.folder, call.topic("sink"), call.args.silence_minutes), call.stream("transactions"))
+    job = ResendFilter(call.folder, call.topic("sink"), call.args.silence_minutes, call.args.disorder_minutes)
+    call.run(job, call.stream("transactions"))
+
+
+def _detect_in_time_order(call: _Call) -> None:
+    """Like detect, but wait for late transactions and score each card in true time order."""
+    waits = call.args.allowance_minutes, call.args.disorder_minutes
+    job = ReorderingDetector(call.folder, call.detector, call.topic("alarms"), *waits)
+    call.run(job, check_messages(call.stream("transactions")))
+
+
+def _late_rows(call: _Call) -> None:
+    """Report the transactions that arrive after a newer one of their card."""
+    call.run(LateRowReport(call.folder, call.args.memory), check_messages(call.stream("transactions")))
+
+
+def _score(call: _Call) -> None:
+    """Give transaction messages a fraud score, with a model learnt from an archive."""
+    if call.args.retrain_every:
+        job = RefreshingScoring(call.folder, call.register, call.args.memory, call.args.retrain_every)
+    else:
+        job = LiveScoring(call.folder, call.register, call.args.memory)
+    call.run(job.learn_from(usable_transactions(call.archive)), check_messages(call.stream("transactions")))
+
+
+def _windows(call: _Call) -> None:
+    """Keep alarm counts and money at risk per type over a sliding hour."""
+    call.run(AlarmWindows(call.folder, allowance=call.args.allowance_minutes), call.stream("alarms"))
+
+
+def _incidents(call: _Call) -> None:
+    """Group each card's alarms into incidents."""
+    call.run(Incidents(call.folder), call.stream("alarms"))
+
+
+def _card_risk(call: _Call) -> None:
+    """Keep one row with the current risk of every alarmed card."""
+    call.run(CardRisk(call.folder, call.register), call.stream("alarms"))
+
+
+def _attribute(call: _Call) -> None:
+    """Match alarm messages to the transactions behind them."""
+    job = AlarmAttribution(call.folder, disorder=call.args.disorder_minutes)
+    call.run(job, call.stream("transactions"), call.stream("alarms"))
 
 
 def _backfill(call: _Call) -> None:
@@ -252,12 +310,20 @@ def build_parser() -> ArgumentParser:
                 flag = "--" + field.name.replace("_", "-")
                 group.add_argument(flag, type=field.type, default=field.default, help="default: %(default)s")
 
-    add(_detect, "transactions folder", ["alarms", "memory", "warm-up", "idle-hours", *_STREAMING], has_rules=True)
+    memory_options = ["memory", "warm-up", "idle-hours", "disorder-minutes"]
+    add(_detect, "transactions folder", ["alarms", *memory_options, *_STREAMING], has_rules=True)
     add(_store, "alarms folder", _STREAMING)
     add(_history_view, "alarms history folder", ["limit", *_STREAMING])
     add(_monitor, "transactions alarms folder", _STREAMING)
     add(_system, "transactions folder", ["alarms", "memory", *_STREAMING], has_rules=True)
-    add(_drop_resends, "transactions folder", ["sink", "silence-minutes", *_STREAMING])
+    add(_drop_resends, "transactions folder", ["sink", "silence-minutes", "disorder-minutes", *_STREAMING])
+    add(_detect_in_time_order, "transactions folder", ["alarms", "allowance-minutes", *_WAITING], has_rules=True)
+    add(_late_rows, "transactions folder", ["memory", *_STREAMING])
+    add(_score, "transactions archive cards folder", ["memory", "retrain-every", *_STREAMING])
+    add(_windows, "alarms folder", ["allowance-minutes", *_STREAMING])
+    add(_incidents, "alarms folder", _STREAMING)
+    add(_card_risk, "alarms cards folder", _STREAMING)
+    add(_attribute, "transactions alarms folder", _WAITING)
     add(_backfill, "archive folder", ["states", "time-order"], has_rules=True)
     add(_detect_new, "archive folder", has_rules=True)
     add(_ingest, "transactions folder")

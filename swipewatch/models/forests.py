@@ -25,17 +25,20 @@ def train_forest(examples: DataFrame, target: Column, classes: Sequence, balance
     ``balanced`` gives every class the same total weight, so that rare ones are recognised as well as common ones.
     """
     position = F.array_position(F.lit(list(classes)), target) - 1
-    labelled = examples.select("features", position.alias("label")).where(F.col("label") >= 0)
+    labelled = examples.select("tx_id", "features", position.alias("label")).where(F.col("label") >= 0)
     weight = F.lit(1.0)
     if balanced:
         counts = dict(labelled.groupBy("label").count().collect())
         weights = [sum(counts.values()) / counts.get(label, 1) for label in range(len(classes))]
         weight = F.get(F.lit(weights), F.col("label").cast("int"))
-    # One featureless pseudo-observation per class keeps the model defined when a class has no examples yet.
+    # A Laplace prior: one featureless observation per class, so that without evidence all classes are equally likely.
     prior = examples.sparkSession.range(0, len(classes), numPartitions=1).select(
         no_features().alias("features"), F.col("id").alias("label"), F.lit(1.0).alias("weight")
     )
-    training = labelled.withColumn("weight", weight).unionByName(prior)
+    # Bagging follows the layout of the rows. A fixed one makes the same examples give the same model.
+    tasks = int(examples.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    laid_out = labelled.repartition(tasks, "tx_id").sortWithinPartitions("tx_id").drop("tx_id")
+    training = laid_out.withColumn("weight", weight).unionByName(prior)
     declared = training.withMetadata("label", {"ml_attr": {"type": "nominal", "num_vals": len(classes)}})
     learner = RandomForestClassifier(
         numTrees=_TREES, maxDepth=_DEPTH, featureSubsetStrategy="0.5", weightCol="weight", seed=1

@@ -43,6 +43,7 @@ def fit_rarity(described: DataFrame) -> DataFrame:
     The score adds the surprise of the whole combination to that of each level or a higher one on its own, so that
     among equally rare combinations the more extreme ones come first.
     """
+    # The windows see at most MAX_CELLS rows.
     cells = described.groupBy(*_LEVELS).count()
     total = F.sum("count").over(Window.partitionBy())
     at_least_as_high = (F.sum("count").over(Window.orderBy(F.desc(name))) for name in _LEVELS)

@@ -136,7 +136,10 @@ class Sequences:
         return measure.aggregate(measure.value).over(window.rowsBetween(Window.unboundedPreceding, end))
 
     def _other_slices(self, measures: Mapping[str, Running]) -> DataFrame:
-        """For each slice of a hot key, what the key's other slices add to each measure."""
+        """For each slice of a hot key, what the key's other slices add to each measure.
+
+        The window here sees one row per slice, so it is small even without keys.
+        """
         totals = (
             self.sliced.where(self.slicing.is_hot())
             .groupBy(*self.slicing.group)

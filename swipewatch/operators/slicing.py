@@ -2,8 +2,8 @@
 
 A random salt spreads a hot key but scrambles its order. Here the salt is a slice number instead: a hot key's rows
 are cut into consecutive runs of about equal length, and every other key stays in one piece. The cuts are picked
-from a sample of positions, as ``repartitionByRange`` does. They decide only where a row is processed, never a
-result, and are frozen into the plan, so a task that is retried puts every row in the same slice again.
+from a sample of positions. They decide only where a row is processed, never whether or with what result, and they
+are frozen into the plan, so a task that is retried puts every row in the same slice again.
 """
 
 from collections.abc import Callable, Sequence
@@ -124,5 +124,6 @@ def _pick_cuts(sampled: DataFrame, stride: int) -> list[str]:
         thinned = sampled.sample(min(1.0, 0.99 * MAX_CUTS * stride / hot_samples), seed=1)
         earlier = F.row_number().over(Window.partitionBy("key").orderBy("at")) - 1
         is_cut = (F.col("earlier") > 0) & (F.col("earlier") % stride == 0)
+        # The limit makes the bound certain rather than likely. A cut that it drops only leaves a longer slice.
         cuts = thinned.withColumn("earlier", earlier).where(is_cut).orderBy("key", "at").limit(MAX_CUTS)
         return [text for (text,) in cuts.select(F.to_json(F.struct("key", "at"))).collect()]

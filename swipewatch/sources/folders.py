@@ -19,11 +19,6 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
-    def uri(self) -> str:
-        """The one full spelling of the path."""
-        file_system, path = self._resolve()
-        return file_system.makeQualified(path).toString()
-
     def exists(self) -> bool:
         file_system, path = self._resolve()
         return file_system.exists(path)
@@ -39,6 +34,12 @@ class Folder:
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def settle(self, proposal: str) -> str:
+        """The name that this folder records. The first call records its ``proposal``, and that stays."""
+        if not self.names():
+            (self / proposal).create()
+        return self.names()[0]
+
     def rename_to(self, target: "Folder") -> None:
         file_system, path = self._resolve()
         if target.exists() or not file_system.rename(path, target._resolve()[1]):

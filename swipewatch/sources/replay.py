@@ -6,21 +6,26 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
 
 from swipewatch.settings import batch_rows
 from swipewatch.sources.folders import Folder, work_folder
 
+# A file stream takes whole files, so their size is the finest step by which it can bound a batch.
+FILE_ROWS = 200_000
+
 # Spark names a data file after its task and its position among that task's files.
 _DATA_FILE = re.compile(r"part-(\d+)-.*c(\d+)(?:\.\w+)?\.parquet")
-_MAX_FILE_ROWS = 250_000
+# A small replay uses smaller files, to be read in parallel, and a huge one larger files, to keep their number down.
 _MIN_FILE_ROWS = 5000
+_MANY_FILES = 100_000
 
 
-def write_in_order(rows: DataFrame, order: Sequence[str], folder: Folder, tasks: int | None = None) -> None:
+def write_in_order(
+    rows: DataFrame, order: Sequence[str], folder: Folder, tasks: int | None = None, file_rows: int = FILE_ROWS
+) -> None:
     """Write files, in parallel, whose names and modification times both follow ``order``."""
     ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
-    write_stream_files(ranged.sortWithinPartitions(*order), folder)
+    ranged.sortWithinPartitions(*order).write.option("maxRecordsPerFile", file_rows).parquet(folder.path)
     matches = filter(None, map(_DATA_FILE.fullmatch, folder.names()))
     files = sorted((int(match[1]), int(match[2]), match[0]) for match in matches)
     now = time.time_ns() // 1_000_000
@@ -28,33 +33,17 @@ def write_in_order(rows: DataFrame, order: Sequence[str], folder: Folder, tasks:
         folder.stamp(name, now + position)
 
 
-def write_stream_files(rows: DataFrame, folder: Folder) -> None:
-    """Write files with a known most number of rows, by which ``stream_files`` can bound a micro-batch."""
-    rows.write.option("maxRecordsPerFile", _file_rows(folder)).parquet(folder.path)
-
-
-def stream_files(folder: Folder, schema: str | StructType, max_rows: int | None = None) -> DataFrame:
-    """Stream the files below a folder, oldest first, in batches of at most ``max_rows`` or the batch size setting."""
-    files_per_batch = max(1, (max_rows or batch_rows(folder.spark)) // _file_rows(folder))
-    reader = folder.spark.readStream.schema(schema)
-    return reader.options(maxFilesPerTrigger=files_per_batch, recursiveFileLookup=True).parquet(folder.path)
-
-
 def replay(rows: DataFrame, *order: str, min_batches: int = 2) -> DataFrame:
     """A stream of all the rows in which no row comes in an earlier batch than one that precedes it in ``order``.
 
     Even a small table arrives in ``min_batches``, so that a replay carries memory forward as live traffic does.
     """
-    folder = work_folder(rows.sparkSession, "replay")
-    row_count = rows.count()
+    spark, row_count = rows.sparkSession, rows.count()
+    file_rows = min(max(FILE_ROWS, row_count // _MANY_FILES), batch_rows(spark))
     # Ranges come out uneven; some slack keeps nearly all of them within one file.
-    needed = math.ceil(1.25 * row_count / _file_rows(folder))
+    needed = math.ceil(1.25 * row_count / file_rows)
     worthwhile = max(needed, row_count // _MIN_FILE_ROWS, 1)
-    files_per_batch = min(batch_rows(folder.spark) // _file_rows(folder), math.ceil(worthwhile / min_batches))
-    tasks = max(needed, min_batches * files_per_batch)
-    write_in_order(rows, order, folder, tasks)
-    return stream_files(folder, rows.schema, files_per_batch * _file_rows(folder))
-
-
-def _file_rows(folder: Folder) -> int:
-    return min(_MAX_FILE_ROWS, batch_rows(folder.spark))
+    files_per_batch = min(batch_rows(spark) // file_rows, math.ceil(worthwhile / min_batches))
+    folder = work_folder(spark, "replay")
+    write_in_order(rows, order, folder, max(needed, min_batches * files_per_batch), file_rows)
+    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)

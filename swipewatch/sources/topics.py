@@ -10,13 +10,15 @@ from pyspark.sql import functions as F
 from swipewatch import schemas
 from swipewatch.settings import batch_rows
 from swipewatch.sources.folders import Folder
-from swipewatch.sources.replay import stream_files, write_in_order, write_stream_files
+from swipewatch.sources.replay import FILE_ROWS, write_in_order
 from swipewatch.sources.tables import SnapshotTable, publish_version
 
 StartPosition = Literal["earliest", "latest"]
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
+# About what a message takes in a compressed Parquet file.
+_STORED_MESSAGE_BYTES = 64
 
 
 @dataclass(frozen=True)
@@ -34,9 +36,14 @@ class FolderTopic:
     def stream(
         self, start: StartPosition = "earliest", consumer: Folder | None = None, max_rows: int | None = None
     ) -> DataFrame:
-        """Stream the messages. ``latest`` skips those present at the first start, and notes that in ``consumer``."""
+        """Stream the messages in batches of about ``max_rows`` at most.
+
+        ``latest`` skips those that are there at the first start, and notes how far they go in ``consumer``.
+        """
         self.folder.create()
-        messages = stream_files(self.folder, schemas.MESSAGE, max_rows)
+        batch_bytes = _STORED_MESSAGE_BYTES * (max_rows or batch_rows(self.folder.spark))
+        reader = self.folder.spark.readStream.schema(schemas.MESSAGE)
+        messages = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(self.folder.path)
         if start == "earliest":
             return messages
         if consumer is None:
@@ -55,7 +62,7 @@ class FolderTopic:
             if ordered:
                 write_in_order(rows, ["message_id"], draft)
             else:
-                write_stream_files(rows, draft)
+                rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(draft.path)
 
         publish_version(self.folder / producer, batch_id, write)
 
@@ -105,7 +112,7 @@ def open_topic(spark: SparkSession, address: str) -> Topic:
 
 def producer_name(job_folder: Folder) -> str:
     """A name that a job keeps over restarts and shares with no other, so that their batch ids cannot collide."""
-    return f"producer-{uuid.uuid5(uuid.NAMESPACE_URL, job_folder.uri()).hex}"
+    return (job_folder / "producer").settle(f"producer-{uuid.uuid4().hex}")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ from swipewatch.operators.spans import with_trailing
 from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import AppendTable
-from swipewatch.streaming.job import WaitingJob, latest_arrival
+from swipewatch.streaming.job import WaitingJob, arrived_until
 
 _WAITING_ALARM = "message_id bigint, alarm_type string, card_id string, ts timestamp, received_at timestamp"
 _CANDIDATE = "message_id bigint, card_id string, ts timestamp, user_id string, amount double, received_micros bigint"
@@ -28,15 +28,16 @@ class AlarmAttribution(WaitingJob):
     """Gives every alarm the number of its matching transactions and the first of them.
 
     A transaction matches if it has the alarm's card and time and was received within ``tolerance`` of it. An alarm
-    waits until the transaction stream, which comes in order of ``received_at``, is past that. Matches are counted
-    without forming pairs, which a stream-stream join would do for every copy of a much resent message.
+    waits until the transaction stream, which comes in order of ``received_at`` but for ``disorder``, is past that.
+    Matches are counted without forming pairs, which a stream-stream join would do for every copy of a resent message.
     """
 
-    def __init__(self, folder: Folder, tolerance: timedelta = timedelta(hours=1)):
+    def __init__(self, folder: Folder, tolerance: timedelta = timedelta(hours=1), disorder: timedelta = timedelta(0)):
         super().__init__(folder, _WAITING_ALARM)
         self.attributed = AppendTable(folder / "attributed", _ATTRIBUTED)
         self._candidates = AppendTable(folder / "transactions", _CANDIDATE)
         self._tolerance = micros(tolerance)
+        self._disorder = disorder
 
     def prepare(self, transaction_messages: DataFrame, alarm_messages: DataFrame) -> DataFrame:
         transactions = accepted(check_messages(transaction_messages)).select(
@@ -47,7 +48,7 @@ class AlarmAttribution(WaitingJob):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         transactions = on_topic(batch, TRANSACTION_TOPIC)
         self._candidates.append(batch_id, transactions.withColumn("received_micros", F.unix_micros("received_at")))
-        is_due = F.unix_micros("received_at") + self._tolerance < latest_arrival(transactions)
+        is_due = F.unix_micros("received_at") + self._tolerance < arrived_until(transactions, self._disorder)
         self.hold(on_topic(batch, ALARM_TOPIC), is_due, batch_id)
 
     def release(self, due: DataFrame, version: int) -> None:

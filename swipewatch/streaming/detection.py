@@ -10,12 +10,13 @@ from swipewatch.detection.memory_table import MemoryTable
 from swipewatch.detection.rules import raise_alarms
 from swipewatch.functions.times import micros, micros_between
 from swipewatch.messages.alarms import encode_alarms, readable_alarms
-from swipewatch.schemas import TRANSACTION
+from swipewatch.messages.transactions import accepted, rejected
+from swipewatch.schemas import REJECTED_MESSAGE, TRANSACTION
 from swipewatch.settings import IdleExpiry
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import AppendTable
 from swipewatch.sources.topics import FolderTopic, Topic, producer_name
-from swipewatch.streaming.job import WaitingJob, latest_arrival, set_aside
+from swipewatch.streaming.job import WaitingJob, arrived_until, set_aside
 from swipewatch.streaming.tracking_job import MemoryHome, TrackingJob
 
 
@@ -66,7 +67,7 @@ class LiveDetector(TrackingJob):
 
 
 class ReorderingDetector(WaitingJob):
-    """Scores transactions, which come in order of ``received_at``, in true time order.
+    """Scores transactions, which come in order of ``received_at`` but for ``disorder``, in true time order.
 
     One that arrives more than ``allowance`` after its time goes to ``too_late``. All others wait until nothing earlier
     can come any more. The arrival clock decides that, not a watermark on ``ts``, which one sender's fast clock would
@@ -79,21 +80,29 @@ class ReorderingDetector(WaitingJob):
         detector: Detector = Detector(),
         alarm_topic: Topic | None = None,
         allowance: timedelta = timedelta(hours=1),
+        disorder: timedelta = timedelta(0),
     ):
         super().__init__(folder, TRANSACTION)
         self.alarms = AlarmOutlet(folder, alarm_topic)
         self.memory = MemoryTable(folder / "memory", detector.trackers())
         self.too_late = AppendTable(folder / "too_late", TRANSACTION)
+        self.quarantine = AppendTable(folder / "quarantine", REJECTED_MESSAGE)
         self._detector = detector
         self._allowance = micros(allowance)
+        self._disorder = disorder
 
-    def prepare(self, transactions: DataFrame) -> DataFrame:
-        return transactions
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        """Takes transactions, or the result of ``check_messages``."""
+        return stream
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
+        if "reason" in batch.columns:
+            set_aside(self.quarantine, rejected(batch), batch_id)
+            batch = accepted(batch)
         is_late = micros_between("ts", "received_at") > self._allowance
         set_aside(self.too_late, batch.where(is_late), batch_id)
-        self.hold(batch.where(~is_late), F.unix_micros("ts") < latest_arrival(batch) - self._allowance, batch_id)
+        is_due = F.unix_micros("ts") < arrived_until(batch, self._disorder) - self._allowance
+        self.hold(batch.where(~is_late), is_due, batch_id)
 
     def release(self, due: DataFrame, version: int) -> None:
         with self.memory.tracking(self._detector.narrow(due), version, TIME_ORDER) as tracked:

@@ -11,7 +11,7 @@ from swipewatch.operators.trackers import Memory, Tracker
 from swipewatch.sources.folders import Folder, cached
 from swipewatch.sources.tables import AppendTable, SnapshotTable
 from swipewatch.sources.topics import FolderTopic, Topic, producer_name
-from swipewatch.streaming.job import StreamJob, latest_arrival
+from swipewatch.streaming.job import StreamJob, arrived_until
 from swipewatch.streaming.tracking_job import MemoryHome, TrackingJob
 
 _LATE_ROW = "tx_id bigint, card_id string, ts timestamp, newest_ts timestamp, behind_seconds double"
@@ -58,15 +58,22 @@ class LateRowReport(TrackingJob):
 class ResendFilter(StreamJob):
     """Passes on the messages whose exact payload was not received, kept or not, within ``silence`` before.
 
-    Messages come in order of ``received_at``. Every resend extends the silence that is needed, which
-    ``dropDuplicatesWithinWatermark`` cannot express.
+    Messages come in order of ``received_at`` but for ``disorder``. Every resend extends the silence that is needed,
+    which ``dropDuplicatesWithinWatermark`` cannot express.
     """
 
-    def __init__(self, folder: Folder, topic: Topic | None = None, silence: timedelta = timedelta(hours=1)):
+    def __init__(
+        self,
+        folder: Folder,
+        topic: Topic | None = None,
+        silence: timedelta = timedelta(hours=1),
+        disorder: timedelta = timedelta(0),
+    ):
         super().__init__(folder)
         self.topic = topic or FolderTopic(folder / "kept")
         self.recent = SnapshotTable(folder / "recent", "digest binary, last_seen timestamp")
         self._silence = micros(silence)
+        self._disorder = disorder
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("payload").isNotNull())
@@ -88,5 +95,6 @@ class ResendFilter(StreamJob):
             is_resend = (micros_between("seen_before", "first.received_at") <= self._silence).eqNullSafe(True)
             kept = sightings.where(F.col("first").isNotNull() & ~is_resend).select("first.*")
             self.topic.publish(kept, producer_name(self.folder), batch_id, ordered=True)
-            is_stale = (F.unix_micros("last_seen") < latest_arrival(batch) - self._silence).eqNullSafe(True)
+            horizon = arrived_until(batch, self._disorder) - self._silence
+            is_stale = (F.unix_micros("last_seen") < horizon).eqNullSafe(True)
             self.recent.publish(batch_id, sightings.where(F.col("seen_after").isNull() & ~is_stale))

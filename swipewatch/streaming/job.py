@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from swipewatch.functions.times import micros
 from swipewatch.jobs.ingest import log_set_aside
 from swipewatch.sources.folders import Folder, cached
 from swipewatch.sources.tables import AppendTable, SnapshotTable
@@ -101,6 +102,10 @@ def set_aside(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
         log_set_aside(count, table.folder)
 
 
-def latest_arrival(batch: DataFrame) -> Column:
-    """The newest ``received_at`` of a batch as a constant, in microseconds; null for an empty batch."""
-    return F.lit(batch.agg(F.unix_micros(F.max("received_at"))).first()[0]).cast("bigint")
+def arrived_until(batch: DataFrame, disorder: timedelta) -> Column:
+    """The ``received_at``, in microseconds, before which no more rows will come; null for an empty batch.
+
+    ``disorder`` is the most that this time runs backwards from batch to batch, as between partitions of a topic.
+    """
+    (newest,) = batch.agg(F.unix_micros(F.max("received_at"))).first()
+    return F.lit(newest).cast("bigint") - micros(disorder)

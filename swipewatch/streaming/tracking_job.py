@@ -121,7 +121,6 @@ class TrackingJob(StreamJob):
 
     def _claim_home(self) -> None:
         """Refuse a restart with the other home, which would silently begin with no memory."""
-        marks = self.folder / "memory_home"
-        if earlier := set(marks.names()) - {self._home}:
-            raise ValueError(f"The job in {self.folder.path} keeps its memory in the {earlier.pop()}")
-        (marks / self._home).create()
+        first_home = (self.folder / "memory_home").settle(self._home)
+        if first_home != self._home:
+            raise ValueError(f"The job in {self.folder.path} keeps its memory in the {first_home}")

@@ -44,19 +44,20 @@ def speeding_rows(history, limits):
             yield row
 
 
-def burst_rows(history, limits):
-    """A row since the last alarm counts for as long as no later row is more than the span ahead of it."""
+def burst_rows(history, limits, saved_times=()):
+    """A time since the last alarm counts for as long as no later row is more than the span ahead of it."""
     span, since = timedelta(seconds=limits.burst_seconds), 0
     for position, row in enumerate(history):
         times = [other["ts"] for other in history[since : position + 1]]
-        if sum(max(times[index:]) - time <= span for index, time in enumerate(times)) > limits.max_transactions:
+        saved = 0 if since else sum(max(times) - time <= span for time in saved_times)
+        if saved + sum(max(times[index:]) - time <= span for index, time in enumerate(times)) > limits.max_transactions:
             since = position + 1
             yield row
 
 
-def learn_places(history, limits):
+def learn_places(history, limits, saved_places=()):
     """The rows far from all frequent places, and the final places as ((lat, lon), visits) pairs."""
-    far_rows, visits = [], Counter()
+    far_rows, visits = [], Counter({spot(place): place["visits"] for place in saved_places})
     for row in history:
         in_reach = [place for place in visits if km(place, spot(row)) <= limits.place_radius_km]
         frequent = {place for place in visits if visits[place] >= limits.min_visits}
@@ -68,15 +69,19 @@ def learn_places(history, limits):
     return far_rows, list(visits.items())
 
 
-def history_alarms(history, limits=Thresholds()):
+def history_alarms(history, limits=Thresholds(), state=None):
+    """One card's alarms. ``state`` is a saved state without unusable list entries."""
+    saved = {name: value for name, value in (state or {}).items() if value}
+    amounts = [{"amount": amount} for amount in saved.get("amounts", [])]
+    last = [{"ts": saved["last_ts"], **saved["last_location"]}] if {"last_ts", "last_location"} <= saved.keys() else []
     fired = {
         schemas.LIMIT_EXCEEDED: [row for row in history if row["amount"] > row["card_limit"]],
-        schemas.ZSCORE_ANOMALY: outlier_rows(history, limits),
-        schemas.IMPOSSIBLE_TRAVEL: speeding_rows(history, limits),
-        schemas.UNUSUAL_LOCATION: learn_places(history, limits)[0],
-        schemas.HIGH_FREQUENCY: burst_rows(history, limits),
+        schemas.ZSCORE_ANOMALY: outlier_rows(amounts + history, limits),
+        schemas.IMPOSSIBLE_TRAVEL: speeding_rows(last + history, limits),
+        schemas.UNUSUAL_LOCATION: learn_places(history, limits, saved.get("places", []))[0],
+        schemas.HIGH_FREQUENCY: burst_rows(history, limits, saved.get("recent_times", [])),
     }
-    return [(row["tx_id"], alarm_type) for alarm_type, rows in fired.items() for row in rows]
+    return [(row["tx_id"], alarm_type) for alarm_type, rows in fired.items() for row in rows if "tx_id" in row]
 
 
 def alarms(rows, limits=Thresholds(), order=("tx_id",)):

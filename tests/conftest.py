@@ -12,8 +12,8 @@ from tests.support import setting
 
 @pytest.fixture(scope="session")
 def spark():
-    # The inputs are so small that the JVM's optimizing compiler would cost more than it saves.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
+    # Thousands of tiny Spark jobs need neither a resizing heap nor the JVM's optimizing compiler.
+    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-Xms1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
     session = build_session("swipewatch-tests", local_cores=4, options={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session

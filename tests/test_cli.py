@@ -1,5 +1,7 @@
 """The command line, from an archive to a stored and reported history."""
 
+import shutil
+
 import pytest
 
 from swipewatch import plans
@@ -14,6 +16,14 @@ from swipewatch.streaming.monitor import LiveMonitor
 from tests import brute_force
 from tests.support import records, table_records
 
+INPUT_TABLES = {
+    "transactions": "transaction_messages",
+    "alarms": "alarm_messages",
+    "archive": "card_transactions",
+    "history": "alarm_history",
+    "cards": "cards",
+}
+
 
 def run(command, *flags, **options):
     values = {name.replace("_", "-"): getattr(value, "path", value) for name, value in options.items()}
@@ -39,6 +49,32 @@ def test_the_live_commands_work_together_through_topics(spark, folder, tiny_dir)
     assert read_text_table(folder / "report").count() == len(expected)
 
 
+@pytest.mark.parametrize(
+    ("command", "inputs", "output"),
+    [
+        ("system --once", "transactions", "report"),
+        ("history-view --once", "alarms history", "history"),
+        ("drop-resends --once", "transactions", "kept"),
+        ("detect-in-time-order --finish", "transactions", "alarms"),
+        ("late-rows --once --memory=table", "transactions", "late_rows"),
+        ("score --once", "transactions archive cards", "scores"),
+        ("windows --once", "alarms", "windows"),
+        ("incidents --once", "alarms", "incidents"),
+        ("card-risk --once", "alarms cards", "cards"),
+        ("attribute --finish", "transactions alarms", "attributed"),
+        ("ingest", "transactions", "transactions"),
+        ("merge", "history alarms", "history"),
+    ],
+)
+def test_a_command_fills_its_table(spark, folder, tmp_path, tiny_dir, command, inputs, output):
+    options = {name: tmp_path / name for name in inputs.split()}
+    for name, directory in options.items():
+        directory.mkdir()
+        shutil.copy(f"{tiny_dir}/{INPUT_TABLES[name]}.parquet", directory)
+    run(*command.split(), folder=folder / "job", **options)
+    assert not spark.read.option("recursiveFileLookup", True).parquet((folder / "job" / output).path).isEmpty()
+
+
 def test_the_batch_commands_take_thresholds(spark, folder, tiny_dir):
     options = {"archive": f"{tiny_dir}/card_transactions.parquet", "max_transactions": 2, "min_distance_km": 50}
     run("backfill", folder=folder / "whole", **options)

@@ -17,6 +17,7 @@ from swipewatch.jobs.history import DailyRollup, compact_history, merge_history
 from swipewatch.jobs.incremental import IncrementalDetection
 from swipewatch.messages.alarms import flatten_alarms
 from swipewatch.plans import messages as message_plans
+from swipewatch.plans.detection import resume_from_saved_state
 from swipewatch.reports.alarm_metrics import summary_by_day
 from swipewatch.sources.datasets import read_archive, read_history, read_transactions
 from swipewatch.sources.tables import current_version
@@ -82,6 +83,16 @@ def test_saved_states_carry_a_backfill_on(spark, folder, short_slices):
     assert brute_force.raised(first.union(second)) == brute_force.alarms(rows)
 
 
+def test_resuming_from_the_saved_test_states_equals_brute_force(spark, small_dir):
+    states = {state["card_id"]: state for state in table_records(small_dir, "card_states")}
+    expected = [
+        alarm
+        for card, history in brute_force.histories(records(read_transactions(spark, small_dir))).items()
+        for alarm in brute_force.history_alarms(history, state=states.get(card))
+    ]
+    assert brute_force.raised(resume_from_saved_state(spark, small_dir)) == sorted(expected)
+
+
 def test_saved_states_are_cleaned_and_idle_cards_kept(spark, folder):
     home = {"lat": 0.0, "lon": 50.0, "visits": 3}
     here = {**home, "lon": 0.0}

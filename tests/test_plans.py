@@ -2,11 +2,13 @@
 
 import math
 import random
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
 from swipewatch import plans
 from swipewatch.plans import sql
+from swipewatch.settings import SLICE_ROWS
 from tests.support import (
     alarm_message,
     archived,
@@ -28,10 +30,17 @@ ANALYSES = [name for name, plan in EXACT_PLANS.items() if plan.__module__.endswi
 ANALYSES.append("custom_keyed_detector")
 
 
-def assert_matches_sql(spark, data_dir, name):
+def run_side_by_side(request, spark, data_dir):
+    """Run the plans of all selected tests that use the calling fixture. One small plan leaves most cores idle."""
+    names = [item.callspec.params["name"] for item in request.session.items if request.fixturename in item.fixturenames]
+    with ThreadPoolExecutor(max_workers=4) as pool:
+        return {name: pool.submit(lambda plan: records(plan(spark, data_dir)), EXACT_PLANS[name]) for name in names}
+
+
+def assert_matches_sql(rows, data_dir, name):
     expected = sql_records(data_dir, sql.statement(name))
     assert expected
-    assert_same_rows(records(EXACT_PLANS[name](spark, data_dir)), expected)
+    assert_same_rows(rows, expected)
 
 
 @pytest.fixture(scope="module")
@@ -70,15 +79,25 @@ def odd_dir(spark, tmp_path_factory):
     )
 
 
+@pytest.fixture(scope="module")
+def usual_runs(request, spark, small_dir):
+    return run_side_by_side(request, spark, small_dir)
+
+
+@pytest.fixture(scope="module")
+def odd_runs(request, spark, odd_dir):
+    with setting(spark, SLICE_ROWS, 40), setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
+        return run_side_by_side(request, spark, odd_dir)
+
+
 @pytest.mark.parametrize("name", EXACT_PLANS)
-def test_plan_on_the_test_tables(spark, small_dir, name):
-    assert_matches_sql(spark, small_dir, name)
+def test_plan_on_the_test_tables(usual_runs, small_dir, name):
+    assert_matches_sql(usual_runs[name].result(), small_dir, name)
 
 
 @pytest.mark.parametrize("name", ANALYSES)
-def test_plan_on_odd_rows_with_hot_keys_in_another_time_zone(spark, odd_dir, short_slices, name):
-    with setting(spark, "spark.sql.session.timeZone", "America/St_Johns"):
-        assert_matches_sql(spark, odd_dir, name)
+def test_plan_on_odd_rows_with_hot_keys_in_another_time_zone(odd_runs, odd_dir, name):
+    assert_matches_sql(odd_runs[name].result(), odd_dir, name)
 
 
 def test_every_plan_says_what_it_does():

@@ -13,7 +13,14 @@ from swipewatch.sources.folders import shared_root, work_folder
 from swipewatch.sources.replay import replay
 from swipewatch.sources.tables import AppendTable, SnapshotTable, UpsertTable
 from swipewatch.sources.text_tables import read_text_table, write_text_table
-from swipewatch.sources.topics import FolderTopic, KafkaTopic, from_kafka_records, open_topic, to_kafka_records
+from swipewatch.sources.topics import (
+    FolderTopic,
+    KafkaTopic,
+    from_kafka_records,
+    open_topic,
+    producer_name,
+    to_kafka_records,
+)
 from swipewatch.streaming.job import StreamJob
 from tests.support import at, failing_publication, frame, message, records, setting
 
@@ -99,6 +106,17 @@ def test_a_consumer_from_latest_skips_only_what_was_there_at_its_first_start(spa
     assert sum(seen, []) == [1, 2]
 
 
+def test_many_small_files_of_a_topic_come_in_one_batch(spark, folder):
+    topic = FolderTopic(folder / "topic")
+    messages = frame(spark, [message(index, "{}") for index in range(30)], schemas.MESSAGE)
+    topic.publish(messages.repartition(30), "producer", 0)
+    assert BatchRecorder(folder / "job").catch_up(topic.stream(max_rows=200_000)).batches == [list(range(30))]
+
+
+def test_a_job_keeps_a_producer_name_of_its_own(folder):
+    assert producer_name(folder / "a") == producer_name(folder / "a") != producer_name(folder / "b")
+
+
 def test_topic_addresses(spark):
     assert open_topic(spark, "kafka://a:9092,b:9092/alarms") == KafkaTopic(spark, "a:9092,b:9092", "alarms")
     assert isinstance(open_topic(spark, "hdfs://cluster/topics/alarms"), FolderTopic)
