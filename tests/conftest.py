@@ -13,7 +13,7 @@ from tests.support import setting
 @pytest.fixture(scope="session")
 def spark():
     # Thousands of tiny Spark jobs need neither a resizing heap nor the JVM's optimizing compiler.
-    os.environ.setdefault("JAVA_TOOL_OPTIONS", "-Xms1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-Xms1g -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m")
     session = build_session("swipewatch-tests", local_cores=4, options={"spark.ui.showConsoleProgress": "false"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
