@@ -15,7 +15,9 @@ Memory = tuple
 class Tracker(ABC):
     """Walks through a key's rows in order with a small memory, and reports some values for every row.
 
-    The same tracker serves tables and streams. Subclasses set the attributes and write ``scan``.
+    The same tracker serves tables and streams. Subclasses set the attributes and write ``scan``. That is always
+    exact, and splits a hot key in few passes if the memory forgets old rows. A tracker that never forgets should
+    also write ``summarize`` and ``advance``, or it will need one pass per slice.
 
     Attributes:
         inputs: The columns that ``scan`` gets, as lists. Timestamps come as microseconds since 1970.

@@ -1,7 +1,7 @@
 """Output tables, topics and replays."""
 
 import os
-from unittest.mock import MagicMock
+from unittest.mock import MagicMock, call
 
 import pytest
 from pyspark.sql import functions as F
@@ -124,6 +124,14 @@ def test_topic_addresses(spark):
         open_topic(spark, "kafka://a:9092")
 
 
+def test_a_kafka_stream_subscribes_from_the_start_position_in_bounded_batches(spark):
+    session = MagicMock()
+    KafkaTopic(session, "a:9092", "alarms").stream("latest", max_rows=500)
+    subscription = {"kafka.bootstrap.servers": "a:9092", "subscribe": "alarms", "startingOffsets": "latest"}
+    expected = call.format("kafka").options(**subscription).option("maxOffsetsPerTrigger", 500).load()
+    session.readStream.assert_has_calls(expected.call_list())
+
+
 def test_kafka_records_become_messages_and_back(spark):
     shape = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
     positions = [(2, 0), (0, 1), (2, 1)]
