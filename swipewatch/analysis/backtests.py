@@ -72,9 +72,7 @@ def sweep_places(
 ) -> DataFrame:
     # What counts as frequent does not change which places are learnt, so one tracker serves all values of it.
     signals = {setting: f"places_{index}" for index, setting in enumerate(product(radii_km, memory_sizes))}
-    trackers = {
-        name: PlaceTracker(*setting, max(frequent_from), exact_visits=False) for setting, name in signals.items()
-    }
+    trackers = {name: PlaceTracker(*setting, max(frequent_from)) for setting, name in signals.items()}
     flags = {
         (*setting, visits): (F.col(name)["top_visits"] >= visits) & (F.col(name)["nearby_visits"] < visits)
         for (setting, name), visits in product(signals.items(), frequent_from)

@@ -8,7 +8,7 @@ from pyspark.sql.types import StructType
 
 from swipewatch.detection.amounts import BaselineTracker, baseline, zscore_rule
 from swipewatch.detection.bursts import BurstTracker, burst_rule
-from swipewatch.detection.places import PlaceTracker, unusual_location_rule
+from swipewatch.detection.places import place_tracker, unusual_location_rule
 from swipewatch.detection.rules import Rule, limit_rule, raise_alarms
 from swipewatch.detection.travel import PreviousTracker, previous, travel_rule
 from swipewatch.operators.sequences import Sequences
@@ -48,7 +48,7 @@ class Detector:
     def trackers(self, exact_visits: bool = False) -> dict[str, Tracker]:
         """Every signal as a tracker, for runs that start from memory or leave some.
 
-        No alarm depends on ``exact_visits``; it is for memory that others will read. See ``PlaceTracker``.
+        No alarm depends on ``exact_visits``; it is for memory that others will read. See ``VisitCountTracker``.
         """
         windowed = {"baseline": BaselineTracker(self.thresholds.window_size), "previous": PreviousTracker()}
         return windowed | self._stepwise_trackers(exact_visits)
@@ -88,6 +88,6 @@ class Detector:
         limits = self.thresholds
         return {
             "burst": BurstTracker(limits.burst_seconds, limits.max_transactions),
-            "places": PlaceTracker(limits.place_radius_km, limits.max_places, limits.min_visits, exact_visits),
+            "places": place_tracker(limits, exact_visits),
             **self.own_trackers,
         }

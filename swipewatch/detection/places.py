@@ -25,20 +25,20 @@ from swipewatch.settings import Thresholds
 # The text that every unusual-location alarm carries.
 NOTE = "Far from all frequent locations of this card"
 
+# A newcomer has one visit, so a place with this many is never the least visited, and stays for good.
+_LASTING_VISITS = 2
 # What a row did to the list: visited a mature place, taught it something, or was turned away by a full list.
 _ROUTINE, _LESSON, _TURNED_AWAY = range(3)
-# How many of a slice's newly founded places go into a guess. Fewer can cost another pass, never a wrong result.
+# How many of a slice's last short-lived places go into a guess. Too few can cost a pass, never a wrong result.
 _GUESS_ROWS = 2000
 
 
 class PlaceTracker(Tracker):
     """Remembers a card's places.
 
-    The signal depends only on the list's *outline*, in which visits stop counting once a place is mature, that is,
-    frequent and past eviction. Outlines settle quickly, which lets the slices of a hot card run in parallel.
-
-    With ``exact_visits`` the final memory has the true counts and order too. Overlapping places compete for visits by
-    rank, so for a hot card these are replayed slice after slice, from tallies of the visits between two rankings.
+    The signal depends only on the list's *outline*, in which visits stop counting once a place is *mature*, that is,
+    frequent and lasting. Outlines settle quickly, which lets the slices of a hot card run in parallel. Only the
+    outline is carried from slice to slice; ``VisitCountTracker`` carries the full counts too.
     """
 
     inputs = ("lat", "lon")
@@ -46,43 +46,43 @@ class PlaceTracker(Tracker):
     memory_schema = "lats array<double>, lons array<double>, visits array<bigint>"
     empty = ([], [], [])
 
-    def __init__(self, radius_km: float, max_places: int, min_visits: int, exact_visits: bool = True):
+    def __init__(self, radius_km: float, max_places: int, min_visits: int):
         # On the unit sphere, points within the radius are those within this straight-line distance.
         self._chord = 2 * math.sin(min(radius_km / EARTH_RADIUS_KM, math.pi) / 2)
         self._capacity = max_places
         self._min_visits = min_visits
-        self._mature = max(min_visits, 2)
-        self._exact_visits = exact_visits
+        self._mature = max(min_visits, _LASTING_VISITS)
 
     def scan(self, memory: Memory, lats: list[float], lons: list[float]) -> tuple[Memory, list[tuple]]:
         return self._walk(memory, zip(lats, lons, repeat(1)))[:2]
 
-    def summarize(self, guess: Memory, lats: list[float], lons: list[float]) -> tuple:
+    def summarize(self, guess: Memory, lats: list[float], lons: list[float]) -> dict:
         after, _, effects = self._walk(guess, zip(lats, lons, repeat(1)))
-        rows, effects = np.column_stack([lats, lons, np.ones(len(lats))]), np.array(effects)
-        # Routine visits do not change the outline, so a guess needs only the other rows.
-        notable = np.flatnonzero(effects != _ROUTINE)
-        notable = notable[~_is_repeated_ranking(effects[notable])]
-        lasting = self._covering(after, rows[notable], min_visits=2).any(axis=1)
-        lasting[-_GUESS_ROWS:] = True
-        tallies = self._tally(after, rows, effects) if self._exact_visits else None
-        return self._outline(guess), after, rows[notable[lasting]], tallies
-
-    def advance(self, memory: Memory, summary: tuple) -> tuple[Memory, bool]:
-        guessed_outline, after, lessons, tallies = summary
-        if self._outline(memory) != guessed_outline:
-            return self._walk(memory, lessons.tolist())[0], False
-        return (after if tallies is None else self._walk(memory, tallies.tolist())[0]), True
+        stops = np.column_stack([lats, lons, np.ones(len(lats))])
+        return {"outline": self._outline(guess), "after": after, **self._condense(after, stops, np.array(effects))}
+
+    def advance(self, memory: Memory, summary: dict) -> tuple[Memory, bool]:
+        if self._outline(memory) == summary["outline"]:
+            return summary["after"], True
+        return self._walk(memory, summary["lessons"].tolist())[0], False
+
+    def _condense(self, after: Memory, stops: np.ndarray, effects: np.ndarray) -> dict[str, np.ndarray]:
+        """The stops that changed the outline. Applied to another memory, they give a good guess of its outcome."""
+        notable = effects != _ROUTINE
+        lessons = stops[notable][~_is_repeated_ranking(effects[notable])]
+        matters = self._covering(after, lessons, _LASTING_VISITS).any(axis=1)
+        matters[-_GUESS_ROWS:] = True
+        return {"lessons": lessons[matters]}
 
     def _walk(self, memory: Memory, stops: Iterable) -> tuple[Memory, list[tuple], list[int]]:
         """Apply (lat, lon, visits) stops. Returns the memory, and each stop's signal and effect."""
+        # A place is the list [visits, direction, lat, lon] here, so that the most visited one compares highest.
         places = [[visits, _direction(lat, lon), lat, lon] for lat, lon, visits in zip(*memory)]
         signals, effects = [], []
         standing = self._standing(places)
-        chord, dist = self._chord, math.dist
         for lat, lon, visits in stops:
             here = _direction(lat, lon)
-            nearby = [place for place in places if dist(place[1], here) <= chord]
+            nearby = [place for place in places if math.dist(place[1], here) <= self._chord]
             if nearby:
                 signals.append((*standing, min(max(nearby)[0], self._min_visits)))
                 effect = _ROUTINE if nearby[0][0] >= self._mature else _LESSON
@@ -93,7 +93,8 @@ class PlaceTracker(Tracker):
             if effect == _LESSON:
                 standing = self._standing(places)
             effects.append(effect)
-        return tuple([place[index] for place in places] for index in (2, 3, 0)), signals, effects
+        counts, _, lats, lons = ([place[field] for place in places] for field in range(4))
+        return (lats, lons, counts), signals, effects
 
     def _admit(self, places: list[list], newcomer: list) -> int:
         if len(places) < self._capacity:
@@ -103,31 +104,50 @@ class PlaceTracker(Tracker):
         return _TURNED_AWAY if forgotten is newcomer else _LESSON
 
     def _standing(self, places: list[list]) -> tuple[int, int]:
+        """The signal's ``frequent`` and ``top_visits``."""
         visits = [min(place[0], self._min_visits) for place in places]
         return visits.count(self._min_visits), max(visits, default=0)
 
     def _outline(self, memory: Memory) -> list[tuple]:
-        """The list without what no signal depends on: the visits of mature places, and their order among themselves."""
+        """The list without what no signal depends on: the visits of mature places and their order among themselves."""
         capped = [(min(visits, self._mature), lat, lon) for lat, lon, visits in zip(*memory)]
         runs = groupby(capped, key=lambda place: place[0] == self._mature)
         return [place for is_mature, run in runs for place in (sorted(run) if is_mature else run)]
 
-    def _tally(self, after: Memory, rows: np.ndarray, effects: np.ndarray) -> np.ndarray:
-        """Merge routine visits that lie within the same places, with no other kind of row between them."""
+    def _covering(self, memory: Memory, stops: np.ndarray, min_visits: int) -> np.ndarray:
+        """For each stop, which of the places with at least ``min_visits`` it lies within."""
+        north, east = np.radians(stops[:, 0]), np.radians(stops[:, 1])
+        points = np.column_stack([np.cos(north) * np.cos(east), np.cos(north) * np.sin(east), np.sin(north)])
+        centres = [_direction(lat, lon) for lat, lon, visits in zip(*memory) if visits >= min_visits]
+        within = [np.linalg.norm(points - centre, axis=1) <= self._chord for centre in centres]
+        return np.array(within, dtype=bool).reshape(len(centres), len(stops)).T
+
+
+class VisitCountTracker(PlaceTracker):
+    """A place tracker whose final memory has the true visit counts and order, also for a hot card.
+
+    Overlapping places compete for visits by their rank, and the visits decide the next rank. So counts have to be
+    replayed slice after slice, though only from tallies of the visits between two rankings.
+    """
+
+    def advance(self, memory: Memory, summary: dict) -> tuple[Memory, bool]:
+        guess, is_certain = super().advance(memory, summary)
+        return (self._walk(memory, summary["tallies"].tolist())[0] if is_certain else guess), is_certain
+
+    def _condense(self, after: Memory, stops: np.ndarray, effects: np.ndarray) -> dict[str, np.ndarray]:
+        """Also merge the routine visits that lie within the same places and have no other kind of stop between them."""
         matters = ~_is_repeated_ranking(effects)
-        rows, is_routine = rows[matters], effects[matters] == _ROUTINE
+        kept, is_routine = stops[matters], effects[matters] == _ROUTINE
         stretch = 2 * np.cumsum(~is_routine) + is_routine
-        traits = np.column_stack([stretch, np.packbits(self._covering(after, rows, self._mature), axis=1)])
+        traits = np.column_stack([stretch, np.packbits(self._covering(after, kept, self._mature), axis=1)])
         _, first, counts = np.unique(traits, axis=0, return_index=True, return_counts=True)
-        return np.column_stack([rows[first, :2], counts])[np.argsort(first)]
+        tallies = np.column_stack([kept[first, :2], counts])[np.argsort(first)]
+        return {**super()._condense(after, stops, effects), "tallies": tallies}
 
-    def _covering(self, memory: Memory, rows: np.ndarray, min_visits: int) -> np.ndarray:
-        """For each row, which of the places with at least ``min_visits`` it lies within."""
-        lat, lon = np.radians(rows[:, 0]), np.radians(rows[:, 1])
-        points = np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
-        centres = [_direction(lat, lon) for lat, lon, visits in zip(*memory) if visits >= min_visits]
-        within = [np.linalg.norm(points - centre, axis=1) <= self._chord for centre in centres]
-        return np.array(within, dtype=bool).reshape(len(centres), len(rows)).T
+
+def place_tracker(thresholds: Thresholds, exact_visits: bool = False) -> PlaceTracker:
+    kind = VisitCountTracker if exact_visits else PlaceTracker
+    return kind(thresholds.place_radius_km, thresholds.max_places, thresholds.min_visits)
 
 
 def unusual_location_rule(thresholds: Thresholds) -> Rule:
@@ -138,7 +158,7 @@ def unusual_location_rule(thresholds: Thresholds) -> Rule:
 
 
 def _is_repeated_ranking(effects: np.ndarray) -> np.ndarray:
-    """Whether a row is turned away right after another one, and so finds the list ranked already."""
+    """Whether a stop is turned away right after another one, and so finds the list ranked already."""
     turned_away = effects == _TURNED_AWAY
     return turned_away & np.append(False, turned_away)[:-1]
 

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from swipewatch.detection.amounts import baseline, zscore_rule
 from swipewatch.detection.bursts import BurstTracker, burst_rule
 from swipewatch.detection.detector import by_card
-from swipewatch.detection.places import PlaceTracker, unusual_location_rule
+from swipewatch.detection.places import place_tracker, unusual_location_rule
 from swipewatch.detection.rules import limit_rule, raise_alarms
 from swipewatch.detection.travel import leg_km, leg_speed_kmh, previous, travel_rule
 from swipewatch.operators.tracking import final_memory
@@ -46,14 +46,14 @@ def burst_alarms(transactions: DataFrame, thresholds: Thresholds = Thresholds())
 
 
 def unusual_location_alarms(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
-    tracker = PlaceTracker(thresholds.place_radius_km, thresholds.max_places, thresholds.min_visits, exact_visits=False)
+    tracker = place_tracker(thresholds)
     visits = by_card(transactions.select("tx_id", "card_id", "ts", "lat", "lon")).track({"places": tracker})
     return raise_alarms(visits.rows, [unusual_location_rule(thresholds)])
 
 
 def location_profiles(transactions: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """One row per card and place that it ends up knowing, numbered in list order."""
-    tracker = PlaceTracker(thresholds.place_radius_km, thresholds.max_places, thresholds.min_visits)
+    tracker = place_tracker(thresholds, exact_visits=True)
     memory = final_memory(by_card(transactions.select("tx_id", "card_id", "lat", "lon")).resume({"places": tracker}))
     places = F.arrays_zip("memory.places.lats", "memory.places.lons", "memory.places.visits")
     return memory.select("card_id", F.posexplode(places).alias("position", "place")).select(

@@ -45,7 +45,10 @@ def max_abs_z() -> Column:
 
 def overview(alarms: DataFrame) -> DataFrame:
     """One row with the three headline figures, and the texts that display two of them."""
-    figures = alarms.agg(alarm_count(), money_at_risk(), max_abs_z())
+    return with_display_texts(alarms.agg(alarm_count(), money_at_risk(), max_abs_z()))
+
+
+def with_display_texts(figures: DataFrame) -> DataFrame:
     return figures.withColumns(
         {"money_text": money_text(F.col("money_at_risk")), "z_text": score_text(F.col("max_abs_z"))}
     )

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from swipewatch.functions.numbers import count_sum, money_sum
+from swipewatch.functions.numbers import count_sum, money_sum, money_text
 from swipewatch.messages.alarms import decode_alarms, readable_alarms
 from swipewatch.messages.routing import joint_feed, on_topic
 from swipewatch.messages.transactions import decode_as_sent
 from swipewatch.reports import listings
-from swipewatch.reports.alarm_metrics import alarm_count, max_abs_z, money_at_risk, type_or_unknown
+from swipewatch.reports.alarm_metrics import alarm_count, max_abs_z, money_at_risk, type_or_unknown, with_display_texts
 from swipewatch.reports.transaction_metrics import additive_figures, shown_figures
 from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
 from swipewatch.sources.folders import Folder
@@ -98,6 +98,10 @@ class LiveMonitor(StreamJob):
         """One row with the latest figures, all 0 before the first batch."""
         return _combined(self.figures.read())
 
+    def displayed(self) -> DataFrame:
+        """The latest figures together with the texts that show the money at risk, largest z-score and mean amount."""
+        return with_display_texts(self.current()).withColumn("mean_text", money_text(F.col("mean_amount")))
+
     def _new_cards(self, transactions: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the cards that no earlier batch had."""
         cards = transactions.select(F.struct("card_id").alias("card")).distinct()

@@ -76,7 +76,7 @@ def test_the_history_view_starts_from_the_existing_history(spark, folder, alarms
 
 
 def test_the_monitor_publishes_all_its_views(folder, transactions, alarms, assert_result):
-    assert set(LiveMonitor(folder).current().first()) == {0}
+    assert tuple(LiveMonitor(folder).displayed().first()) == (0,) * 10 + ("$0.00", "0.00", "$0.00")
     with failing_publication(12):
         LiveMonitor(folder).catch_up(transactions, alarms)
     monitor = LiveMonitor(folder).catch_up(transactions, alarms)

@@ -3,6 +3,7 @@
 import math
 import random
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
@@ -100,5 +101,6 @@ def test_plan_on_odd_rows_with_hot_keys_in_another_time_zone(odd_runs, odd_dir,
     assert_matches_sql(odd_runs[name].result(), odd_dir, name)
 
 
-def test_every_plan_says_what_it_does():
-    assert all(plan.__doc__ for plan in plans.catalogue().values())
+def test_every_plan_is_documented():
+    documented = (Path(__file__).parents[1] / "PLANS.md").read_text(encoding="utf-8")
+    assert [name for name, plan in plans.catalogue().items() if f"`{name}` | {plan.__doc__}" not in documented] == []

@@ -8,7 +8,7 @@ from hypothesis import strategies as st
 from swipewatch.detection.amounts import BaselineTracker
 from swipewatch.detection.bursts import BurstTracker
 from swipewatch.detection.custom import TinyChargeTracker
-from swipewatch.detection.places import PlaceTracker
+from swipewatch.detection.places import PlaceTracker, VisitCountTracker
 from swipewatch.detection.travel import PreviousTracker
 from swipewatch.streaming.hygiene import NewestTimeTracker
 
@@ -21,9 +21,10 @@ ROW = st.fixed_dictionaries(
     }
 )
 ROWS = st.lists(ROW, min_size=1, max_size=40)
+PLACE_SETTINGS = st.just(50), st.integers(1, 5), st.integers(1, 4)
 TRACKERS = st.one_of(
     st.builds(BurstTracker, st.sampled_from([0, 3, 10]), st.integers(1, 6)),
-    st.builds(PlaceTracker, st.just(50), st.integers(1, 5), st.integers(1, 4)),
+    st.builds(VisitCountTracker, *PLACE_SETTINGS),
     st.sampled_from(
         [BaselineTracker(5), PreviousTracker(), NewestTimeTracker(), TinyChargeTracker(3, 5, timedelta(seconds=9))]
     ),
@@ -62,3 +63,12 @@ def test_an_outdated_guess_is_never_certain_of_a_wrong_memory(tracker, long_ago,
     memory = scan(tracker, since, guess)[0]
     after, is_certain = tracker.advance(memory, tracker.summarize(guess, *columns(tracker, rows)))
     assert not is_certain or after == scan(tracker, rows, memory)[0]
+
+
+@THOROUGH
+@given(st.builds(PlaceTracker, *PLACE_SETTINGS), ROWS, ROWS, ROWS, ROWS)
+def test_places_carried_without_their_counts_give_the_same_signals(tracker, long_ago, since, rows, later):
+    guess = scan(tracker, long_ago * 3)[0]
+    memory = scan(tracker, since, guess)[0]
+    after, is_certain = tracker.advance(memory, tracker.summarize(guess, *columns(tracker, rows)))
+    assert not is_certain or scan(tracker, later, after)[1] == scan(tracker, rows + later, memory)[1][len(rows) :]
