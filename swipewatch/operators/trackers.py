@@ -5,12 +5,17 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from typing import Any
 
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, DoubleType, StructField, StructType
 
 Memory = tuple
 
+# The column with the memory that a slice starts from. It holds JSON, because Spark's Arrow writer takes quadratic time
+# on arrays that are mostly null.
+START_MEMORY = "_start_memory"
+
 
 class Tracker(ABC):
     """Walks through a key's rows in order with a small memory, and reports some values for every row.
@@ -110,6 +115,13 @@ class TrackerSet:
         )
 
 
+def input_values(column: pa.Array | pa.ChunkedArray) -> list:
+    """A column as trackers get it."""
+    if pa.types.is_timestamp(column.type):
+        column = column.cast(pa.int64())
+    return column.to_pandas(integer_object_nulls=True).tolist()
+
+
 def _restore(value: Any, kind: DataType) -> Any:
     """Undo the one change that JSON makes: Spark writes doubles that are not finite as texts."""
     if isinstance(value, list) and str in map(type, value):

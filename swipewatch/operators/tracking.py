@@ -1,14 +1,10 @@
 """Run trackers over a table, exactly, without sending a hot key through one task.
 
-Every slice is scanned by its own task, from the memory that its key has at that point. For hot keys this memory is
-worked out first, by speculation: all slices are summarized in parallel from a guess, the memory is carried across
-the summaries, and slices whose outcome is still uncertain are summarized again from the improved guesses. The first
-uncertain slice always starts from the true memory, so every pass makes progress; up to four passes are usual.
+Every slice is scanned on its own, from the memory that its key has at that point: none, a saved one, or after a cut,
+the one that ``speculation`` has worked out.
 """
 
-import pickle
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +14,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructField, StructType
 
 from swipewatch.operators.slicing import SLICE, Slicing
-from swipewatch.operators.trackers import TrackerSet
-from swipewatch.sources.folders import cached, checkpointed
+from swipewatch.operators.speculation import memory_at_cuts
+from swipewatch.operators.trackers import START_MEMORY, TrackerSet, input_values
 
 MEMORY = "memory"
-# The memory that a slice starts with, as JSON. Spark's Arrow writer takes quadratic time on mostly null arrays.
-_START = "_start_memory"
 _IS_SEED = "_is_seed"
 _IS_LAST = "_is_last"
 
@@ -36,11 +30,11 @@ def run_trackers(
     keep_memory: bool = False,
 ) -> DataFrame:
     """Add the trackers' outputs; with ``keep_memory`` also ``memory``, set on the last row of each key."""
-    rows = sliced.withColumns({_IS_SEED: F.lit(False), _START: F.lit(None).cast("string")})
+    rows = sliced.withColumns({_IS_SEED: F.lit(False), START_MEMORY: F.lit(None).cast("string")})
     order, seeds = list(slicing.order), None
     if memory is not None:
         # A key's saved memory travels as one extra row in front of its first slice; a join would repeat it.
-        seeds = slicing.assign_first(memory.select(*slicing.keys, F.to_json(MEMORY).alias(_START)))
+        seeds = slicing.assign_first(memory.select(*slicing.keys, F.to_json(MEMORY).alias(START_MEMORY)))
         rows = rows.unionByName(seeds.withColumn(_IS_SEED, F.lit(True)), allowMissingColumns=True)
         order.insert(0, F.desc(_IS_SEED))
     in_slice = Window.partitionBy(*slicing.group).orderBy(*order)
@@ -49,9 +43,9 @@ def run_trackers(
     if slicing.cut_count:
         follows_cut = F.when(F.lag(SLICE).over(in_slice).isNull() & slicing.has_previous(), F.col(SLICE) - 1)
         # One row per cut, and the cuts are bounded by MAX_CUTS.
-        at_cuts = F.broadcast(_memory_at_cuts(sliced, slicing, trackers, seeds))
+        at_cuts = F.broadcast(memory_at_cuts(sliced, slicing, trackers, seeds))
         rows = rows.withColumn("_cut", follows_cut).join(at_cuts, "_cut", "left")
-        rows = rows.withColumn(_START, F.coalesce("_cut_memory", _START)).drop("_cut", "_cut_memory")
+        rows = rows.withColumn(START_MEMORY, F.coalesce("_cut_memory", START_MEMORY)).drop("_cut", "_cut_memory")
 
     passed = [*sliced.columns, _IS_SEED]
     scanned = _scan_slices(rows.sortWithinPartitions(*slicing.group, *order), passed, trackers, keep_memory)
@@ -81,10 +75,10 @@ def _scan_slices(rows: DataFrame, passed: list[str], trackers: TrackerSet, keep_
         memory = trackers.empty
         for batch in batches:
             is_seed, is_last = (batch[flag].to_numpy(zero_copy_only=False) for flag in (_IS_SEED, _IS_LAST))
-            columns = {name: _values(batch[name]) for name in (*trackers.inputs, _START)}
+            columns = {name: input_values(batch[name]) for name in (*trackers.inputs, START_MEMORY)}
             reports, finals, start = trackers.new_reports(), [], 0
             for stop in [*(np.flatnonzero(is_last[:-1]) + 1).tolist(), len(batch)]:
-                if saved := columns[_START][start]:
+                if saved := columns[START_MEMORY][start]:
                     memory = trackers.parse_memory(saved)
                 if is_seed[start]:
                     start += 1
@@ -94,93 +88,15 @@ def _scan_slices(rows: DataFrame, passed: list[str], trackers: TrackerSet, keep_
                     finals.append(memory)
                     memory = trackers.empty
                 start = stop
-            added = [(values, ~is_seed) for values in trackers.output_columns(reports)] + [(finals, is_last)]
-            arrays = [_spread(*pair, kind) for pair, kind in zip(added, arrow_schema.types[len(passed) :])]
+            outputs = zip(trackers.output_columns(reports), arrow_schema.types[len(passed) :])
+            arrays = [_spread(values, ~is_seed, kind) for values, kind in outputs]
+            if keep_memory:
+                arrays.append(_spread(finals, is_last, arrow_schema.field(MEMORY).type))
             yield pa.RecordBatch.from_arrays(batch.select(passed).columns + arrays, names=arrow_schema.names)
 
     return rows.mapInArrow(scan, schema)
 
 
-def _memory_at_cuts(sliced: DataFrame, slicing: Slicing, trackers: TrackerSet, seeds: DataFrame | None) -> DataFrame:
-    """The true memory at every cut, as JSON. A cut has the number of the slice that ends there."""
-    columns = dict.fromkeys([*slicing.group, *slicing.order, *trackers.inputs])
-    with cached(sliced.where(slicing.has_next()).select(*columns).repartition(*slicing.group)) as hot:
-        uncertain = hot.select(*slicing.group).distinct()
-        if seeds is not None:
-            uncertain = uncertain.join(seeds.where(slicing.has_next()), slicing.group, "left")
-        uncertain = checkpointed(uncertain)
-        passes = []
-        while not passes or not uncertain.isEmpty():
-            summaries = _summarize_slices(hot, uncertain, slicing, trackers)
-            passes.append(checkpointed(_carry_memory(summaries, slicing, trackers)))
-            uncertain = passes[-1].where(~F.col("is_certain"))
-    certain = reduce(DataFrame.unionByName, passes).where("is_certain")
-    return certain.select(F.col(SLICE).alias("_cut"), F.to_json(MEMORY).alias("_cut_memory"))
-
-
-def _summarize_slices(hot: DataFrame, uncertain: DataFrame, slicing: Slicing, trackers: TrackerSet) -> DataFrame:
-    """One row per uncertain slice. Its ``progress`` holds a dictionary per tracker: the memory ``before`` the slice,
-    and either the memory ``after`` it, once that is certain, or a ``summary``."""
-    group, order = slicing.group, [(name, "ascending") for name in slicing.order]
-    schema = StructType([hot.schema[name] for name in group]).add("progress", "binary")
-
-    def summarize(rows: pa.Table, state: pa.Table) -> pa.Table:
-        progress = []
-        for known in state.to_pylist():
-            if "progress" in known:
-                steps = pickle.loads(known["progress"])
-            else:
-                steps = [{"before": own} for own in trackers.parse_memory(known.get(_START))]
-            rows = rows.sort_by(order, null_placement="at_start")
-            for tracker, step in zip(trackers.members, steps):
-                if "after" not in step:
-                    step["summary"] = tracker.summarize(step["before"], *(_values(rows[c]) for c in tracker.inputs))
-            progress.append(pickle.dumps(steps))
-        return state.select(group).append_column("progress", pa.array(progress, pa.binary()))
-
-    # One row per cut at most, and the cuts are bounded by MAX_CUTS.
-    wanted = F.broadcast(uncertain.select(F.col(SLICE).alias("_wanted")))
-    open_rows = hot.join(wanted, F.col(SLICE) == F.col("_wanted"), "left_semi")
-    renewed = uncertain.toDF(*uncertain.columns)
-    return open_rows.groupBy(*group).cogroup(renewed.groupBy(*group)).applyInArrow(summarize, schema)
-
-
-def _carry_memory(summaries: DataFrame, slicing: Slicing, trackers: TrackerSet) -> DataFrame:
-    """Walk through each hot key's summaries, giving every slice its memory at the end or a better guess."""
-    keys = slicing.keys
-    schema = StructType(list(summaries.schema)).add(MEMORY, trackers.memory_type).add("is_certain", "boolean")
-    arrow_schema = to_arrow_schema(schema)
-
-    def carry(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current_key = None
-        for batch in batches:
-            slices = batch.to_pylist()
-            for row in slices:
-                steps = pickle.loads(row["progress"])
-                if (key := [row[name] for name in keys]) != current_key:
-                    current_key, memory, certain = key, [step["before"] for step in steps], [True] * len(steps)
-                for index, (tracker, step) in enumerate(zip(trackers.members, steps)):
-                    if "after" in step:
-                        memory[index] = step["after"]
-                        continue
-                    step["before"] = memory[index]
-                    memory[index], is_exact = tracker.advance(memory[index], step.pop("summary"))
-                    certain[index] = certain[index] and is_exact
-                    if certain[index]:
-                        step["after"] = memory[index]
-                row.update({"progress": pickle.dumps(steps), MEMORY: tuple(memory), "is_certain": all(certain)})
-            yield pa.RecordBatch.from_pylist(slices, arrow_schema)
-
-    by_key = summaries.repartition(*keys) if keys else summaries.repartition(1)
-    return by_key.sortWithinPartitions(*slicing.group).mapInArrow(carry, schema)
-
-
-def _values(column: pa.Array | pa.ChunkedArray) -> list:
-    if pa.types.is_timestamp(column.type):
-        column = column.cast(pa.int64())
-    return column.to_pandas(integer_object_nulls=True).tolist()
-
-
 def _spread(values: list, present: np.ndarray, kind: pa.DataType) -> pa.Array:
     """An array with the values at the ``present`` positions and null elsewhere."""
     return pa.array(values, kind).take(pa.array(np.cumsum(present) - 1, mask=~present))
