@@ -100,6 +100,7 @@ def test_custom_metrics(spark, folder, tmp_path, tiny_dir, assert_result):
 
 
 def test_unique_card_estimates(spark, folder, tmp_path):
+    assert UniqueCardEstimates(folder).current().collect() == [(0, 0, 0)]
     sent = [message(index, {"card_id": f"C{index % 20_000}", "user_id": f"U{index % 7}"}) for index in range(30_000)]
     stream = in_three_batches(spark, tmp_path / "feed", [*sent, message(-1, "{}"), message(-2, "[]")])
     figures = after_a_failure(lambda: UniqueCardEstimates(folder), stream).current().first()
