@@ -6,7 +6,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.documents import KEY
+from swipewatch.llm.documents import KEY, join_texts
 
 _NO_SPANS = "cast(array() as array<struct<start:int,end:int>>)"
 
@@ -23,7 +23,7 @@ def merged_spans(ranges: DataFrame) -> DataFrame:
 
 def with_spans(documents: DataFrame, spans: DataFrame) -> DataFrame:
     """Give keyed documents their ``spans``, an empty list where they have none."""
-    return documents.join(spans, KEY, "left").withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
+    return join_texts(documents, spans, "left").withColumn("spans", F.coalesce("spans", F.expr(_NO_SPANS)))
 
 
 def covered(spans: Column | str) -> Column:

@@ -32,3 +32,11 @@ def keyed(docs: DataFrame, *columns: Column | str) -> DataFrame:
 def whole_row() -> Column:
     """The caller's columns as one struct ``row``, in which they cannot clash with working columns."""
     return F.struct("*").alias("row")
+
+
+def join_texts(documents: DataFrame, findings: DataFrame, how: str = "inner") -> DataFrame:
+    """Join keyed documents to what was found about them.
+
+    Findings grow with the corpus and compress so well that Spark misjudges their size, so they are never broadcast.
+    """
+    return documents.join(findings.hint("merge"), KEY, how)
