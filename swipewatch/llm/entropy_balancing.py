@@ -6,7 +6,7 @@ have targets too. These may contradict the sources', so missing them is only pen
 
     rate = min(cap, prior * exp(tilt of the source + tilt of the stratum))
 
-and the tilts minimise a convex dual. Each Newton iteration is one Spark aggregation of the dual's value, gradient and
+and the tilts minimise a convex dual. Each Newton iteration is one Spark aggregation of the dual's gradient and
 curvature by cell, a source within a stratum; the step is then solved from those few sums.
 """
 
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 # A stratum misses its target by this share for each unit of its tilt.
 _STRATUM_SLACK = 0.02
 _TOLERANCE = 1e-6
-_MAX_EVALUATIONS = 400
-# Capped rates have no curvature. This share of a cell's size stands in for it, so that the step stays defined.
-_LEAST_CURVATURE = 1e-6
-_LONGEST_STEP = 4.0
+# Strata that have not settled after so many passes contradict the sources. They keep the tilts reached by then, and the
+# sources, which are then independent of each other, are sure to converge alone.
+_JOINT_PASSES = 20
+_MAX_PASSES = 200
+_TRUSTED_STEP = 2.0
 
 
 @dataclass(frozen=True)
@@ -48,45 +49,39 @@ def solve_tilts(rows: DataFrame, constraints: Constraints) -> np.ndarray:
     """The tilt of each cell. ``rows`` have the number of their ``cell`` and a positive ``size`` and ``prior``."""
     targets = np.concatenate([constraints.source_targets, constraints.stratum_targets])
     stiffness = np.concatenate([0 * constraints.source_targets, _STRATUM_SLACK * constraints.stratum_targets])
-    tilts, step = np.zeros(len(targets)), np.zeros(len(targets))
-    best_value = np.inf
-    for _ in range(_MAX_EVALUATIONS):
-        tried = tilts + step
-        potential, taken, curvature = _sums_by_cell(rows, constraints.cell_tilts(tried), constraints.max_rate)
-        gradient = constraints.margins(taken) - targets + stiffness * tried
-        if (np.abs(gradient) <= _TOLERANCE * targets).all():
-            return constraints.cell_tilts(tried)
-        value = potential.sum() - targets @ tried + stiffness @ tried**2 / 2
-        if value < best_value or gradient @ step < 0:
-            tilts, best_value = tried, value
-            step = _newton_step(constraints, gradient, curvature)
-        else:
-            step = step / 2
-    raise ArithmeticError(f"The rates did not reach their targets in {_MAX_EVALUATIONS} passes")
+    tilts, n_sources = np.zeros(len(targets)), len(constraints.source_targets)
+    for passes in range(_MAX_PASSES):
+        taken, curvature = _sums_by_cell(rows, constraints.cell_tilts(tilts), constraints.max_rate)
+        gradient = constraints.margins(taken) - targets + stiffness * tilts
+        moving = slice(None if passes < _JOINT_PASSES else n_sources)
+        if (np.abs(gradient) <= _TOLERANCE * targets)[moving].all():
+            return constraints.cell_tilts(tilts)
+        # Damping by the gradient bounds the step where rates are capped or far off, and vanishes near the solution.
+        damping = np.maximum(np.abs(gradient), _TOLERANCE * targets) / _TRUSTED_STEP
+        diagonal = constraints.margins(curvature) + stiffness + damping
+        step = _newton_step(constraints, gradient, diagonal, curvature if passes < _JOINT_PASSES else 0)
+        tilts[moving] += step[moving]
+    raise ArithmeticError(f"The rates did not reach their targets in {_MAX_PASSES} passes")
 
 
 def _sums_by_cell(rows: DataFrame, cell_tilts: np.ndarray, max_rate: float) -> list[np.ndarray]:
-    """The dual's potential in each cell, and its first and second derivatives by the cell's tilt."""
+    """The first and second derivatives of the dual by each cell's tilt: all words taken, and those below the cap."""
     tilts = rows.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(cell_tilts)), "tilt": cell_tilts}))
-    excess = F.log("prior") + F.col("tilt") - float(np.log(max_rate))
-    taken = F.col("size") * max_rate * F.exp(F.least(excess, F.lit(0.0)))
-    terms = [
-        taken * (1 + F.greatest(excess, F.lit(0.0))),
-        taken,
-        taken * F.when(excess < 0, 1.0).otherwise(_LEAST_CURVATURE),
-    ]
+    rate = F.least(F.col("prior") * F.exp("tilt"), F.lit(float(max_rate)))
+    terms = F.col("size") * rate, F.col("size") * F.when(rate < max_rate, rate).otherwise(0.0)
     sums = rows.join(F.broadcast(tilts), "cell").groupBy("cell").agg(*map(F.sum, terms)).toArrow().sort_by("cell")
     return [column.to_numpy() for column in sums.columns[1:]]
 
 
-def _newton_step(constraints: Constraints, gradient: np.ndarray, curvature: np.ndarray) -> np.ndarray:
+def _newton_step(
+    constraints: Constraints, gradient: np.ndarray, diagonal: np.ndarray, coupling: np.ndarray | float
+) -> np.ndarray:
     """The Hessian is diagonal among the many sources, so they are eliminated and only the strata are solved for."""
-    n_sources = len(constraints.source_targets)
-    cross = np.zeros((n_sources, len(constraints.stratum_targets)))
-    cross[constraints.source, constraints.stratum] = curvature
-    of_sources = cross.sum(axis=1)
-    shares = cross / of_sources[:, None]
-    of_strata = np.diag(cross.sum(axis=0) + _STRATUM_SLACK * constraints.stratum_targets) - cross.T @ shares
-    stratum_step = np.linalg.solve(of_strata, shares.T @ gradient[:n_sources] - gradient[n_sources:])
-    step = np.concatenate([-gradient[:n_sources] / of_sources - shares @ stratum_step, stratum_step])
-    return step / max(1.0, np.abs(constraints.cell_tilts(step)).max() / _LONGEST_STEP)
+    sources, strata = slice(len(constraints.source_targets)), slice(len(constraints.source_targets), None)
+    cross = np.zeros((len(constraints.source_targets), len(constraints.stratum_targets)))
+    cross[constraints.source, constraints.stratum] = coupling
+    shares = cross / diagonal[sources, None]
+    reduced = np.diag(diagonal[strata]) - cross.T @ shares
+    of_strata = np.linalg.solve(reduced, shares.T @ gradient[sources] - gradient[strata])
+    of_strata = of_strata.clip(-_TRUSTED_STEP, _TRUSTED_STEP)
+    return np.concatenate([-gradient[sources] / diagonal[sources] - shares @ of_strata, of_strata])
