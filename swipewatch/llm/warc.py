@@ -20,6 +20,7 @@ RECORD_SCHEMA = "headers array<struct<name:string,value:string>>, block binary"
 _MAGIC = b"WARC/1."
 _BLANK_LINE = b"\r\n\r\n"
 _BOUNDARY = _BLANK_LINE + _MAGIC
+_LENGTH_DIGITS = 20
 
 
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
@@ -74,7 +75,7 @@ class _Assembler:
         self._finished: list[tuple[Headers, bytes, str | None]] = []
         self._headers: Headers = []
         self._parts: list[bytes] = []
-        self._length = self._missing = 0
+        self._begin = self._end = self._missing = 0
         self._split = None
 
     def add(self, part: bytes, split: int) -> None:
@@ -84,13 +85,14 @@ class _Assembler:
         if self._parts:
             self._missing -= len(_BOUNDARY)
         else:
-            head, _, block = part.partition(_BLANK_LINE)
+            head = part.partition(_BLANK_LINE)[0]
             self._headers = parse_headers(head)[1]
             declared = by_name(self._headers).get("content-length", "")
-            if not declared.isdecimal():
+            if not declared.isdecimal() or len(declared) > _LENGTH_DIGITS:
                 self._finished += [([], part, "malformed")] if part.strip() else []
                 return
-            part, self._length, self._missing = block, int(declared), int(declared)
+            self._begin = len(head) + len(_BLANK_LINE)
+            self._end = self._missing = self._begin + int(declared)
         self._parts.append(part)
         self._missing -= len(part)
         if self._missing <= 0:
@@ -99,11 +101,12 @@ class _Assembler:
     def _close(self) -> None:
         parts, self._parts = self._parts, []
         content = _BOUNDARY.join(parts)
-        if self._missing <= 0 and not content[self._length :].strip(b"\r\n"):
-            self._finished.append((self._headers, content[: self._length], None))
+        if self._missing <= 0 and not content[self._end :].strip(b"\r\n"):
+            self._finished.append((self._headers, content[self._begin : self._end], None))
             return
         # The length was wrong, so the later parts were records of their own after all.
-        self._finished.append((self._headers, parts[0], "truncated" if len(parts[0]) < self._length else "malformed"))
+        defect = "truncated" if len(parts[0]) < self._end else "malformed"
+        self._finished.append((self._headers, parts[0][self._begin :], defect))
         for part in parts[1:]:
             self.add(part, self._split)
 

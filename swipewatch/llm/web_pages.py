@@ -29,6 +29,8 @@ _MARKUP = re.compile(
     |[!?][^>]*+(?:>|\Z))""",
     re.IGNORECASE | re.DOTALL | re.VERBOSE | re.ASCII,
 )
+# A character reference with more digits than Python agrees to convert.
+_OVERLONG_REFERENCE = re.compile(r"&#[0-9]{600,};?")
 _ATTRIBUTE = re.compile(r"""([\w:-]++)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]*)))?""")
 
 
@@ -93,11 +95,15 @@ class Page:
 
 
 def _plain(text: str) -> str:
-    return " ".join(html.unescape(text).split())
+    return " ".join(_unescaped(text).split())
+
+
+def _unescaped(text: str) -> str:
+    return html.unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", text)) if "&" in text else text
 
 
 def _attributes(text: str) -> dict[str, str]:
-    return {name.lower(): html.unescape("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
+    return {name.lower(): _unescaped("".join(value)) for name, *value in reversed(_ATTRIBUTE.findall(text))}
 
 
 def _dechunked(body: bytes) -> bytes:
