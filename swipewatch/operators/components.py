@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from swipewatch.operators.sequences import Sequences
 from swipewatch.sources.folders import checkpointed
 
+# About so many edges are resolved together in a task before the passes over the whole graph begin.
+_LOCAL_EDGES = 200_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Map every ``node`` that is linked to another to its ``component``, named by the smallest node in it.
@@ -22,8 +25,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ``edges`` has the columns ``node`` and ``other``, of any one sortable type.
     """
     downward = edges.select(F.greatest("node", "other").alias("node"), F.least("node", "other").alias("other"))
-    distinct = downward.where(F.col("node") != F.col("other")).distinct()
-    links = checkpointed(distinct.mapInPandas(_collapse, distinct.schema).distinct())
+    proper = checkpointed(downward.where(F.col("node") != F.col("other")))
+    links = checkpointed(proper.coalesce(proper.count() // _LOCAL_EDGES + 1).mapInPandas(_collapse, proper.schema))
     while not _forms_stars(links):
         links = checkpointed(_small_star(checkpointed(_large_star(links))))
     members = links.select("node", F.col("other").alias("component"))
@@ -31,8 +34,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 
 def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Turn the chains within each Arrow batch into stars, which saves passes over the whole graph."""
-    for batch in batches:
+    """Turn the chains within each run of edges into stars, which saves passes over the whole graph."""
+    for batch in _runs(batches):
         ends, names = pd.factorize(pd.concat([batch["node"], batch["other"]]), sort=True)
         ends = ends.reshape(2, -1)
         root = np.arange(len(names))
@@ -43,6 +46,17 @@ def _collapse(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         yield pd.DataFrame({"node": names, "other": names[root]})[root != np.arange(len(names))]
 
 
+def _runs(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    run = []
+    for batch in batches:
+        run.append(batch)
+        if sum(map(len, run)) >= _LOCAL_EDGES:
+            yield pd.concat(run)
+            run = []
+    if run:
+        yield pd.concat(run)
+
+
 def _large_star(links: DataFrame) -> DataFrame:
     """Point each node's larger neighbours at its smallest one. Links always lead from the larger node down."""
     lowest = links.groupBy("node").agg(F.min("other").alias("lowest")).withColumnRenamed("node", "other")

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from swipewatch.operators import slicing
+from swipewatch.operators import components, slicing
 from swipewatch.operators.components import connected_components
 from swipewatch.operators.ranking import numbered, top_rows
 from swipewatch.operators.sequences import Extent, Sequences, running_count, running_max, running_min, running_sum
@@ -39,7 +39,7 @@ def table(spark, rows, short_slices):
     return frame(spark, rows, SCHEMA)
 
 
-def test_a_key_with_a_third_of_all_rows_is_cut_into_even_runs(spark):
+def test_a_key_with_a_third_of_all_rows_is_cut_into_even_runs(spark, monkeypatch):
     skewed = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
     with setting(spark, SLICE_ROWS, 5000):
         sliced = Sequences.of(skewed, ["key"], ["id"]).sliced
@@ -147,5 +147,6 @@ def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, short_slices):
     rng.shuffle(edges)
     table = frame(spark, [{"node": node, "other": other} for node, other in edges], "node bigint, other bigint")
     expected = dict.fromkeys(chain, min(chain)) | dict.fromkeys(range(4900, 5100), 4900) | {-1: -2, -2: -2}
+    monkeypatch.setattr(components, "_LOCAL_EDGES", 20)
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 20):
         assert sorted(map(tuple, connected_components(table).collect())) == sorted(expected.items())
