@@ -33,7 +33,11 @@ def salted_join(
     counts = rows.groupBy(*keys).count() if counts is None else counts
     frequent = counts.where(F.col("count") > ROWS_PER_SALT).orderBy(F.desc("count"), *keys).limit(MAX_HOT_KEYS)
     wanted = F.least(F.ceil(F.col("count") / ROWS_PER_SALT), F.lit(MAX_SALTS))
-    hot = F.broadcast(frequent.select(*keys, wanted.alias("_salts")))
+    # Finding the hot keys ahead keeps a long aggregation out of the broadcast, which would time out.
+    hot_keys = frequent.select(*keys, wanted.alias("_salts")).toArrow()
+    if not hot_keys.num_rows:
+        return rows.join(table, list(keys), how)
+    hot = F.broadcast(rows.sparkSession.createDataFrame(hot_keys))
     salts = F.coalesce("_salts", F.lit(1))
     dealt = rows.join(hot, list(keys), "left").withColumn("_salt", F.pmod(F.xxhash64(*spread_by), salts))
     copied = table.join(hot, list(keys), "left").withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
