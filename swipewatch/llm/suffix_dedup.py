@@ -4,16 +4,17 @@ A window is a string of ``min_bytes`` bytes. Sorting the suffix at every byte wo
 suffix array is divided and thinned out in ways that lose no repeated window:
 
 1. The anchor of a window is its substring with the smallest hash, among those of a quarter of its length. Equal
-   windows have equal anchors. Consecutive windows with one anchor form a segment, and only the segments whose anchor
-   occurs twice in the corpus are fetched from the texts.
-2. Segments are grouped by anchor. Of many equal segments two are sorted, and all share the outcome. A group that still
-   has too many is divided by ever longer cores around the anchor, so no task gets an unbounded group.
+   windows have equal anchors. Consecutive windows with one anchor form a segment. Only segments whose anchor occurs
+   twice in the corpus are fetched from the texts, and equal ones, known by a cryptographic digest, only once.
+2. Segments are grouped by anchor. One that has copies is sorted twice, and all its copies share the outcome. A group
+   that still has too many is divided by ever longer cores around the anchor, so no task gets an unbounded group.
 3. In each group, the suffixes at which a match can begin are sorted (see ``suffix_sort``). A suffix that has a window
    or more in common with a neighbour begins a repeat of that length.
 """
 
 from collections.abc import Iterator
 from functools import partial
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import BLOCK_BYTES, blocks, expand, offsets, run_bounds, scramble, utf8, whole_groups
 from swipewatch.llm.cutting import covered, merged_spans, with_spans, without_spans
-from swipewatch.llm.documents import KEY, as_text, keyed, whole_row
+from swipewatch.llm.documents import KEY, as_text, join_texts, keyed, whole_row
 from swipewatch.llm.skew import MAX_BROADCAST_ROWS, salted_join
 from swipewatch.llm.staging import staged
 from swipewatch.llm.suffix_sort import sort_suffixes
@@ -34,6 +35,7 @@ _BAND_WIDTHS = (64, 8, 1)
 _ANCHOR_BASE = 0xD1342543DE82EF95
 # So many windows get their anchors at a time; the arrays then fit the processor's cache.
 _SCAN_WINDOWS = 2**15
+_DIGEST_BYTES = 16
 _POSITION_MASK = np.uint64(2**24 - 1)
 
 
@@ -50,9 +52,11 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
     """
     if not 4 <= min_bytes <= BLOCK_BYTES:
         raise ValueError(f"min_bytes must lie between 4 and {BLOCK_BYTES}")
-    segments = _shared_segments(keyed(docs).where(F.octet_length("text") >= min_bytes), min_bytes)
+    texts = keyed(docs).where(F.octet_length("text") >= min_bytes)
+    segments = _shared_segments(texts, min_bytes)
     widths = [width for width in _BAND_WIDTHS if width <= min_bytes - min_bytes // 4]
-    cuts = staged(merged_spans(_repeats(segments, KEY, min_bytes, max_group, widths)), "byte-cuts")
+    ranges = _repeats(segments, KEY, _distinct_contents(segments, texts), min_bytes, max_group, widths)
+    cuts = staged(merged_spans(ranges), "byte-cuts")
 
     rows = with_spans(keyed(docs.drop(*_RESULT_COLUMNS), whole_row()), cuts)
     content = as_text("row.text").cast("binary")
@@ -72,30 +76,40 @@ def _whole_characters(contents: pa.Array) -> pa.Array:
 
 
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
-    """The ``content`` of each segment whose anchor hash ``key`` recurs, its ``offset`` and its ``anchor`` within it."""
-    places = "key long, offset int, anchor int, length int, copies long, tail int"
+    """Each segment whose anchor hash ``key`` recurs, with its ``offset`` in the text and its ``anchor``'s in it."""
+    places = "key long, digest binary, offset int, anchor int, length int, copies long, tail int"
     segments = staged(texts.mapInArrow(partial(_segments, window), f"doc long, variant long, {places}"), "segments")
     counts = segments.groupBy("key").agg(F.sum("copies").alias("count"))
     shared = staged(counts.where(F.col("count") > 1), "shared-anchors")
-    wanted = salted_join(segments, shared, ["key"], [*KEY, "offset"], counts=shared)
-    by_text = wanted.groupBy(*KEY).agg(F.collect_set(F.struct(*segments.drop(*KEY).columns)).alias("wanted"))
-    return texts.join(by_text, KEY).mapInArrow(_fetch, f"doc long, variant long, {places}, content binary")
+    recurring = salted_join(segments, shared.drop("count"), ["key"], [*KEY, "offset"], counts=shared)
+    return staged(recurring, "shared-segments")
 
 
-def _repeats(segments: DataFrame, owner: list[str], window: int, max_group: int, widths: list[int]) -> DataFrame:
+def _distinct_contents(segments: DataFrame, texts: DataFrame) -> DataFrame:
+    """Each distinct segment with its ``count`` and its ``content``, which is cut from the first text that has it."""
+    alike = segments.groupBy("digest", "key", "anchor", "length")
+    distinct = alike.agg(F.sum("copies").alias("count"), F.min(F.struct(*KEY, "offset")).alias("first"))
+    wanted = F.collect_list(F.struct("digest", "key", "anchor", "count", "offset", "length")).alias("wanted")
+    by_text = distinct.select("*", "first.*").groupBy(*KEY).agg(wanted)
+    schema = "digest binary, key long, anchor int, count long, content binary"
+    return join_texts(texts, by_text).mapInArrow(_fetch, schema)
+
+
+def _repeats(
+    segments: DataFrame, owner: list[str], distinct: DataFrame, window: int, max_group: int, widths: list[int]
+) -> DataFrame:
     """The range from ``start`` to ``end``, within its ``owner``, that the repeated windows of each segment cover."""
-    segments = staged(segments.withColumn("digest", F.unhex(F.sha2("content", 256).substr(1, 32))), "segment-bytes")
-    alike = segments.groupBy("digest", "key", "anchor", "content")
-    distinct = staged(alike.agg(F.sum("copies").alias("count")), "distinct-segments")
+    distinct = staged(distinct, "distinct-segments")
     calm, crowded = _set_aside_crowds(distinct, max_group) if widths else (distinct, None)
     grouped = calm.repartition("key").sortWithinPartitions("key")
-    found = grouped.mapInArrow(partial(_sort_groups, window), "digest binary, start int, end int")
+    found = staged(grouped.mapInArrow(partial(_sort_groups, window), "digest binary, start int, end int"), "repeats")
     if crowded is not None:
-        parts = _repeats(_divided(crowded, window, widths[0]), ["parent"], window, max_group, widths[1:])
-        whole = parts.groupBy(F.col("parent").alias("digest"))
-        found = found.unionByName(whole.agg(F.min("start").alias("start"), F.max("end").alias("end")))
+        parts = _divided(crowded, window, widths[0])
+        distinct_parts = parts.groupBy("digest", "key", "anchor", "content").agg(F.sum("copies").alias("count"))
+        found = found.union(_repeats(parts, ["parent"], distinct_parts, window, max_group, widths[1:]))
+    found = found.groupBy("digest").agg(F.min("start").alias("start"), F.max("end").alias("end"))
     places = segments.select(*owner, "digest", "offset", "tail")
-    ranges = salted_join(places, staged(found, "segment-repeats"), ["digest"], [*owner, "offset"], counts=distinct)
+    ranges = salted_join(places, found, ["digest"], [*owner, "offset"], counts=distinct)
     end = F.col("offset") + F.col("end") + F.col("tail")
     return ranges.select(*owner, (F.col("offset") + F.col("start")).alias("start"), end.alias("end"))
 
@@ -125,14 +139,16 @@ def _divided(segments: DataFrame, window: int, width: int) -> DataFrame:
     band = F.col("band")
     anchor = F.least(band + width - 1, farthest)
     length = window + anchor - F.greatest(band, nearest)
+    content = F.substring("content", farthest - anchor + 1, length)
     return bands.select(
         F.col("digest").alias("parent"),
+        F.unhex(F.sha2(content, 256)).substr(1, _DIGEST_BYTES).alias("digest"),
         F.xxhash64(band, F.substring("content", farthest - band + 1, window - width + 1)).alias("key"),
         (farthest - anchor).alias("offset"),
         anchor.alias("anchor"),
         F.least("count", F.lit(2)).alias("copies"),
         F.lit(0).alias("tail"),
-        F.substring("content", farthest - anchor + 1, length).alias("content"),
+        content.alias("content"),
     )
 
 
@@ -152,20 +168,18 @@ def _segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Rec
         inside = cuts[:-1] + window <= text_at[owner + 1]
         owner, begin, end = owner[inside], cuts[:-1][inside], cuts[1:][inside] + window - 1
         change = np.searchsorted(changes, begin, "right") - 1
-        key, length = keys[change], end - begin
-
-        is_new = np.ones(len(begin) + 1, bool)
-        for at in np.flatnonzero((key[1:] == key[:-1]) & (length[1:] == length[:-1]) & (owner[1:] == owner[:-1])):
-            is_new[at + 1] = data[begin[at] : end[at]] != data[begin[at + 1] : end[at + 1]]
-        runs = np.flatnonzero(is_new)
+        places = zip(begin.tolist(), end.tolist())
+        digests = np.array([blake2b(data[at:stop], digest_size=_DIGEST_BYTES).digest() for at, stop in places], object)
+        runs = run_bounds(owner, digests)
         first, last = runs[:-1], runs[1:] - 1
         yield pa.record_batch(
             {
                 **{name: rows[name].take(owner[first]) for name in KEY},
-                "key": key[first].view(np.int64),
+                "key": keys[change[first]].view(np.int64),
+                "digest": pa.array(digests[first], pa.binary()),
                 "offset": (begin - text_at[owner])[first].astype(np.int32),
                 "anchor": (anchors[change] - begin)[first].astype(np.int32),
-                "length": length[first].astype(np.int32),
+                "length": (end - begin)[first].astype(np.int32),
                 "copies": np.diff(runs),
                 "tail": (end[last] - end[first]).astype(np.int32),
             }
@@ -214,13 +228,8 @@ def _fetch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         owner, _ = expand(rows["wanted"].value_lengths().to_numpy())
         wanted = pa.RecordBatch.from_struct_array(rows["wanted"].flatten())
         places = zip(owner.tolist(), wanted["offset"].to_numpy().tolist(), wanted["length"].to_numpy().tolist())
-        yield pa.record_batch(
-            {
-                **{name: rows[name].take(owner) for name in KEY},
-                **{name: wanted[name] for name in wanted.schema.names},
-                "content": pa.array([texts[text][at : at + length] for text, at, length in places], pa.binary()),
-            }
-        )
+        contents = pa.array([texts[text][at : at + length] for text, at, length in places], pa.binary())
+        yield wanted.drop_columns(["offset", "length"]).append_column("content", contents)
 
 
 def _sort_groups(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
