@@ -98,8 +98,8 @@ def plan_packing(docs: DataFrame, rules: BinRules = BinRules()) -> DataFrame:
 
 def pack_documents(docs: DataFrame, rules: BinRules = BinRules()) -> DataFrame:
     """The layout of ``plan_packing`` with the ``text`` of each piece. A document's pieces add up to its text."""
-    texts = keyed(docs).dropDuplicates(KEY)
-    pieces = texts.mapInArrow(partial(_cut_texts, rules.capacity), "doc long, variant long, piece long, text string")
+    cut = keyed(docs).mapInArrow(partial(_cut_texts, rules.capacity), "doc long, variant long, piece long, text string")
+    pieces = cut.dropDuplicates([*KEY, "piece"])
     layout = staged(_layout(docs, rules), "packing-layout")
     return salted_join(layout, pieces, [*KEY, "piece"], ["copy"]).select(*_LAYOUT, "text")
 
