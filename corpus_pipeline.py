@@ -16,6 +16,9 @@ from swipewatch.llm.quality import keep_good_documents
 from swipewatch.llm.staging import staged
 from swipewatch.llm.suffix_dedup import remove_repeated_bytes
 
+# Fifty words of ordinary prose take more bytes than this, so no repeated passage of that length stays.
+MIN_REPEAT_BYTES = 200
+
 
 def filter_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that are too short, too repetitive or too unlike their language."""
@@ -29,7 +32,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out all long repeated strings and update ``n_chars``. A text may become empty; the mix then leaves it out."""
-    cut = remove_repeated_bytes(docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("rest")))
+    rest = F.struct("*").withField("text", F.lit("")).alias("rest")
+    cut = remove_repeated_bytes(docs.select("doc_id", "text", rest), MIN_REPEAT_BYTES)
     row = F.col("rest").withField("text", F.col("text")).withField("n_chars", F.length("text").cast("long"))
     return cut.select(row.alias("row")).select("row.*")
 
