@@ -9,7 +9,7 @@ of any place (``top_visits``) and of a place within the radius (``nearby_visits`
 
 import math
 from collections.abc import Iterable
-from itertools import groupby, repeat
+from itertools import groupby, takewhile
 from operator import itemgetter
 
 import numpy as np
@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from swipewatch.detection.rules import Rule
 from swipewatch.detection.travel import location
+from swipewatch.detection.visit_ledger import VisitLedger, apply_ledger
 from swipewatch.functions.geo import EARTH_RADIUS_KM
 from swipewatch.operators.trackers import Memory, Tracker
 from swipewatch.schemas import UNUSUAL_LOCATION
@@ -54,39 +55,41 @@ class PlaceTracker(Tracker):
         self._mature = max(min_visits, _LASTING_VISITS)
 
     def scan(self, memory: Memory, lats: list[float], lons: list[float]) -> tuple[Memory, list[tuple]]:
-        return self._walk(memory, zip(lats, lons, repeat(1)))[:2]
+        return self._walk(memory, zip(lats, lons))[:2]
 
-    def summarize(self, guess: Memory, lats: list[float], lons: list[float]) -> dict:
-        after, _, effects = self._walk(guess, zip(lats, lons, repeat(1)))
-        stops = np.column_stack([lats, lons, np.ones(len(lats))])
-        return {"outline": self._outline(guess), "after": after, **self._condense(after, stops, np.array(effects))}
+    def summarize(self, guess: Memory, lats: list[float], lons: list[float], ledger: VisitLedger | None = None) -> dict:
+        after, _, effects = self._walk(guess, zip(lats, lons), ledger)
+        lessons = self._lessons(after, np.column_stack([lats, lons]), np.array(effects))
+        return {"outline": self._outline(guess), "after": after, "lessons": lessons}
 
     def advance(self, memory: Memory, summary: dict) -> tuple[Memory, bool]:
         if self._outline(memory) == summary["outline"]:
             return summary["after"], True
         return self._walk(memory, summary["lessons"].tolist())[0], False
 
-    def _condense(self, after: Memory, stops: np.ndarray, effects: np.ndarray) -> dict[str, np.ndarray]:
+    def _lessons(self, after: Memory, stops: np.ndarray, effects: np.ndarray) -> np.ndarray:
         """The stops that changed the outline. Applied to another memory, they give a good guess of its outcome."""
         notable = effects != _ROUTINE
         lessons = stops[notable][~_is_repeated_ranking(effects[notable])]
         matters = self._covering(after, lessons, _LASTING_VISITS).any(axis=1)
         matters[-_GUESS_ROWS:] = True
-        return {"lessons": lessons[matters]}
+        return lessons[matters]
 
-    def _walk(self, memory: Memory, stops: Iterable) -> tuple[Memory, list[tuple], list[int]]:
-        """Apply (lat, lon, visits) stops. Returns the memory, and each stop's signal and effect."""
+    def _walk(self, memory: Memory, stops: Iterable, ledger: VisitLedger | None = None) -> tuple[Memory, list, list]:
+        """Apply (lat, lon) stops. Returns the memory, and each stop's signal and effect."""
         # A place is the list [visits, direction, lat, lon] here, so that the most visited one compares highest.
         places = [[visits, _direction(lat, lon), lat, lon] for lat, lon, visits in zip(*memory)]
         signals, effects = [], []
         standing = self._standing(places)
-        for lat, lon, visits in stops:
+        for lat, lon in stops:
             here = _direction(lat, lon)
             nearby = [place for place in places if math.dist(place[1], here) <= self._chord]
+            if ledger is not None:
+                self._record(ledger, places, nearby)
             if nearby:
                 signals.append((*standing, min(max(nearby)[0], self._min_visits)))
                 effect = _ROUTINE if nearby[0][0] >= self._mature else _LESSON
-                nearby[0][0] += int(visits)
+                nearby[0][0] += 1
             else:
                 signals.append((*standing, 0))
                 effect = self._admit(places, [1, here, lat, lon])
@@ -96,6 +99,20 @@ class PlaceTracker(Tracker):
         counts, _, lats, lons = ([place[field] for place in places] for field in range(4))
         return (lats, lons, counts), signals, effects
 
+    def _record(self, ledger: VisitLedger, places: list[list], nearby: list[list]) -> None:
+        """Note what the coming stop does to the mature places, in terms that hold for any list of this outline."""
+        if not nearby:
+            if len(places) >= self._capacity:
+                ledger.rank()
+            return
+        at = places.index(nearby[0])
+        if nearby[0][0] >= self._mature:
+            # The outline leaves open only the order within a run of mature places.
+            run = takewhile(lambda place: place[0] >= self._mature, places[at:])
+            ledger.visit(tuple((place[2], place[3]) for place in run if place in nearby))
+        elif nearby[0][0] + 1 == self._mature:
+            ledger.admit((nearby[0][2], nearby[0][3]), sum(place[0] >= self._mature for place in places[:at]))
+
     def _admit(self, places: list[list], newcomer: list) -> int:
         if len(places) < self._capacity:
             places.append(newcomer)
@@ -127,22 +144,21 @@ class VisitCountTracker(PlaceTracker):
     """A place tracker whose final memory has the true visit counts and order, also for a hot card.
 
     Overlapping places compete for visits by their rank, and the visits decide the next rank. So counts have to be
-    replayed slice after slice, though only from tallies of the visits between two rankings.
+    carried slice after slice, though only through each slice's ``VisitLedger``, which leaves out short-lived places.
     """
 
+    def summarize(self, guess: Memory, lats: list[float], lons: list[float]) -> dict:
+        ledger = VisitLedger(self._mature)
+        return {**super().summarize(guess, lats, lons, ledger), "ledger": ledger.entries()}
+
     def advance(self, memory: Memory, summary: dict) -> tuple[Memory, bool]:
         guess, is_certain = super().advance(memory, summary)
-        return (self._walk(memory, summary["tallies"].tolist())[0] if is_certain else guess), is_certain
-
-    def _condense(self, after: Memory, stops: np.ndarray, effects: np.ndarray) -> dict[str, np.ndarray]:
-        """Also merge the routine visits that lie within the same places and have no other kind of stop between them."""
-        matters = ~_is_repeated_ranking(effects)
-        kept, is_routine = stops[matters], effects[matters] == _ROUTINE
-        stretch = 2 * np.cumsum(~is_routine) + is_routine
-        traits = np.column_stack([stretch, np.packbits(self._covering(after, kept, self._mature), axis=1)])
-        _, first, counts = np.unique(traits, axis=0, return_index=True, return_counts=True)
-        tallies = np.column_stack([kept[first, :2], counts])[np.argsort(first)]
-        return {**super()._condense(after, stops, effects), "tallies": tallies}
+        if not is_certain:
+            return guess, False
+        mature = [((lat, lon), visits) for lat, lon, visits in zip(*memory) if visits >= self._mature]
+        settled = ((*spot, visits) for spot, visits in apply_ledger(summary["ledger"], mature))
+        places = [next(settled) if place[2] >= self._mature else place for place in zip(*guess)]
+        return tuple([place[field] for place in places] for field in range(3)), True
 
 
 def place_tracker(thresholds: Thresholds, exact_visits: bool = False) -> PlaceTracker:

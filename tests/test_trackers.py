@@ -1,5 +1,6 @@
 """Properties that let trackers work on pieces of a card's history."""
 
+import random
 from datetime import timedelta
 
 from hypothesis import given, settings
@@ -72,3 +73,20 @@ def test_places_carried_without_their_counts_give_the_same_signals(tracker, long
     memory = scan(tracker, since, guess)[0]
     after, is_certain = tracker.advance(memory, tracker.summarize(guess, *columns(tracker, rows)))
     assert not is_certain or scan(tracker, later, after)[1] == scan(tracker, rows + later, memory)[1][len(rows) :]
+
+
+@THOROUGH
+@given(st.integers(3, 6), st.permutations([0.0, 0.6, 1.2, 10.0]), st.lists(st.integers(3, 6), min_size=4), ROWS)
+def test_a_ledger_holds_for_any_counts_and_order_of_mature_places(capacity, lons, visits, rows):
+    tracker, size = VisitCountTracker(50, capacity, 3), min(capacity, 4)
+    guess, memory = ([0.0] * size, sorted(lons[:size]), [3] * size), ([0.0] * size, lons[:size], visits[:size])
+    summary = tracker.summarize(guess, *columns(tracker, rows))
+    assert tracker.advance(memory, summary) == (scan(tracker, rows, memory)[0], True)
+
+
+def test_the_serial_work_for_a_roaming_card_does_not_grow_with_its_slice():
+    rng, tracker = random.Random(1), VisitCountTracker(0.001, 10, 3)
+    rows = [{"lat": 0.0, "lon": rng.choice([0.0, 10.0, 20.0, rng.uniform(30, 170)])} for _ in range(20_000)]
+    summary = tracker.summarize(tracker.empty, *columns(tracker, rows))
+    assert sum(1 + len(entry["visits"]) for entry in summary["ledger"]) < 30
+    assert tracker.advance(tracker.empty, summary) == (scan(tracker, rows)[0], True)
