@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from swipewatch.operators.slicing import SLICE, Slicing
 from swipewatch.operators.trackers import Tracker, TrackerSet
 from swipewatch.operators.tracking import run_trackers
+from swipewatch.sources.folders import checkpointed
 
 
 class Extent(Enum):
@@ -52,7 +53,8 @@ class Sequences:
     """The rows of a DataFrame as one ordered sequence per key.
 
     Every step gives what a window over the whole key would, but works slice by slice and passes only a few rows
-    or totals between slices. Chained steps share one shuffle.
+    or totals between slices. Chained steps share one shuffle. What passes between slices is checkpointed, so a step
+    reads its input once more for that, and later steps do not repeat it.
     """
 
     sliced: DataFrame
@@ -88,7 +90,7 @@ class Sequences:
             .drop("_from_end")
             .withColumns({SLICE: F.col(SLICE) + 1, "_borrowed": F.lit(True)})
         )
-        padded = self.sliced.withColumn("_borrowed", F.lit(False)).unionByName(borrowed)
+        padded = self.sliced.withColumn("_borrowed", F.lit(False)).unionByName(checkpointed(borrowed))
         return replace(self, sliced=padded.withColumns(columns).where(~F.col("_borrowed")).drop("_borrowed"))
 
     def running(self, **measures: Running) -> "Sequences":
@@ -98,7 +100,7 @@ class Sequences:
         if self.slicing.cut_count:
             same_slice = [F.col(name).eqNullSafe(F.col("_others")[name]) for name in self.slicing.group]
             # At most two rows per cut, and the cuts are bounded by MAX_CUTS.
-            rows = rows.join(F.broadcast(self._other_slices(measures)), same_slice, "left")
+            rows = rows.join(F.broadcast(checkpointed(self._other_slices(measures))), same_slice, "left")
             others = {name: F.col("_others")[name] for name in measures}
         merged = {name: measure.merge(others[name], F.col(name)) for name, measure in measures.items()}
         return replace(self, sliced=rows.withColumns(merged).drop("_others"))

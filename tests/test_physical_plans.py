@@ -49,3 +49,12 @@ def test_window_jobs_on_hot_cards_stay_in_the_jvm_and_form_no_pairs(spark, tiny_
     text = explain(plans.catalogue()[name](spark, tiny_dir))
     assert re.search(r"hashpartitioning\(card_id#\d+, _slice#", text)
     assert not PYTHON_STEP.search(text) and "Cartesian" not in text and "NestedLoop" not in text
+
+
+@pytest.mark.parametrize(("name", "scans"), [("alarm_context", 3), ("card_velocity", 4)])
+def test_slicing_adds_no_scan_to_a_plan(spark, tiny_dir, short_slices, explain, name, scans):
+    assert explain(plans.catalogue()[name](spark, tiny_dir)).count("FileScan") == scans
+
+
+def test_all_rules_on_hot_cards_still_scan_once(spark, tiny_dir, short_slices, explain):
+    assert explain(Detector().alarms(read_transactions(spark, tiny_dir))).count("FileScan") == 1
