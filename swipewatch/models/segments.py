@@ -50,5 +50,5 @@ def _fit_clusters(scaled: DataFrame, segments: int, possible: int) -> KMeansMode
     for seed in range(_MAX_STARTS):
         model = KMeans(k=segments, predictionCol="segment", initSteps=4, maxIter=100, tol=0.005, seed=seed).fit(scaled)
         if sum(size > 0 for size in model.summary.clusterSizes) >= possible:
-            break
-    return model
+            return model
+    raise RuntimeError(f"k-means left a segment empty from each of {_MAX_STARTS} starts; ask for fewer segments")
