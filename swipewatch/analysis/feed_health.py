@@ -1,7 +1,5 @@
 """Checks of the feed itself: skew, lateness, resends, keys, schemas, and agreement with the card register."""
 
-from datetime import timedelta
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -50,12 +48,6 @@ def lateness_by_day(archive: DataFrame) -> DataFrame:
     )
 
 
-def arrival_disorder(transactions: DataFrame) -> timedelta:
-    """The most that ``received_at`` runs backwards in order of ``tx_id``: the least safe watermark delay."""
-    (worst,) = _with_lag_behind(transactions, "received_at").agg(F.max("behind")).first()
-    return timedelta(microseconds=worst or 0)
-
-
 def resends(transactions: DataFrame) -> DataFrame:
     """Every delivery of a transaction after its first. Copies differ only in ``tx_id`` and ``received_at``."""
     content = [name for name in transactions.columns if name not in ("tx_id", "received_at")]

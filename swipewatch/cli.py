@@ -9,7 +9,7 @@ import dataclasses
 import logging
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
-from datetime import timedelta
+from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -20,10 +20,12 @@ from swipewatch.jobs.backfill import backfill, backfill_from_states
 from swipewatch.jobs.history import DailyRollup, compact_history, merge_history
 from swipewatch.jobs.incremental import IncrementalDetection
 from swipewatch.jobs.ingest import store_rejects, store_transactions
+from swipewatch.jobs.retention import RetainedHistory
 from swipewatch.messages.archive import usable_transactions
 from swipewatch.messages.transactions import check_messages
-from swipewatch.reports.listings import RECENT_ALARMS, alarm_cells, recent_alarms
-from swipewatch.session import build_session
+from swipewatch.reports.documents import document_cells
+from swipewatch.reports.listings import RECENT_ALARMS, recent_alarms
+from swipewatch.session import allow_repeated_json_keys, build_session
 from swipewatch.settings import IdleExpiry, Thresholds
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import save_result
@@ -34,9 +36,9 @@ from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
 from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
 from swipewatch.streaming.job import StreamJob, WaitingJob
 from swipewatch.streaming.monitor import LiveMonitor
-from swipewatch.streaming.scoring import LiveScoring, RefreshingScoring
+from swipewatch.streaming.scoring import LiveScoring, ModelTrainer, RefreshingScoring
 from swipewatch.streaming.store import AlarmStore, HistoryView
-from swipewatch.streaming.system import FraudSystem
+from swipewatch.streaming.system import MonitoredSystem
 from swipewatch.streaming.tracking_job import MemoryHome
 
 
@@ -47,6 +49,11 @@ def _duration(unit: str) -> Callable[[str], timedelta]:
     return duration
 
 
+def _instant(text: str) -> datetime:
+    moment = datetime.fromisoformat(text)
+    return moment if moment.tzinfo else moment.replace(tzinfo=UTC)
+
+
 _OPTIONS = {
     "folder": {"metavar": "DIR", "help": "where the job keeps its output"},
     "transactions": {"metavar": "TOPIC", "help": "the topic of transaction messages"},
@@ -60,14 +67,15 @@ _OPTIONS = {
     "memory": {
         "type": MemoryHome,
         "choices": list(MemoryHome),
-        "default": MemoryHome.STATE_STORE,
-        "help": "where the cards' memory lies: state-store for short batches, table for large ones and hot cards",
+        "default": MemoryHome.TABLE,
+        "help": "where the cards' memory lies: table for any traffic, state-store for quicker batches of light traffic",
     },
     "idle-hours": {"type": _duration("hours"), "help": "forget a card after this long without a transaction"},
     "silence-minutes": {"type": _duration("minutes"), "default": "60", "help": "how long a payload counts as resent"},
     "allowance-minutes": {"type": _duration("minutes"), "default": "60", "help": "how late a message may arrive"},
     "disorder-minutes": {"type": _duration("minutes"), "default": "10", "help": "how far partitions may drift apart"},
-    "retrain-every": {"type": int, "metavar": "BATCHES", "help": "how often to try a model learnt from live labels"},
+    "retrain-minutes": {"type": _duration("minutes"), "help": "how often to try a model learnt from live labels"},
+    "cut-off": {"type": _instant, "metavar": "TIME", "help": "let alarms from before this time go; UTC by default"},
     "start": {"choices": ["earliest", "latest"], "default": "earliest", "help": "where a new job begins to read"},
     "every": {"type": _duration("seconds"), "metavar": "SECONDS", "help": "the interval between batches"},
     "once": {"action": "store_true", "help": "stop when the messages that are there now are done"},
@@ -90,7 +98,9 @@ class _Call:
 
     @property
     def spark(self) -> SparkSession:
-        return SparkSession.getActiveSession() or build_session(f"swipewatch {self.args.command}", self.args.cores)
+        spark = SparkSession.getActiveSession() or build_session(f"swipewatch {self.args.command}", self.args.cores)
+        allow_repeated_json_keys(spark)
+        return spark
 
     @property
     def folder(self) -> Folder:
@@ -106,7 +116,7 @@ class _Call:
 
     @property
     def history(self) -> DataFrame:
-        return self.table(self.args.history, schemas.STORED_ALARM)
+        return self.table(self.args.history, f"{schemas.STORED_ALARM}, tx_id bigint, document string")
 
     @property
     def register(self) -> DataFrame:
@@ -121,7 +131,8 @@ class _Call:
 
     def stream(self, option: str) -> DataFrame:
         max_rows = self.args.memory.max_batch_rows(self.spark) if "memory" in self.args else None
-        return self.topic(option).stream(self.args.start, self.folder / f"start_of_{option}", max_rows)
+        position = self.folder / f"start_of_{option}"
+        return self.topic(option).stream(self.args.start, position, max_rows, distinct=option == "alarms")
 
     def run(self, job: StreamJob, *streams: DataFrame) -> None:
         if isinstance(job, WaitingJob) and self.args.finish:
@@ -157,15 +168,15 @@ def _monitor(call: _Call) -> None:
 
 
 def _system(call: _Call) -> None:
-    """Run detection, alarm storage and the report on the history together."""
+    """Run the detector, the alarm store with its view of the history, and the monitor together."""
     detection = LiveDetector(call.folder / "detection", call.detector, call.topic("alarms"), call.args.memory)
-    system = FraudSystem(call.folder, detection)
+    history = call.history if call.args.history else None
+    system = MonitoredSystem(call.folder, call.topic("transactions"), detection, history)
     if call.args.once:
         system.catch_up(call.stream("transactions")).report().show(truncate=False)
-        return
-    system.start(call.stream("transactions"), call.args.every)
-    while not call.spark.streams.awaitAnyTermination(HistoryView.default_interval.seconds):
-        system.report()
+    else:
+        system.start(call.stream("transactions"), call.args.every)
+        call.spark.streams.awaitAnyTermination()
 
 
 def _drop_resends(call: _Call) -> None:
@@ -188,11 +199,17 @@ def _late_rows(call: _Call) -> None:
 
 def _score(call: _Call) -> None:
     """Give transaction messages a fraud score, with a model learnt from an archive."""
-    if call.args.retrain_every:
-        job = RefreshingScoring(call.folder, call.register, call.args.memory, call.args.retrain_every)
+    kind = RefreshingScoring if call.args.retrain_minutes else LiveScoring
+    job = kind(call.folder, call.register, call.args.memory).learn_from(usable_transactions(call.archive))
+    messages = check_messages(call.stream("transactions"))
+    if kind is LiveScoring:
+        call.run(job, messages)
+    elif call.args.once:
+        ModelTrainer(job).accompany(messages)
     else:
-        job = LiveScoring(call.folder, call.register, call.args.memory)
-    call.run(job.learn_from(usable_transactions(call.archive)), check_messages(call.stream("transactions")))
+        ModelTrainer(job).start(every=call.args.retrain_minutes)
+        job.start(messages, every=call.args.every)
+        call.spark.streams.awaitAnyTermination()
 
 
 def _windows(call: _Call) -> None:
@@ -249,13 +266,14 @@ def _export(call: _Call) -> None:
 
 
 def _report(call: _Call) -> None:
-    """Write stored alarms as a flat CSV table."""
-    exports.write_alarm_report(call.history, call.folder)
+    """Write stored alarms as a flat CSV table with a column for every field that they have."""
+    exports.write_document_report(call.history, call.folder)
 
 
 def _recent(call: _Call) -> None:
     """Show the newest stored alarms."""
-    alarm_cells(recent_alarms(call.history, call.args.limit, call.args.type)).show(call.args.limit, truncate=40)
+    newest = recent_alarms(call.history, call.args.limit, call.args.type)
+    document_cells(newest, ["row_no", "alarm_id"]).orderBy("row_no").show(call.args.limit, truncate=40)
 
 
 def _merge(call: _Call) -> None:
@@ -270,7 +288,15 @@ def _compact(call: _Call) -> None:
 
 def _rollup(call: _Call) -> None:
     """Bring the daily summary up to date with the alarms stored since the last run."""
-    DailyRollup(call.folder).run(call.history)
+    history = call.history
+    DailyRollup(call.folder, "version" if "version" in history.columns else "alarm_id").run(history)
+
+
+def _retain(call: _Call) -> None:
+    """Keep a working copy of a history without its old alarms, and totals of those."""
+    retained = RetainedHistory(call.folder)
+    retained.run(call.history, call.args.cut_off)
+    retained.totals_by_type().show(truncate=False)
 
 
 def _plans(call: _Call) -> None:
@@ -315,11 +341,11 @@ def build_parser() -> ArgumentParser:
     add(_store, "alarms folder", _STREAMING)
     add(_history_view, "alarms history folder", ["limit", *_STREAMING])
     add(_monitor, "transactions alarms folder", _STREAMING)
-    add(_system, "transactions folder", ["alarms", "memory", *_STREAMING], has_rules=True)
+    add(_system, "transactions folder", ["alarms", "history", "memory", *_STREAMING], has_rules=True)
     add(_drop_resends, "transactions folder", ["sink", "silence-minutes", "disorder-minutes", *_STREAMING])
     add(_detect_in_time_order, "transactions folder", ["alarms", "allowance-minutes", *_WAITING], has_rules=True)
     add(_late_rows, "transactions folder", ["memory", *_STREAMING])
-    add(_score, "transactions archive cards folder", ["memory", "retrain-every", *_STREAMING])
+    add(_score, "transactions archive cards folder", ["memory", "retrain-minutes", *_STREAMING])
     add(_windows, "alarms folder", ["allowance-minutes", *_STREAMING])
     add(_incidents, "alarms folder", _STREAMING)
     add(_card_risk, "alarms cards folder", _STREAMING)
@@ -334,6 +360,7 @@ def build_parser() -> ArgumentParser:
     add(_merge, "history alarms folder")
     add(_compact, "history folder")
     add(_rollup, "history folder")
+    add(_retain, "history folder cut-off")
     add(_plans, "")
     add(_plan, "name data", ["folder", "limit"])
     return parser

@@ -28,8 +28,8 @@ def sanity_rules(near_limit_share: float = 0.75) -> list[Rule]:
     is_off_map = (F.abs("lat") > 90) | (F.abs("lon") > 180)
     return [
         Rule("NEAR_LIMIT", (amount > near_limit_share * limit) & (amount <= limit), {"headroom": limit - amount}),
-        Rule("NON_POSITIVE_AMOUNT", amount <= 0, {"amount": amount}),
-        Rule("OFF_MAP", is_off_map, {"current_location": location()}),
+        Rule("NON_POSITIVE_AMOUNT", amount <= 0, {"amount": amount, "is_refund": amount < 0}),
+        Rule("OFF_MAP", is_off_map, {"holder": F.col("user_id"), "position": location()}),
     ]
 
 

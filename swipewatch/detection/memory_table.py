@@ -16,15 +16,17 @@ from swipewatch.settings import IdleExpiry
 from swipewatch.sources.folders import Folder, cached, checkpointed
 from swipewatch.sources.tables import UpsertTable
 
+_PURGES_PER_IDLE_PERIOD = 8
+
 
 class MemoryTable(UpsertTable):
     """One row per card with the memory of all trackers and the id of its last transaction."""
 
     fields = "card_id string, last_tx_id bigint"
 
-    def __init__(self, folder: Folder, trackers: Mapping[str, Tracker], **options: int):
+    def __init__(self, folder: Folder, trackers: Mapping[str, Tracker]):
         schema = StructType.fromDDL(self.fields).add(MEMORY, TrackerSet(trackers).memory_type)
-        super().__init__(folder, schema, keys=["card_id"], **options)
+        super().__init__(folder, schema, keys=["card_id"])
         self.trackers = trackers
 
     @contextmanager
@@ -48,12 +50,16 @@ class MemoryTable(UpsertTable):
 
 
 class ExpiringMemoryTable(MemoryTable):
-    """A memory table that forgets idle cards. Each version holds just the cards that are still remembered."""
+    """A memory table that forgets idle cards.
+
+    Whether a card starts afresh depends on its own rows alone. The memory of cards that stay away is released by a
+    purge of the whole table, a few times per idle period rather than in every batch.
+    """
 
     fields = f"{MemoryTable.fields}, last_seen timestamp"
 
     def __init__(self, folder: Folder, trackers: Mapping[str, Tracker], expiry: IdleExpiry):
-        super().__init__(folder, trackers, full_every=1)
+        super().__init__(folder, trackers)
         self._expiry = expiry
 
     def _resume(self, transactions: DataFrame, version: int, order: Sequence[str]) -> DataFrame:
@@ -76,7 +82,11 @@ class ExpiringMemoryTable(MemoryTable):
         active = latest.select(
             "card_id", F.col("tx_id").alias("last_tx_id"), F.col("received_at").alias("last_seen"), MEMORY
         )
-        now = active.agg(F.max("last_seen")).scalar()
-        is_expired = micros_between("last_seen", now) > micros(self._expiry.after + self._expiry.disorder)
-        others = self.read(before=version).join(active, "card_id", "left_anti")
-        self._write(version, others.unionByName(active).where(~is_expired.eqNullSafe(True)))
+        # The stream's clock is the median over the batch's cards, which no stray arrival time can move far.
+        (now,) = active.agg(F.percentile_approx(F.unix_micros("last_seen"), 0.5)).first()
+        purged_at, idle_period = self.remark("purged_at", before=version), micros(self._expiry.after)
+        if now is None or (purged_at is not None and abs(now - purged_at) < idle_period / _PURGES_PER_IDLE_PERIOD):
+            self.upsert(version, active)
+        else:
+            is_expired = F.unix_micros("last_seen") < now - idle_period - micros(self._expiry.disorder)
+            self.upsert(version, active, purge=is_expired, purged_at=now)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -41,11 +42,15 @@ def raise_alarms(transactions: DataFrame, rules: Sequence[Rule], keep: Sequence[
     else:
         candidates = F.array(*(F.when(rule.condition, rule.alarm_type) for rule in rules))
         fired = transactions.withColumn("alarm_type", F.explode(candidates)).where(F.col("alarm_type").isNotNull())
+    return fired.select("tx_id", "alarm_type", "card_id", "ts", _details(tuple(rules)).alias("details"), *keep)
 
+
+@lru_cache(maxsize=16)
+def _details(rules: tuple[Rule, ...]) -> Column:
+    """Building this takes hundreds of calls to the JVM, and a streaming job asks for it in every batch."""
     choices = {name: [F.lit(None).cast(kind)] for name, kind in DETAIL_TYPES.items()}
     for rule in rules:
         is_own = F.col("alarm_type") == rule.alarm_type
         for name, value in rule.details.items():
             choices.setdefault(name, []).append(F.when(is_own, value))
-    details = F.struct(*(F.coalesce(*values).alias(name) for name, values in choices.items()))
-    return fired.select("tx_id", "alarm_type", "card_id", "ts", details.alias("details"), *keep)
+    return F.struct(*(F.coalesce(*values).alias(name) for name, values in choices.items()))

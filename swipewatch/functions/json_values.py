@@ -29,7 +29,8 @@ _FITTING = {"string": ["STR"], "boolean": ["BOO"], "long": ["BIG"], "double": ["
 def with_document(messages: DataFrame, schema: str) -> DataFrame:
     """Add ``document``: the payload as a struct of ``schema`` if it is exactly one standard JSON object, else null.
 
-    A field that is absent, of another JSON kind or not finite is null. Of a repeated key the last counts.
+    A field that is absent, of another JSON kind or not finite is null. Of a repeated key the last counts, given
+    ``session.allow_repeated_json_keys``.
     """
     shape = StructType.fromDDL(schema)
     wrapper = StructType().add("items", ArrayType(StructType(list(shape)).add("_seal", "long"))).add("error", "string")
@@ -37,14 +38,14 @@ def with_document(messages: DataFrame, schema: str) -> DataFrame:
     first, second = F.get("_quick.items", 0), F.get("_quick.items", 1)
     is_whole = F.col("_quick.error").isNull() & (second["_seal"] == _seal())
     has_doubt = reduce(operator.or_, _doubts(first, shape), F.lit(False)).eqNullSafe(True)
-    exact = _from_variant(messages, lambda document: _typed(document, shape))
+    exact = _from_variant(lambda document: _typed(document, shape))
     document = F.when(is_whole & ~has_doubt, first.dropFields("_seal")).otherwise(exact)
     return with_computed(parsed, document=document).drop("_quick")
 
 
 def with_variant(messages: DataFrame) -> DataFrame:
     """Like ``with_document``, but the ``document`` is a variant with all of the payload's fields."""
-    return with_computed(messages, document=_from_variant(messages, lambda document: document))
+    return with_computed(messages, document=_from_variant(lambda document: document))
 
 
 def has_key(name: str) -> Column:
@@ -67,10 +68,8 @@ def _sealed_payload() -> Column:
     return F.concat(F.lit('{"items":['), "payload", F.lit(',{"_seal":'), _seal().cast("string"), F.lit("}]}"))
 
 
-def _from_variant(messages: DataFrame, convert: Callable[[Column], Column]) -> Column:
+def _from_variant(convert: Callable[[Column], Column]) -> Column:
     """``convert`` of the payload as a variant; null unless the payload is one standard JSON object."""
-    # Spark offers this only as a session setting. Without it, a repeated key would make a message unreadable.
-    messages.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
 
     def unseal(sealed: Column) -> Column:
         is_whole = F.try_variant_get(sealed, "$.items[1]._seal", "bigint") == _seal()

@@ -8,6 +8,7 @@ from swipewatch.messages.alarms import encode_alarms
 from swipewatch.messages.archive import unusable_transactions, usable_transactions
 from swipewatch.messages.transactions import encode_transactions
 from swipewatch.operators.ranking import numbered
+from swipewatch.reports.documents import document_cells
 from swipewatch.reports.listings import alarm_cells
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.text_tables import write_text_table
@@ -24,13 +25,18 @@ def publish_archive(archive: DataFrame, topic: Topic, folder: Folder) -> None:
 
 
 def publish_history(history: DataFrame, topic: Topic, folder: Folder) -> None:
-    """Publish stored alarms as messages numbered from 1, oldest first and those without a time last."""
+    """Publish stored alarms, with their whole documents, numbered from 1: oldest first, those without a time last."""
     in_time_order = numbered(history, [F.col("ts").isNull(), F.col("ts"), F.col("alarm_id")])
     topic.publish(encode_alarms(in_time_order, "row_no", keep=["alarm_id"]), producer_name(folder), 0, ordered=True)
 
 
 def write_alarm_report(history: DataFrame, folder: Folder) -> DataFrame:
-    """Write the alarms as CSV, without their storage id, and return the cells together with that id."""
+    """Write the alarms' built-in fields as CSV, without the storage id, and return the cells together with that id."""
     cells = alarm_cells(history)
     write_text_table(cells.drop("alarm_id"), folder)
     return cells
+
+
+def write_document_report(history: DataFrame, folder: Folder) -> None:
+    """Write the alarms as CSV with a column for every field that their documents have, built-in or not."""
+    write_text_table(document_cells(history), folder)

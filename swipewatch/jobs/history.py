@@ -1,4 +1,7 @@
-"""Upkeep of the alarm history. Two alarms are the same when type, card, time and every detail value are."""
+"""Upkeep of the alarm history. Two alarms are the same when type, card, time and every built-in detail are.
+
+An alarm that stays keeps its whole ``document``, where it has one.
+"""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -18,8 +21,9 @@ _DAILY_SUMMARY = "alarm_date date, alarm_type string, alarm_count bigint, card_c
 
 def compact_history(history: DataFrame, folder: Folder) -> DataFrame:
     """Write a history by date in which each alarm stands once, under its first id and with its number of copies."""
-    kept = history.groupBy(*_identity()).agg(F.min("alarm_id").alias("alarm_id"), F.count("*").alias("copies"))
-    return _save_history(kept, folder)
+    first = F.min(F.struct("alarm_id", *_carried(history))).alias("first")
+    kept = history.groupBy(*_identity()).agg(first, F.count("*").alias("copies"))
+    return _save_history(kept.select("*", "first.*").drop("first"), folder)
 
 
 def merge_history(history: DataFrame, messages: DataFrame, folder: Folder) -> DataFrame:
@@ -27,35 +31,50 @@ def merge_history(history: DataFrame, messages: DataFrame, folder: Folder) -> Da
     decoded = decode_alarms(messages)
     quarantine(unreadable(decoded), folder)
     # Grouping both sides, unlike an anti join, merges the copies of an alarm before anything is shuffled.
-    offered = decoded.where("is_readable").select(*_identity(), "message_id")
+    offered = decoded.where("is_readable").select(*_identity(), "message_id", "payload")
     sightings = offered.unionByName(history.select(*_identity()), allowMissingColumns=True)
     alarms = sightings.groupBy("alarm_type", "card_id", "ts", "details").agg(
-        F.min("message_id").alias("alarm_id"), F.bool_or(F.col("message_id").isNull()).alias("is_stored")
+        F.min("message_id").alias("alarm_id"),
+        F.min_by("payload", "message_id").alias("document"),
+        F.bool_or(F.col("message_id").isNull()).alias("is_stored"),
     )
     inserted = alarms.where(~F.col("is_stored")).drop("is_stored").withColumn("origin", F.lit(FROM_TOPIC))
     stored = history if "origin" in history.columns else history.withColumn("origin", F.lit(FROM_HISTORY))
-    return _save_history(stored.select(*inserted.columns).unionByName(inserted), folder)
+    stored = stored.select("alarm_type", "card_id", "ts", "details", "alarm_id", *_carried(stored))
+    return _save_history(stored.unionByName(inserted, allowMissingColumns=True), folder)
 
 
 class DailyRollup(IncrementalJob):
-    """Keeps a summary per day and type. A run replaces just the days that its new alarms fall on."""
+    """Keeps a summary per day and type. A run replaces just the days that its new alarms fall on.
 
-    id_column = "alarm_id"
+    What is new goes by ``id_column``. For the history of an ``AlarmStore`` choose ``version``, the batch that stored an
+    alarm: it ascends even where a partitioned topic's ids do not. Of a history by date, only touched days are read.
+    """
 
-    def __init__(self, folder: Folder):
+    def __init__(self, folder: Folder, id_column: str = "alarm_id"):
         super().__init__(folder)
+        self.id_column = id_column
         self.summary = UpsertTable(folder / "summary", _DAILY_SUMMARY, keys=["alarm_date"])
 
     def process(self, rows: DataFrame, first_id: int, last_id: int, run_no: int) -> None:
-        stored = with_alarm_date(rows.where(F.col("alarm_id") <= last_id))
-        # Distinct cards cannot be added up, so a touched day is summarized afresh. One row per calendar day.
-        touched_days = F.broadcast(stored.where(F.col("alarm_id") >= first_id).select("alarm_date").distinct())
-        self.summary.upsert(run_no, summary_by_day(stored.join(touched_days, "alarm_date", "left_semi")))
+        self.summary.upsert(run_no, summary_by_day(self.touched_days(rows, first_id, last_id)))
+
+    def touched_days(self, rows: DataFrame, first_id: int, last_id: int) -> DataFrame:
+        """All alarms of the days with a new one. Distinct cards cannot be added up, so a day is summarized afresh."""
+        row_id = F.col(self.id_column)
+        stored = (rows if "alarm_date" in rows.columns else with_alarm_date(rows)).where(row_id <= last_id)
+        # One number per calendar day.
+        days = stored.where(row_id >= first_id).select(F.unix_date("alarm_date")).dropna().distinct().collect()
+        return stored.where(F.unix_date("alarm_date").isin([day for (day,) in days]))
 
     def is_finished(self, run_no: int) -> bool:
         return self.summary.has(run_no)
 
 
+def _carried(history: DataFrame) -> list[str]:
+    return [name for name in ("origin", "tx_id", "document") if name in history.columns]
+
+
 def _identity() -> list[Column]:
     return [F.col("alarm_type"), F.col("card_id"), F.col("ts"), canonical_details()]
 

@@ -1,8 +1,9 @@
 """Alarm messages: from typed alarms to JSON and back, and the flat form of an alarm's details."""
 
+import json
 import operator
 from collections.abc import Sequence
-from functools import reduce
+from functools import lru_cache, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -31,11 +32,9 @@ def readable_alarms(messages: DataFrame) -> DataFrame:
 
 
 def alarm_json(alarms: DataFrame) -> Column:
-    """The message text for each row of ``alarms``. Its details hold only the values that the alarm really has."""
-    envelope = F.struct("alarm_type", "card_id", iso_text("ts").alias("timestamp"))
-    opening = F.regexp_replace(F.to_json(envelope, {"ignoreNullFields": "false"}), r"\}\z", "")
-    details = F.struct(*_cleaned_fields(F.col("details"), alarms.schema["details"].dataType))
-    return F.concat(opening, F.lit(',"details":'), F.to_json(details, {"ignoreNullFields": "true"}), F.lit("}"))
+    """The message text for each row of ``alarms``: its stored ``document``, or else one with the values that it has."""
+    built = _message_text(alarms.schema["details"].dataType.json())
+    return F.coalesce("document", built) if "document" in alarms.columns else built
 
 
 def encode_alarms(alarms: DataFrame, message_id: str, keep: Sequence[str] = ()) -> DataFrame:
@@ -78,6 +77,15 @@ def with_alarm_date(alarms: DataFrame) -> DataFrame:
     return alarms.withColumn("alarm_date", utc_date("ts"))
 
 
+@lru_cache(maxsize=16)
+def _message_text(details_type: str) -> Column:
+    """Building this takes hundreds of calls to the JVM, and a streaming job asks for it in every batch."""
+    envelope = F.struct("alarm_type", "card_id", iso_text("ts").alias("timestamp"))
+    opening = F.regexp_replace(F.to_json(envelope, {"ignoreNullFields": "false"}), r"\}\z", "")
+    details = F.struct(*_cleaned_fields(F.col("details"), StructType.fromJson(json.loads(details_type))))
+    return F.concat(opening, F.lit(',"details":'), F.to_json(details, {"ignoreNullFields": "true"}), F.lit("}"))
+
+
 def _cleaned_fields(struct: Column, shape: StructType) -> list[Column]:
     """The fields with null for non-finite numbers, which JSON cannot hold, and for structs of nothing but nulls."""
 

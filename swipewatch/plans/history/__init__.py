@@ -1,16 +1,24 @@
 """Reports on the stored alarms, and their upkeep."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from swipewatch.analysis import clusters, investigations
-from swipewatch.jobs.exports import write_alarm_report
+from swipewatch.jobs.exports import write_alarm_report, write_document_report
 from swipewatch.jobs.history import DailyRollup, compact_history, merge_history
+from swipewatch.jobs.retention import RetainedHistory
 from swipewatch.messages.alarms import flatten_alarms
 from swipewatch.reports import alarm_metrics, listings
+from swipewatch.reports.documents import stored_values
 from swipewatch.schemas import IMPOSSIBLE_TRAVEL
 from swipewatch.sources.datasets import read_alarm_messages, read_history, read_register, read_transactions
 from swipewatch.sources.folders import work_folder
 
+# The cut-offs of two weekly retention runs.
+CUT_OFFS = (datetime(2025, 2, 22, tzinfo=UTC), datetime(2025, 3, 1, tzinfo=UTC))
+
 
 def alarm_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of alarms, the money at risk and the largest z-score, also as display texts."""
@@ -68,6 +76,24 @@ def alarm_history_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
     return compacted.select("alarm_id", "alarm_type", "card_id", "ts", "alarm_date", "copies")
 
 
+def alarm_document_upkeep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge and compact the history with whole documents, report it, and list every stored value, unknown ones too."""
+    folder = work_folder(spark, "upkeep")
+    merged = merge_history(read_history(spark, data_dir), read_alarm_messages(spark, data_dir), folder / "merged")
+    compacted = compact_history(merged, folder / "compacted")
+    write_document_report(compacted, folder / "report")
+    text_value = F.when(F.col("json_kind").isin("string", "boolean"), F.col("text"))
+    return stored_values(compacted, ["origin", "alarm_id"]).withColumn("text_value", text_value).drop("text")
+
+
+def alarm_history_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let old alarms go from a working history in two weekly runs; the kept and the expired ones by type."""
+    retained = RetainedHistory(work_folder(spark, "retention"))
+    for cut_off in CUT_OFFS:
+        retained.run(read_history(spark, data_dir), cut_off)
+    return retained.totals_by_type()
+
+
 def daily_alarm_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the daily summary by type in two runs, the second of which corrects days of the first."""
     rollup = DailyRollup(work_folder(spark, "rollup"))

@@ -9,8 +9,7 @@ from swipewatch.models import classifiers, features, outliers, segments
 from swipewatch.sources.datasets import read_register, read_transaction_messages, read_transactions
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.replay import replay
-from swipewatch.streaming.scoring import LiveScoring, RefreshingScoring
-from swipewatch.streaming.tracking_job import MemoryHome
+from swipewatch.streaming.scoring import LiveScoring, ModelTrainer, RefreshingScoring
 
 # Transactions received before this moment are learnt from, later ones are held out.
 CUT_OFF = datetime(2025, 3, 22, tzinfo=UTC)
@@ -45,19 +44,18 @@ def card_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_model_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the live messages with a model learnt from the archive."""
-    messages, register = read_transaction_messages(spark, data_dir), read_register(spark, data_dir)
-    job = LiveScoring(work_folder(spark, "scoring"), register, MemoryHome.for_replay_of(messages))
-    job.learn_from(read_transactions(spark, data_dir)).catch_up(check_messages(replay(messages, "message_id")))
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id")
+    job = LiveScoring(work_folder(spark, "scoring"), read_register(spark, data_dir))
+    job.learn_from(read_transactions(spark, data_dir)).catch_up(messages.transform(check_messages))
     return job.scores.read().drop("model_version")
 
 
 def online_model_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the live messages, retrain on their labels and switch to better models; one row per batch."""
-    messages, register = read_transaction_messages(spark, data_dir), read_register(spark, data_dir)
-    job = RefreshingScoring(work_folder(spark, "refresh"), register, MemoryHome.for_replay_of(messages))
-    job.learn_from(read_transactions(spark, data_dir))
-    job.catch_up(check_messages(replay(messages, "message_id", min_batches=3)))
-    return job.decisions.read()
+    """Score the live messages while a second query retrains on their labels; one row per try at a better model."""
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id", min_batches=4)
+    job = RefreshingScoring(work_folder(spark, "refresh"), read_register(spark, data_dir))
+    trainer = ModelTrainer(job.learn_from(read_transactions(spark, data_dir)))
+    return trainer.accompany(messages.transform(check_messages)).decisions.read()
 
 
 def _examples(spark: SparkSession, data_dir: str) -> DataFrame:

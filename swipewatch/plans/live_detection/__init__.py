@@ -3,66 +3,110 @@
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from swipewatch.analysis.feed_health import arrival_disorder
-from swipewatch.detection.custom import with_card_testing
+from swipewatch.detection.custom import sanity_rules, with_card_testing
 from swipewatch.detection.detector import Detector
+from swipewatch.detection.rules import limit_rule
+from swipewatch.jobs.exports import publish_history, write_document_report
 from swipewatch.messages.alarms import flatten_alarms
 from swipewatch.messages.transactions import check_messages
+from swipewatch.reports.alarm_metrics import alarm_count
+from swipewatch.reports.documents import stored_values
+from swipewatch.reports.listings import recent_alarms
 from swipewatch.schemas import ENVELOPE
 from swipewatch.settings import IdleExpiry
-from swipewatch.sources.datasets import read_transaction_messages, read_transactions
+from swipewatch.sources.datasets import read_alarm_messages, read_history, read_transaction_messages, read_transactions
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.replay import replay
-from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
+from swipewatch.sources.topics import FolderTopic
+from swipewatch.streaming.detection import LiveDetector, LiveRules, ReorderingDetector
 from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
 from swipewatch.streaming.latency import MeasuredDetector
-from swipewatch.streaming.system import FraudSystem
-from swipewatch.streaming.tracking_job import MemoryHome
+from swipewatch.streaming.store import AlarmStore
+from swipewatch.streaming.system import FraudSystem, MonitoredSystem
+
+# When a detector is first attached to the filled topic, and when another producer takes over from the first.
+ATTACHED_AT, HANDED_OVER_AT = datetime(2025, 3, 30, tzinfo=UTC), datetime(2025, 4, 2, tzinfo=UTC)
 
 
 def fraud_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the live detector on the raw transaction messages, and return the alarms that it published."""
-    messages = read_transaction_messages(spark, data_dir)
-    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.for_replay_of(messages))
-    return flatten_alarms(job.catch_up(check_messages(replay(messages, "message_id"))).alarms.read())
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id")
+    job = LiveDetector(work_folder(spark, "detector"))
+    return flatten_alarms(job.catch_up(messages.transform(check_messages)).alarms.read())
 
 
 def backlog_detection_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Run the live detector as for a backlog of any size: memory in a table, and hot cards split within a batch."""
-    messages = replay(read_transaction_messages(spark, data_dir), "message_id")
-    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.TABLE)
-    return flatten_alarms(job.catch_up(check_messages(messages)).alarms.read())
+    """Score a backlog in one step, without the cost of many micro-batches, and go on live from its memory."""
+    backlog, live = _split_by_arrival(read_transaction_messages(spark, data_dir), HANDED_OVER_AT)
+    job = LiveDetector(work_folder(spark, "detector")).work_off(check_messages(backlog))
+    job.catch_up(replay(live, "message_id", min_batches=1).transform(check_messages))
+    return flatten_alarms(job.alarms.read())
+
+
+def detection_from_latest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Attach the detector to a filled topic, and count the alarms on what two producers send after that."""
+    folder, messages = work_folder(spark, "latest"), read_transaction_messages(spark, data_dir)
+    topic, is_old = FolderTopic(folder / "transactions"), F.col("received_at") < F.lit(ATTACHED_AT)
+    deliveries = [messages.where(is_old), *_split_by_arrival(messages.where(~is_old), HANDED_OVER_AT)]
+    for producer, delivery in enumerate(deliveries):
+        topic.publish(delivery, f"producer-{producer}", 0)
+        job = LiveDetector(folder / "detector")
+        job.catch_up(check_messages(topic.stream("latest", job.folder / "start")))
+    return job.alarms.read().groupBy("alarm_type", "card_id", "ts").agg(alarm_count())
 
 
 def fraud_system_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect, store and report as one chain; one row of figures per alarm type."""
-    folder, messages = work_folder(spark, "system"), read_transaction_messages(spark, data_dir)
-    detection = LiveDetector(folder / "detection", home=MemoryHome.for_replay_of(messages))
-    return FraudSystem(folder, detection).catch_up(replay(messages, "message_id")).report()
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id")
+    return FraudSystem(work_folder(spark, "system")).catch_up(messages).report()
+
+
+def monitored_fraud_system(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run detector, store and monitor on top of earlier alarms; the session's figures beside the history's."""
+    folder = work_folder(spark, "system")
+    transactions, alarms = FolderTopic(folder / "transactions"), FolderTopic(folder / "alarms")
+    alarms.publish(read_alarm_messages(spark, data_dir), "earlier-detector", 0)
+    detection = LiveDetector(folder / "detection", alarm_topic=alarms)
+    system = MonitoredSystem(folder, transactions, detection, read_history(spark, data_dir))
+    transactions.publish(read_transaction_messages(spark, data_dir), "terminals", 0)
+    return system.catch_up(transactions.stream()).dashboard()
+
+
+def custom_details_end_to_end(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Detect with added rules, then store, list, report and export their alarms; one row per stored detail value."""
+    folder = work_folder(spark, "custom-details")
+    detection = LiveRules(folder / "detection", [limit_rule(), *sanity_rules()])
+    detection.catch_up(replay(read_transaction_messages(spark, data_dir), "message_id"))
+    history = AlarmStore(folder / "store").catch_up(detection.alarms.topic.stream()).history.read()
+    write_document_report(recent_alarms(history), folder / "newest")
+    write_document_report(history, folder / "report")
+    publish_history(history, FolderTopic(folder / "export"), folder)
+    kind, text = F.col("json_kind"), F.col("text")
+    typed = {"text_value": F.when(kind == "string", text), "flag_value": F.when(kind == "boolean", text == "true")}
+    return stored_values(history, ENVELOPE).withColumns(typed).drop("json_kind", "text")
 
 
 def backfill_then_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Warm the cards' memory on the archive, then detect on the live messages without a blind period."""
-    messages = read_transaction_messages(spark, data_dir)
-    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.for_replay_of(messages))
-    job.warm_up(read_transactions(spark, data_dir)).catch_up(check_messages(replay(messages, "message_id")))
-    return job.alarms.read().select(*ENVELOPE)
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id")
+    job = LiveDetector(work_folder(spark, "detector")).warm_up(read_transactions(spark, data_dir))
+    return job.catch_up(messages.transform(check_messages)).alarms.read().select(*ENVELOPE)
 
 
 def stream_custom_detector(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect live with an added per-card detector, for tiny charges before a large one."""
     transactions = Detector().narrow(read_transactions(spark, data_dir))
-    detector = with_card_testing(Detector())
-    job = LiveDetector(work_folder(spark, "detector"), detector, home=MemoryHome.for_replay_of(transactions))
+    job = LiveDetector(work_folder(spark, "detector"), with_card_testing(Detector()))
     return job.catch_up(replay(transactions, "tx_id")).alarms.read().select(*ENVELOPE)
 
 
 def stream_idle_card_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
     """Detect live, forgetting every card that has been idle for three days."""
     transactions = Detector().narrow(read_transactions(spark, data_dir), keep=["received_at"])
-    expiry = IdleExpiry(after=timedelta(hours=72), disorder=arrival_disorder(transactions))
-    job = LiveDetector(work_folder(spark, "detector"), home=MemoryHome.for_replay_of(transactions), expiry=expiry)
+    expiry = IdleExpiry(after=timedelta(hours=72), disorder=timedelta(hours=72))
+    job = LiveDetector(work_folder(spark, "detector"), expiry=expiry)
     return job.catch_up(replay(transactions, "tx_id")).alarms.read().select(*ENVELOPE)
 
 
@@ -84,15 +128,20 @@ def stream_deduplicate_messages(spark: SparkSession, data_dir: str) -> DataFrame
     """Pass on only the transaction messages whose payload was not seen in the hour before."""
     messages = replay(read_transaction_messages(spark, data_dir), "received_at", "message_id")
     kept = ResendFilter(work_folder(spark, "resends")).catch_up(messages).topic.read()
-    return kept.select("message_id", "message_key", "received_at")
+    return kept.select(F.col("origin_id").alias("message_id"), "message_key", "received_at")
 
 
 def stream_latency_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run detector and store, and report for each batch the throughput, the backlog and the delay of its alarms."""
     folder = work_folder(spark, "latency")
-    stored = read_transaction_messages(spark, data_dir)
-    messages = replay(stored, "message_id", min_batches=3)
-    home = MemoryHome.for_replay_of(stored)
-    detection = MeasuredDetector(folder / "detection", lambda: stored, home=home, replayed_at=datetime.now(UTC))
+    messages = replay(read_transaction_messages(spark, data_dir), "message_id", min_batches=3)
+    detection = MeasuredDetector(folder / "detection", lambda: messages.row_count, replayed_at=datetime.now(UTC))
     system = FraudSystem(folder, detection).catch_up(messages)
     return detection.latency_report(system.store.history.read())
+
+
+def _split_by_arrival(messages: DataFrame, moment: datetime) -> tuple[DataFrame, DataFrame]:
+    """The messages before the first one that was received from ``moment`` on, and the rest."""
+    (first_id,) = messages.where(F.col("received_at") >= F.lit(moment)).agg(F.min("message_id")).first()
+    is_later = (F.col("message_id") >= F.lit(first_id)).eqNullSafe(True)
+    return messages.where(~is_later), messages.where(is_later)

@@ -4,7 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.messages.alarms import flatten_alarms
-from swipewatch.sources.datasets import read_history, read_register, read_table, stream_table
+from swipewatch.messages.routing import on_topic
+from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
+from swipewatch.sources.datasets import read_feed, read_history, read_register, stream_table
 from swipewatch.sources.folders import work_folder
 from swipewatch.sources.replay import replay
 from swipewatch.streaming.alarm_tables import AlarmWindows, CardRisk, Incidents
@@ -17,7 +19,7 @@ from swipewatch.streaming.totals import AlarmTypeCounts, CustomMetrics, UniqueCa
 def alarm_store_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every readable alarm message in a history by date, and return that history."""
     store = AlarmStore(work_folder(spark, "store")).catch_up(_alarms(spark, data_dir))
-    return flatten_alarms(store.history.read().drop("document", "stored_at"))
+    return flatten_alarms(store.history.read().drop("tx_id", "document", "stored_at"))
 
 
 def history_dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,13 +53,14 @@ def stream_approx_unique_cards(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_latest_alarms(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live feed of the last 20 alarms of each type."""
-    return LatestAlarms(work_folder(spark, "latest-alarms")).catch_up(_alarms(spark, data_dir)).feed.read()
+    job = LatestAlarms(work_folder(spark, "latest-alarms"))
+    return job.catch_up(_alarms(spark, data_dir)).feed.read().drop("broker_time")
 
 
 def stream_latest_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """A live feed of the last 100 transaction messages."""
     job = LatestTransactions(work_folder(spark, "latest-transactions"))
-    return job.catch_up(_transactions(spark, data_dir)).feed.read()
+    return job.catch_up(_transactions(spark, data_dir)).feed.read().drop("broker_time")
 
 
 def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,10 +83,8 @@ def stream_card_risk_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alarm_attribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every live alarm with the transactions that have its card and time and arrived within an hour of it."""
-    transactions, alarms = (
-        replay(read_table(spark, data_dir, name), "received_at", "message_id")
-        for name in ("transaction_messages", "alarm_messages")
-    )
+    feed = replay(read_feed(spark, data_dir), "received_at", "message_id")
+    transactions, alarms = (feed.transform(on_topic, topic) for topic in (TRANSACTION_TOPIC, ALARM_TOPIC))
     return AlarmAttribution(work_folder(spark, "attribution")).catch_up(transactions, alarms).finish().attributed.read()
 
 

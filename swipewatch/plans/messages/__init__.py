@@ -31,7 +31,7 @@ def publish_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = work_folder(spark, "publish")
     topic = FolderTopic(folder / "topic")
     publish_archive(read_archive(spark, data_dir), topic, folder)
-    tx_id = F.col("message_id").alias("tx_id")
+    tx_id = F.col("origin_id").alias("tx_id")
     return topic.read().select(tx_id, "message_key", "topic_partition", _timestamp_text(), "payload")
 
 
@@ -42,7 +42,7 @@ def alarm_json_export(spark: SparkSession, data_dir: str) -> DataFrame:
     publish_history(read_history(spark, data_dir), topic, folder)
     detail_keys = F.array_join(F.sort_array(F.json_object_keys(F.get_json_object("payload", "$.details"))), ",")
     return topic.read("alarm_id bigint").select(
-        "alarm_id", F.col("message_id").alias("row_no"), _timestamp_text(), detail_keys.alias("detail_keys"), "payload"
+        "alarm_id", F.col("origin_id").alias("row_no"), _timestamp_text(), detail_keys.alias("detail_keys"), "payload"
     )
 
 

@@ -21,17 +21,33 @@ def newest_first() -> list[Column]:
 def recent_alarms(history: DataFrame, limit: int = RECENT_ALARMS, alarm_type: str | None = None) -> DataFrame:
     """The newest stored alarms, numbered; of all types, or of exactly ``alarm_type``."""
     wanted = history if alarm_type is None else history.where(F.col("alarm_type") == alarm_type)
+    if "alarm_date" in history.columns:
+        wanted = _newest_days(history, wanted, limit)
     return top_rows(wanted, newest_first(), limit)
 
 
-def latest_per_type(alarms: DataFrame, arrival_id: str, limit: int = LATEST_ALARMS_PER_TYPE) -> DataFrame:
+def _newest_days(history: DataFrame, wanted: DataFrame, limit: int) -> DataFrame:
+    """Of a history by date, few enough days that hold ``limit`` wanted alarms. Finding the days reads no column."""
+    day = F.unix_date("alarm_date")
+    days = sorted((number for (number,) in history.select(day).dropna().distinct().collect()), reverse=True)
+    n_days = 1
+    while n_days <= len(days):
+        recent = wanted.where(day >= days[n_days - 1])
+        if recent.count() >= limit:
+            return recent
+        n_days *= 4
+    return wanted
+
+
+def latest_per_type(alarms: DataFrame, *arrival: str, limit: int = LATEST_ALARMS_PER_TYPE) -> DataFrame:
     """The alarms of each type that arrived last, numbered, so that a flood of one type hides no other."""
-    return top_rows(alarms.withColumn("alarm_type", type_or_unknown()), [F.desc(arrival_id)], limit, per=["alarm_type"])
+    typed = alarms.withColumn("alarm_type", type_or_unknown())
+    return top_rows(typed, [F.desc(name) for name in arrival], limit, per=["alarm_type"])
 
 
-def latest_rows(rows: DataFrame, arrival_id: str, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
-    """The rows that arrived last, numbered."""
-    return top_rows(rows, [F.desc(arrival_id)], limit)
+def latest_rows(rows: DataFrame, *arrival: str, limit: int = LATEST_TRANSACTIONS) -> DataFrame:
+    """The rows that arrived last by the columns ``arrival``, numbered."""
+    return top_rows(rows, [F.desc(name) for name in arrival], limit)
 
 
 def as_text(value: Column) -> Column:

@@ -4,7 +4,10 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
+_REPEATED_JSON_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 _OPTIONS = {
+    _REPEATED_JSON_KEYS: "true",
     "spark.ui.enabled": "false",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
@@ -37,3 +40,11 @@ def build_session(name: str, local_cores: int | None = None, options: Mapping[st
         builder = builder.master(f"local[{local_cores}]").config(map=_LOCAL_OPTIONS)
         builder = builder.config("spark.sql.shuffle.partitions", local_cores)
     return builder.config(map={**_OPTIONS, **(options or {})}).getOrCreate()
+
+
+def allow_repeated_json_keys(spark: SparkSession) -> None:
+    """Let the last of a message's repeated keys count, instead of making the message unreadable.
+
+    Spark offers this only as a session setting, so sources of messages and starting jobs switch it on.
+    """
+    spark.conf.set(_REPEATED_JSON_KEYS, "true")

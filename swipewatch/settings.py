@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 SLICE_ROWS = "spark.swipewatch.sliceRows"
 BATCH_ROWS = "spark.swipewatch.batchRows"
+TABLE_BUCKETS = "spark.swipewatch.tableBuckets"
+KEPT_VERSIONS = "spark.swipewatch.keptVersions"
 
 
 @dataclass(frozen=True)
@@ -39,8 +41,8 @@ class Thresholds:
 class IdleExpiry:
     """Forget a card once ``received_at`` has moved on by more than ``after`` without a transaction of it.
 
-    ``disorder`` is the most that ``received_at`` ever runs backwards in the stream. Memory is released only that much
-    later. In the state store it is also the watermark delay, and Spark drops rows that are behind the watermark.
+    ``disorder`` is how far ``received_at`` is expected to run backwards in the stream, and memory is released only that
+    much later. A row that is further behind is scored all the same, from empty memory if its card has been released.
     """
 
     after: timedelta
@@ -53,5 +55,15 @@ def slice_rows(spark: SparkSession) -> int:
 
 
 def batch_rows(spark: SparkSession) -> int:
-    """The most messages that a topic or a replay hands to one micro-batch; by default 250,000 per core."""
+    """The most messages that Kafka or a replay hands to one micro-batch; by default 250,000 per core."""
     return int(spark.conf.get(BATCH_ROWS, None) or 250_000 * spark.sparkContext.defaultParallelism)
+
+
+def table_buckets(spark: SparkSession) -> int:
+    """Into how many buckets a new table of keyed state is divided; by default one per core."""
+    return int(spark.conf.get(TABLE_BUCKETS, None) or spark.sparkContext.defaultParallelism)
+
+
+def kept_versions(spark: SparkSession) -> int:
+    """For how many further writes a running job keeps a table version that it has superseded, for slow readers."""
+    return max(1, int(spark.conf.get(KEPT_VERSIONS, "100")))

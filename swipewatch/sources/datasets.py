@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from swipewatch import schemas
 from swipewatch.messages.archive import usable_transactions
 from swipewatch.messages.routing import joint_feed
+from swipewatch.session import allow_repeated_json_keys
 
 TABLE_SCHEMAS = {
     "card_transactions": schemas.ARCHIVED_TRANSACTION,
@@ -21,6 +22,8 @@ _BATCH_BYTES_PER_CORE = 256 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    if TABLE_SCHEMAS[name] == schemas.MESSAGE:
+        allow_repeated_json_keys(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 

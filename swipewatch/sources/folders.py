@@ -1,10 +1,13 @@
 """Folders on any Hadoop file system, and the work space that the whole cluster shares."""
 
+import json
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from dataclasses import dataclass
+from functools import cached_property
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -19,21 +22,30 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self.path.rstrip("/").rpartition("/")[2]
+
     def exists(self) -> bool:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         return file_system.exists(path)
 
     def create(self) -> None:
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         file_system.mkdirs(path)
 
     def names(self) -> list[str]:
         """The names directly inside; none if the folder does not exist."""
-        file_system, path = self._resolve()
+        file_system, path = self._resolved
         if not file_system.exists(path):
             return []
         return [status.getPath().getName() for status in file_system.listStatus(path)]
 
+    def numbers(self, label: str) -> list[int]:
+        """The numbers of the subfolders ``label=number``, ascending."""
+        names = (name.partition("=") for name in self.names())
+        return sorted(int(number) for own, _, number in names if own == label)
+
     def settle(self, proposal: str) -> str:
         """The name that this folder records. The first call records its ``proposal``, and that stays."""
         if not self.names():
@@ -41,18 +53,32 @@ class Folder:
         return self.names()[0]
 
     def rename_to(self, target: "Folder") -> None:
-        file_system, path = self._resolve()
-        if target.exists() or not file_system.rename(path, target._resolve()[1]):
+        file_system, path = self._resolved
+        if target.exists() or not file_system.rename(path, target._resolved[1]):
             raise OSError(f"Could not publish {self.path} as {target.path}; is another writer running?")
 
-    def stamp(self, name: str, millis: int) -> None:
-        """Set the modification time of the file ``name``, by which file streams order their input."""
-        file_system, path = (self / name)._resolve()
-        file_system.setTimes(path, millis, -1)
-        if file_system.getFileStatus(path).getModificationTime() != millis:
-            raise OSError(f"{self.path} does not keep modification times, so it cannot hold an ordered stream")
+    def read_json(self) -> Any:
+        file_system, path = self._resolved
+        with closing(file_system.open(path)) as stream:
+            return json.loads(stream.readAllBytes())
+
+    def write_json(self, value: Any) -> None:
+        file_system, path = self._resolved
+        with closing(file_system.create(path, False)) as stream:
+            stream.write(json.dumps(value).encode())
+
+    def claim(self) -> bool:
+        """Create an empty file of this name, and say whether this call was the one that did."""
+        file_system, path = self._resolved
+        return file_system.createNewFile(path)
+
+    def remove(self) -> None:
+        """Only for a folder that the caller itself has made in this run."""
+        file_system, path = self._resolved
+        file_system.delete(path, True)
 
-    def _resolve(self):
+    @cached_property
+    def _resolved(self):
         context = self.spark.sparkContext
         path = getattr(context._jvm, "org.apache.hadoop.fs.Path")(self.path)
         return path.getFileSystem(context._jsc.hadoopConfiguration()), path

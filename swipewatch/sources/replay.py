@@ -1,49 +1,72 @@
 """Turn a table, whose rows lie in no order, into a stream that delivers them in order and in bounded batches."""
 
 import math
-import re
-import time
-from collections.abc import Sequence
+from collections import deque
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from swipewatch.settings import batch_rows
 from swipewatch.sources.folders import Folder, work_folder
 
-# A file stream takes whole files, so their size is the finest step by which it can bound a batch.
-FILE_ROWS = 200_000
+# Ranges come out uneven, so a part aims at this share of the rows that it may hold.
+_FILL = 0.8
+# A file has about so many rows: fewer where that lets a small part be read in parallel.
+_FILE_ROWS, _MIN_FILE_ROWS = 200_000, 5000
 
-# Spark names a data file after its task and its position among that task's files.
-_DATA_FILE = re.compile(r"part-(\d+)-.*c(\d+)(?:\.\w+)?\.parquet")
-# A small replay uses smaller files, to be read in parallel, and a huge one larger files, to keep their number down.
-_MIN_FILE_ROWS = 5000
-_MANY_FILES = 100_000
 
+@dataclass(frozen=True, eq=False)
+class Deliveries:
+    """The parts that are still to be moved, in order, into the folder that a stream watches."""
 
-def write_in_order(
-    rows: DataFrame, order: Sequence[str], folder: Folder, tasks: int | None = None, file_rows: int = FILE_ROWS
-) -> None:
-    """Write files, in parallel, whose names and modification times both follow ``order``."""
-    ranged = rows.repartitionByRange(tasks, *order) if tasks else rows.repartitionByRange(*order)
-    ranged.sortWithinPartitions(*order).write.option("maxRecordsPerFile", file_rows).parquet(folder.path)
-    matches = filter(None, map(_DATA_FILE.fullmatch, folder.names()))
-    files = sorted((int(match[1]), int(match[2]), match[0]) for match in matches)
-    now = time.time_ns() // 1_000_000
-    for position, (_, _, name) in enumerate(files):
-        folder.stamp(name, now + position)
+    parts: deque[Folder]
+    inbox: Folder
 
+    def deliver_next(self) -> None:
+        if self.parts:
+            self.parts[0].rename_to(self.inbox / self.parts[0].name.replace("=", "-"))
+            self.parts.popleft()
 
-def replay(rows: DataFrame, *order: str, min_batches: int = 2) -> DataFrame:
-    """A stream of all the rows in which no row comes in an earlier batch than one that precedes it in ``order``.
+
+@dataclass(frozen=True)
+class Replay:
+    """A stream whose next part arrives when a job has worked off the last. ``StreamJob.catch_up`` sees to that."""
+
+    stream: DataFrame
+    deliveries: Deliveries
+    row_count: int
+
+    def transform(self, change: Callable[..., DataFrame], *args) -> "Replay":
+        """Like ``DataFrame.transform``. The streams of one replay move on together."""
+        return replace(self, stream=change(self.stream, *args))
+
+
+def replay(rows: DataFrame, *order: str, min_batches: int = 2) -> Replay:
+    """All the rows, so that none comes in an earlier batch than one that precedes it in ``order``.
 
     Even a small table arrives in ``min_batches``, so that a replay carries memory forward as live traffic does.
     """
     spark, row_count = rows.sparkSession, rows.count()
-    file_rows = min(max(FILE_ROWS, row_count // _MANY_FILES), batch_rows(spark))
-    # Ranges come out uneven; some slack keeps nearly all of them within one file.
-    needed = math.ceil(1.25 * row_count / file_rows)
-    worthwhile = max(needed, row_count // _MIN_FILE_ROWS, 1)
-    files_per_batch = min(batch_rows(spark) // file_rows, math.ceil(worthwhile / min_batches))
-    folder = work_folder(spark, "replay")
-    write_in_order(rows, order, folder, max(needed, min_batches * files_per_batch), file_rows)
-    return spark.readStream.schema(rows.schema).option("maxFilesPerTrigger", files_per_batch).parquet(folder.path)
+    inbox = work_folder(spark, "replay")
+    inbox.create()
+    stream = spark.readStream.schema(rows.schema).option("recursiveFileLookup", True).parquet(inbox.path)
+    parts = write_parts(rows, order, row_count, batch_rows(spark), min_batches)
+    return Replay(stream, Deliveries(deque(parts), inbox), row_count)
+
+
+def write_parts(
+    rows: DataFrame, order: Sequence[str], row_count: int, max_rows: int, min_parts: int = 1
+) -> list[Folder]:
+    """Write the rows, in parallel, as folders of about ``max_rows`` at most that follow each other in ``order``."""
+    spark = rows.sparkSession
+    n_parts = max(min_parts, math.ceil(row_count / (_FILL * max_rows)))
+    part_rows = row_count // n_parts
+    in_parallel = min(part_rows // _MIN_FILE_ROWS, spark.sparkContext.defaultParallelism)
+    files_per_part = max(1, part_rows // _FILE_ROWS, in_parallel)
+    ranged = rows.repartitionByRange(n_parts * files_per_part, *order)
+    folder = work_folder(spark, "parts")
+    parts = ranged.withColumn("part", F.floor(F.spark_partition_id() / files_per_part))
+    parts.write.partitionBy("part").parquet(folder.path)
+    return [folder / f"part={number}" for number in folder.numbers("part")]

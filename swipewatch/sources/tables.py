@@ -2,19 +2,26 @@
 
 A table is a folder of plain ``version=N`` subfolders. Spark writes a version under a hidden name, and one rename
 makes it visible. Writing a version that exists does nothing, so a replayed micro-batch or a repeated run is
-harmless. Nothing is ever overwritten or deleted; how long old versions stay is left to the storage's own rules.
+harmless. Nothing is ever overwritten. A running job removes the versions that it has itself written and long since
+superseded; whatever earlier runs left is up to the storage's own retention rules.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from itertools import chain, islice
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
+from swipewatch.settings import kept_versions, table_buckets
 from swipewatch.sources.folders import Folder
 
-_VERSION = "version"
+END_OF_TIME = 2**63 - 1
+
+_VERSION, _BUCKET = "version", "bucket"
+# A small file in a version that says which earlier versions still count. Parquet readers ignore it.
+_NOTES = "_notes.json"
 
 
 def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
@@ -22,8 +29,7 @@ def empty_frame(spark: SparkSession, schema: str | StructType) -> DataFrame:
 
 
 def versions_in(folder: Folder) -> list[int]:
-    names = (name.partition("=") for name in folder.names())
-    return sorted(int(number) for label, _, number in names if label == _VERSION)
+    return folder.numbers(_VERSION)
 
 
 def next_version(folder: Folder) -> int:
@@ -49,6 +55,8 @@ class _Table:
         self.folder = folder
         self.schema = _struct(schema).toNullable()
         self._partition_by = [partition_by] if partition_by else []
+        # The versions written through this object, and for how many writes nothing has needed each.
+        self._unneeded_for: dict[int, int] = {}
 
     def versions(self, before: int | None = None) -> list[int]:
         return [version for version in versions_in(self.folder) if before is None or version < before]
@@ -58,7 +66,10 @@ class _Table:
 
     def read_version(self, version: int) -> DataFrame:
         """Just the rows that were written as ``version``."""
-        return self._scan([version]).drop(_VERSION)
+        return self.read_versions([version])
+
+    def read_versions(self, versions: Sequence[int]) -> DataFrame:
+        return self._scan([version_folder(self.folder, version) for version in versions]).drop(_VERSION)
 
     def _write(self, version: int, rows: DataFrame) -> None:
         rows = rows.select(*self.schema.names).to(self.schema)
@@ -67,13 +78,29 @@ class _Table:
             rows = rows.hint("rebalance", *self._partition_by)
         publish_version(self.folder, version, lambda draft: rows.write.parquet(draft.path, None, self._partition_by))
 
-    def _scan(self, versions: Sequence[int]) -> DataFrame:
+    def _latest(self, before: int | None) -> list[int]:
+        """The last version, if there is any. A running job finds it without listing the folder."""
+        recent = [] if before is None else (version for version in (before - 1, before - 2) if self.has(version))
+        return list(islice(recent, 1)) or self.versions(before)[-1:]
+
+    def _notes(self, before: int | None) -> dict:
+        latest = self._latest(before)
+        return (version_folder(self.folder, latest[0]) / _NOTES).read_json() if latest else {}
+
+    def _retire(self, written: int, needed: Iterable[int]) -> None:
+        ages = {version: age + 1 for version, age in self._unneeded_for.items()}
+        ages |= dict.fromkeys(ages.keys() & needed | {written}, 0)
+        most = kept_versions(self.folder.spark)
+        self._unneeded_for = {version: age for version, age in ages.items() if age <= most}
+        for version in ages.keys() - self._unneeded_for:
+            version_folder(self.folder, version).remove()
+
+    def _scan(self, folders: Sequence[Folder]) -> DataFrame:
         schema = StructType(list(self.schema)).add(_VERSION, "long")
-        if not versions:
+        if not folders:
             return empty_frame(self.folder.spark, schema)
-        paths = [version_folder(self.folder, version).path for version in versions]
         reader = self.folder.spark.read.schema(schema).option("basePath", self.folder.path)
-        return reader.parquet(*paths).select(*schema.names)
+        return reader.parquet(*(folder.path for folder in folders)).select(*schema.names)
 
 
 class AppendTable(_Table):
@@ -83,14 +110,16 @@ class AppendTable(_Table):
         self._write(version, rows)
 
     def read(self, before: int | None = None) -> DataFrame:
-        return self._scan(self.versions(before)).drop(_VERSION)
+        return self.read_versions(self.versions(before))
 
 
 class SnapshotTable(_Table):
     """Every version replaces all rows."""
 
     def publish(self, version: int, rows: DataFrame) -> None:
-        self._write(version, rows)
+        if not self.has(version):
+            self._write(version, rows)
+            self._retire(version, needed=[version])
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Publish the rows as the next version and return them as written."""
@@ -99,50 +128,120 @@ class SnapshotTable(_Table):
         return self.read_version(version)
 
     def read(self, before: int | None = None) -> DataFrame:
-        if before is not None and self.has(before - 1):
-            return self.read_version(before - 1)
-        return self._scan(self.versions(before)[-1:]).drop(_VERSION)
+        return self.read_versions(self._latest(before))
 
 
 class UpsertTable(_Table):
-    """Every version replaces the rows of the keys that it holds, and costs only as much as those.
+    """Every version replaces the rows of the keys that it holds, and writes only to the hash buckets of those keys.
 
-    Each ``full_every``-th version also carries all unchanged rows, so a read never merges more versions than that.
+    Looking up keys reads only their buckets. A bucket whose rows lie in ``merge_at`` versions is merged into the next.
     """
 
-    def __init__(self, folder: Folder, schema: str | StructType, keys: Sequence[str], full_every: int = 16):
+    def __init__(self, folder: Folder, schema: str | StructType, keys: Sequence[str], merge_at: int = 4):
         super().__init__(folder, schema)
         self._keys = list(keys)
-        self._full_every = full_every
-
-    def upsert(self, version: int, rows: DataFrame) -> None:
-        if self._is_full(version) and (earlier := self._live_versions(version)):
-            changed = rows.select(*self.schema.names).withColumn(_VERSION, F.lit(version))
-            rows = self._newest(self._scan(earlier).unionByName(changed))
-        self._write(version, rows)
+        self._merge_at = merge_at
+
+    def upsert(self, version: int, rows: DataFrame, purge: Column | None = None, **remarks: int) -> None:
+        """With ``purge``, all buckets are merged without the rows that meet it. ``remarks`` stay until replaced."""
+        if self.has(version):
+            return
+        notes = self._notes(version)
+        layout = self._layout(notes)
+        merged = [bucket for bucket, own in enumerate(layout) if purge is not None or len(own) >= self._merge_at]
+        rows = rows.select(*self.schema.names).to(self.schema)
+        if merged:
+            changed = rows.withColumn(_VERSION, F.lit(version))
+            rows = self._newest(self._scan_buckets(layout, merged).unionByName(changed))
+        if purge is not None:
+            rows = rows.where(~purge.eqNullSafe(True))
+
+        def write(draft: Folder) -> None:
+            bucketed = rows.withColumn(_BUCKET, self._bucket(len(layout))).repartition(_BUCKET)
+            bucketed.write.parquet(draft.path, partitionBy=_BUCKET)
+            for bucket in merged:
+                layout[bucket].clear()
+            for bucket in draft.numbers(_BUCKET):
+                layout[bucket].append(version)
+            (draft / _NOTES).write_json(notes | remarks | {"layout": layout})
+
+        publish_version(self.folder, version, write)
+        self._retire(version, needed=chain.from_iterable(layout))
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys_of``, only those whose key occurs there."""
-        versions = self._live_versions(before)
-        rows = self._scan(versions)
-        if keys_of is not None:
-            rows = rows.join(keys_of.select(*self._keys).distinct(), self._keys, "left_semi")
-        return (self._newest(rows) if len(versions) > 1 else rows).select(*self.schema.names)
-
-    def _is_full(self, version: int) -> bool:
-        return version % self._full_every == 0
-
-    def _live_versions(self, before: int | None) -> list[int]:
-        """The last full version and all later ones. A running job finds them without listing the folder."""
-        if before is not None and self.has(expected := (before - 1) // self._full_every * self._full_every):
-            return list(filter(self.has, range(expected, before)))
-        versions = self.versions(before)
-        last_full = max(filter(self._is_full, versions), default=0)
-        return [version for version in versions if version >= last_full]
+        layout = self._layout(self._notes(before))
+        if keys_of is None or not any(layout):
+            rows = self._scan_buckets(layout, range(len(layout)))
+        else:
+            touched = [bucket for (bucket,) in keys_of.select(self._bucket(len(layout))).distinct().collect()]
+            rows = self._scan_buckets(layout, touched).join(keys_of.select(*self._keys).distinct(), self._keys, "semi")
+        return self._newest(rows) if max(map(len, layout)) > 1 else rows.select(*self.schema.names)
+
+    def remark(self, name: str, before: int | None = None) -> int | None:
+        return self._notes(before).get(name)
+
+    def _layout(self, notes: dict) -> list[list[int]]:
+        """For each bucket, the versions that hold its rows. The first version fixes the number of buckets."""
+        return notes.get("layout") or [[] for _ in range(table_buckets(self.folder.spark))]
+
+    def _bucket(self, n_buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self._keys)), F.lit(n_buckets))
+
+    def _scan_buckets(self, layout: list[list[int]], buckets: Iterable[int]) -> DataFrame:
+        parts = ((version, bucket) for bucket in buckets for version in layout[bucket])
+        return self._scan([version_folder(self.folder, v) / f"{_BUCKET}={b}" for v, b in parts])
 
     def _newest(self, rows: DataFrame) -> DataFrame:
         age = F.rank().over(Window.partitionBy(*self._keys).orderBy(F.desc(_VERSION)))
-        return rows.withColumn("_age", age).where(F.col("_age") == 1)
+        return rows.withColumn("_age", age).where(F.col("_age") == 1).select(*self.schema.names)
+
+
+class RecentTable(_Table):
+    """Rows that count only until a horizon passes their ``time``. All times are in microseconds.
+
+    Every version adds rows, which are never rewritten, and notes the span of time of each version that still counts. A
+    read opens only the versions that reach into its range. Unless the table is an ``archive``, passed versions are
+    retired; if it is, a read can still go back behind the horizon, at the cost of opening all versions.
+    """
+
+    def __init__(self, folder: Folder, schema: str | StructType, time: str, archive: bool = False):
+        super().__init__(folder, schema)
+        self.time = F.unix_micros(time)
+        self._archive = archive
+
+    def append(self, version: int, rows: DataFrame, horizon: int | None = None) -> None:
+        if self.has(version):
+            return
+        notes = self._notes(version)
+        horizon = self._furthest(notes, horizon)
+        spans = [*notes.get("spans", []), [version, *rows.agg(F.min(self.time), F.max(self.time)).first()]]
+        spans = [span for span in spans if span[2] is not None and span[2] >= horizon]
+
+        def write(draft: Folder) -> None:
+            rows.select(*self.schema.names).to(self.schema).write.parquet(draft.path)
+            (draft / _NOTES).write_json({"horizon": horizon, "spans": spans})
+
+        publish_version(self.folder, version, write)
+        if not self._archive:
+            self._retire(version, needed=[span[0] for span in spans])
+
+    def horizon(self, proposed: int | None, before: int | None = None) -> int:
+        """Where an append would leave the horizon. While rows count, it does not move back."""
+        return self._furthest(self._notes(before), proposed)
+
+    def read(self, before: int | None = None, start: int | None = None, stop: int = END_OF_TIME) -> DataFrame:
+        """The rows from ``start``, by default the horizon, to before ``stop``."""
+        notes = self._notes(before)
+        horizon = notes.get("horizon", -END_OF_TIME)
+        start = horizon if start is None else start
+        versions = [version for version, first, last in notes.get("spans", []) if first < stop and last >= start]
+        rows = self.read_versions(self.versions(before) if start < horizon else versions)
+        return rows.where((self.time >= start) & (self.time < stop))
+
+    def _furthest(self, notes: dict, proposed: int | None) -> int:
+        reached = notes["horizon"] if notes and (notes["spans"] or self._archive) else -END_OF_TIME
+        return reached if proposed is None else max(reached, proposed)
 
 
 def save_result(rows: DataFrame, folder: Folder, partition_by: str | None = None) -> DataFrame:

@@ -1,70 +1,106 @@
-"""Message topics, on Kafka or in a folder. Both deliver and accept the columns of ``schemas.MESSAGE``."""
+"""Message topics, on Kafka or in a folder. Both accept and deliver the columns of ``schemas.MESSAGE``.
+
+A topic numbers its messages itself: a delivered ``message_id`` is unique and ascends with publication, on Kafka within
+each partition. The producer's own id, such as that of the transaction behind an alarm, arrives as ``origin_id``.
+"""
 
 import uuid
+from bisect import bisect_left
 from dataclasses import dataclass
 from typing import Literal
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch import schemas
+from swipewatch.session import allow_repeated_json_keys
 from swipewatch.settings import batch_rows
 from swipewatch.sources.folders import Folder
-from swipewatch.sources.replay import FILE_ROWS, write_in_order
+from swipewatch.sources.replay import write_parts
 from swipewatch.sources.tables import SnapshotTable, publish_version
 
 StartPosition = Literal["earliest", "latest"]
 
 _KAFKA_SCHEME = "kafka://"
 _MAX_KAFKA_PARTITIONS = 2**16
-# About what a message takes in a compressed Parquet file.
-_STORED_MESSAGE_BYTES = 64
+# The most messages of one key that a task sends at a time.
+_KAFKA_SEND_ROWS = 1_000_000
+# How long after a message a second delivery of it is still recognised.
+_REDELIVERY_WINDOW = "24 hours"
+# In a folder, a message's id is the number of its publication, followed by so many bits for its place in that.
+_PLACE_BITS = 40
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_TASK_ROW_BITS = 33
 
 
 @dataclass(frozen=True)
 class FolderTopic:
-    """A topic kept as Parquet files. A batch that is published twice appears once."""
+    """A topic kept as Parquet files, in one folder for each publication. A batch that is published twice appears once.
+
+    Files that something else puts into the folder are delivered with the ids that they hold.
+    """
 
     folder: Folder
 
     def read(self, *extra_fields: str) -> DataFrame:
         """All messages so far. Further columns that were published with them can be asked for as DDL."""
-        self.folder.create()
-        reader = self.folder.spark.read.schema(", ".join([schemas.MESSAGE, *extra_fields]))
-        return reader.option("recursiveFileLookup", True).parquet(self.folder.path)
+        return self._load(self.folder.spark.read, extra_fields).drop("file", "publication")
 
     def stream(
-        self, start: StartPosition = "earliest", consumer: Folder | None = None, max_rows: int | None = None
+        self,
+        start: StartPosition = "earliest",
+        consumer: Folder | None = None,
+        max_rows: int | None = None,
+        distinct: bool = False,
     ) -> DataFrame:
-        """Stream the messages in batches of about ``max_rows`` at most.
+        """Stream the messages. ``latest`` skips those that are there at the first start, as noted in ``consumer``.
 
-        ``latest`` skips those that are there at the first start, and notes how far they go in ``consumer``.
+        A batch takes all new publications whole, so the order rests on no file's time and ``max_rows`` does not apply.
+        Messages are always ``distinct`` here.
         """
-        self.folder.create()
-        batch_bytes = _STORED_MESSAGE_BYTES * (max_rows or batch_rows(self.folder.spark))
-        reader = self.folder.spark.readStream.schema(schemas.MESSAGE)
-        messages = reader.options(maxBytesPerTrigger=batch_bytes, recursiveFileLookup=True).parquet(self.folder.path)
-        if start == "earliest":
-            return messages
-        if consumer is None:
-            raise ValueError("Starting from the latest message needs a consumer folder to remember the position in")
-        position = SnapshotTable(consumer, "last_skipped_id bigint")
-        position.publish(0, self.read().agg(F.max("message_id").alias("last_skipped_id")))
-        (last_skipped_id,) = position.read().first()
-        return messages if last_skipped_id is None else messages.where(F.col("message_id") > last_skipped_id)
+        messages = self._load(self.folder.spark.readStream)
+        if start == "latest":
+            if consumer is None:
+                raise ValueError("Starting from the latest message needs a consumer folder to remember the position in")
+            first = int((consumer / "publication").settle(str(self._next_number())))
+            is_foreign = F.col("publication") == 0
+            old_files = SnapshotTable(consumer / "files", "file string")
+            old_files.publish(0, self._load(self.folder.spark.read).where(is_foreign).select("file").distinct())
+            messages = messages.where(is_foreign | (F.col("publication") >= first))
+            if not old_files.read().isEmpty():
+                messages = messages.join(old_files.read(), "file", "left_anti")
+        return messages.drop("file", "publication")
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int, ordered: bool = False) -> None:
-        """Add a producer's batch; if ``ordered``, so that readers get it in order of ``message_id``."""
-        is_forwarded = "received_at" in messages.columns
-        rows = messages if is_forwarded else messages.withColumn("received_at", F.current_timestamp())
+        """Add a producer's batch. It is always ``ordered``: its new ids and its file names follow ``message_id``."""
+        outbox = self.folder / "_outbox" / producer
+        written = publish_version(outbox, batch_id, lambda draft: _write_in_order(messages, draft / "messages"))
+        # The emptied folder stays behind as the record that this batch is out.
+        if (written / "messages").exists():
+            number = self._next_number()
+            while not self._ticket(number).claim():
+                number += 1
+            (written / "messages").rename_to(self.folder / f"publication={number:08d}")
+
+    def _load(self, reader, extra_fields: tuple[str, ...] = ()) -> DataFrame:
+        allow_repeated_json_keys(self.folder.spark)
+        self.folder.create()
+        reader = reader.schema(", ".join([schemas.MESSAGE, "origin_id bigint", *extra_fields]))
+        rows = reader.option("recursiveFileLookup", True).parquet(self.folder.path)
+        file = F.col("_metadata.file_path")
+        number = F.coalesce(F.regexp_extract(file, r"/publication=(\d+)/[^/]*$", 1).try_cast("bigint"), F.lit(0))
+        located = rows.withColumns({"file": file, "publication": number})
+        return located.withColumn("message_id", F.shiftleft("publication", _PLACE_BITS) + F.col("message_id"))
 
-        def write(draft: Folder) -> None:
-            if ordered:
-                write_in_order(rows, ["message_id"], draft)
-            else:
-                rows.write.option("maxRecordsPerFile", FILE_ROWS).parquet(draft.path)
+    def _ticket(self, number: int) -> Folder:
+        return self.folder / "_tickets" / str(number)
 
-        publish_version(self.folder / producer, batch_id, write)
+    def _next_number(self) -> int:
+        """Tickets are taken from 1 on without gaps, so the first free one is found without listing them."""
+        beyond = 1
+        while self._ticket(beyond).exists():
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=lambda at: not self._ticket(at).exists())
 
 
 @dataclass(frozen=True)
@@ -76,25 +112,43 @@ class KafkaTopic:
     name: str
 
     def read(self) -> DataFrame:
+        allow_repeated_json_keys(self.spark)
         return from_kafka_records(self.spark.read.format("kafka").options(**self._subscription()).load())
 
     def stream(
-        self, start: StartPosition = "earliest", consumer: Folder | None = None, max_rows: int | None = None
+        self,
+        start: StartPosition = "earliest",
+        consumer: Folder | None = None,
+        max_rows: int | None = None,
+        distinct: bool = False,
     ) -> DataFrame:
-        """Stream the messages. Spark keeps the position in the query's checkpoint, so ``consumer`` stays unused."""
+        """Stream the messages; if ``distinct``, without those that a restarted producer sent again.
+
+        Spark keeps the position in the query's checkpoint, so ``consumer`` stays unused.
+        """
         reader = self.spark.readStream.format("kafka").options(**self._subscription(), startingOffsets=start)
-        return from_kafka_records(reader.option("maxOffsetsPerTrigger", max_rows or batch_rows(self.spark)).load())
+        records = reader.option("maxOffsetsPerTrigger", max_rows or batch_rows(self.spark)).load()
+        return from_kafka_records(drop_redelivered(records) if distinct else records)
 
     def publish(self, messages: DataFrame, producer: str, batch_id: int, ordered: bool = False) -> None:
-        """Send a batch; if ``ordered``, each key's messages in order of ``message_id``."""
-        if ordered:
-            # Kafka keeps the order only among messages from one sender.
-            messages = messages.repartition("message_key").sortWithinPartitions("message_id")
+        """Send a batch; if ``ordered``, each key's messages in order of ``message_id``.
+
+        Kafka keeps the order only among messages from one sender. So an ordered batch is sorted in parallel and then
+        sent in consecutive parts, and no task has more than a part's share of a key.
+        """
+        if not ordered:
+            self._send(messages, producer)
+            return
+        for part in write_parts(messages, ["message_id"], messages.count(), _KAFKA_SEND_ROWS):
+            rows = self.spark.read.schema(messages.schema).parquet(part.path)
+            self._send(rows.repartition("message_key").sortWithinPartitions("message_id"), producer)
+
+    def _send(self, messages: DataFrame, producer: str) -> None:
         writer = to_kafka_records(messages, producer).write.format("kafka")
         writer.option("kafka.bootstrap.servers", self.servers).option("topic", self.name).save()
 
     def _subscription(self) -> dict[str, str]:
-        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name}
+        return {"kafka.bootstrap.servers": self.servers, "subscribe": self.name, "includeHeaders": "true"}
 
 
 Topic = FolderTopic | KafkaTopic
@@ -115,21 +169,59 @@ def producer_name(job_folder: Folder) -> str:
     return (job_folder / "producer").settle(f"producer-{uuid.uuid4().hex}")
 
 
+def with_topic_columns(messages: DataFrame) -> DataFrame:
+    """Give messages from any source the ``origin_id`` and ``broker_time`` that only some have, as nulls."""
+    kinds = {"origin_id": "bigint", "broker_time": "timestamp"}
+    missing = {name: F.lit(None).cast(kind) for name, kind in kinds.items() if name not in messages.columns}
+    return messages.withColumns(missing)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
-    """Messages whose ids are unique in the topic and ascend within each partition, and so for each key."""
+    """Messages whose ids ascend within a partition, and so for each key. Across partitions ``broker_time`` orders."""
     return records.select(
-        (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("message_id"),
+        _kafka_id().alias("message_id"),
         F.col("partition").alias("topic_partition"),
         F.col("key").cast("string").alias("message_key"),
         F.col("value").cast("string").alias("payload"),
         F.col("timestamp").alias("received_at"),
+        _kafka_header("origin_id").try_cast("bigint").alias("origin_id"),
+        F.col("timestamp").alias("broker_time"),
     )
 
 
 def to_kafka_records(messages: DataFrame, producer: str) -> DataFrame:
-    """Records whose headers name producer and message, by which a consumer can recognise a redelivery."""
-    headers = {"producer": F.lit(producer), "message_id": F.col("message_id").cast("string")}
+    """Records with an ``identity`` header that is the same whenever the producer sends that very message."""
+    identity = F.sha2(F.concat_ws(" ", F.lit(producer), "message_id", "payload"), 256)
+    headers = {"identity": identity, "origin_id": F.col("message_id").cast("string")}
     pairs = (F.struct(F.lit(key).alias("key"), value.cast("binary").alias("value")) for key, value in headers.items())
     return messages.select(
         F.col("message_key").alias("key"), F.col("payload").alias("value"), F.array(*pairs).alias("headers")
     )
+
+
+def drop_redelivered(records: DataFrame) -> DataFrame:
+    """A stream of Kafka records with each ``identity`` once. The watermark is on processing time, so none is late."""
+    marks = {"_identity": F.coalesce(_kafka_header("identity"), _kafka_id().cast("string")), "_read_at": F.now()}
+    marked = records.withColumns(marks).withWatermark("_read_at", _REDELIVERY_WINDOW)
+    return marked.dropDuplicatesWithinWatermark(["_identity"]).drop(*marks)
+
+
+def _kafka_id() -> Column:
+    return F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")
+
+
+def _kafka_header(name: str) -> Column:
+    return F.get(F.filter("headers", lambda header: header["key"] == name), 0)["value"].cast("string")
+
+
+def _write_in_order(messages: DataFrame, folder: Folder) -> None:
+    """Write ranges of messages in parallel. Each range has its own share of the places in the publication."""
+    n_ranges = int(folder.spark.conf.get("spark.sql.shuffle.partitions"))
+    places = 2**_PLACE_BITS // n_ranges
+    row = F.monotonically_increasing_id() % 2**_TASK_ROW_BITS
+    ranged = messages.repartitionByRange(n_ranges, "message_id").sortWithinPartitions("message_id", "payload")
+    place = F.when(F.col("row") < places, F.col("row")).otherwise(F.raise_error("Too many messages in one publication"))
+    stamps = {"origin_id": F.col("message_id"), "message_id": F.spark_partition_id().cast("bigint") * places + place}
+    if "received_at" not in messages.columns:
+        stamps["received_at"] = F.current_timestamp()
+    ranged.withColumn("row", row).withColumns(stamps).drop("row").write.parquet(folder.path)

@@ -13,11 +13,11 @@ from swipewatch.operators.sequences import running_count, running_min
 from swipewatch.operators.spans import with_trailing
 from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
 from swipewatch.sources.folders import Folder
-from swipewatch.sources.tables import AppendTable
+from swipewatch.sources.tables import AppendTable, RecentTable
 from swipewatch.streaming.job import WaitingJob, arrived_until
 
 _WAITING_ALARM = "message_id bigint, alarm_type string, card_id string, ts timestamp, received_at timestamp"
-_CANDIDATE = "message_id bigint, card_id string, ts timestamp, user_id string, amount double, received_micros bigint"
+_CANDIDATE = "message_id bigint, card_id string, ts timestamp, user_id string, amount double, received_at timestamp"
 _ATTRIBUTED = (
     "alarm_id bigint, alarm_type string, card_id string, match_count bigint, tx_id bigint, user_id string, "
     "amount double"
@@ -33,11 +33,11 @@ class AlarmAttribution(WaitingJob):
     """
 
     def __init__(self, folder: Folder, tolerance: timedelta = timedelta(hours=1), disorder: timedelta = timedelta(0)):
-        super().__init__(folder, _WAITING_ALARM)
+        super().__init__(folder, _WAITING_ALARM, "received_at")
         self.attributed = AppendTable(folder / "attributed", _ATTRIBUTED)
-        self._candidates = AppendTable(folder / "transactions", _CANDIDATE)
+        self._candidates = RecentTable(folder / "transactions", _CANDIDATE, "received_at", archive=True)
         self._tolerance = micros(tolerance)
-        self._disorder = disorder
+        self._margin = tolerance + disorder
 
     def prepare(self, transaction_messages: DataFrame, alarm_messages: DataFrame) -> DataFrame:
         transactions = accepted(check_messages(transaction_messages)).select(
@@ -47,20 +47,23 @@ class AlarmAttribution(WaitingJob):
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         transactions = on_topic(batch, TRANSACTION_TOPIC)
-        self._candidates.append(batch_id, transactions.withColumn("received_micros", F.unix_micros("received_at")))
-        is_due = F.unix_micros("received_at") + self._tolerance < arrived_until(transactions, self._disorder)
-        self.hold(on_topic(batch, ALARM_TOPIC), is_due, batch_id)
+        alarms = on_topic(batch, ALARM_TOPIC)
+        due_before, for_later_alarms = (arrived_until(rows, self._margin) for rows in (transactions, alarms))
+        has_both = None not in (due_before, for_later_alarms)
+        # Neither a waiting nor a later alarm is expected to match a transaction from before this time.
+        needed_from = min(due_before - self._tolerance, for_later_alarms) if has_both else None
+        self._candidates.append(batch_id, transactions, needed_from)
+        self.hold(alarms, due_before, batch_id)
 
     def release(self, due: DataFrame, version: int) -> None:
         received = F.unix_micros("received_at")
         earliest, latest = due.agg(F.min(received) - self._tolerance, F.max(received) + self._tolerance).first()
         if latest is None:
             return
-        # Parquet statistics let this filter skip all files from other hours.
-        candidates = self._candidates.read().where(F.col("received_micros").between(earliest, latest))
+        candidates = self._candidates.read(before=version // 2 + 1, start=earliest, stop=latest + 1)
         matched = with_trailing(
             due.withColumn("clock", F.timestamp_micros(received + self._tolerance)),
-            candidates.withColumn("clock", F.timestamp_micros("received_micros")),
+            candidates.withColumn("clock", F.col("received_at")),
             keys=["card_id", "ts"],
             time="clock",
             row_id="message_id",

@@ -1,5 +1,6 @@
 """Live detection: transactions in, JSON alarms out."""
 
+from collections.abc import Sequence
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
@@ -7,38 +8,51 @@ from pyspark.sql import functions as F
 
 from swipewatch.detection.detector import TIME_ORDER, Detector
 from swipewatch.detection.memory_table import MemoryTable
-from swipewatch.detection.rules import raise_alarms
+from swipewatch.detection.rules import Rule, raise_alarms
 from swipewatch.functions.times import micros, micros_between
 from swipewatch.messages.alarms import encode_alarms, readable_alarms
-from swipewatch.messages.transactions import accepted, rejected
+from swipewatch.messages.transactions import accepted, check_messages, rejected
 from swipewatch.schemas import REJECTED_MESSAGE, TRANSACTION
 from swipewatch.settings import IdleExpiry
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import AppendTable
 from swipewatch.sources.topics import FolderTopic, Topic, producer_name
-from swipewatch.streaming.job import WaitingJob, arrived_until, set_aside
+from swipewatch.streaming.job import StreamJob, WaitingJob, arrived_until, set_aside
 from swipewatch.streaming.tracking_job import MemoryHome, TrackingJob
 
 
-def alarm_messages(tracked: DataFrame, detector: Detector) -> DataFrame:
-    """One JSON message per alarm. It carries the id of the transaction that raised the alarm."""
-    return encode_alarms(raise_alarms(tracked, detector.rules()), "tx_id")
-
-
 class AlarmOutlet:
-    """Where a job publishes its alarm messages: the given topic, or else ``alarms`` in the job's folder."""
+    """Raises the alarms of some rules and publishes them to a topic, by default ``alarms`` in the job's folder."""
 
-    def __init__(self, job_folder: Folder, topic: Topic | None = None):
+    def __init__(self, job_folder: Folder, rules: Sequence[Rule], topic: Topic | None = None):
         self.topic = topic or FolderTopic(job_folder / "alarms")
+        self.rules = rules
         self._producer = producer_name(job_folder)
 
-    def publish(self, messages: DataFrame, batch_id: int) -> None:
-        self.topic.publish(messages, self._producer, batch_id)
+    def publish(self, transactions: DataFrame, batch_id: int) -> None:
+        """One JSON message per alarm. The topic gives it an id of its own, with the transaction's as ``origin_id``."""
+        self.topic.publish(encode_alarms(raise_alarms(transactions, self.rules), "tx_id"), self._producer, batch_id)
 
     def read(self) -> DataFrame:
-        """The alarms on a folder topic, decoded as ``schemas.RAISED_ALARM``."""
+        """The alarms on the topic, decoded as ``schemas.RAISED_ALARM``."""
         alarms = readable_alarms(self.topic.read())
-        return alarms.select(F.col("message_id").alias("tx_id"), "alarm_type", "card_id", "ts", "details")
+        return alarms.select(F.col("origin_id").alias("tx_id"), "alarm_type", "card_id", "ts", "details")
+
+
+class LiveRules(StreamJob):
+    """Applies rules that need no memory to raw transaction messages and publishes the alarms."""
+
+    def __init__(self, folder: Folder, rules: Sequence[Rule], alarm_topic: Topic | None = None):
+        super().__init__(folder)
+        self.alarms = AlarmOutlet(folder, rules, alarm_topic)
+        self.quarantine = AppendTable(folder / "quarantine", REJECTED_MESSAGE)
+
+    def prepare(self, messages: DataFrame) -> DataFrame:
+        return check_messages(messages)
+
+    def handle(self, batch: DataFrame, batch_id: int) -> None:
+        self.alarms.publish(accepted(batch), batch_id)
+        set_aside(self.quarantine, rejected(batch), batch_id)
 
 
 class LiveDetector(TrackingJob):
@@ -49,21 +63,18 @@ class LiveDetector(TrackingJob):
         folder: Folder,
         detector: Detector = Detector(),
         alarm_topic: Topic | None = None,
-        home: MemoryHome = MemoryHome.STATE_STORE,
+        home: MemoryHome = MemoryHome.TABLE,
         expiry: IdleExpiry | None = None,
     ):
         super().__init__(folder, detector.trackers(), home, expiry)
         self.detector = detector
-        self.alarms = AlarmOutlet(folder, alarm_topic)
+        self.alarms = AlarmOutlet(folder, detector.rules(), alarm_topic)
 
     def narrow(self, transactions: DataFrame) -> DataFrame:
         return self.detector.narrow(transactions)
 
-    def derive(self, tracked: DataFrame) -> DataFrame:
-        return alarm_messages(tracked, self.detector)
-
-    def write(self, derived: DataFrame, batch_id: int) -> None:
-        self.alarms.publish(derived, batch_id)
+    def write(self, tracked: DataFrame, batch_id: int) -> None:
+        self.alarms.publish(tracked, batch_id)
 
 
 class ReorderingDetector(WaitingJob):
@@ -82,13 +93,13 @@ class ReorderingDetector(WaitingJob):
         allowance: timedelta = timedelta(hours=1),
         disorder: timedelta = timedelta(0),
     ):
-        super().__init__(folder, TRANSACTION)
-        self.alarms = AlarmOutlet(folder, alarm_topic)
+        super().__init__(folder, TRANSACTION, "ts")
+        self.alarms = AlarmOutlet(folder, detector.rules(), alarm_topic)
         self.memory = MemoryTable(folder / "memory", detector.trackers())
         self.too_late = AppendTable(folder / "too_late", TRANSACTION)
         self.quarantine = AppendTable(folder / "quarantine", REJECTED_MESSAGE)
         self._detector = detector
-        self._allowance = micros(allowance)
+        self._allowance = allowance
         self._disorder = disorder
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -99,11 +110,10 @@ class ReorderingDetector(WaitingJob):
         if "reason" in batch.columns:
             set_aside(self.quarantine, rejected(batch), batch_id)
             batch = accepted(batch)
-        is_late = micros_between("ts", "received_at") > self._allowance
+        is_late = micros_between("ts", "received_at") > micros(self._allowance)
         set_aside(self.too_late, batch.where(is_late), batch_id)
-        is_due = F.unix_micros("ts") < arrived_until(batch, self._disorder) - self._allowance
-        self.hold(batch.where(~is_late), is_due, batch_id)
+        self.hold(batch.where(~is_late), arrived_until(batch, self._disorder + self._allowance), batch_id)
 
     def release(self, due: DataFrame, version: int) -> None:
         with self.memory.tracking(self._detector.narrow(due), version, TIME_ORDER) as tracked:
-            self.alarms.publish(alarm_messages(tracked, self._detector), version)
+            self.alarms.publish(tracked, version)

@@ -39,20 +39,17 @@ class NewestTimeTracker(Tracker):
 class LateRowReport(TrackingJob):
     """Writes to ``late_rows`` every transaction that arrives after a newer one of its card, however late."""
 
-    def __init__(self, folder: Folder, home: MemoryHome = MemoryHome.STATE_STORE):
+    def __init__(self, folder: Folder, home: MemoryHome = MemoryHome.TABLE):
         super().__init__(folder, {"newest": NewestTimeTracker()}, home)
         self.late_rows = AppendTable(folder / "late_rows", _LATE_ROW)
 
     def narrow(self, transactions: DataFrame) -> DataFrame:
         return transactions.select("tx_id", "card_id", "ts")
 
-    def derive(self, tracked: DataFrame) -> DataFrame:
+    def write(self, tracked: DataFrame, batch_id: int) -> None:
         newest = F.timestamp_micros("newest.micros")
         described = tracked.withColumns({"newest_ts": newest, "behind_seconds": seconds_between("ts", newest)})
-        return described.where(F.col("ts") < newest)
-
-    def write(self, derived: DataFrame, batch_id: int) -> None:
-        self.late_rows.append(batch_id, derived)
+        self.late_rows.append(batch_id, described.where(F.col("ts") < newest))
 
 
 class ResendFilter(StreamJob):
@@ -73,7 +70,7 @@ class ResendFilter(StreamJob):
         self.topic = topic or FolderTopic(folder / "kept")
         self.recent = SnapshotTable(folder / "recent", "digest binary, last_seen timestamp")
         self._silence = micros(silence)
-        self._disorder = disorder
+        self._margin = silence + disorder
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         return messages.where(F.col("payload").isNotNull())
@@ -95,6 +92,6 @@ class ResendFilter(StreamJob):
             is_resend = (micros_between("seen_before", "first.received_at") <= self._silence).eqNullSafe(True)
             kept = sightings.where(F.col("first").isNotNull() & ~is_resend).select("first.*")
             self.topic.publish(kept, producer_name(self.folder), batch_id, ordered=True)
-            horizon = arrived_until(batch, self._disorder) - self._silence
+            horizon = F.lit(arrived_until(batch, self._margin))
             is_stale = (F.unix_micros("last_seen") < horizon).eqNullSafe(True)
             self.recent.publish(batch_id, sightings.where(F.col("seen_after").isNull() & ~is_stale))

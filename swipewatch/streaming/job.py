@@ -2,17 +2,22 @@
 
 import logging
 from abc import ABC, abstractmethod
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from typing import Self
 
-from pyspark.sql import Column, DataFrame
+from pyspark import inheritable_thread_target
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from swipewatch.functions.times import micros
 from swipewatch.jobs.ingest import log_set_aside
+from swipewatch.session import allow_repeated_json_keys
 from swipewatch.sources.folders import Folder, cached
-from swipewatch.sources.tables import AppendTable, SnapshotTable
+from swipewatch.sources.replay import Replay
+from swipewatch.sources.tables import END_OF_TIME, AppendTable, RecentTable
 
 logger = logging.getLogger(__name__)
 
@@ -44,11 +49,21 @@ class StreamJob(ABC):
         interval = self.default_interval if every is None else every
         return self._writer(streams).trigger(processingTime=f"{interval.total_seconds():f} seconds").start()
 
-    def catch_up(self, *streams: DataFrame) -> Self:
-        """Process all input that is there now, and wait for that."""
-        query = self._writer(streams).trigger(availableNow=True).start()
+    def catch_up(self, *sources: DataFrame | Replay) -> Self:
+        """Process all input that is there now, or all parts of replays one after the other, and wait for that."""
+        streams = tuple(source.stream if isinstance(source, Replay) else source for source in sources)
+        feeds = {source.deliveries for source in sources if isinstance(source, Replay)}
+        writer = self._writer(streams)
+        query = (writer if feeds else writer.trigger(availableNow=True)).start()
         try:
-            query.awaitTermination()
+            if feeds:
+                drain(query)
+            else:
+                query.awaitTermination()
+            while any(feed.parts for feed in feeds):
+                for feed in feeds:
+                    feed.deliver_next()
+                drain(query)
         finally:
             query.stop()
         return self
@@ -59,41 +74,58 @@ class StreamJob(ABC):
             logger.info("%s: batch %d has %d rows", type(self).__name__, batch_id, batch.count())
             self.handle(batch, batch_id)
 
+    def side_by_side(self, *steps: Callable[[], None]) -> None:
+        """Run independent steps of a batch at the same time. Stopping the query cancels their Spark jobs too."""
+        with ThreadPoolExecutor(len(steps)) as pool:
+            running = [pool.submit(inheritable_thread_target(self.folder.spark)(step)) for step in steps]
+        for step in running:
+            step.result()
+
     def _writer(self, streams: tuple[DataFrame, ...]) -> DataStreamWriter:
+        allow_repeated_json_keys(self.folder.spark)
         writer = self.prepare(*streams).writeStream.outputMode(self.output_mode)
         return writer.option("checkpointLocation", self.checkpoint.path).foreachBatch(self.run_batch)
 
 
 class WaitingJob(StreamJob):
-    """A job that holds rows back in a table until the stream has moved far enough past them.
+    """A job that holds rows back in a table until the stream has moved far enough past their ``time``.
 
-    A batch writes the version ``2 * batch_id``, which leaves the odd number after it for ``finish``.
+    A waiting row is written once, and read only by the batches that release rows of its span of time. A batch writes
+    the version ``2 * batch_id``, which leaves the odd number after it for ``finish``.
     """
 
-    def __init__(self, folder: Folder, waiting_schema: str):
+    def __init__(self, folder: Folder, waiting_schema: str, time: str):
         super().__init__(folder)
-        self.waiting = SnapshotTable(folder / "waiting", waiting_schema)
+        self.waiting = RecentTable(folder / "waiting", waiting_schema, time)
 
     @abstractmethod
     def release(self, due: DataFrame, version: int) -> None:
         """Process rows whose wait is over."""
 
-    def hold(self, arrivals: DataFrame, is_due: Column, batch_id: int) -> None:
-        """Add a batch's rows to the waiting ones and release all that are due."""
-        version = 2 * batch_id
-        pool = self.waiting.read(before=version).unionByName(arrivals.select(*self.waiting.schema.names))
-        self.release(pool.where(is_due), version)
-        self.waiting.publish(version, pool.where(~is_due.eqNullSafe(True)).hint("rebalance"))
+    def hold(self, arrivals: DataFrame, due_before: int | None, batch_id: int) -> None:
+        """Release all rows whose time, in microseconds, is before ``due_before``. The batch's other rows wait."""
+        self._advance(arrivals.select(*self.waiting.schema.names), due_before, 2 * batch_id)
 
     def finish(self) -> Self:
         """Release all waiting rows. Call this after ``catch_up``, once the input has ended for good."""
         versions = self.waiting.versions()
         if versions and versions[-1] % 2 == 0:
-            rest = self.waiting.read_version(versions[-1])
-            self.release(rest, versions[-1] + 1)
-            self.waiting.publish(versions[-1] + 1, rest.limit(0))
+            self._advance(self.waiting.read().limit(0), END_OF_TIME, versions[-1] + 1)
         return self
 
+    def _advance(self, arrivals: DataFrame, due_before: int | None, version: int) -> None:
+        horizon = self.waiting.horizon(due_before, before=version)
+        is_due = self.waiting.time < horizon
+        self.release(self.waiting.read(before=version, stop=horizon).unionByName(arrivals.where(is_due)), version)
+        self.waiting.append(version, arrivals.where(~is_due), horizon)
+
+
+def drain(query: StreamingQuery) -> None:
+    """Wait until a running query has processed all input that is there now."""
+    # The first wait can end with a look at the source that began before the newest input arrived.
+    query.processAllAvailable()
+    query.processAllAvailable()
+
 
 def set_aside(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
     """Keep and log the rows of a batch that a job does not process."""
@@ -102,10 +134,10 @@ def set_aside(table: AppendTable, rows: DataFrame, batch_id: int) -> None:
         log_set_aside(count, table.folder)
 
 
-def arrived_until(batch: DataFrame, disorder: timedelta) -> Column:
-    """The ``received_at``, in microseconds, before which no more rows will come; null for an empty batch.
+def arrived_until(batch: DataFrame, margin: timedelta) -> int | None:
+    """The batch's last ``received_at`` less ``margin``, in microseconds; None for an empty batch.
 
-    ``disorder`` is the most that this time runs backwards from batch to batch, as between partitions of a topic.
+    The margin must cover how far that time runs backwards from batch to batch, as between partitions of a topic.
     """
     (newest,) = batch.agg(F.unix_micros(F.max("received_at"))).first()
-    return F.lit(newest).cast("bigint") - micros(disorder)
+    return None if newest is None else newest - micros(margin)

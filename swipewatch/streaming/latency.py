@@ -16,49 +16,41 @@ from swipewatch.streaming.tracking_job import MemoryHome
 
 _BATCH = (
     "batch_id bigint, started_at timestamp, finished_at timestamp, message_count bigint, rejected_count bigint, "
-    "backlog_count bigint"
+    "processed_count bigint, backlog_count bigint"
 )
-_TRACE = "batch_id bigint, alarm_id bigint, alarm_type string, arrived_at timestamp"
+_TRACE = "batch_id bigint, tx_id bigint, alarm_type string, arrived_at timestamp"
 
 
 class MeasuredDetector(LiveDetector):
     """A live detector that keeps a journal of its batches, and notes when each alarm's transaction arrived.
 
     Args:
-        read_input: Gives all messages of the input topic, for counting those that still wait after a batch.
+        count_input: Says how many messages the source has been given so far, such as the sum of its end offsets.
         replayed_at: When old messages were handed to the job. Their delay counts from then.
     """
 
     def __init__(
         self,
         folder: Folder,
-        read_input: Callable[[], DataFrame],
+        count_input: Callable[[], int],
         detector: Detector = Detector(),
-        home: MemoryHome = MemoryHome.STATE_STORE,
+        home: MemoryHome = MemoryHome.TABLE,
         replayed_at: datetime | None = None,
     ):
         super().__init__(folder, detector, home=home)
         self.batches = AppendTable(folder / "batches", _BATCH)
         self.traces = AppendTable(folder / "traces", _TRACE)
-        self._read_input = read_input
+        self._count_input = count_input
         self._replayed_at = replayed_at
         self._started_at: datetime | None = None
 
     def narrow(self, transactions: DataFrame) -> DataFrame:
         return self.detector.narrow(transactions, keep=["received_at"])
 
-    def derive(self, tracked: DataFrame) -> DataFrame:
-        """Keep all transactions in the batch, so that they can be counted."""
-        return tracked
-
-    def write(self, derived: DataFrame, batch_id: int) -> None:
-        super().write(super().derive(derived), batch_id)
-        alarms = raise_alarms(derived, self.detector.rules(), keep=["received_at"])
-        trace = {
-            "batch_id": F.lit(batch_id),
-            "alarm_id": F.col("tx_id"),
-            "arrived_at": F.greatest("received_at", F.lit(self._replayed_at)),
-        }
+    def write(self, tracked: DataFrame, batch_id: int) -> None:
+        super().write(tracked, batch_id)
+        alarms = raise_alarms(tracked, self.alarms.rules, keep=["received_at"])
+        trace = {"batch_id": F.lit(batch_id), "arrived_at": F.greatest("received_at", F.lit(self._replayed_at))}
         self.traces.append(batch_id, alarms.withColumns(trace))
 
     def run_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -68,21 +60,21 @@ class MeasuredDetector(LiveDetector):
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         super().handle(batch, batch_id)
         finished_at = datetime.now(UTC)
-        (last_id,) = batch.agg(F.max(F.coalesce("tx_id", "reject.message_id"))).first()
-        backlog = self._read_input().where(F.col("message_id") > F.lit(last_id)).count()
+        processed = F.count("*") + (self.batches.read_version(batch_id - 1).first().processed_count if batch_id else 0)
         entry = batch.agg(
             F.lit(batch_id).alias("batch_id"),
             F.lit(self._started_at).alias("started_at"),
             F.lit(finished_at).alias("finished_at"),
             F.count("*").alias("message_count"),
-            F.count("reject").alias("rejected_count"),
-            F.lit(backlog).alias("backlog_count"),
+            F.count("reason").alias("rejected_count"),
+            processed.alias("processed_count"),
+            (self._count_input() - processed).alias("backlog_count"),
         )
         self.batches.append(batch_id, entry)
 
     def latency_report(self, history: DataFrame) -> DataFrame:
         """One row per batch. Delays are in seconds, from a transaction's arrival to its alarm's ``stored_at``."""
-        traced = self.traces.read().join(history, ["alarm_id", "alarm_type"], "left")
+        traced = self.traces.read().join(history, ["tx_id", "alarm_type"], "left")
         delay = seconds_between("arrived_at", "stored_at")
         percentiles = F.percentile_approx(delay, [0.5, 0.99])
         delays = traced.groupBy("batch_id").agg(

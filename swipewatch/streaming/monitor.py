@@ -14,13 +14,19 @@ from swipewatch.schemas import ALARM_TOPIC, TRANSACTION_TOPIC
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import SnapshotTable, UpsertTable
 from swipewatch.sources.text_tables import write_text_table
+from swipewatch.sources.topics import with_topic_columns
 from swipewatch.streaming.job import StreamJob
 from swipewatch.streaming.totals import TypeCountTable
 
-_LATEST_ALARM = "message_id bigint, alarm_type string, row_no bigint, card_id string, ts timestamp, payload string"
+# Kafka's ids give the order of arrival only within a partition. Other sources have no ``broker_time`` and need none.
+_ARRIVAL = ("broker_time", "message_id")
+_LATEST_ALARM = (
+    "message_id bigint, alarm_type string, row_no bigint, card_id string, ts timestamp, payload string, "
+    "broker_time timestamp"
+)
 _LATEST_TRANSACTION = (
     "message_id bigint, row_no bigint, card_id string, user_id string, lat double, lon double, amount double, "
-    "card_limit double, timestamp_text string, is_anomaly boolean, anomaly_type string"
+    "card_limit double, timestamp_text string, is_anomaly boolean, anomaly_type string, broker_time timestamp"
 )
 _FIGURES = (
     "alarm_count bigint, money_at_risk double, max_abs_z double, transaction_count bigint, unique_cards bigint, "
@@ -37,12 +43,12 @@ class LatestAlarms(StreamJob):
         self._per_type = per_type
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return readable_alarms(messages).drop("details")
+        return readable_alarms(with_topic_columns(messages)).drop("details")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         shown = self.feed.read(before=batch_id).drop("row_no")
         candidates = shown.unionByName(batch.select(*shown.columns))
-        self.feed.publish(batch_id, listings.latest_per_type(candidates, "message_id", self._per_type))
+        self.feed.publish(batch_id, listings.latest_per_type(candidates, *_ARRIVAL, limit=self._per_type))
 
 
 class LatestTransactions(StreamJob):
@@ -54,12 +60,12 @@ class LatestTransactions(StreamJob):
         self._limit = limit
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_as_sent(messages).where("is_readable").drop("payload")
+        return decode_as_sent(with_topic_columns(messages)).where("is_readable").drop("payload")
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         shown = self.feed.read(before=batch_id).drop("row_no")
         candidates = shown.unionByName(batch.select(*shown.columns))
-        self.feed.publish(batch_id, listings.latest_rows(candidates, "message_id", self._limit))
+        self.feed.publish(batch_id, listings.latest_rows(candidates, *_ARRIVAL, limit=self._limit))
         write_text_table(listings.text_cells(self.feed.read_version(batch_id)), self.folder / "text", batch_id)
 
 
@@ -76,23 +82,18 @@ class LiveMonitor(StreamJob):
         self._seen_cards = UpsertTable(folder / "seen_cards", "card struct<card_id:string>, since bigint", ["card"])
 
     def prepare(self, transaction_messages: DataFrame, alarm_messages: DataFrame) -> DataFrame:
-        return joint_feed(decode_as_sent(transaction_messages).drop("payload"), decode_alarms(alarm_messages))
+        transactions = decode_as_sent(transaction_messages).drop("payload")
+        return with_topic_columns(joint_feed(transactions, decode_alarms(alarm_messages)))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         readable = batch.where("is_readable")
         alarms, transactions = on_topic(readable, ALARM_TOPIC), on_topic(readable, TRANSACTION_TOPIC)
-        self.type_counts.add(batch_id, alarms.select(type_or_unknown()))
-        self.latest_alarms.handle(alarms, batch_id)
-        self.latest_transactions.handle(transactions, batch_id)
-        parts = self.figures.read(before=batch_id)
-        for part in (
-            alarms.agg(alarm_count(), money_at_risk(), max_abs_z()),
-            transactions.agg(*additive_figures()),
-            self._new_cards(transactions, batch_id).select(F.lit(1).alias("unique_cards")),
-            batch.where(~F.col("is_readable")).select(F.lit(1).alias("skipped_count")),
-        ):
-            parts = parts.unionByName(part, allowMissingColumns=True)
-        self.figures.publish(batch_id, _combined(parts))
+        self.side_by_side(
+            lambda: self._add_figures(alarms, transactions, batch.where(~F.col("is_readable")), batch_id),
+            lambda: self.type_counts.add(batch_id, alarms.select(type_or_unknown())),
+            lambda: self.latest_alarms.handle(alarms, batch_id),
+            lambda: self.latest_transactions.handle(transactions, batch_id),
+        )
 
     def current(self) -> DataFrame:
         """One row with the latest figures, all 0 before the first batch."""
@@ -102,6 +103,17 @@ class LiveMonitor(StreamJob):
         """The latest figures together with the texts that show the money at risk, largest z-score and mean amount."""
         return with_display_texts(self.current()).withColumn("mean_text", money_text(F.col("mean_amount")))
 
+    def _add_figures(self, alarms: DataFrame, transactions: DataFrame, skipped: DataFrame, batch_id: int) -> None:
+        parts = self.figures.read(before=batch_id)
+        for part in (
+            alarms.agg(alarm_count(), money_at_risk(), max_abs_z()),
+            transactions.agg(*additive_figures()),
+            self._new_cards(transactions, batch_id).select(F.lit(1).alias("unique_cards")),
+            skipped.select(F.lit(1).alias("skipped_count")),
+        ):
+            parts = parts.unionByName(part, allowMissingColumns=True)
+        self.figures.publish(batch_id, _combined(parts))
+
     def _new_cards(self, transactions: DataFrame, batch_id: int) -> DataFrame:
         """Record and return the cards that no earlier batch had."""
         cards = transactions.select(F.struct("card_id").alias("card")).distinct()

@@ -5,104 +5,77 @@ Spark allows one such operator per query, so all trackers share one state row.
 
 import json
 from collections.abc import Iterable, Iterator, Mapping
-from datetime import timedelta
-from itertools import pairwise
+from itertools import islice
 from operator import itemgetter
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from pyspark.sql.types import StructType
 
-from swipewatch.functions.numbers import clamp
-from swipewatch.functions.times import micros
 from swipewatch.operators.trackers import Tracker, TrackerSet
 from swipewatch.operators.tracking import MEMORY
-from swipewatch.settings import IdleExpiry
+from swipewatch.settings import SLICE_ROWS, slice_rows
 
-# The watermark column, in microseconds, must lie after Spark's first watermark and within what pandas can hold.
-_EARLIEST_CLOCK, _LATEST_CLOCK = 1000, 9 * 10**15
+
+def max_rows_per_card(spark: SparkSession) -> int:
+    """The most rows of one card in one batch, since a single task holds them all."""
+    return 10 * slice_rows(spark)
 
 
 def track_stream(
-    transactions: DataFrame,
-    trackers: Mapping[str, Tracker],
-    seeds: DataFrame | None = None,
-    expiry: IdleExpiry | None = None,
+    transactions: DataFrame, trackers: Mapping[str, Tracker], seeds: DataFrame | None, skip: Column
 ) -> DataFrame:
     """Add one struct column per tracker, like ``Sequences.track``. Within a batch, rows are taken by ``tx_id``.
 
-    ``seeds`` is a stream of the rows of a memory table to start from; it must arrive whole in the first batch.
+    ``seeds`` is a stream of the rows of a memory table to start from; it must arrive whole in the first batch. Rows
+    to ``skip`` pass through untracked, which saves reading the stream a second time for them.
     """
-    tracker_set = TrackerSet(trackers)
+    tracker_set, most = TrackerSet(trackers), max_rows_per_card(transactions.sparkSession)
     timestamps = [name for name, kind in transactions.dtypes if kind == "timestamp"]
     plain = transactions.withColumns({name: F.unix_micros(name) for name in timestamps})
     passed = plain.columns
     output_type = StructType([*plain.schema.toNullable(), *tracker_set.output_fields])
     output_names = pd.Index(output_type.names)
-    state_type = StructType().add(MEMORY, tracker_set.memory_type).add("last_seen", "long")
 
-    def update(_: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        if state.hasTimedOut:
-            state.remove()
-            return
-        memory, last_seen = state.get if state.exists else (tracker_set.empty, None)
-        entries = json.loads("[" + ",".join(text for frame in frames for text in frame["entry"].values) + "]")
-        for entry in entries:
-            if MEMORY in entry:
-                memory, last_seen = tracker_set.parse_memory(entry[MEMORY]), entry.get("last_seen")
+    def update(key: tuple, frames: Iterable[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        texts = list(islice((text for frame in frames for text in frame["entry"].values), most + 1))
+        if len(texts) > most:
+            raise ValueError(f"A card has over {most} rows in one batch; use the memory table or raise {SLICE_ROWS}")
+        entries = json.loads(f"[{','.join(texts)}]")
         rows = sorted((entry["row"] for entry in entries if "row" in entry), key=itemgetter("tx_id"))
         columns = {name: [row.get(name) for row in rows] for name in passed}
-
-        resets = []
-        if expiry and rows:
-            resets = _idle_gaps(last_seen, columns["received_at"], expiry)
-            last_seen = columns["received_at"][-1]
-        reports = tracker_set.new_reports()
-        for run_no, (start, stop) in enumerate(pairwise([0, *resets, len(rows)])):
-            memory = tracker_set.empty if run_no else memory
-            if start < stop:
-                memory = tracker_set.scan(memory, columns, slice(start, stop), reports)
-
-        state.update((memory, last_seen))
-        if expiry and last_seen is not None:
-            due_millis = (max(last_seen, _EARLIEST_CLOCK) + micros(expiry.after)) // 1000 + 1
-            state.setTimeoutTimestamp(max(due_millis, state.getCurrentWatermarkMs() + 1))
+        signals = [[None] * len(rows)] * len(tracker_set.output_fields)
+        is_skipped, _ = key
+        if not is_skipped:
+            (memory,) = state.get if state.exists else (tracker_set.empty,)
+            memory = next((tracker_set.parse_memory(entry[MEMORY]) for entry in entries if MEMORY in entry), memory)
+            reports = tracker_set.new_reports()
+            state.update((tracker_set.scan(memory, columns, slice(0, len(rows)), reports) if rows else memory,))
+            signals = tracker_set.output_columns(reports)
         if rows:
             # One block of objects is several times quicker to build and to concatenate than a block per column.
-            cells = np.array([*columns.values(), *tracker_set.output_columns(reports)], dtype=object)
+            cells = np.array([*columns.values(), *signals], dtype=object)
             yield pd.DataFrame(cells.T, columns=output_names, dtype=object, copy=False)
 
-    timeout = GroupStateTimeout.EventTimeTimeout if expiry else GroupStateTimeout.NoTimeout
-    cards = _entries(plain, seeds, expiry).groupBy("card_id")
-    tracked = cards.applyInPandasWithState(update, output_type, state_type, "append", timeout)
+    state_type = StructType().add(MEMORY, tracker_set.memory_type)
+    groups = _entries(plain, seeds, skip).groupBy("is_skipped", "group")
+    tracked = groups.applyInPandasWithState(update, output_type, state_type, "append", GroupStateTimeout.NoTimeout)
     restored = tracked.withColumns({name: F.timestamp_micros(name) for name in timestamps})
     return restored.select(*passed, *tracker_set.output_structs())
 
 
-def _entries(rows: DataFrame, seeds: DataFrame | None, expiry: IdleExpiry | None) -> DataFrame:
-    """Rows and seeds, each as one JSON ``entry``.
+def _entries(rows: DataFrame, seeds: DataFrame | None, skip: Column) -> DataFrame:
+    """Rows and seeds, each as one JSON ``entry`` in the ``group`` of its card. A skipped row is a group by itself.
 
     Spark converts every column to pandas separately for every card, which would cost more than all the rules. It
     would also turn whole numbers beside a null into floats.
     """
-    packed = rows.withColumn("entry", F.to_json(F.struct(F.struct(*rows.columns).alias("row"))))
-    entries = packed.select("card_id", "entry")
-    if expiry:
-        clock = F.timestamp_micros(clamp(F.col("received_at"), _EARLIEST_CLOCK, _LATEST_CLOCK)).alias("clock")
-        delay = expiry.disorder + timedelta(seconds=1)
-        entries = packed.select("card_id", "entry", clock).withWatermark("clock", f"{micros(delay)} microseconds")
-    if seeds is None:
-        return entries
-    memory = F.to_json(MEMORY).alias(MEMORY)
-    seed = F.struct(memory, F.unix_micros("last_seen").alias("last_seen")) if expiry else F.struct(memory)
-    seed_entries = seeds.select("card_id", F.to_json(seed).alias("entry"))
-    return entries.unionByName(seed_entries, allowMissingColumns=True)
-
-
-def _idle_gaps(last_seen: int | None, arrivals: list[int], expiry: IdleExpiry) -> list[int]:
-    """The rows before which the card had been idle for too long."""
-    steps = pairwise([arrivals[0] if last_seen is None else last_seen, *arrivals])
-    return [row for row, (before, now) in enumerate(steps) if now - before > micros(expiry.after)]
+    group = F.when(skip, F.col("tx_id").cast("string")).otherwise(F.col("card_id"))
+    entries = rows.select(skip, group, F.to_json(F.struct(F.struct(*rows.columns).alias("row"))))
+    if seeds is not None:
+        seed = F.to_json(F.struct(F.to_json(MEMORY).alias(MEMORY)))
+        entries = entries.union(seeds.select(F.lit(False), "card_id", seed))
+    return entries.toDF("is_skipped", "group", "entry")

@@ -14,14 +14,18 @@ from swipewatch.reports.listings import RECENT_ALARMS, newest_first
 from swipewatch.schemas import REJECTED_MESSAGE, STORED_ALARM
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import AppendTable, SnapshotTable
+from swipewatch.sources.topics import with_topic_columns
 from swipewatch.streaming.job import StreamJob, set_aside
 from swipewatch.streaming.totals import TypeCountTable
 
-_HISTORY = f"{STORED_ALARM}, document string, stored_at timestamp, alarm_date date"
+_HISTORY = f"{STORED_ALARM}, tx_id bigint, document string, stored_at timestamp, alarm_date date"
 
 
 class AlarmStore(StreamJob):
-    """Appends every readable alarm message, once, to a history by date. ``document`` keeps its whole text."""
+    """Appends every readable alarm message, once, to a history by date.
+
+    ``alarm_id`` is the message's id, ``document`` its whole text, and ``tx_id`` its transaction if the topic tells.
+    """
 
     def __init__(self, folder: Folder):
         super().__init__(folder)
@@ -29,7 +33,8 @@ class AlarmStore(StreamJob):
         self.skipped = AppendTable(folder / "skipped", REJECTED_MESSAGE)
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        return decode_alarms(messages).withColumn("alarm_id", F.col("message_id"))
+        ids = {"alarm_id": F.col("message_id"), "tx_id": F.col("origin_id")}
+        return decode_alarms(with_topic_columns(messages)).withColumns(ids)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         set_aside(self.skipped, unreadable(batch), batch_id)

@@ -1,49 +1,97 @@
-"""The whole system as one chain: detection, storage of its alarms, and a report on the history."""
+"""The whole system as one chain: detection, storage of its alarms, monitoring, and a report on the history."""
 
+from collections.abc import Sequence
+from contextlib import ExitStack
 from datetime import timedelta
 from typing import Self
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from swipewatch.messages.transactions import check_messages
+from swipewatch.operators.ranking import numbered
 from swipewatch.reports.alarm_metrics import summary_by_type
+from swipewatch.schemas import STORED_ALARM
 from swipewatch.sources.folders import Folder
-from swipewatch.sources.tables import save_result
+from swipewatch.sources.replay import Replay
+from swipewatch.sources.tables import empty_frame, save_result
+from swipewatch.sources.topics import Topic
 from swipewatch.streaming.detection import LiveDetector
-from swipewatch.streaming.store import AlarmStore
+from swipewatch.streaming.job import StreamJob, drain
+from swipewatch.streaming.monitor import LiveMonitor
+from swipewatch.streaming.store import AlarmStore, HistoryView
+
+Follower = tuple[StreamJob, Sequence[DataFrame]]
 
 
 class FraudSystem:
     """A detector and a store that meet only in the alarm topic, so that either can be restarted without the other."""
 
-    def __init__(self, folder: Folder, detection: LiveDetector | None = None):
+    def __init__(self, folder: Folder, detection: LiveDetector | None = None, store: AlarmStore | None = None):
         self.folder = folder
         self.detection = detection or LiveDetector(folder / "detection")
-        self.store = AlarmStore(folder / "store")
+        self.store = store or AlarmStore(folder / "store")
+        self.followers: list[Follower] = [(self.store, [self.detection.alarms.topic.stream("earliest", distinct=True)])]
 
     def start(self, messages: DataFrame, every: timedelta | None = None) -> list[StreamingQuery]:
-        """Start both stages on a stream of raw transaction messages."""
-        storing = self.store.start(self.detection.alarms.topic.stream("earliest"), every=every)
-        try:
-            return [self.detection.start(check_messages(messages), every=every), storing]
-        except Exception:
-            storing.stop()
-            raise
-
-    def catch_up(self, messages: DataFrame) -> Self:
-        """Run the stages side by side until the alarms of all messages that are there now are stored."""
-        alarm_messages = self.detection.alarms.topic.stream("earliest")
-        storing = self.store.start(alarm_messages)
-        try:
-            self.detection.catch_up(check_messages(messages))
-            storing.processAllAvailable()
-        finally:
-            storing.stop()
-        # The store may have last looked at the topic just before the final alarms appeared.
-        self.store.catch_up(alarm_messages)
+        """Start all stages on a stream of raw transaction messages."""
+        with ExitStack() as started:
+            following = self._start_followers(started, every)
+            detecting = self.detection.start(check_messages(messages), every=every)
+            started.pop_all()
+        return [detecting, *following]
+
+    def catch_up(self, messages: DataFrame | Replay) -> Self:
+        """Run the stages side by side until all of them are done with the messages that are there now."""
+        with ExitStack() as started:
+            following = self._start_followers(started, every=timedelta(0))
+            self.detection.catch_up(messages.transform(check_messages))
+            for query in following:
+                drain(query)
         return self
 
     def report(self) -> DataFrame:
-        """Publish and return the figures per alarm type of the history so far."""
+        """Publish and return the figures per alarm type of all that the store has appended."""
         return save_result(summary_by_type(self.store.history.read()), self.folder / "report")
+
+    def _start_followers(self, started: ExitStack, every: timedelta | None) -> list[StreamingQuery]:
+        queries = []
+        for job, streams in self.followers:
+            queries.append(job.start(*streams, every=every))
+            started.callback(queries[-1].stop)
+        return queries
+
+
+class MonitoredSystem(FraudSystem):
+    """Also keeps the view of the history current, and monitors what both topics carry after the first start."""
+
+    store: HistoryView
+
+    def __init__(
+        self,
+        folder: Folder,
+        transaction_topic: Topic,
+        detection: LiveDetector | None = None,
+        history: DataFrame | None = None,
+    ):
+        existing = empty_frame(folder.spark, STORED_ALARM) if history is None else history
+        super().__init__(folder, detection, HistoryView(folder / "store", existing))
+        self.monitor = LiveMonitor(folder / "monitor")
+        transactions = transaction_topic.stream("latest", self.monitor.folder / "start_of_transactions")
+        alarms = self.detection.alarms.topic.stream("latest", self.monitor.folder / "start_of_alarms", distinct=True)
+        self.followers.append((self.monitor, [transactions, alarms]))
+
+    def dashboard(self) -> DataFrame:
+        """Per alarm type, its count in the history and in the monitor's session, beside the session's figures.
+
+        ``view_from_ts`` says how far back the list of newest alarms reaches. Only small published tables are read.
+        """
+        stored = self.store.counts.read().toDF("alarm_type", "history_count")
+        seen = self.monitor.type_counts.read().toDF("alarm_type", "session_count")
+        types = numbered(stored.join(seen, "alarm_type", "left").fillna(0, "session_count"), [F.col("alarm_type")])
+        shown = F.struct("money_at_risk", "max_abs_z", "transaction_count", "unique_cards")
+        figures = self.monitor.current().select(shown)
+        shared = {"figures": figures.scalar(), "view_from_ts": self.store.newest.read().agg(F.min("ts")).scalar()}
+        columns = ["row_no", "alarm_type", "history_count", "session_count", "figures.*", "view_from_ts"]
+        return types.withColumns(shared).select(*columns)

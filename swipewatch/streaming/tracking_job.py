@@ -1,7 +1,7 @@
 """Streaming jobs that keep a memory for each card."""
 
 from abc import abstractmethod
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from enum import StrEnum
 from typing import Self
 
@@ -9,38 +9,34 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from swipewatch.detection.memory_table import ExpiringMemoryTable, MemoryTable
+from swipewatch.messages.transactions import accepted, rejected
 from swipewatch.operators.trackers import Tracker
 from swipewatch.schemas import REJECTED_MESSAGE
-from swipewatch.settings import IdleExpiry, batch_rows, slice_rows
+from swipewatch.settings import IdleExpiry, batch_rows
 from swipewatch.sources.folders import Folder
 from swipewatch.sources.tables import AppendTable, version_folder
 from swipewatch.streaming.job import StreamJob, set_aside
-from swipewatch.streaming.state_store import track_stream
+from swipewatch.streaming.state_store import max_rows_per_card, track_stream
 
 
 class MemoryHome(StrEnum):
     """Where a job keeps the cards' memory. Both give the same results; a job stays with the one that it began with.
 
-    ``STATE_STORE`` has the shorter batches, which suits live traffic. A card's rows of one batch pass through one task.
-    ``TABLE`` takes some seconds more per batch but far less per card, and spreads a hot card over many tasks even
-    within a batch. That suits a backlog, and traffic of which one card has more than a task can follow.
+    ``TABLE`` is the default. It takes batches of any size and spreads a hot card over many tasks within each.
+    ``STATE_STORE`` has shorter batches, for light traffic that needs quick alarms. There a card's rows of one batch
+    pass through one task, so it refuses a batch with too many of them, and it cannot forget idle cards.
     """
 
-    STATE_STORE = "state-store"
     TABLE = "table"
+    STATE_STORE = "state-store"
 
     def max_batch_rows(self, spark: SparkSession) -> int:
-        """How large a batch may be. For the state store, no larger than what one task could take alone."""
-        return batch_rows(spark) if self is MemoryHome.TABLE else min(batch_rows(spark), 10 * slice_rows(spark))
-
-    @classmethod
-    def for_replay_of(cls, rows: DataFrame) -> "MemoryHome":
-        """The table for a backlog, that is, for more rows than the state store takes in one batch."""
-        return cls.TABLE if rows.count() > cls.STATE_STORE.max_batch_rows(rows.sparkSession) else cls.STATE_STORE
+        """The size of batch to ask a source for."""
+        return batch_rows(spark) if self is MemoryHome.TABLE else min(batch_rows(spark), max_rows_per_card(spark))
 
 
 class TrackingJob(StreamJob):
-    """Runs trackers over live transactions in arrival order. Late ones are taken as they come.
+    """Runs trackers over live transactions in arrival order. Late ones are taken as they come, and none is dropped.
 
     The input is a stream of transactions, or of ``check_messages``, whose rejects go to ``quarantine``.
     Memory lasts for ever unless ``expiry`` is set.
@@ -50,9 +46,11 @@ class TrackingJob(StreamJob):
         self,
         folder: Folder,
         trackers: Mapping[str, Tracker],
-        home: MemoryHome = MemoryHome.STATE_STORE,
+        home: MemoryHome = MemoryHome.TABLE,
         expiry: IdleExpiry | None = None,
     ):
+        if expiry and home is MemoryHome.STATE_STORE:
+            raise ValueError("Idle cards expire only in the table: the state store's watermark would drop late rows")
         super().__init__(folder)
         self.quarantine = AppendTable(folder / "quarantine", REJECTED_MESSAGE)
         # Version 0 is the memory to begin with, and version n that after n batches.
@@ -65,48 +63,53 @@ class TrackingJob(StreamJob):
     def narrow(self, transactions: DataFrame) -> DataFrame:
         """The columns that the job needs."""
 
-    def derive(self, tracked: DataFrame) -> DataFrame:
-        """What follows, row by row, from transactions with the trackers' signals."""
-        return tracked
-
     @abstractmethod
-    def write(self, derived: DataFrame, batch_id: int) -> None:
-        """Write one batch of what ``derive`` gives."""
+    def write(self, tracked: DataFrame, batch_id: int) -> None:
+        """Write what follows from one batch of transactions with the trackers' signals."""
 
     def warm_up(self, past_transactions: DataFrame) -> Self:
-        """Begin with the memory that earlier transactions leave. A job that was warmed up before skips this."""
-        if not self.memory.has(0):
-            if self.checkpoint.exists():
-                raise RuntimeError(f"The job in {self.folder.path} has run already; warm up a new one instead")
-            self.memory.learn(self._needed(past_transactions), 0)
-        return self
+        """Begin with the memory that earlier transactions leave. A job that has its first memory skips this."""
+        return self._begin_with(lambda: self.memory.learn(self._needed(past_transactions), 0))
+
+    def work_off(self, backlog: DataFrame) -> Self:
+        """Like ``warm_up``, but also write the results: a table of input becomes one batch before the first."""
+        return self._begin_with(lambda: self._track_in_table(self._checked(backlog), -1))
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        """The rows to go on with, and between them the rejected messages, each with its ``reject`` struct."""
         self._claim_home()
-        has_rejects = "reason" in stream.columns
-        reject = F.lit(None).cast(self.quarantine.schema)
-        if has_rejects:
-            described = F.struct(F.col("tx_id").alias("message_id"), "reason", "payload")
-            reject = F.when(F.col("reason").isNotNull(), described)
-        marked = stream.withColumn("reject", reject).drop("reason", "payload")
+        rows = self._checked(stream)
         if self._home is MemoryHome.TABLE:
-            return marked
-        transactions = self._needed(marked.where(F.col("reject").isNull()).drop("reject"))
-        derived = self.derive(track_stream(transactions, self.memory.trackers, self._seeds(), self._expiry))
-        if not has_rejects:
-            return derived.withColumn("reject", reject)
-        return derived.unionByName(marked.select("reject").dropna(), allowMissingColumns=True)
+            return rows
+        return track_stream(rows, self.memory.trackers, self._seeds(), skip=F.col("reason").isNotNull())
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
-        is_rejected = F.col("reject").isNotNull()
-        rows = batch.where(~is_rejected).drop("reject")
-        if self._home is MemoryHome.STATE_STORE:
-            self.write(rows, batch_id)
+        if self._home is MemoryHome.TABLE:
+            self._track_in_table(batch, batch_id)
         else:
-            with self.memory.tracking(self._needed(rows), batch_id + 1) as tracked:
-                self.write(self.derive(tracked), batch_id)
-        set_aside(self.quarantine, batch.where(is_rejected).select("reject.*"), batch_id)
+            self.write(accepted(batch), batch_id)
+            set_aside(self.quarantine, rejected(batch), batch_id)
+
+    def _track_in_table(self, checked: DataFrame, batch_id: int) -> None:
+        with self.memory.tracking(accepted(checked), batch_id + 1) as tracked:
+            self.side_by_side(
+                lambda: self.write(tracked, batch_id), lambda: set_aside(self.quarantine, rejected(checked), batch_id)
+            )
+
+    def _begin_with(self, make_first_memory: Callable[[], None]) -> Self:
+        # The first version of the memory is retired in time, so a mark of its own says that there was one.
+        mark = self.folder / "warmed_up"
+        if not mark.exists():
+            if self.checkpoint.exists():
+                raise RuntimeError(f"The job in {self.folder.path} has run already; warm up a new one instead")
+            make_first_memory()
+            mark.create()
+        return self
+
+    def _checked(self, rows: DataFrame) -> DataFrame:
+        """The needed columns, and the ``reason`` and ``payload`` that only rejected messages have."""
+        if "reason" not in rows.columns:
+            rows = rows.withColumns(dict.fromkeys(["reason", "payload"], F.lit(None).cast("string")))
+        return rows.select(*self._needed(rows.drop("reason", "payload")).columns, "reason", "payload")
 
     def _needed(self, transactions: DataFrame) -> DataFrame:
         names = self.narrow(transactions).columns + (["received_at"] if self._expiry else [])
@@ -116,7 +119,7 @@ class TrackingJob(StreamJob):
         """The memory to begin with, as a file stream. Its checkpoint sees to it that it is read only once."""
         if not self.memory.has(0):
             return None
-        reader = self.folder.spark.readStream.schema(self.memory.schema)
+        reader = self.folder.spark.readStream.schema(self.memory.schema).option("recursiveFileLookup", True)
         return reader.parquet(version_folder(self.memory.folder, 0).path)
 
     def _claim_home(self) -> None:

@@ -12,6 +12,7 @@ from swipewatch.settings import Thresholds
 from swipewatch.sources.datasets import read_transactions
 from swipewatch.sources.tables import current_version
 from swipewatch.sources.text_tables import read_text_table
+from swipewatch.sources.topics import FolderTopic
 from swipewatch.streaming.monitor import LiveMonitor
 from tests import brute_force
 from tests.support import records, table_records
@@ -41,12 +42,16 @@ def test_the_live_commands_work_together_through_topics(spark, folder, tiny_dir)
     run("store", "--once", alarms=raised, folder=folder / "store")
     run("monitor", "--once", transactions=sent, alarms=raised, folder=folder / "monitor")
     run("report", history=history, folder=folder / "report")
+    run("rollup", history=history, folder=folder / "rollup")
     transactions = records(read_transactions(spark, tiny_dir))
     expected = brute_force.alarms(transactions, Thresholds(max_abs_z=3))
-    assert brute_force.raised(spark.read.parquet(history.path).withColumnRenamed("alarm_id", "tx_id")) == expected
+    archive_ids = dict(FolderTopic(sent).read().select("message_id", "origin_id").collect())
+    stored = brute_force.raised(spark.read.parquet(history.path))
+    assert [(archive_ids[tx_id], alarm_type) for tx_id, alarm_type in stored] == expected
     figures = LiveMonitor(folder / "monitor").current().first()
     assert (figures.transaction_count, figures.alarm_count) == (len(transactions), len(expected))
     assert read_text_table(folder / "report").count() == len(expected)
+    assert sum(day.alarm_count for day in DailyRollup(folder / "rollup").summary.read().collect()) == len(expected)
 
 
 @pytest.mark.parametrize(
@@ -56,7 +61,7 @@ def test_the_live_commands_work_together_through_topics(spark, folder, tiny_dir)
         ("history-view --once", "alarms history", "history"),
         ("drop-resends --once", "transactions", "kept"),
         ("detect-in-time-order --finish", "transactions", "alarms"),
-        ("late-rows --once --memory=table", "transactions", "late_rows"),
+        ("late-rows --once --memory=state-store", "transactions", "late_rows"),
         ("score --once", "transactions archive cards", "scores"),
         ("windows --once", "alarms", "windows"),
         ("incidents --once", "alarms", "incidents"),
@@ -64,6 +69,7 @@ def test_the_live_commands_work_together_through_topics(spark, folder, tiny_dir)
         ("attribute --finish", "transactions alarms", "attributed"),
         ("ingest", "transactions", "transactions"),
         ("merge", "history alarms", "history"),
+        ("retain --cut-off=2025-03-01", "history", "version=0/expired"),
     ],
 )
 def test_a_command_fills_its_table(spark, folder, tmp_path, tiny_dir, command, inputs, output):

@@ -2,6 +2,7 @@
 
 import json
 import math
+import re
 from pathlib import Path
 
 import pyarrow.parquet as pq
@@ -19,6 +20,7 @@ from swipewatch.messages.alarms import flatten_alarms
 from swipewatch.plans import messages as message_plans
 from swipewatch.plans.detection import resume_from_saved_state
 from swipewatch.reports.alarm_metrics import summary_by_day
+from swipewatch.reports.listings import recent_alarms
 from swipewatch.sources.datasets import read_archive, read_history, read_transactions
 from swipewatch.sources.tables import current_version
 from swipewatch.sources.text_tables import read_text_table
@@ -46,8 +48,8 @@ def archive_frame(spark, rows):
 
 
 def in_reading_order(topic):
-    files = sorted(Path(topic.folder.path).rglob("part-*.parquet"), key=lambda file: file.stat().st_mtime_ns)
-    return [row["message_id"] for file in files for row in pq.ParquetFile(file).read().to_pylist()]
+    files = sorted(Path(topic.folder.path).rglob("part-*.parquet"))
+    return [row["origin_id"] for file in files for row in pq.ParquetFile(file).read().to_pylist()]
 
 
 def test_a_backfill_can_fail_and_be_repeated(spark, folder):
@@ -141,6 +143,18 @@ def test_the_rollup_rewrites_only_touched_days(spark, folder):
     assert_same_rows(records(rollup.summary.read()), records(summary_by_day(history)))
 
 
+def test_the_rollup_and_the_newest_alarms_prune_a_history_by_date(spark, folder, capsys):
+    days = [0, 5, 6, 7, 8, 9, None]
+    alarms = [stored_alarm(index, day and day * 86_400, f"T{index % 2}") for index, day in enumerate(days)]
+    history = compact_history(frame(spark, alarms, schemas.STORED_ALARM), folder)
+    touched, newest = DailyRollup(folder).touched_days(history, 5, 6), recent_alarms(history, 2, "T0")
+    for rows, expected in [(touched, [5]), (newest, [4, 2])]:
+        rows.explain("formatted")
+        assert re.search(r"PartitionFilters: \[.*unix_date\(alarm_date", capsys.readouterr().out)
+        assert [row.alarm_id for row in rows.collect()] == expected
+    assert [row.alarm_id for row in recent_alarms(history, 9, "T0").collect()] == [4, 2, 0, 6]
+
+
 def test_compaction_compares_values_not_their_spelling(spark, folder):
     alarms = [
         stored_alarm(1, None, None, None),

@@ -7,27 +7,32 @@ from itertools import pairwise
 import pytest
 
 from swipewatch import schemas
-from swipewatch.analysis.feed_health import arrival_disorder
 from swipewatch.detection.custom import with_card_testing
 from swipewatch.detection.detector import TIME_ORDER, Detector
+from swipewatch.jobs.history import DailyRollup
 from swipewatch.messages.transactions import check_messages
 from swipewatch.plans.live_detection import stream_latency_monitor
-from swipewatch.settings import IdleExpiry
+from swipewatch.settings import SLICE_ROWS, IdleExpiry
+from swipewatch.sources.topics import FolderTopic
 from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
 from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
-from swipewatch.streaming.system import FraudSystem
+from swipewatch.streaming.store import AlarmStore
+from swipewatch.streaming.system import FraudSystem, MonitoredSystem
 from swipewatch.streaming.tracking_job import MemoryHome
 from tests import brute_force
 from tests.support import (
     Feed,
+    alarm_message,
     assert_same_rows,
     at,
     busy_traffic,
     failing_commit,
     failing_publication,
+    frame,
     message,
     records,
     setting,
+    stored_alarm,
     transaction,
     transaction_message,
     transactions_frame,
@@ -48,19 +53,20 @@ def transaction_feed(spark, tmp_path):
     return Feed(spark, tmp_path / "feed", schemas.TRANSACTION)
 
 
-def test_the_live_detector_equals_the_backfill_across_failures(spark, folder, message_feed):
+@pytest.mark.parametrize("home", MemoryHome)
+def test_the_live_detector_equals_the_backfill_across_failures(spark, folder, message_feed, home):
     far_ahead = transaction(2**60, 0, card_id="HOT", ts=datetime(9999, 1, 1, tzinfo=UTC), lon=7.0)
     rows = [*busy_traffic(500, seed=1), far_ahead]
     first, second, third = pieces([transaction_message(row) for row in rows], 3, 260)
     stream = check_messages(message_feed.deliver([*first, message(1, "{'a': 1}")]))
     with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", 50):
-        LiveDetector(folder).catch_up(stream)
+        LiveDetector(folder, home=home).catch_up(stream)
         message_feed.deliver([*second, message(2, None)], third)
         with failing_commit():
-            LiveDetector(folder).catch_up(stream)
-        with failing_publication(1):
-            LiveDetector(folder).catch_up(stream)
-        job = LiveDetector(folder).catch_up(stream)
+            LiveDetector(folder, home=home).catch_up(stream)
+        with failing_publication(2):
+            LiveDetector(folder, home=home).catch_up(stream)
+        job = LiveDetector(folder, home=home).catch_up(stream)
     assert_same_rows(records(job.alarms.read()), records(Detector().alarms(transactions_frame(spark, rows))))
     assert sorted(job.quarantine.read().collect()) == [(1, "bad_json", "{'a': 1}"), (2, "no_payload", None)]
     documents = [json.loads(row.payload) for row in job.alarms.topic.read().collect()]
@@ -76,14 +82,28 @@ def test_the_live_detector_equals_the_backfill_across_failures(spark, folder, me
 def test_memory_in_a_table_survives_a_failure_after_the_alarms(folder, message_feed, short_slices):
     rows = busy_traffic(400, seed=2)
     stream = check_messages(message_feed.deliver(*pieces([transaction_message(row) for row in rows], 50)))
-    with failing_publication(2):
-        LiveDetector(folder, home=MemoryHome.TABLE).catch_up(stream)
-    with pytest.raises(ValueError, match="keeps its memory in the table"):
+    with failing_publication(3):
         LiveDetector(folder).catch_up(stream)
-    job = LiveDetector(folder, home=MemoryHome.TABLE).catch_up(stream)
+    with pytest.raises(ValueError, match="keeps its memory in the table"):
+        LiveDetector(folder, home=MemoryHome.STATE_STORE).catch_up(stream)
+    job = LiveDetector(folder).catch_up(stream)
     assert brute_force.raised(job.alarms.read()) == brute_force.alarms(rows)
 
 
+def test_the_state_store_reads_each_message_once_and_refuses_too_large_a_batch(spark, folder, message_feed):
+    first, second = pieces([transaction_message(transaction(index)) for index in range(21)], 10)
+    with setting(spark, SLICE_ROWS, 1):
+        query = LiveDetector(folder, home=MemoryHome.STATE_STORE).start(check_messages(message_feed.deliver(first)))
+    try:
+        query.processAllAvailable()
+        assert query.recentProgress[0].numInputRows == 10
+        message_feed.deliver(second)
+        with pytest.raises(Exception, match="over 10 rows in one batch"):
+            query.awaitTermination(60)
+    finally:
+        query.stop()
+
+
 @pytest.mark.parametrize("home", MemoryHome)
 def test_a_warm_start_is_used_once_and_kept_for_cards_that_come_later(spark, folder, transaction_feed, home):
     past, live = pieces(busy_traffic(600, seed=3), 350)
@@ -95,41 +115,43 @@ def test_a_warm_start_is_used_once_and_kept_for_cards_that_come_later(spark, fol
     assert brute_force.raised(restarted.alarms.read()) == expected
 
 
-def test_an_added_detector_keeps_its_memory_over_a_restart(folder, transaction_feed):
-    charges = [(0, 1.0), (300, 4.99), (500, 0.5), (600, 100.0), (601, 1.0), (602, 1.0), (603, 1.0), (1202, 200.0)]
+def test_an_added_detector_keeps_its_memory_over_slices_and_a_restart(folder, transaction_feed, short_slices):
+    pattern = [(0, 1.0), (300, 4.99), (500, 0.5), (600, 100.0), (601, 1.0), (602, 1.0), (603, 1.0), (1202, 200.0)]
+    charges = [(start + seconds, amount) for start in range(0, 200_000, 5000) for seconds, amount in pattern]
     rows = [transaction(index, seconds, amount=amount, user_id=None) for index, (seconds, amount) in enumerate(charges)]
-    for piece in pieces(rows, 2):
+    for piece in pieces(rows, 162):
         job = LiveDetector(folder, with_card_testing(Detector())).catch_up(transaction_feed.deliver(piece))
-    assert brute_force.raised(job.alarms.read()) == [(3, "CARD_TESTING")]
+    assert brute_force.raised(job.alarms.read()) == [(index, "CARD_TESTING") for index in range(3, 320, 8)]
 
 
-@pytest.mark.parametrize("home", MemoryHome)
-def test_idle_cards_are_forgotten_and_their_memory_released(spark, folder, transaction_feed, home):
+def test_idle_cards_are_forgotten_and_their_memory_released(spark, folder, transaction_feed, short_slices):
     hour = 3600
     visits = [(card, second, 0.0) for card in ("back in time", "too late", "gone") for second in (0, 60, 120)]
-    visits += [("other", 80 * hour, 0.0)]
+    visits += [("other", 80 * hour + minute * 60, 0.0) for minute in range(150)]
     visits += [("back in time", 120 + 72 * hour, 5.0), ("too late", 120.001 + 72 * hour, 5.0)]
     visits += [("other", 100 * hour, 0.0)]
     rows = [transaction(index, seconds, card_id=card, lon=lon) for index, (card, seconds, lon) in enumerate(visits)]
-    expiry = IdleExpiry(timedelta(hours=72), disorder=arrival_disorder(transactions_frame(spark, rows)))
-    past, first, second = pieces(rows, 9, 10)
-    LiveDetector(folder, home=home, expiry=expiry).warm_up(transactions_frame(spark, past))
-    for piece in (first, second):
-        job = LiveDetector(folder, home=home, expiry=expiry).catch_up(transaction_feed.deliver(piece))
-    assert brute_force.raised(job.alarms.read()) == [(10, schemas.UNUSUAL_LOCATION)]
-    if home is MemoryHome.TABLE:
-        remembered = job.memory.read().select("card_id")
-    else:
-        remembered = spark.read.format("statestore").load(job.checkpoint.path).select("key.card_id")
-    assert sorted(card for (card,) in remembered.collect()) == ["back in time", "other", "too late"]
-
-
-def test_no_row_is_dropped_for_an_absurd_arrival_time(spark, folder, transaction_feed):
-    arrivals = [datetime(year, 1, 1, tzinfo=UTC) for year in (1960, 9999, 2025)]
+    expiry = IdleExpiry(timedelta(hours=72), disorder=timedelta(hours=12))
+    past, *batches = pieces(rows, 9, 159, 161)
+    LiveDetector(folder, expiry=expiry).warm_up(transactions_frame(spark, past))
+    for batch in batches:
+        job = LiveDetector(folder, expiry=expiry).catch_up(transaction_feed.deliver(batch))
+    assert brute_force.raised(job.alarms.read()) == [(159, schemas.UNUSUAL_LOCATION)]
+    assert sorted(row.card_id for row in job.memory.read().collect()) == ["back in time", "other", "too late"]
+
+
+@pytest.mark.parametrize("cuts", [(), (1, 2, 3, 4)])
+def test_no_row_is_dropped_for_its_arrival_time(folder, transaction_feed, cuts):
+    arrivals = [at(0), at(-5 * 3600), at(-60 * 86_400), *(datetime(year, 1, 1, tzinfo=UTC) for year in (9999, 1960))]
     rows = [transaction(index, amount=2000.0, received_at=arrival) for index, arrival in enumerate(arrivals)]
-    expiry = IdleExpiry(timedelta(hours=72), disorder=arrival_disorder(transactions_frame(spark, rows)))
-    job = LiveDetector(folder, expiry=expiry).catch_up(transaction_feed.deliver(*pieces(rows, 2)))
-    assert brute_force.raised(job.alarms.read()) == [(index, schemas.LIMIT_EXCEEDED) for index in range(3)]
+    job = LiveDetector(folder, expiry=IdleExpiry(timedelta(hours=72), disorder=timedelta(minutes=10)))
+    job.catch_up(transaction_feed.deliver(*pieces(rows, *cuts)))
+    assert brute_force.raised(job.alarms.read()) == [(index, schemas.LIMIT_EXCEEDED) for index in range(5)]
+
+
+def test_the_state_store_refuses_to_expire_cards(folder):
+    with pytest.raises(ValueError, match="only in the table"):
+        LiveDetector(folder, home=MemoryHome.STATE_STORE, expiry=IdleExpiry(timedelta(hours=72)))
 
 
 def test_reordering_scores_in_time_order_while_the_stream_runs(folder, transaction_feed):
@@ -138,15 +160,26 @@ def test_reordering_scores_in_time_order_while_the_stream_runs(folder, transacti
     expected = brute_force.alarms(timely, order=TIME_ORDER)
     stream = transaction_feed.deliver(*pieces(rows, 170))
     job = ReorderingDetector(folder, allowance=timedelta(hours=2))
-    with failing_publication(4):
+    with failing_publication(5):
         job.catch_up(stream)
     assert 0 < job.catch_up(stream).alarms.read().count() < len(expected)
     assert brute_force.raised(job.finish().finish().alarms.read()) == expected
     assert job.too_late.read().count() == len(rows) - len(timely) > 0
 
 
-def test_late_rows_are_reported_once(folder, transaction_feed):
+def test_the_rollup_counts_alarms_that_time_order_releases_after_later_ones(folder, transaction_feed):
+    ahead = transaction(1, 9000, amount=2000.0, received_at=at(0))
+    rows = [ahead, transaction(2, 0, amount=2000.0), transaction(3, 4000)]
+    job, store, rollup = ReorderingDetector(folder), AlarmStore(folder / "store"), DailyRollup(folder / "rollup")
+    for step in (lambda: job.catch_up(transaction_feed.deliver(rows)), job.finish):
+        rollup.run(store.catch_up(step().alarms.topic.stream()).history.read())
+    assert [row.tx_id for row in store.history.read().orderBy("alarm_id").collect()] == [2, 1]
+    assert rollup.summary.read().first().alarm_count == 2
+
+
+def test_late_rows_are_reported_once(folder, transaction_feed, short_slices):
     times = [("A", 100), ("A", 100), ("B", 5), ("A", 99.999999), ("A", 200), ("A", -1e9)]
+    times += [("A", 200)] * 150 + [("A", 199)]
     rows = [transaction(index, seconds, card_id=card) for index, (card, seconds) in enumerate(times)]
     stream = transaction_feed.deliver(*pieces(rows, 4))
     with failing_commit():
@@ -155,6 +188,7 @@ def test_late_rows_are_reported_once(folder, transaction_feed):
     assert [(row["tx_id"], row["newest_ts"], row["behind_seconds"]) for row in late] == [
         (3, at(100), 0.000001),
         (5, at(200), 1e9 + 200),
+        (156, at(200), 1),
     ]
 
 
@@ -164,7 +198,7 @@ def test_every_resend_extends_the_silence(folder, message_feed):
     with failing_commit():
         ResendFilter(folder).catch_up(stream)
     job = ResendFilter(folder).catch_up(stream)
-    kept = job.topic.read().select("message_id", "payload")
+    kept = job.topic.read().select("origin_id", "payload")
     assert sorted(kept.collect()) == [(0, "a"), (3, "a "), (5, "b"), (7, "a")]
     assert job.recent.read().count() == 1
 
@@ -178,9 +212,27 @@ def test_the_stages_of_the_system_restart_on_their_own(folder, message_feed):
         system.store.catch_up(system.detection.alarms.topic.stream())
     report = FraudSystem(folder).catch_up(message_feed.deliver(second)).report()
     assert sum(row.alarm_count for row in report.collect()) == len(brute_force.alarms(rows))
+    stored = system.store.history.read().orderBy("alarm_id").collect()
+    assert [row.tx_id for row in stored] == [tx_id for tx_id, _ in brute_force.alarms(rows)]
+    assert len({row.alarm_id for row in stored}) == len(stored)
+
+
+def test_a_restarted_monitor_still_counts_from_the_first_start(spark, folder):
+    sent, raised = FolderTopic(folder / "sent"), FolderTopic(folder / "raised")
+    raised.publish(frame(spark, [alarm_message(1, 5, attempted_amount=7.0)], schemas.MESSAGE), "earlier", 0)
+    history = frame(spark, [stored_alarm(1, -9, None)], schemas.STORED_ALARM)
+    for day in (1, 2):
+        system = MonitoredSystem(folder, sent, LiveDetector(folder / "detection", alarm_topic=raised), history)
+        over_limit = transaction_message(transaction(1, day * 86_400, amount=2000.0))
+        sent.publish(frame(spark, [over_limit], schemas.MESSAGE), f"producer-{day}", 0)
+        system.catch_up(sent.stream())
+    assert [tuple(row.values()) for row in records(system.dashboard().orderBy("row_no"))] == [
+        (1, None, 1, 0, 4000, 0, 2, 1, at(-9)),
+        (2, schemas.LIMIT_EXCEEDED, 3, 2, 4000, 0, 2, 1, at(-9)),
+    ]
 
 
-def test_the_latency_report_accounts_for_every_message_and_alarm(spark, tiny_dir):
+def test_the_latency_report_accounts_for_every_message_and_alarm(spark, tiny_dir, short_slices):
     batches = records(stream_latency_monitor(spark, tiny_dir).orderBy("batch_id"))
     waiting = spark.read.parquet(f"{tiny_dir}/transaction_messages.parquet").count()
     for batch in batches:

@@ -1,6 +1,7 @@
 """The models are accurate on transactions that they have not seen, and use nothing that they may not."""
 
 from bisect import bisect_left, bisect_right
+from unittest.mock import patch
 
 import numpy as np
 import pytest
@@ -15,7 +16,8 @@ from swipewatch.models.segments import FEATURES, segment_cards
 from swipewatch.plans import learning, sql
 from swipewatch.sources.datasets import read_register, read_transactions
 from swipewatch.sources.tables import current_version, versions_in
-from swipewatch.streaming.scoring import LiveScoring, RefreshingScoring
+from swipewatch.streaming import scoring
+from swipewatch.streaming.scoring import LiveScoring, ModelTrainer, RefreshingScoring
 from tests.support import (
     Feed,
     at,
@@ -137,20 +139,28 @@ def test_live_scores_are_accurate_and_independent_of_batches(spark, folder, tmp_
     assert area_under_roc(scores) >= 0.8
 
 
-def test_a_better_model_takes_over_when_fraud_changes(spark, folder, tmp_path):
+def test_scoring_goes_on_during_a_fit_and_a_better_model_takes_over(spark, folder, tmp_path, short_slices):
     def traffic(start, is_fraud):
         amounts = {index: float(index * 37 % 100) for index in range(start, start + 300)}
         return [
-            transaction(index, index, card_id=f"C{index}", amount=amount, is_anomaly=is_fraud(amount))
+            transaction(index, index * 60, card_id=f"C{index % 2 * index}", amount=amount, is_anomaly=is_fraud(amount))
             for index, amount in amounts.items()
         ]
 
     job = RefreshingScoring(folder, frame(spark, [], schemas.CARD))
     job.learn_from(transactions_frame(spark, traffic(0, lambda amount: amount > 90)))
-    batches = [traffic(start, lambda amount: not 30 < amount <= 90) for start in (300, 600, 900)]
-    job.catch_up(Feed(spark, tmp_path / "feed", schemas.TRANSACTION).deliver(*batches))
-    first, second, third = job.decisions.read().orderBy("batch_id").collect()
-    assert (first.is_switched, second.is_switched) == (False, True)
-    assert [first.model_version, second.model_version, third.model_version] == [0, 0, 2]
-    assert third.model_auc > second.model_auc + 0.1
-    assert versions_in(job.models)[:2] == [0, 2] and job.scores.read().count() == 900
+    first, second, third, fourth = (traffic(start, lambda paid: not 30 < paid <= 90) for start in range(300, 1500, 300))
+    feed, fit = Feed(spark, tmp_path / "feed", schemas.TRANSACTION), scoring.train_anomaly_forest
+    job.catch_up(feed.deliver(first, second))
+
+    def fit_while_scoring(examples):
+        assert 300 < examples.count() < 600
+        assert job.catch_up(feed.deliver(third)).scores.read().count() == 900
+        return fit(examples)
+
+    with patch.object(scoring, "train_anomaly_forest", fit_while_scoring):
+        (decision,) = ModelTrainer(job, max_examples=500).catch_up().decisions.read().collect()
+    assert (decision.batch_id, decision.model_version, decision.is_switched) == (1, 0, True)
+    assert decision.challenger_auc > decision.model_auc + 0.1 and versions_in(job.models) == [0, 2]
+    scores = job.catch_up(feed.deliver(fourth)).scores.read()
+    assert dict(scores.groupBy("model_version").count().collect()) == {0: 900, 2: 300}

@@ -1,30 +1,39 @@
 """Output tables, topics and replays."""
 
 import os
-from unittest.mock import MagicMock, call
+import re
+from pathlib import Path
+from unittest.mock import MagicMock, call, patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from swipewatch import schemas
-from swipewatch.settings import BATCH_ROWS
+from swipewatch.settings import BATCH_ROWS, KEPT_VERSIONS, TABLE_BUCKETS
+from swipewatch.sources import topics
 from swipewatch.sources.datasets import stream_table
 from swipewatch.sources.folders import shared_root, work_folder
 from swipewatch.sources.replay import replay
-from swipewatch.sources.tables import AppendTable, SnapshotTable, UpsertTable
+from swipewatch.sources.tables import AppendTable, RecentTable, SnapshotTable, UpsertTable, version_folder
 from swipewatch.sources.text_tables import read_text_table, write_text_table
 from swipewatch.sources.topics import (
     FolderTopic,
     KafkaTopic,
+    drop_redelivered,
     from_kafka_records,
     open_topic,
     producer_name,
     to_kafka_records,
 )
 from swipewatch.streaming.job import StreamJob
-from tests.support import at, failing_publication, frame, message, records, setting
+from swipewatch.streaming.monitor import LatestTransactions
+from tests.support import Feed, at, failing_publication, frame, message, records, setting
 
 PAIR = "key string, value bigint"
+KAFKA_RECORD = (
+    "key binary, value binary, partition int, offset bigint, timestamp timestamp, "
+    "headers array<struct<key:string,value:binary>>"
+)
 
 
 class BatchRecorder(StreamJob):
@@ -66,15 +75,50 @@ def test_a_snapshot_replaces_the_one_before(spark, folder):
 
 
 def test_an_upsert_replaces_all_rows_of_its_keys(spark, folder):
-    table = UpsertTable(folder, PAIR, ["key"], full_every=3)
+    table = UpsertTable(folder, PAIR, ["key"], merge_at=2)
     changes = [[("a", 1), ("a", 2), ("b", 3)], [("a", 4)], [], [("c", 5)], [("b", 6), ("b", 7)]]
     for version, rows in enumerate(changes):
         table.upsert(version, pairs(spark, *rows))
     assert content(table.read()) == [("a", 4), ("b", 6), ("b", 7), ("c", 5)]
-    assert content(table.read_version(3)) == content(table.read(before=4)) == [("a", 4), ("b", 3), ("c", 5)]
+    assert content(table.read(before=4)) == [("a", 4), ("b", 3), ("c", 5)]
     assert content(table.read(before=2, keys_of=pairs(spark, ("a", 0), ("a", 0), ("z", 0)))) == [("a", 4)]
 
 
+def test_a_small_upsert_reads_and_writes_only_its_own_bucket(spark, folder):
+    table, one_key = UpsertTable(folder, PAIR, ["key"], merge_at=2), pairs(spark, ("k7", -1))
+    with setting(spark, TABLE_BUCKETS, 16):
+        table.upsert(0, pairs(spark, *((f"k{number}", number) for number in range(200))))
+    for version in (1, 2, 3):
+        table.upsert(version, one_key)
+    (bucket,) = {number for version in (1, 2, 3) for number in version_folder(folder, version).numbers("bucket")}
+    opened = sorted(file.split("/")[-3:-1] for file in table.read(keys_of=one_key).inputFiles())
+    assert opened == [[f"version={version}", f"bucket={bucket}"] for version in (2, 3)]
+    assert table.read().agg(F.count("*"), F.sum("value")).first() == (200, sum(range(200)) - 8)
+
+
+def test_a_job_retires_only_its_own_superseded_versions(spark, folder):
+    SnapshotTable(folder / "snapshots", PAIR).publish(0, pairs(spark))
+    snapshots, upserts = SnapshotTable(folder / "snapshots", PAIR), UpsertTable(folder / "upserts", PAIR, ["key"], 1)
+    with setting(spark, KEPT_VERSIONS, 1):
+        for version in range(5):
+            snapshots.publish(version, pairs(spark, ("a", version)))
+            upserts.upsert(version, pairs(spark, (f"k{version}", version)))
+    assert (snapshots.versions(), upserts.versions()) == ([0, 3, 4], [3, 4])
+    assert upserts.read().count() == 5
+
+
+def test_a_recent_table_opens_only_the_versions_of_the_asked_times(spark, folder):
+    def opened(rows):
+        return {int(re.search(r"version=(\d+)", file)[1]) for file in rows.inputFiles()}, rows.count()
+
+    table = RecentTable(folder, "ts timestamp", "ts", archive=True)
+    for version, horizon in enumerate([None, 15, 5]):
+        times = spark.range(10 * version, 10 * version + 10).select(F.timestamp_micros("id").alias("ts"))
+        table.append(version, times, horizon)
+    assert [opened(table.read()), opened(table.read(stop=20))] == [({1, 2}, 15), ({1}, 5)]
+    assert table.read(start=8, stop=12).count() == 4
+
+
 def test_text_cells_read_back_exactly(spark, folder):
     texts = ["", " ", ' a,"b" ', "line\nbreak", "cr\r\nlf\r", "x\\", '\\"', '""', "#", "端末 💳", "null", "\t"]
     texts.append("y" * 70_000)
@@ -101,16 +145,35 @@ def test_a_consumer_from_latest_skips_only_what_was_there_at_its_first_start(spa
     topic = FolderTopic(folder / "topic")
     seen = []
     for batch_id in range(3):
-        topic.publish(frame(spark, [message(batch_id, "{}")], schemas.MESSAGE), "producer", batch_id)
-        seen += BatchRecorder(folder / "job").catch_up(topic.stream("latest", folder / "position")).batches
-    assert sum(seen, []) == [1, 2]
+        topic.publish(frame(spark, [message(9 - batch_id, "{}")], schemas.MESSAGE), f"producer-{batch_id}", 0)
+        dropped_in = frame(spark, [message(batch_id, "{}")], schemas.MESSAGE)
+        dropped_in.write.parquet(f"{topic.folder.path}/dropped-in-{batch_id}")
+        stream = topic.stream("latest", folder / "position").select(F.coalesce("origin_id", "message_id"))
+        seen += BatchRecorder(folder / "job").catch_up(stream.toDF("message_id")).batches
+    assert sum(seen, []) == [1, 8, 2, 7]
+
+
+def test_a_topic_numbers_messages_in_order_of_publication_whatever_the_file_times(spark, folder):
+    topic = FolderTopic(folder / "topic")
+    for number in range(5):
+        messages = frame(spark, [message(own, f"{number}") for own in (3, 1, 3)], schemas.MESSAGE)
+        if number == 2:
+            with failing_publication(2):
+                topic.publish(messages, "producer-0", number)
+        topic.publish(messages, f"producer-{number % 2}", number)
+    for age, file in enumerate(sorted(Path(topic.folder.path).rglob("part-*"))):
+        os.utime(file, (1000 - age, 1000 - age))
+    delivered = topic.read().orderBy("message_id").collect()
+    assert [(row.payload, row.origin_id) for row in delivered] == [(f"{n}", own) for n in range(5) for own in (1, 3, 3)]
+    streamed = BatchRecorder(folder / "job").catch_up(topic.stream(max_rows=1)).batches
+    assert sum(streamed, []) == sorted({row.message_id for row in delivered})
 
 
 def test_many_small_files_of_a_topic_come_in_one_batch(spark, folder):
     topic = FolderTopic(folder / "topic")
     messages = frame(spark, [message(index, "{}") for index in range(30)], schemas.MESSAGE)
     topic.publish(messages.repartition(30), "producer", 0)
-    assert BatchRecorder(folder / "job").catch_up(topic.stream(max_rows=200_000)).batches == [list(range(30))]
+    assert list(map(len, BatchRecorder(folder / "job").catch_up(topic.stream()).batches)) == [30]
 
 
 def test_a_job_keeps_a_producer_name_of_its_own(folder):
@@ -128,20 +191,51 @@ def test_a_kafka_stream_subscribes_from_the_start_position_in_bounded_batches(sp
     session = MagicMock()
     KafkaTopic(session, "a:9092", "alarms").stream("latest", max_rows=500)
     subscription = {"kafka.bootstrap.servers": "a:9092", "subscribe": "alarms", "startingOffsets": "latest"}
+    subscription["includeHeaders"] = "true"
     expected = call.format("kafka").options(**subscription).option("maxOffsetsPerTrigger", 500).load()
     session.readStream.assert_has_calls(expected.call_list())
 
 
-def test_kafka_records_become_messages_and_back(spark):
-    shape = "key binary, value binary, partition int, offset bigint, timestamp timestamp"
-    positions = [(2, 0), (0, 1), (2, 1)]
-    rows = [{"key": None, "value": "é".encode(), "partition": p, "offset": o, "timestamp": at(0)} for p, o in positions]
-    messages = from_kafka_records(frame(spark, rows, shape))
-    ids = [row.message_id for row in messages.collect()]
-    assert messages.dtypes == frame(spark, [], schemas.MESSAGE).dtypes
-    assert ids == sorted(set(ids))
-    headers = [{"key": "producer", "value": b"p"}, {"key": "message_id", "value": str(ids[0]).encode()}]
-    assert records(to_kafka_records(messages, "p"))[0] == {"key": None, "value": "é", "headers": headers}
+def kafka_record(partition, offset, seconds=0, value="{}", headers=None):
+    fields = {"partition": partition, "offset": offset, "timestamp": at(seconds), "headers": headers}
+    return {"key": None, "value": value.encode(), **fields}
+
+
+def test_kafka_records_become_messages(spark):
+    rows = [kafka_record(partition, offset, value="é") for partition, offset in [(2, 0), (0, 1), (2, 1)]]
+    messages = from_kafka_records(frame(spark, rows, KAFKA_RECORD))
+    ids = [row.message_id for row in messages.where("payload = 'é'").collect()]
+    assert messages.drop("origin_id", "broker_time").dtypes == frame(spark, [], schemas.MESSAGE).dtypes
+    assert len(ids) == 3 and ids == sorted(set(ids))
+
+
+def test_a_batch_sent_to_kafka_twice_is_read_once(spark, folder, tmp_path):
+    two_alarms = frame(spark, [message(7, "one type"), message(7, "another")], schemas.MESSAGE)
+    sent = records(to_kafka_records(two_alarms, "producer")) + [{"value": "foreign", "headers": None}]
+    rows = [kafka_record(0, n, -n * 10**6, own["value"], own["headers"]) for n, own in enumerate(sent * 2)]
+    twice = Feed(spark, tmp_path / "kafka", KAFKA_RECORD).deliver(rows[:3], rows[3:])
+    stream = from_kafka_records(drop_redelivered(twice))
+    origins = stream.select(F.coalesce("origin_id", F.lit(0)).alias("message_id"))
+    assert sum(BatchRecorder(folder).catch_up(origins).batches, []) == [0, 7, 7, 0]
+
+
+def test_an_ordered_export_reaches_kafka_in_bounded_parts(spark):
+    messages, parts = frame(spark, [message(number * 37 % 100, "{}") for number in range(100)], schemas.MESSAGE), []
+
+    def note(topic, rows, producer):
+        parts.append([row.message_id for row in rows.collect()])
+
+    with patch.object(KafkaTopic, "_send", note), patch.object(topics, "_KAFKA_SEND_ROWS", 40):
+        KafkaTopic(spark, "a:9092", "alarms").publish(messages, "producer", 0, ordered=True)
+    assert sum(parts, []) == list(range(100)) and max(map(len, parts)) <= 40
+
+
+def test_the_latest_kafka_messages_come_from_all_partitions(spark, folder, tmp_path):
+    partitions = [0, 1, 2, 0] * 50
+    rows = [kafka_record(own, partitions[:n].count(own), n, f'{{"amount": {n}}}') for n, own in enumerate(partitions)]
+    stream = from_kafka_records(Feed(spark, tmp_path / "kafka", KAFKA_RECORD).deliver(rows[:150], rows[150:]))
+    feed = LatestTransactions(folder).catch_up(stream).feed.read()
+    assert [row.amount for row in feed.orderBy("row_no").collect()] == list(range(199, 99, -1))
 
 
 def test_work_folders_are_new_and_lie_in_the_shared_folder(spark):
