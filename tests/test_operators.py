@@ -39,7 +39,7 @@ def table(spark, rows, short_slices):
     return frame(spark, rows, SCHEMA)
 
 
-def test_a_key_with_a_third_of_all_rows_is_cut_into_even_runs(spark, monkeypatch):
+def test_a_key_with_a_third_of_all_rows_is_cut_into_even_runs(spark):
     skewed = spark.range(300_000).withColumn("key", F.when(F.col("id") % 3 == 0, -1).otherwise(F.col("id") % 5000))
     with setting(spark, SLICE_ROWS, 5000):
         sliced = Sequences.of(skewed, ["key"], ["id"]).sliced
@@ -139,7 +139,7 @@ def test_numbering_and_top_rows(table, rows):
     assert sorted(top_rows(table, [F.asc("id")], 3).select("row_no", "id").collect()) == list(enumerate(ids[:3], 1))
 
 
-def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, short_slices):
+def test_components_of_a_long_chain_a_hub_and_loose_pairs(spark, short_slices, monkeypatch):
     rng = random.Random(1)
     chain = rng.sample(range(1000), 300)
     hub = [(5000, leaf) for leaf in range(4900, 5100)]
