@@ -24,7 +24,9 @@ def shingles(text, width=5):
 
 
 def weighted_jaccard(left, right):
-    return (left & right).total() / max((left | right).total(), 1)
+    smaller, larger = sorted([left, right], key=len)
+    shared = (smaller & larger).total()
+    return shared and shared / (left.total() + right.total() - shared)
 
 
 def prose(n_words, seed, lang="en", function_share=0.35):
