@@ -10,5 +10,6 @@ conventions:
 - Other columns may have any name. One that is named like a result column is replaced by it.
 - An empty table gives an empty result with the usual columns.
 - Texts are processed whole, whatever their length. Tasks work through them in blocks of about a megabyte.
-- Intermediate tables are written under ``spark.checkpoint.dir``, where they survive the loss of any executor.
+- Intermediate tables are written under ``spark.checkpoint.dir``, where they survive the loss of any executor. The large
+  ones are removed once used; those that a result is still read from stay.
 """

@@ -22,9 +22,9 @@ from pyspark.sql import functions as F
 
 from swipewatch.llm.arrays import blocks, lists, offsets, run_bounds, scramble, whole_groups
 from swipewatch.llm.bag_minhash import Bags, signatures
-from swipewatch.llm.documents import KEY, keyed, whole_row
+from swipewatch.llm.documents import KEY, join_texts, keyed, whole_row
 from swipewatch.llm.skew import salted_join
-from swipewatch.llm.staging import staged
+from swipewatch.llm.staging import distilled, staged
 from swipewatch.llm.words import SHINGLE_WORDS
 from swipewatch.operators.components import connected_components
 
@@ -62,15 +62,16 @@ def near_duplicate_classes(docs: DataFrame, similarity: Similarity = Similarity(
     share a class, null and empty ones included; a text of fewer words than a shingle is one shingle. Repeated rows
     each count towards the size and get the same result. For null ids, ties and empty tables see ``swipewatch.llm``.
     """
-    return _classes(docs, similarity).select("doc_id", "class_id", "class_size", "kept")
+    classes = distilled(lambda: _classes(docs, similarity), "near-duplicate-classes")
+    return classes.select("doc_id", "class_id", "class_size", "kept")
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """Exactly one row, unchanged, of each class of ``near_duplicate_classes``, also where that row is repeated."""
-    kept = staged(_classes(docs, similarity).where("kept").select(*KEY).distinct(), "kept-documents")
+    kept = distilled(lambda: _classes(docs, similarity).where("kept").select(*KEY), "kept-documents")
     in_order = Window.partitionBy(*KEY).orderBy(F.to_json(F.col("row").dropFields("text")))
     rows = keyed(docs, whole_row()).withColumn("copy", F.row_number().over(in_order)).where(F.col("copy") == 1)
-    return rows.join(kept, KEY, "left_semi").select("row.*")
+    return join_texts(rows, kept, "left_semi").select("row.*")
 
 
 def _classes(docs: DataFrame, similarity: Similarity) -> DataFrame:
@@ -107,7 +108,7 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     neighbours = staged(salted_join(neighbours, sizes, ["hub"], ["variant"], counts=sizes), "neighbourhoods")
 
     candidates = nodes.drop("buckets").join(neighbours.select("variant"), "variant", "left_semi")
-    texts = staged(documents.join(candidates, KEY).dropDuplicates([*KEY, "node"]).drop("doc"), "candidate-texts")
+    texts = staged(join_texts(documents, candidates).dropDuplicates([*KEY, "node"]).drop("doc"), "candidate-texts")
 
     home, visit, lot = (F.xxhash64("hub", "variant", F.lit(draw)) for draw in range(3))
     second = F.when(F.pmod(lot, F.lit(_VISITOR_SHARE)) == 0, visit).otherwise(home)

@@ -19,7 +19,7 @@ from swipewatch.llm.arrays import blocks, offsets
 from swipewatch.llm.cutting import covered, merged_spans, with_spans, without_spans
 from swipewatch.llm.documents import KEY, as_text, keyed, whole_row
 from swipewatch.llm.skew import salted_join
-from swipewatch.llm.staging import staged
+from swipewatch.llm.staging import distilled, staged
 
 # A sentence ends with its line, at a stop before white space, or at a full-width stop. It takes along closing quotes
 # or brackets and the white space after it.
@@ -71,13 +71,7 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     document listed twice: they do not count as repeats of each other and get the same result. For null ids, ties,
     clashing columns and empty tables see ``swipewatch.llm``.
     """
-    spans = staged(keyed(docs).mapInArrow(partial(_hashed_spans, rule), _SPAN_SCHEMA), "sentence-spans")
-    place = F.struct(*KEY, "start")
-    occurrences = spans.groupBy(*_HASH).agg(F.count("*").alias("count"), F.min(place).alias("first"))
-    repeated = staged(occurrences.where(F.col("count") > 1), "repeated-spans")
-    later = salted_join(spans, repeated, _HASH, [*KEY, "start"], counts=repeated).where(place != F.col("first"))
-    cuts = staged(merged_spans(later.select(*KEY, "start", "end")), "sentence-cuts")
-
+    cuts = distilled(lambda: merged_spans(_later_occurrences(docs, rule)), "sentence-cuts")
     rows = with_spans(keyed(docs.drop("removed_spans", "n_removed_chars"), whole_row()), cuts)
     left = F.when(F.col("row.text").isNotNull(), without_spans(as_text("row.text"), "spans", "string"))
     return rows.withColumn("row", F.col("row").withField("text", left)).select(
@@ -85,6 +79,15 @@ def remove_repeated_sentences(docs: DataFrame, rule: SpanRule = SpanRule()) -> D
     )
 
 
+def _later_occurrences(docs: DataFrame, rule: SpanRule) -> DataFrame:
+    spans = staged(keyed(docs).mapInArrow(partial(_hashed_spans, rule), _SPAN_SCHEMA), "sentence-spans")
+    place = F.struct(*KEY, "start")
+    occurrences = spans.groupBy(*_HASH).agg(F.count("*").alias("count"), F.min(place).alias("first"))
+    repeated = staged(occurrences.where(F.col("count") > 1), "repeated-spans")
+    later = salted_join(spans, repeated, _HASH, [*KEY, "start"], counts=repeated).where(place != F.col("first"))
+    return later.select(*KEY, "start", "end")
+
+
 def _hashed_spans(rule: SpanRule, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in (batch[block] for batch in batches for block in blocks(batch["text"])):
         by_text = [sentences(text) for text in rows["text"].to_pylist()]

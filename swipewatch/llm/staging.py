@@ -1,10 +1,15 @@
 """Intermediate tables in the work space that the cluster shares."""
 
+from collections.abc import Callable
+from contextvars import ContextVar
+
 from pyspark.sql import DataFrame
 
-from swipewatch.sources.folders import work_folder
+from swipewatch.sources.folders import Folder, work_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# The folders that ``staged`` has made for the innermost call of ``distilled``.
+_SCAFFOLDING: ContextVar[list[Folder]] = ContextVar("scaffolding")
 
 
 def staged(rows: DataFrame, purpose: str) -> DataFrame:
@@ -14,11 +19,26 @@ def staged(rows: DataFrame, purpose: str) -> DataFrame:
     at once rather than at some later garbage collection.
     """
     spark = rows.sparkSession
-    path = work_folder(spark, purpose).path
+    folder = work_folder(spark, purpose)
+    _SCAFFOLDING.get([]).append(folder)
     before = spark.conf.get(_RELEASE_SHUFFLES)
     spark.conf.set(_RELEASE_SHUFFLES, True)
     try:
-        rows.write.parquet(path, compression="zstd")
+        rows.write.parquet(folder.path, compression="zstd")
     finally:
         spark.conf.set(_RELEASE_SHUFFLES, before)
-    return spark.read.schema(rows.schema).parquet(path)
+    return spark.read.schema(rows.schema).parquet(folder.path)
+
+
+def distilled(build: Callable[[], DataFrame], purpose: str) -> DataFrame:
+    """Stage what ``build`` returns, and remove the tables that it staged on the way."""
+    made: list[Folder] = []
+    outer = _SCAFFOLDING.set(made)
+    try:
+        rows = build()
+    finally:
+        _SCAFFOLDING.reset(outer)
+    result = staged(rows, purpose)
+    for folder in made:
+        folder.remove()
+    return result

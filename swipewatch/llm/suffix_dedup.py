@@ -26,7 +26,7 @@ from swipewatch.llm.arrays import BLOCK_BYTES, blocks, expand, offsets, run_boun
 from swipewatch.llm.cutting import covered, merged_spans, with_spans, without_spans
 from swipewatch.llm.documents import KEY, as_text, join_texts, keyed, whole_row
 from swipewatch.llm.skew import MAX_BROADCAST_ROWS, salted_join
-from swipewatch.llm.staging import staged
+from swipewatch.llm.staging import distilled, staged
 from swipewatch.llm.suffix_sort import sort_suffixes
 
 _RESULT_COLUMNS = ["kept_bytes", "removed_spans", "n_bytes", "n_removed"]
@@ -52,12 +52,7 @@ def remove_repeated_bytes(docs: DataFrame, min_bytes: int = 400, max_group: int
     """
     if not 4 <= min_bytes <= BLOCK_BYTES:
         raise ValueError(f"min_bytes must lie between 4 and {BLOCK_BYTES}")
-    texts = keyed(docs).where(F.octet_length("text") >= min_bytes)
-    segments = _shared_segments(texts, min_bytes)
-    widths = [width for width in _BAND_WIDTHS if width <= min_bytes - min_bytes // 4]
-    ranges = _repeats(segments, KEY, _distinct_contents(segments, texts), min_bytes, max_group, widths)
-    cuts = staged(merged_spans(ranges), "byte-cuts")
-
+    cuts = distilled(lambda: merged_spans(_repeated_ranges(docs, min_bytes, max_group)), "byte-cuts")
     rows = with_spans(keyed(docs.drop(*_RESULT_COLUMNS), whole_row()), cuts)
     content = as_text("row.text").cast("binary")
     kept = without_spans(content, "spans", "binary")
@@ -75,6 +70,13 @@ def _whole_characters(contents: pa.Array) -> pa.Array:
     return pa.array((content.as_py().decode(errors="ignore") for content in contents), pa.string())
 
 
+def _repeated_ranges(docs: DataFrame, window: int, max_group: int) -> DataFrame:
+    texts = keyed(docs).where(F.octet_length("text") >= window)
+    segments = _shared_segments(texts, window)
+    widths = [width for width in _BAND_WIDTHS if width <= window - window // 4]
+    return _repeats(segments, KEY, _distinct_contents(segments, texts), window, max_group, widths)
+
+
 def _shared_segments(texts: DataFrame, window: int) -> DataFrame:
     """Each segment whose anchor hash ``key`` recurs, with its ``offset`` in the text and its ``anchor``'s in it."""
     places = "key long, digest binary, offset int, anchor int, length int, copies long, tail int"
