@@ -22,7 +22,9 @@ def sentence_span_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def divergence_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's quality measures, its distances from its language, and whether it is kept."""
-    return assess_quality(read_documents(spark, data_dir).select("doc_id", "text", "lang")).drop("text", "lang")
+    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+    judged = assess_quality(read_documents(spark, data_dir))
+    return judged.select("doc_id", *counts, "base_failed", "kept", "reference_lang", "char_distance", "word_distance")
 
 
 def entropy_balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -23,7 +23,8 @@ def test_a_sketch_is_the_low_share_of_all_shingle_hashes(spark):
 
 def test_containment_between_very_unequal_texts(spark):
     quote, book = prose(1000, "quote"), prose(100_000, "book")
-    pairs = [(quote, f"{book} {quote}"), (f"{quote} {prose(1000, 1)}", f"{quote} {book}"), (quote, book), ("", quote), ("", None)]
+    pairs = [(quote, f"{book} {quote}"), (f"{quote} {prose(1000, 1)}", f"{quote} {book}"), (quote, book)]
+    pairs += [("", quote), ("", None)]
     texts = frame(spark, [{"a": left, "b": right} for left, right in pairs], "a string, b string")
     scores = texts.select(containment(sketch("a"), sketch("b")), resemblance(sketch("a"), sketch("b"))).collect()
     assert [score[0] for score in scores] == [1, pytest.approx(0.5, abs=0.1), pytest.approx(0, abs=0.01), 0, 1]

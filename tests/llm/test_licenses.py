@@ -10,7 +10,6 @@ import pytest
 from swipewatch.llm.license_templates import RESERVED, builtin_templates
 from swipewatch.llm.licenses import UNKNOWN, scan_licenses
 from tests.llm.corpus import documents_frame, in_input_order, prose
-from tests.support import frame
 
 FILE = "repo string, path string, text string"
 WORDINGS = dict(builtin_templates())
@@ -26,7 +25,8 @@ def commented(text):
 
 
 def test_own_licenses_and_the_nearest_ancestor(spark):
-    bsd = f"/*\n * Copyright 2025 Jo Example. All rights reserved.\n *\n{commented(WORDINGS['BSD-3-Clause'])} */\n\nint x;"
+    conditions = commented(WORDINGS["BSD-3-Clause"])
+    bsd = f"/*\n * Copyright 2025 Jo Example. All rights reserved.\n *\n{conditions} */\n\nint x;"
     cases = [
         (("r", "LICENSE", f"Copyright 2025 Jo Example\n\n{WORDINGS['MIT']}"), ("MIT", "own", "LICENSE")),
         (("r", "a/b/c/deep.py", "print(1)"), ("MIT", "inherited", "LICENSE")),
@@ -67,7 +67,7 @@ def test_scores_equal_a_dense_cosine(spark):
         weights = {term: (1 + math.log(n)) * (1 + math.log(3 / spread[term])) for term, n in terms(text).items()}
         return Counter({term: weight / math.hypot(*weights.values()) for term, weight in weights.items()})
 
-    given = frame(spark, [{"license": name, "text": text} for name, text in templates.items()], "license string, text string")
+    given = spark.createDataFrame(list(templates.items()), "license string, text string")
     for text, row in zip(texts, scanned(spark, [("r", "f", text) for text in texts], given, 0.0), strict=True):
         vector = unit_vector(text)
         cosines = {name: sum(vector[t] * w for t, w in unit_vector(own).items()) for name, own in templates.items()}

@@ -25,7 +25,8 @@ def test_capped_targets_pass_their_excess_on():
     sizes = {"a": 10, "b": 100, "B": 890, None: 0, "é": 1000}
     targets = source_targets(sizes, Recipe(repeating_weights(5, 2, 1)))
     assert targets == pytest.approx({"B": 1970 * 5 / 11, "a": 30, "b": 1970 / 11, "é": 1970 * 5 / 11, None: 0})
-    assert source_targets(sizes, Recipe({"a": 1, "b": 1}, max_copies=2)) == dict.fromkeys(sizes, 0) | {"a": 20, "b": 200}
+    all_capped = source_targets(sizes, Recipe({"a": 1, "b": 1}, max_copies=2))
+    assert all_capped == dict.fromkeys(sizes, 0) | {"a": 20, "b": 200}
 
 
 @pytest.mark.parametrize("first_seed", range(0, 300, 100))
@@ -64,7 +65,8 @@ def test_rates_are_tilted_to_keep_the_languages_and_rounded_close_to_the_targets
     assert totals(plan, "source", lambda row: row["taken"]) == pytest.approx(targets, rel=0.005)
     halves = {lang: size / 2 for lang, size in sizes.items()}
     assert totals(plan, "lang", lambda row: row["rate"] * row["size"]) == pytest.approx(halves, rel=0.02)
-    rates = {row["score"] == 2: row["rate"] for row in plan if row["size"] and (row["source"], row["lang"]) == ("hot", "en")}
+    one_cell = [row for row in plan if row["size"] and (row["source"], row["lang"]) == ("hot", "en")]
+    rates = {row["score"] == 2: row["rate"] for row in one_cell}
     assert rates[True] == pytest.approx(2 * rates[False])
     assert all(math.floor(row["rate"]) <= row["copies"] <= math.ceil(row["rate"]) for row in plan)
 

@@ -43,12 +43,11 @@ def test_every_piece_gets_the_tightest_compatible_bin(pieces):
 
 def test_bins_are_full_and_the_same_whatever_the_partitioning(spark):
     rng, rules = random.Random(6), BinRules(capacity=256, cluster="class_id", lot_pieces=500)
-    rows = [
-        document(doc_id, f"{doc_id} " * rng.randrange(1, 300), source=rng.choice("aaabcdefg")) | {"class_id": doc_id // 5}
-        for doc_id in range(1500)
-    ]
+    rows = [document(n, f"{n} " * rng.randrange(1, 300), source=rng.choice("aaabcdefg")) for n in range(1500)]
+    rows = [row | {"class_id": row["doc_id"] // 5} for row in rows]
     docs = documents_frame(spark, rows, f"{DOCUMENT}, class_id bigint")
-    layout, again = (records(plan_packing(own, rules).orderBy("doc_id", "piece")) for own in (docs, docs.repartition(7)))
+    inputs = docs, docs.repartition(7)
+    layout, again = (records(plan_packing(own, rules).orderBy("doc_id", "piece")) for own in inputs)
     bins = assert_follows(rules, layout)
     assert layout == again
     assert all(len({piece["doc_id"] // 5 for piece in pieces}) == len(pieces) for pieces in bins.values())
@@ -57,8 +56,8 @@ def test_bins_are_full_and_the_same_whatever_the_partitioning(spark):
 
 def test_pieces_add_up_to_every_copy_of_every_text(spark):
     rules = BinRules(capacity=100)
-    rows = [*odd_documents(), document(1, prose(200_000, "long")), document(2, " a" * 100), document(3, "a " * 100 + "a")]
-    rows += [document(4, "much copied")] * 5000
+    rows = [*odd_documents(), document(1, prose(200_000, "long")), document(2, " a" * 100)]
+    rows += [document(3, "a " * 100 + "a")] + [document(4, "much copied")] * 5000
     layout = records(pack_documents(documents_frame(spark, rows), rules))
     assert_follows(rules, layout)
     texts = defaultdict(str)

@@ -62,8 +62,10 @@ def test_the_other_operators_on_an_empty_table(spark, operator):
 def test_a_salted_join_spreads_a_hot_key_and_loses_no_row(spark):
     rows = spark.range(30_000).selectExpr("id", "if(id % 10 < 9, 0, id) AS key")
     table = spark.range(0, 30_000, 3).selectExpr("id AS key", "-id AS value")
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1), setting(spark, "spark.sql.adaptive.enabled", False):
-        joined = records(salted_join(rows, table, ["key"], ["id"], "left").selectExpr("*", "spark_partition_id() AS task"))
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        salted = salted_join(rows, table, ["key"], ["id"], "left")
+        with setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+            joined = records(salted.selectExpr("*", "spark_partition_id() AS task"))
     assert sorted(row["id"] for row in joined) == list(range(30_000))
     assert all(row["value"] == (None if row["key"] % 3 else -row["key"]) for row in joined)
     assert max(Counter(row["task"] for row in joined).values()) < 12_000

@@ -39,7 +39,8 @@ def test_where_sentences_end():
 def test_random_texts_equal_brute_force(spark):
     rng, rule = random.Random(1), SpanRule(sentences=3, min_words=6, enough_words=9)
     pool = ["A.", "B b!", "Ç c c?", "D d d d d.", "E e e e e e e e e e.", "F", "G g 💳."]
-    texts = ["".join(rng.choice(pool) + rng.choice([" ", "  ", "\n"]) for _ in range(rng.randrange(14))) for _ in range(80)]
+    gaps = [" ", "  ", "\n"]
+    texts = ["".join(rng.choice(pool) + rng.choice(gaps) for _ in range(rng.randrange(14))) for _ in range(80)]
     texts += ["A. B b! D d d d d."] * 600
     result = remove_repeated_sentences(documents_frame(spark, numbered_documents(texts)[::-1]), rule)
     assert [row["text"] for row in in_input_order(result)][::-1] == brute_force(texts, rule)

@@ -41,7 +41,8 @@ def test_hot_keys_identical_rows_and_giants(spark, broadcast_pages):
     with patch.object(sharding, "_MAX_BROADCAST_PAGES", broadcast_pages):
         result = records(assign_shards(frame(spark, rows, DOCUMENT), 4000))
     assert_tight(result, 4000)
-    assert Counter((row["doc_id"], row["text"]) for row in result) == Counter((row["doc_id"], row["text"]) for row in rows)
+    returned, given = (Counter((row["doc_id"], row["text"]) for row in own) for own in (result, rows))
+    assert returned == given
 
 
 def test_written_files_fit_and_hold_every_row(spark, tmp_path):
