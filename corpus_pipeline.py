@@ -2,8 +2,12 @@
 
 Each stage is a function of ``(spark, docs, sf_dir)``. All but the last return the columns that they were given.
 What each does with nulls, empty texts and repeated rows is stated by the operator that it calls.
+
+    spark-submit --conf spark.checkpoint.dir=SHARED corpus_pipeline.py DATA_DIR OUTPUT
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +19,7 @@ from swipewatch.llm.plans import TIERED_MIX
 from swipewatch.llm.quality import keep_good_documents
 from swipewatch.llm.staging import staged
 from swipewatch.llm.suffix_dedup import remove_repeated_bytes
+from swipewatch.session import build_session
 
 # Fifty words of ordinary prose take more bytes than this, so no repeated passage of that length stays.
 MIN_REPEAT_BYTES = 200
@@ -63,3 +68,17 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = staged(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main() -> None:
+    parser = ArgumentParser(description="Turn raw documents into packed training sequences.")
+    parser.add_argument("data_dir", help="the folder that holds documents.parquet")
+    parser.add_argument("output", help="a new folder for the pieces, sorted by sequence")
+    parser.add_argument("--cores", type=int, help="run on this many local cores instead of where spark-submit says")
+    args = parser.parse_args()
+    packed = run(build_session("corpus pipeline", args.cores), args.data_dir)
+    packed.repartition("bin_id").sortWithinPartitions("bin_id", "bin_offset").write.parquet(args.output)
+
+
+if __name__ == "__main__":
+    main()
