@@ -120,7 +120,7 @@ def stream_reordered_detection(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_late_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report live the transactions that arrive after a newer one of their card."""
     transactions = read_transactions(spark, data_dir)
-    job = LateRowReport(work_folder(spark, "late-rows"), MemoryHome.for_replay_of(transactions))
+    job = LateRowReport(work_folder(spark, "late-rows"))
     return job.catch_up(replay(job.narrow(transactions), "tx_id")).late_rows.read()
 
 

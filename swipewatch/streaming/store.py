@@ -59,7 +59,8 @@ class HistoryView(AlarmStore):
         self.counts = TypeCountTable(folder / "counts")
 
     def prepare(self, messages: DataFrame) -> DataFrame:
-        self._refresh(self._existing, 0)
+        if not self.newest.versions():
+            self._refresh(self._existing, 0)
         return super().prepare(messages)
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
