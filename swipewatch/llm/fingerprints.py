@@ -28,15 +28,17 @@ _HASH_RANGE = 2**63
 def sketch(text: Column | str = "text", scale: int = SCALE, shingle_words: int = SHINGLE_WORDS) -> Column:
     """The ascending, distinct hashes that a text retains.
 
-    A text of fewer words than a shingle is one shingle. Null and empty texts have an empty sketch, and a text of few
-    more shingles than ``scale`` may have one by chance. Equal texts have equal sketches.
+    A text of fewer words than a shingle is one shingle. One so short that no hash is below the threshold retains its
+    smallest instead, lest all such texts look alike. Only texts without words, null included, have an empty sketch.
     """
     largest = _largest_retained(scale)
 
     def sketch_block(texts: pa.Array) -> pa.Array:
         owner, hashes = Words(texts).shingles(shingle_words)
         hashes = (hashes >> np.uint64(1)).view(np.int64)
-        retained = np.flatnonzero(hashes <= largest)
+        smallest = np.full(len(texts), _HASH_RANGE - 1)
+        np.minimum.at(smallest, owner, hashes)
+        retained = np.flatnonzero(hashes <= np.maximum(smallest, largest)[owner])
         retained = retained[np.lexsort((hashes[retained], owner[retained]))]
         distinct = retained[run_bounds(owner[retained], hashes[retained])[:-1]]
         return lists(np.bincount(owner[distinct], minlength=len(texts)), hashes[distinct])
@@ -68,7 +70,7 @@ def from_fingerprint(fingerprint: Column | str) -> Column:
 
 def coarsened(hashes: Column | str, scale: int) -> Column:
     """The sketch that the same text has at a larger ``scale``."""
-    return F.filter(hashes, lambda value: value <= _largest_retained(scale))
+    return F.filter(hashes, lambda value, at: (value <= _largest_retained(scale)) | (at == 0))
 
 
 def containment(part: Column | str, whole: Column | str) -> Column:

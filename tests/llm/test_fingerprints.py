@@ -16,7 +16,8 @@ def test_a_sketch_is_the_low_share_of_all_shingle_hashes(spark):
     result = in_input_order(sketched.withColumns(derived))
     for row, got in zip(rows, result, strict=True):
         assert len(set(got["every"])) == len(got["every"]) == len(shingles(row["text"]))
-        assert got["sketch"] == got["coarse"] == got["parsed"] == sorted(h for h in got["every"] if h < 2**60)
+        low = sorted(value for value in got["every"] if value < 2**60)
+        assert got["sketch"] == got["coarse"] == got["parsed"] == (low or sorted(got["every"])[:1])
     assert result[7]["fingerprint"] == result[8]["fingerprint"] != "" == result[0]["fingerprint"]
     assert len(result[-1]["sketch"]) == pytest.approx(25_000, rel=0.03)
 
