@@ -10,6 +10,7 @@ import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
@@ -32,6 +33,7 @@ _SYMBOLS = b"#*$%&|<>"
 _REPEAT_WINDOW = 3
 # In the medians a document has one vote for each word, up to this many, so that no single long one decides.
 _MOST_VOTES = 200
+_BLOCKS_PER_TALLY = 8
 _TALLY_KEYS = ["lang", "word", "char_class", "per_mille"]
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
@@ -152,9 +154,9 @@ def jensen_shannon_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
 
 
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """By language, the count of each word and the votes for each share of a class, summed over an Arrow batch."""
-    for batch in batches:
-        tables = [_block_tallies(batch[block]) for block in blocks(batch["text"])]
+    """By language, the count of each word and the votes for each share of a class, summed over a few blocks."""
+    by_block = (_block_tallies(batch[block]) for batch in batches for block in blocks(batch["text"]))
+    while tables := list(islice(by_block, _BLOCKS_PER_TALLY)):
         summed = pa.concat_tables(tables).group_by(_TALLY_KEYS, use_threads=False).aggregate([("count", "sum")])
         yield from summed.select([*_TALLY_KEYS, "count_sum"]).rename_columns([*_TALLY_KEYS, "count"]).to_batches()
 
