@@ -110,13 +110,14 @@ def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
     """Per ``passage``, the nearest template's ``license``, the cosine ``score``, and as ``evidence`` that score times
     the weight in common, which favours a long match over a short one."""
     index = staged(_term_index(templates), "license-terms")
-    if (index.agg(F.sum(F.size("postings"))).first()[0] or 0) > MAX_TEMPLATE_TERMS:
+    if index.count() > MAX_TEMPLATE_TERMS:
         raise ValueError(f"The templates may have {MAX_TEMPLATE_TERMS} terms together")
-    terms = _term_frequencies(passages, "passage").join(F.broadcast(index), "term", "left")
+    idfs = index.select("term", "idf").distinct()
+    terms = _term_frequencies(passages, "passage").join(F.broadcast(idfs), "term", "left")
     # A term that no template has, such as a holder's name, gets the lowest weight.
     weighted = terms.withColumn("weight", F.col("tf") * F.coalesce("idf", F.lit(1.0)))
     normed = weighted.withColumn("norm", F.sqrt(F.sum(F.col("weight") ** 2).over(Window.partitionBy("passage"))))
-    products = normed.select("passage", "norm", "weight", F.inline("postings"))
+    products = normed.join(F.broadcast(index.drop("idf")), "term")
     dots = products.groupBy("passage", "license", "template").agg(
         F.sum(F.col("weight") * F.col("unit_weight")).alias("dot"), F.max("norm").alias("norm")
     )
@@ -127,7 +128,7 @@ def _best_templates(passages: DataFrame, templates: DataFrame) -> DataFrame:
 
 
 def _term_index(templates: DataFrame) -> DataFrame:
-    """Per ``term`` its ``idf`` among the licences, and as ``postings`` its weight in each template's unit vector."""
+    """Per template and ``term``: the ``idf`` among the licences, and the weight in the template's unit vector."""
     named = templates.select("license", as_text().alias("text")).dropna().distinct()
     n_licenses = named.select("license").distinct().count()
     terms = _term_frequencies(named.withColumn("template", F.xxhash64("license", "text")), "template", "license")
@@ -135,8 +136,7 @@ def _term_index(templates: DataFrame) -> DataFrame:
     weighted = terms.withColumn("idf", 1 + F.log(n_licenses / licenses_with_term))
     weight = F.col("tf") * F.col("idf")
     normed = weighted.withColumn("unit_weight", weight / F.sqrt(F.sum(weight**2).over(Window.partitionBy("template"))))
-    posting = F.struct("license", "template", "unit_weight")
-    return normed.groupBy("term", "idf").agg(F.collect_list(posting).alias("postings"))
+    return normed.select("term", "idf", "license", "template", "unit_weight")
 
 
 def _term_frequencies(texts: DataFrame, key: str, *carried: str) -> DataFrame:
