@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from swipewatch.llm.arrays import blocks, lists, offsets, run_bounds, scramble, whole_groups
 from swipewatch.llm.bag_minhash import Bags, signatures
 from swipewatch.llm.documents import KEY, join_texts, keyed, whole_row
-from swipewatch.llm.skew import salted_join
+from swipewatch.llm.skew import ROWS_PER_SALT, salted_join
 from swipewatch.llm.staging import distilled, staged
 from swipewatch.llm.words import SHINGLE_WORDS
 from swipewatch.operators.components import connected_components
@@ -166,10 +166,16 @@ def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The texts that share enough of their weight with other classes to reach the threshold with one of them."""
     schema = "token long, lowest long, highest long, holders array<long>"
     classed = texts.select("variant", F.xxhash64("component").alias("class"), "text")
-    same_token = Window.partitionBy("token")
-    in_one_class = F.min("lowest").over(same_token) == F.max("highest").over(same_token)
-    tokens = classed.mapInArrow(partial(_token_holders, similarity), schema).withColumn("private", in_one_class)
-    private = tokens.where("private").select(F.explode("holders").alias("variant")).groupBy("variant").count()
+    tokens = staged(classed.mapInArrow(partial(_token_holders, similarity), schema), "token-holders")
+    in_one_class, count = F.col("lowest") == F.col("highest"), F.col("count")
+    spread = tokens.groupBy("token").agg(
+        F.count_if(in_one_class).alias("count"), (F.min("lowest") != F.max("highest")).alias("mixed")
+    )
+    # These tokens seem private in some block without being so, or are frequent enough to need salting.
+    notable = staged(spread.where((F.col("mixed") & (count > 0)) | (count > ROWS_PER_SALT)), "notable-tokens")
+    mixed = notable.where("mixed").select("token")
+    unmixed = salted_join(tokens.where(in_one_class), mixed, ["token"], ["holders"], "left_anti", notable)
+    private = unmixed.select(F.explode("holders").alias("variant")).groupBy("variant").count()
     weighed = texts.select("variant", "weight", "component").join(private, "variant", "left")
     shared = F.col("weight") - F.coalesce("count", F.lit(0))
     return weighed.where(shared >= similarity.threshold * F.col("weight") - _SLACK).drop("count")
