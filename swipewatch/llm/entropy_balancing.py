@@ -2,86 +2,122 @@
 
 The rates minimise ``sum(size * (rate * log(rate / prior) - rate))`` up to a cap, such that every source yields its
 target (Hainmueller, "Entropy Balancing for Causal Effects", 2012). Strata that cut across sources, such as languages,
-have targets too. These may contradict the sources', so missing them is only penalised. The solution has the form
+are to keep their shares. That may contradict the targets, so missing a share is only penalised. The solution is
 
     rate = min(cap, prior * exp(tilt of the source + tilt of the stratum))
 
-and the tilts minimise a convex dual. Each Newton iteration is one Spark aggregation of the dual's gradient and
-curvature by cell, a source within a stratum; the step is then solved from those few sums.
+and the tilts minimise a convex dual. Given the tilts of the few strata, the sources are independent, so the tasks
+settle those of their own sources by Newton iterations and add up what is left of the dual's gradient and Hessian. The
+Newton step of the strata is solved from these sums, whose size does not depend on the number of sources.
+
+The functions take one row per source, with its ``source_size``, its ``target`` and its ``cells``: the ``size`` of its
+documents by ``stratum``, a number from 0, and ``prior``.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.llm.arrays import expand
+
 # A stratum misses its target by this share for each unit of its tilt.
-_STRATUM_SLACK = 0.02
+STRATUM_SLACK = 0.02
+
 _TOLERANCE = 1e-6
-# Strata that have not settled after so many passes contradict the sources. They keep the tilts reached by then, and the
-# sources, which are then independent of each other, are sure to converge alone.
-_JOINT_PASSES = 20
-_MAX_PASSES = 200
+# Strata that have not settled after so many passes contradict the sources, and keep the tilts reached by then. The
+# sources meet their targets at any tilts.
+_MAX_PASSES = 20
 _TRUSTED_STEP = 2.0
 
 
 @dataclass(frozen=True)
-class Constraints:
-    """The targets of sources and strata, and for each cell the numbers of its ``source`` and ``stratum``."""
+class Cells:
+    """The ``targets`` of a block of sources, and their cells, each with the number of its ``source`` in the block."""
 
-    source_targets: np.ndarray
-    stratum_targets: np.ndarray
+    targets: np.ndarray
     source: np.ndarray
     stratum: np.ndarray
+    prior: np.ndarray
+    size: np.ndarray
     max_rate: float
 
-    def cell_tilts(self, tilts: np.ndarray) -> np.ndarray:
-        return tilts[self.source] + tilts[len(self.source_targets) + self.stratum]
-
-    def margins(self, by_cell: np.ndarray) -> np.ndarray:
-        """The sums by source, followed by those by stratum."""
-        return np.concatenate([np.bincount(self.source, by_cell), np.bincount(self.stratum, by_cell)])
-
-
-def solve_tilts(rows: DataFrame, constraints: Constraints) -> np.ndarray:
-    """The tilt of each cell. ``rows`` have the number of their ``cell`` and a positive ``size`` and ``prior``."""
-    targets = np.concatenate([constraints.source_targets, constraints.stratum_targets])
-    stiffness = np.concatenate([0 * constraints.source_targets, _STRATUM_SLACK * constraints.stratum_targets])
-    tilts, n_sources = np.zeros(len(targets)), len(constraints.source_targets)
-    for passes in range(_MAX_PASSES):
-        taken, curvature = _sums_by_cell(rows, constraints.cell_tilts(tilts), constraints.max_rate)
-        gradient = constraints.margins(taken) - targets + stiffness * tilts
-        moving = slice(None if passes < _JOINT_PASSES else n_sources)
-        if (np.abs(gradient) <= _TOLERANCE * targets)[moving].all():
-            return constraints.cell_tilts(tilts)
+    @classmethod
+    def of(cls, targets: pa.Array, cells: pa.Array, max_rate: float) -> "Cells":
+        source, _ = expand(cells.value_lengths().to_numpy())
+        fields = (cells.flatten().field(name).to_numpy() for name in ("stratum", "prior", "size"))
+        return cls(targets.to_numpy(), source, *fields, max_rate)
+
+    def scales(self, tilts: np.ndarray) -> np.ndarray:
+        """The exponential of the tilt with which each source meets its target, given the ``tilts`` of the strata.
+
+        A source's yield is concave and piecewise linear in that scale, so Newton's method from 0 ends exactly.
+        """
+        unscaled, scales = self._unscaled(tilts), np.zeros(len(self.targets))
+        while True:
+            capped = unscaled * scales[self.source] >= self.max_rate
+            slopes = np.bincount(self.source, self.size * unscaled * ~capped)
+            missing = self.targets - self.max_rate * np.bincount(self.source, self.size * capped)
+            higher = np.maximum(scales, missing / np.where(slopes > 0, slopes, np.inf))
+            if not (higher > scales).any():
+                return scales
+            scales = higher
+
+    def sums(self, tilts: np.ndarray) -> np.ndarray:
+        """One column per stratum: its words, the words taken of it, and the derivative of these by each tilt."""
+        rates = np.minimum(self._unscaled(tilts) * self.scales(tilts)[self.source], self.max_rate)
+        movable = np.zeros((len(self.targets), len(tilts)))
+        np.add.at(movable, (self.source, self.stratum), self.size * rates * (rates < self.max_rate))
+        of_source = movable.sum(axis=1, keepdims=True)
+        hessian = np.diag(movable.sum(axis=0)) - movable.T @ (movable / np.where(of_source > 0, of_source, 1))
+        words = [np.bincount(self.stratum, self.size * share, len(tilts)) for share in (1, rates)]
+        return np.vstack([*words, hessian])
+
+    def _unscaled(self, tilts: np.ndarray) -> np.ndarray:
+        return self.prior * np.exp(tilts[self.stratum])
+
+
+def stratum_tilts(sources: DataFrame, n_strata: int, max_rate: float) -> np.ndarray:
+    """The tilts of the strata. A source that gives nothing, or all that it can, has no choice and plays no part."""
+    free = sources.where((F.col("target") > 0) & (F.col("target") < max_rate * F.col("source_size")))
+    return minimise_dual(partial(_summed, free.select("target", "cells"), max_rate), n_strata)
+
+
+def source_scale(tilts: np.ndarray, max_rate: float) -> Column:
+    """The exponential of each source's tilt, given the ``tilts`` of the strata."""
+
+    def solve(targets: pa.Array, cells: pa.Array) -> pa.Array:
+        return pa.array(Cells.of(targets, cells, max_rate).scales(tilts))
+
+    return F.arrow_udf(solve, "double")("target", "cells")
+
+
+def minimise_dual(sums_at: Callable[[np.ndarray], np.ndarray], n_strata: int) -> np.ndarray:
+    """Newton iterations on the tilts of the strata. ``sums_at`` gives ``Cells.sums`` over all sources."""
+    tilts = np.zeros(n_strata)
+    for _ in range(_MAX_PASSES):
+        sizes, taken, *hessian = sums_at(tilts)
+        targets = sizes * taken.sum() / max(sizes.sum(), 1)
+        stiffness = STRATUM_SLACK * np.where(targets > 0, targets, 1)
+        gradient = taken - targets + stiffness * tilts
+        if (np.abs(gradient) <= _TOLERANCE * np.maximum(targets, taken)).all():
+            break
         # Damping by the gradient bounds the step where rates are capped or far off, and vanishes near the solution.
-        damping = np.maximum(np.abs(gradient), _TOLERANCE * targets) / _TRUSTED_STEP
-        diagonal = constraints.margins(curvature) + stiffness + damping
-        step = _newton_step(constraints, gradient, diagonal, curvature if passes < _JOINT_PASSES else 0)
-        tilts[moving] += step[moving]
-    raise ArithmeticError(f"The rates did not reach their targets in {_MAX_PASSES} passes")
-
-
-def _sums_by_cell(rows: DataFrame, cell_tilts: np.ndarray, max_rate: float) -> list[np.ndarray]:
-    """The first and second derivatives of the dual by each cell's tilt: all words taken, and those below the cap."""
-    tilts = rows.sparkSession.createDataFrame(pa.table({"cell": np.arange(len(cell_tilts)), "tilt": cell_tilts}))
-    rate = F.least(F.col("prior") * F.exp("tilt"), F.lit(float(max_rate)))
-    terms = F.col("size") * rate, F.col("size") * F.when(rate < max_rate, rate).otherwise(0.0)
-    sums = rows.join(F.broadcast(tilts), "cell").groupBy("cell").agg(*map(F.sum, terms)).toArrow().sort_by("cell")
-    return [column.to_numpy() for column in sums.columns[1:]]
-
-
-def _newton_step(
-    constraints: Constraints, gradient: np.ndarray, diagonal: np.ndarray, coupling: np.ndarray | float
-) -> np.ndarray:
-    """The Hessian is diagonal among the many sources, so they are eliminated and only the strata are solved for."""
-    sources, strata = slice(len(constraints.source_targets)), slice(len(constraints.source_targets), None)
-    cross = np.zeros((len(constraints.source_targets), len(constraints.stratum_targets)))
-    cross[constraints.source, constraints.stratum] = coupling
-    shares = cross / diagonal[sources, None]
-    reduced = np.diag(diagonal[strata]) - cross.T @ shares
-    of_strata = np.linalg.solve(reduced, shares.T @ gradient[sources] - gradient[strata])
-    of_strata = of_strata.clip(-_TRUSTED_STEP, _TRUSTED_STEP)
-    return np.concatenate([-gradient[sources] / diagonal[sources] - shares @ of_strata, of_strata])
+        damped = np.array(hessian) + np.diag(stiffness + np.abs(gradient) / _TRUSTED_STEP)
+        tilts = tilts - np.linalg.solve(damped, gradient).clip(-_TRUSTED_STEP, _TRUSTED_STEP)
+    return tilts
+
+
+def _summed(sources: DataFrame, max_rate: float, tilts: np.ndarray) -> np.ndarray:
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own = np.ravel(sum((Cells.of(rows["target"], rows["cells"], max_rate).sums(tilts) for rows in batches), 0.0))
+        yield pa.record_batch({"entry": np.flatnonzero(own), "value": own[own != 0]})
+
+    entries = sources.mapInArrow(add_up, "entry long, value double").groupBy("entry").agg(F.sum("value")).toArrow()
+    sums = np.zeros((len(tilts) + 2, len(tilts)))
+    sums.flat[entries[0].to_numpy()] = entries[1].to_numpy()
+    return sums

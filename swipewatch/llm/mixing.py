@@ -2,49 +2,49 @@
 
 Each source gets a target number of words. ``entropy_balancing`` finds the document rates that meet these targets while
 keeping the corpus's shares of languages, or of other strata, as far as possible. Each rate is then rounded to a whole
-number of copies. The documents are read twice and never shuffled.
+number of copies. The documents are read twice. There may be any number of sources, such as the hosts of a crawl: they
+stay in tables, and the documents are shuffled only if these are too large to broadcast.
 """
 
-import math
-from collections import Counter
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
-from itertools import cycle
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from swipewatch.llm.documents import as_text, whole_row
-from swipewatch.llm.entropy_balancing import Constraints, solve_tilts
+from swipewatch.llm.entropy_balancing import source_scale, stratum_tilts
+from swipewatch.llm.skew import lookup_join, ranked
 from swipewatch.llm.staging import staged
 from swipewatch.llm.words import word_count
 
-Source = str | None
-Weigher = Callable[[Sequence[Source]], Mapping[Source, float]]
+Weigher = Callable[[DataFrame], DataFrame]
 
-# The most pairs of a source and a stratum. It bounds all that is collected or broadcast.
-MAX_CELLS = 20_000
-MAX_STRATA = 1000
+# So many of the largest strata keep a share of their own. All others keep theirs together.
+OWN_STRATA = 500
 
 _RESULT_COLUMNS = ["size", "source_size", "target", "rate", "copies", "taken"]
-_CELL = ["source", "stratum"]
 _PRIORITY_LEVELS = 4096
+# Priors lie on this grid, which with ``OWN_STRATA`` bounds the cells of even the largest source.
 _PRIOR_RANGE = (1e-6, 1e6)
+_PRIOR_STEPS_PER_DOUBLING = 32
 
 
 @dataclass(frozen=True)
 class Recipe:
     """What a mix should look like.
 
-    ``weights`` gives each source's weight, 0 if it is left out, or is a function from the sorted sources to those. The
-    mix has ``volume`` times the words of the corpus, and no document more than ``max_copies`` times. The values of the
-    column ``preserve`` keep their shares. The column ``prior`` makes documents more or less likely than others of
-    their source; a null or NaN prior is 1. Another ``seed`` rounds other documents up.
+    ``weights`` gives each source's weight, 0 if it is left out, or is a function that adds a ``weight`` to a table of
+    ``source.name`` and ``source_size``. The mix has ``volume`` times the words of the corpus, and no document more than
+    ``max_copies`` times. The values of the column ``preserve`` keep their shares. The column ``prior``, rounded by
+    about one percent, makes documents more or less likely than others of their source; a null or NaN prior is 1.
+    Another ``seed`` rounds other documents up.
     """
 
-    weights: Mapping[Source, float] | Weigher
+    weights: Mapping[str | None, float] | Weigher
     volume: float = 1.0
     max_copies: int = 3
     preserve: str | None = "lang"
@@ -58,21 +58,31 @@ class Recipe:
 
 def repeating_weights(*pattern: float) -> Weigher:
     """Hand out the weights of ``pattern`` in turn, to the sources in order of code points, null last."""
-    return lambda sources: dict(zip(sources, cycle(pattern)))
 
+    def weigh(sources: DataFrame) -> DataFrame:
+        in_order = ranked(sources, "turn", F.col("source.name").asc_nulls_last())
+        weight = F.get(F.lit(list(pattern)), (F.col("turn") % len(pattern)).cast("int"))
+        return in_order.withColumn("weight", weight).drop("turn")
 
-def source_targets(sizes: Mapping[Source, int], recipe: Recipe) -> dict[Source, float]:
-    """Share the volume by weight. A target stops at what ``max_copies`` allow, and the others share the excess."""
-    sources = sorted(sizes, key=lambda source: (source is None, source or ""))
-    weights = recipe.weights(sources) if callable(recipe.weights) else recipe.weights
-    wanted = [source for source in sources if weights.get(source, 0) > 0]
-    targets = dict.fromkeys(sources, 0.0)
-    words_left, weight_left = recipe.volume * sum(sizes.values()), sum(weights[source] for source in wanted)
-    for source in sorted(wanted, key=lambda source: sizes[source] / weights[source]):
-        targets[source] = float(min(words_left * weights[source] / weight_left, recipe.max_copies * sizes[source]))
-        words_left -= targets[source]
-        weight_left -= weights[source]
-    return targets
+    return weigh
+
+
+def source_targets(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """Add a ``target`` to each row of ``source.name`` and ``source_size``.
+
+    The volume is shared by weight. A target stops at what ``max_copies`` allow, and the others share the excess: each
+    pass raises the words per unit of weight, until no further source is full.
+    """
+    weighed = staged(_weighed(sources, recipe), "source-weights")
+    room, weight, level = F.col("source_size") * recipe.max_copies, F.col("weight"), 0.0
+    while True:
+        full = room <= weight * level
+        sums = weighed.agg(F.sum("source_size"), F.sum(F.when(full, room)), F.sum(F.when(~full, weight))).first()
+        n_words, in_full, open_weight = (value or 0 for value in sums)
+        higher = open_weight and (recipe.volume * n_words - in_full) / open_weight
+        if higher <= level:
+            return weighed.withColumn("target", F.least(weight * level, room)).drop("weight")
+        level = higher
 
 
 def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
@@ -81,19 +91,23 @@ def plan_mix(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
     Reruns agree, whatever the partitioning. A null source or stratum is one of its own. Null and empty texts have size
     0 and get no copy. Repeated rows each count and get the same number of copies. For clashing columns and empty
-    tables see ``swipewatch.llm``. More than ``MAX_CELLS`` cells or ``MAX_STRATA`` strata are an error.
+    tables see ``swipewatch.llm``.
     """
     rows = _described(docs, recipe)
     sizes = staged(rows.drop("row"), "document-sizes")
-    cells = F.broadcast(_tilted_cells(sizes, recipe))
-
-    def rated(described: DataFrame) -> DataFrame:
-        return _with_rates(described.join(cells, _CELL), recipe.max_copies)
-
-    thresholds = F.broadcast(staged(_rounding_thresholds(rated(sizes)), "rounding-thresholds"))
-    rounded_up = F.coalesce(F.col("priority") < F.col("threshold"), F.lit(False))
-    rounded = rated(rows).join(thresholds, ["source", "size_class"], "left")
-    counted = rounded.withColumn("copies", F.floor("rate") + rounded_up.cast("long"))
+    stratum, n_strata = _numbered_strata(sizes)
+    sources = source_targets(staged(_cells_by_source(sizes, stratum), "mixing-cells"), recipe)
+    tilts = stratum_tilts(sources, n_strata, recipe.max_copies)
+    scaled = staged(sources.withColumn("scale", source_scale(tilts, recipe.max_copies)).drop("cells"), "source-scales")
+    tilted = F.col("prior") * F.exp(F.get(F.lit(tilts.tolist()), stratum)) * F.col("scale")
+
+    def rated(described: DataFrame, by_source: DataFrame) -> DataFrame:
+        joined = lookup_join(described, by_source, ["source"], ["draw"], sizes.groupBy("source").count())
+        return _with_rates(joined, F.least(tilted, F.lit(float(recipe.max_copies))))
+
+    settled = staged(scaled.join(_rounding_thresholds(rated(sizes, scaled)), "source", "left"), "rounding-thresholds")
+    rounded_up = F.coalesce(F.col("priority") < F.try_element_at("thresholds", "size_class"), F.lit(False))
+    counted = rated(rows, settled).withColumn("copies", F.floor("rate") + rounded_up.cast("long"))
     planned = counted.withColumn("taken", F.col("copies") * F.col("size"))
     return planned.withColumn("row", F.col("row").dropFields(*_RESULT_COLUMNS)).select("row.*", *_RESULT_COLUMNS)
 
@@ -106,66 +120,49 @@ def mix_sources(docs: DataFrame, recipe: Recipe) -> DataFrame:
 
 
 def _described(docs: DataFrame, recipe: Recipe) -> DataFrame:
-    """Sources and strata are wrapped in structs, which match in joins also where their ``name`` is null."""
-
-    def named(column: str | None) -> Column:
-        return F.struct((F.col(column) if column else F.lit(None)).cast("string").alias("name"))
-
+    """The source is wrapped in a struct, which matches in joins also where its ``name`` is null."""
     given = F.nanvl(F.col(recipe.prior).cast("double"), F.lit(1.0)) if recipe.prior else F.lit(1.0)
     lowest, highest = map(F.lit, _PRIOR_RANGE)
+    doublings = F.log2(F.least(F.greatest(F.coalesce(given, F.lit(1.0)), lowest), highest))
     return docs.select(
         whole_row(),
-        named("source").alias("source"),
-        named(recipe.preserve).alias("stratum"),
+        F.struct(F.col("source").cast("string").alias("name")).alias("source"),
+        F.xxhash64(F.col(recipe.preserve) if recipe.preserve else F.lit(0)).alias("stratum"),
         word_count().alias("size"),
-        F.least(F.greatest(F.coalesce(given, F.lit(1.0)), lowest), highest).alias("prior"),
+        (2 ** (F.round(doublings * _PRIOR_STEPS_PER_DOUBLING) / _PRIOR_STEPS_PER_DOUBLING)).alias("prior"),
         (F.shiftrightunsigned(F.xxhash64("doc_id", as_text(), F.lit(recipe.seed)), 11) / 2**53).alias("draw"),
     )
 
 
-def _tilted_cells(sizes: DataFrame, recipe: Recipe) -> DataFrame:
-    """Per source and stratum: the ``source_size``, the ``target`` and the ``tilt`` of the rates."""
-    spark = sizes.sparkSession
-    counted = sizes.groupBy(*_CELL).agg(F.sum("size")).limit(MAX_CELLS + 1).collect()
-    cell_sizes = {(source.name, stratum.name): size for source, stratum, size in sorted(counted, key=repr)}
-    if len(cell_sizes) > MAX_CELLS or len({stratum for _, stratum in cell_sizes}) > MAX_STRATA:
-        raise ValueError(f"A mix takes at most {MAX_STRATA} strata and {MAX_CELLS} pairs of a source and a stratum")
-    source_sizes = Counter()
-    for (source, _), size in cell_sizes.items():
-        source_sizes[source] += size
-    targets = source_targets(source_sizes, recipe)
-
-    # A source that gives nothing, or all that it can, has its rates at a bound and needs no balancing.
-    tilts = {cell: math.inf if targets[cell[0]] else -math.inf for cell in cell_sizes}
-    free = {source for source, size in source_sizes.items() if 0 < targets[source] < recipe.max_copies * size}
-    cells = [cell for cell, size in cell_sizes.items() if size and cell[0] in free]
-    key_schema = "source struct<name:string>, stratum struct<name:string>"
-    if cells:
-        numbers = [((source,), (stratum,), number) for number, (source, stratum) in enumerate(cells)]
-        in_cells = sizes.join(F.broadcast(spark.createDataFrame(numbers, f"{key_schema}, cell long")), _CELL)
-        alike = staged(in_cells.groupBy("cell", "prior").agg(F.sum("size").alias("size")), "mixing-cells")
-        tilts |= zip(cells, solve_tilts(alike, _constraints(cells, cell_sizes, targets, recipe)).tolist())
-    described = [((s,), (t,), source_sizes[s], targets[s], tilt) for (s, t), tilt in tilts.items()]
-    return spark.createDataFrame(described, f"{key_schema}, source_size long, target double, tilt double")
-
-
-def _constraints(cells: list[tuple], cell_sizes: dict, targets: dict[Source, float], recipe: Recipe) -> Constraints:
-    """The strata of these cells are to keep their shares of what the cells' sources yield."""
-    sources = {source: number for number, source in enumerate(dict.fromkeys(source for source, _ in cells))}
-    strata = {stratum: number for number, stratum in enumerate(dict.fromkeys(stratum for _, stratum in cells))}
-    source_of, stratum_of = np.array([(sources[source], strata[stratum]) for source, stratum in cells]).T
-    of_sources = np.array([targets[source] for source in sources])
-    of_strata = np.bincount(stratum_of, [cell_sizes[cell] for cell in cells])
-    of_strata *= of_sources.sum() / of_strata.sum()
-    return Constraints(of_sources, of_strata, source_of, stratum_of, recipe.max_copies)
-
-
-def _with_rates(rows: DataFrame, max_copies: int) -> DataFrame:
+def _numbered_strata(sizes: DataFrame) -> tuple[Column, int]:
+    """The number of each row's stratum, which is 0 for all but the largest, and how many numbers there are."""
+    by_size = sizes.groupBy("stratum").agg(F.sum("size").alias("size")).orderBy(F.desc("size"), "stratum")
+    largest = [row.stratum for row in by_size.take(OWN_STRATA)]
+    return F.array_position(F.lit(largest).cast("array<long>"), F.col("stratum")).cast("int"), len(largest) + 1
+
+
+def _cells_by_source(sizes: DataFrame, stratum: Column) -> DataFrame:
+    cells = sizes.groupBy("source", stratum.alias("stratum"), "prior").agg(F.sum("size").alias("size"))
+    listed = F.sort_array(F.collect_list(F.struct("stratum", "prior", "size")))
+    return cells.groupBy("source").agg(F.sum("size").alias("source_size"), listed.alias("cells"))
+
+
+def _weighed(sources: DataFrame, recipe: Recipe) -> DataFrame:
+    """A missing, negative or NaN weight is 0."""
+    if callable(recipe.weights):
+        weighed = recipe.weights(sources)
+    else:
+        names, weights = pa.array(list(recipe.weights), pa.string()), pa.array(recipe.weights.values(), pa.float64())
+        given = sources.sparkSession.createDataFrame(pa.table({"name": names, "weight": weights}))
+        weighed = sources.join(given.select(F.struct("name").alias("source"), "weight"), "source", "left")
+    return weighed.withColumn("weight", F.greatest(F.nanvl(F.col("weight").cast("double"), F.lit(0.0)), F.lit(0.0)))
+
+
+def _with_rates(rows: DataFrame, tilted: Column) -> DataFrame:
     """Add the ``rate``, and where it is not whole, the ``priority`` with which it is rounded up, lowest first.
 
     The priority is that of Pareto sampling: it is below the middle with a probability of the rate's fractional part.
     """
-    tilted = F.least(F.col("prior") * F.exp("tilt"), F.lit(float(max_copies)))
     rated = rows.withColumn("rate", F.when(F.col("size") > 0, F.round(tilted, 9)).otherwise(0.0))
     fraction, draw = F.col("rate") - F.floor("rate"), F.col("draw")
     against, towards = draw * (1 - fraction), fraction * (1 - draw)
@@ -174,14 +171,15 @@ def _with_rates(rows: DataFrame, max_copies: int) -> DataFrame:
 
 
 def _rounding_thresholds(rated: DataFrame) -> DataFrame:
-    """Per source and size class, the priority below which rates are rounded up, from a histogram of bounded size."""
+    """Per source, the priority below which each size class is rounded up, from a histogram of bounded size."""
     fractional = rated.where(F.col("priority").isNotNull())
     owed = (F.col("size") * (F.col("rate") - F.floor("rate"))).cast("decimal(28,6)")
     histogram = fractional.groupBy(F.col("source.name"), "size_class", "priority").agg(
         F.sum("size").alias("size"), F.sum(owed).cast("double").alias("owed")
     )
     chosen = histogram.groupBy("name").applyInPandas(_choose_thresholds, "name string, size_class int, threshold long")
-    return chosen.select(F.struct("name").alias("source"), "size_class", "threshold")
+    by_class = F.map_from_entries(F.collect_list(F.struct("size_class", "threshold")))
+    return chosen.groupBy(F.struct("name").alias("source")).agg(by_class.alias("thresholds"))
 
 
 def _choose_thresholds(histogram: pd.DataFrame) -> pd.DataFrame:

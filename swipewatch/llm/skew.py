@@ -1,10 +1,14 @@
-"""Joins and expansions that stay even when one key holds a large share of the rows."""
+"""Joins, ranks and expansions that stay even when one key holds a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from swipewatch.llm.arrays import offsets
+from swipewatch.llm.staging import staged
+
 # A key gets one salt for so many rows, up to MAX_SALTS.
 ROWS_PER_SALT = 250
 MAX_SALTS = 50_000
@@ -13,6 +17,8 @@ MAX_SALTS = 50_000
 MAX_HOT_KEYS = 50_000
 # The most rows, of a few numbers each, that a table may have to be broadcast whole.
 MAX_BROADCAST_ROWS = 500_000
+# The same for rows of any width, which are measured as JSON.
+MAX_BROADCAST_BYTES = 32 * 2**20
 
 _NUMBERS_PER_RUN = 4096
 
@@ -44,6 +50,27 @@ def salted_join(
     return dealt.drop("_salts").join(copied.drop("_salts"), [*keys, "_salt"], how).drop("_salt")
 
 
+def lookup_join(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], counts: DataFrame | None = None
+) -> DataFrame:
+    """An inner ``salted_join`` that leaves the ``rows`` unshuffled if the ``table`` is small enough to broadcast."""
+    (n_bytes,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
+    if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
+        return rows.join(F.broadcast(table), list(keys))
+    return salted_join(rows, table, keys, spread_by, counts=counts)
+
+
+def ranked(rows: DataFrame, rank: str, *order: Column) -> DataFrame:
+    """Add each row's ``rank``, from 0, in an ``order`` without ties. Ranges are sorted apart; only their sizes meet."""
+    in_order = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+    places = {"_range": F.spark_partition_id(), rank: F.monotonically_increasing_id()}
+    placed = staged(in_order.withColumns(places), "sorted-ranges")
+    ranges, sizes, firsts = placed.groupBy("_range").agg(F.count("*"), F.min(rank)).toArrow().sort_by("_range").columns
+    shifts = pa.table({"_range": ranges, "_shift": offsets(sizes.to_numpy())[:-1] - firsts.to_numpy()})
+    shifted = placed.join(F.broadcast(rows.sparkSession.createDataFrame(shifts)), "_range")
+    return shifted.withColumn(rank, F.col(rank) + F.col("_shift")).drop("_range", "_shift")
+
+
 def numbered(rows: DataFrame, count: str, number: str) -> DataFrame:
     """Repeat each row ``count`` times, at least once, with a ``number`` from 0. Large counts go to many tasks."""
     last = F.col(count) - 1

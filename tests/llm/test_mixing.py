@@ -7,11 +7,13 @@ from unittest.mock import patch
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from swipewatch.llm import entropy_balancing
-from swipewatch.llm.entropy_balancing import Constraints, solve_tilts
+from swipewatch.llm import skew
+from swipewatch.llm.entropy_balancing import STRATUM_SLACK, Cells, minimise_dual
 from swipewatch.llm.mixing import Recipe, mix_sources, plan_mix, repeating_weights, source_targets
 from tests.llm.corpus import DOCUMENT, document, documents_frame, in_input_order, odd_documents, words
+from tests.support import frame, records, setting
 
 
 def totals(rows, by, value):
@@ -21,20 +23,39 @@ def totals(rows, by, value):
     return sums
 
 
-def test_capped_targets_pass_their_excess_on():
+def test_capped_targets_pass_their_excess_on(spark):
     sizes = {"a": 10, "b": 100, "B": 890, None: 0, "é": 1000}
-    targets = source_targets(sizes, Recipe(repeating_weights(5, 2, 1)))
+    rows = [{"source": {"name": name}, "source_size": size} for name, size in sizes.items()]
+    sources = frame(spark, rows, "source struct<name:string>, source_size bigint")
+
+    def targets_for(recipe):
+        return dict(source_targets(sources, recipe).select("source.name", "target").collect())
+
+    targets = targets_for(Recipe(repeating_weights(5, 2, 1)))
     assert targets == pytest.approx({"B": 1970 * 5 / 11, "a": 30, "b": 1970 / 11, "é": 1970 * 5 / 11, None: 0})
-    all_capped = source_targets(sizes, Recipe({"a": 1, "b": 1}, max_copies=2))
-    assert all_capped == dict.fromkeys(sizes, 0) | {"a": 20, "b": 200}
+    assert targets_for(Recipe({"a": 1, "b": 1}, max_copies=2)) == dict.fromkeys(sizes, 0) | {"a": 20, "b": 200}
+
+
+def test_ranks_run_on_across_ranges(spark):
+    rows = spark.range(1000).select((F.col("id") * 7919 % 1000).alias("key"))
+    with setting(spark, "spark.sql.adaptive.enabled", False):
+        ranks = dict(skew.ranked(rows, "rank", F.desc("key")).collect())
+    assert ranks == {key: 999 - key for key in range(1000)}
+
+
+def test_newton_reaches_the_minimum_of_the_dual():
+    rng = np.random.default_rng(0)
+    source, stratum = np.divmod(np.arange(200), 4)
+    sizes = rng.integers(1, 1000, 200)
+    targets = np.bincount(source, sizes) * rng.uniform(0.1, 2.9, 50)
+    cells = Cells(targets, source, stratum, rng.lognormal(stratum, 1), sizes, 3)
+    tilts = minimise_dual(cells.sums, 4)
+    shares = cells.sums(tilts)[1] / targets.sum()
+    assert shares == pytest.approx(np.bincount(stratum, sizes) / sizes.sum() * (1 - STRATUM_SLACK * tilts), rel=1e-5)
 
 
 @pytest.mark.parametrize("first_seed", range(0, 300, 100))
 def test_newton_meets_the_source_targets_also_where_the_strata_contradict_them(first_seed):
-    def local_sums(sizes, tilts, cap):
-        rates = np.minimum(np.exp(tilts), cap)
-        return sizes * rates, sizes * rates * (rates < cap)
-
     for seed in range(first_seed, first_seed + 100):
         rng = np.random.default_rng(seed)
         present = rng.random((rng.integers(1, 9), rng.integers(1, 6))) < 0.4
@@ -42,10 +63,10 @@ def test_newton_meets_the_source_targets_also_where_the_strata_contradict_them(f
         source, stratum = np.nonzero(present[present.any(axis=1)][:, present.any(axis=0)])
         sizes = np.ceil(10 ** rng.uniform(0, 7, len(source)))
         targets = np.bincount(source, sizes) * rng.choice([1e-4, 0.3, 1, 2, 2.9999], source.max() + 1)
-        shares = np.bincount(stratum, sizes) / sizes.sum()
-        with patch.object(entropy_balancing, "_sums_by_cell", local_sums):
-            tilts = solve_tilts(sizes, Constraints(targets, shares * targets.sum(), source, stratum, 3))
-        assert np.bincount(source, local_sums(sizes, tilts, 3)[0]) == pytest.approx(targets, rel=1e-5)
+        cells = Cells(targets, source, stratum, np.ones(len(sizes)), sizes, 3)
+        tilts = minimise_dual(cells.sums, stratum.max() + 1)
+        rates = np.minimum(np.exp(tilts[stratum]) * cells.scales(tilts)[source], 3)
+        assert np.bincount(source, sizes * rates) == pytest.approx(targets, rel=1e-9)
 
 
 def test_rates_are_tilted_to_keep_the_languages_and_rounded_close_to_the_targets(spark):
@@ -82,3 +103,19 @@ def test_odd_rows_and_capped_sources(spark):
     for row, got in zip(rows, plan, strict=True):
         assert (got["size"], got["source_size"]) == (len(words(row["text"])), sizes[row["source"]])
         assert got["taken"] == got["size"] * (1 if row["source"] == "books" else 3)
+
+
+def test_many_sources_and_strata_mix_alike_without_a_broadcast(spark):
+    docs = spark.range(33_000).selectExpr(
+        "id AS doc_id",
+        "repeat('w ', if(id % 3 = 0, 200 + id % 50, 1)) AS text",
+        "cast(id % 1201 AS string) AS lang",
+        "if(id % 3 = 0, 'hot', concat('host', id)) AS source",
+    )
+    recipe = Recipe(repeating_weights(5, 2, 1))
+    plan = records(plan_mix(docs, recipe).drop("text", "rate").orderBy("doc_id"))
+    with patch.object(skew, "MAX_BROADCAST_BYTES", 0), setting(spark, "spark.sql.autoBroadcastJoinThreshold", -1):
+        assert records(plan_mix(docs, recipe).drop("text", "rate").orderBy("doc_id")) == plan
+    taken = totals(plan, "source", lambda row: row["taken"])
+    assert taken.pop("hot") == pytest.approx(sum(row["size"] for row in plan) - 3 * 22_000, rel=0.001)
+    assert Counter(taken.values()) == {3: 22_000}
