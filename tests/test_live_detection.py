@@ -16,6 +16,7 @@ from swipewatch.settings import SLICE_ROWS, IdleExpiry
 from swipewatch.sources.topics import FolderTopic
 from swipewatch.streaming.detection import LiveDetector, ReorderingDetector
 from swipewatch.streaming.hygiene import LateRowReport, ResendFilter
+from swipewatch.streaming.latency import MeasuredDetector
 from swipewatch.streaming.store import AlarmStore
 from swipewatch.streaming.system import FraudSystem, MonitoredSystem
 from swipewatch.streaming.tracking_job import MemoryHome
@@ -203,7 +204,7 @@ def test_every_resend_extends_the_silence(folder, message_feed):
     assert job.recent.read().count() == 1
 
 
-def test_the_stages_of_the_system_restart_on_their_own(folder, message_feed):
+def test_the_stages_of_the_system_restart_on_their_own(folder, message_feed, short_slices):
     rows = busy_traffic(300, seed=5)
     first, second = pieces([transaction_message(row) for row in rows], 120)
     system = FraudSystem(folder)
@@ -241,3 +242,14 @@ def test_the_latency_report_accounts_for_every_message_and_alarm(spark, tiny_dir
         assert batch["stored_count"] == batch["alarm_count"] > 0
         assert 0 < batch["delay_p50"] <= batch["delay_max"] and batch["messages_per_second"] > 0
     assert len(batches) == 3 and waiting == 0
+
+
+def test_the_latency_journal_counts_a_repeated_batch_of_a_hot_card_once(folder, message_feed, short_slices):
+    rows = busy_traffic(300, seed=6)
+    stream = message_feed.deliver(*pieces([transaction_message(row) for row in rows], 180))
+    with failing_commit():
+        FraudSystem(folder, MeasuredDetector(folder / "detection", lambda: len(rows))).catch_up(stream)
+    system = FraudSystem(folder, MeasuredDetector(folder / "detection", lambda: len(rows))).catch_up(stream)
+    batches = records(system.detection.latency_report(system.store.history.read()).orderBy("batch_id"))
+    assert [(batch["message_count"], batch["backlog_count"]) for batch in batches] == [(180, 120), (120, 0)]
+    assert sum(batch["stored_count"] for batch in batches) == len(brute_force.alarms(rows))
