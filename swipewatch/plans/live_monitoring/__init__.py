@@ -70,7 +70,7 @@ def stream_alarm_windows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_alarm_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each card's alarms grouped into incidents, which a pause of more than 30 minutes ends."""
-    incidents = Incidents(work_folder(spark, "incidents")).catch_up(_alarms(spark, data_dir)).incidents.read()
+    incidents = Incidents(work_folder(spark, "incidents")).catch_up(_alarms(spark, data_dir)).current()
     type_count = F.size("alarm_types").cast("bigint").alias("type_count")
     return incidents.select("card_id", "first_ts", "last_ts", "alarm_count", type_count, "money_at_risk")
 

@@ -135,20 +135,30 @@ class UpsertTable(_Table):
     """Every version replaces the rows of the keys that it holds, and writes only to the hash buckets of those keys.
 
     Looking up keys reads only their buckets. A bucket whose rows lie in ``merge_at`` versions is merged into the next.
+    Keys that fall out of use with time can name their ``period``, a whole number that follows from the key. Each period
+    has buckets of its own, so past ones are neither read nor merged again.
     """
 
-    def __init__(self, folder: Folder, schema: str | StructType, keys: Sequence[str], merge_at: int = 4):
+    def __init__(
+        self,
+        folder: Folder,
+        schema: str | StructType,
+        keys: Sequence[str],
+        merge_at: int = 4,
+        period: Column | int = 0,
+    ):
         super().__init__(folder, schema)
         self._keys = list(keys)
         self._merge_at = merge_at
+        self._period = period
 
     def upsert(self, version: int, rows: DataFrame, purge: Column | None = None, **remarks: int) -> None:
         """With ``purge``, all buckets are merged without the rows that meet it. ``remarks`` stay until replaced."""
         if self.has(version):
             return
         notes = self._notes(version)
-        layout = self._layout(notes)
-        merged = [bucket for bucket, own in enumerate(layout) if purge is not None or len(own) >= self._merge_at]
+        n_buckets, layout = self._layout(notes)
+        merged = [bucket for bucket, own in layout.items() if purge is not None or len(own) >= self._merge_at]
         rows = rows.select(*self.schema.names).to(self.schema)
         if merged:
             changed = rows.withColumn(_VERSION, F.lit(version))
@@ -157,39 +167,41 @@ class UpsertTable(_Table):
             rows = rows.where(~purge.eqNullSafe(True))
 
         def write(draft: Folder) -> None:
-            bucketed = rows.withColumn(_BUCKET, self._bucket(len(layout))).repartition(_BUCKET)
+            bucketed = rows.withColumn(_BUCKET, self._bucket(n_buckets)).repartition(_BUCKET)
             bucketed.write.parquet(draft.path, partitionBy=_BUCKET)
             for bucket in merged:
-                layout[bucket].clear()
+                del layout[bucket]
             for bucket in draft.numbers(_BUCKET):
-                layout[bucket].append(version)
-            (draft / _NOTES).write_json(notes | remarks | {"layout": layout})
+                layout.setdefault(bucket, []).append(version)
+            (draft / _NOTES).write_json(notes | remarks | {"buckets": n_buckets, "layout": layout})
 
         publish_version(self.folder, version, write)
-        self._retire(version, needed=chain.from_iterable(layout))
+        self._retire(version, needed=chain.from_iterable(layout.values()))
 
     def read(self, before: int | None = None, keys_of: DataFrame | None = None) -> DataFrame:
         """The current rows; with ``keys_of``, only those whose key occurs there."""
-        layout = self._layout(self._notes(before))
-        if keys_of is None or not any(layout):
-            rows = self._scan_buckets(layout, range(len(layout)))
+        n_buckets, layout = self._layout(self._notes(before))
+        if keys_of is None or not layout:
+            rows = self._scan_buckets(layout, layout)
         else:
-            touched = [bucket for (bucket,) in keys_of.select(self._bucket(len(layout))).distinct().collect()]
+            touched = [bucket for (bucket,) in keys_of.select(self._bucket(n_buckets)).distinct().collect()]
             rows = self._scan_buckets(layout, touched).join(keys_of.select(*self._keys).distinct(), self._keys, "semi")
-        return self._newest(rows) if max(map(len, layout)) > 1 else rows.select(*self.schema.names)
+        return self._newest(rows) if any(len(own) > 1 for own in layout.values()) else rows.select(*self.schema.names)
 
     def remark(self, name: str, before: int | None = None) -> int | None:
         return self._notes(before).get(name)
 
-    def _layout(self, notes: dict) -> list[list[int]]:
-        """For each bucket, the versions that hold its rows. The first version fixes the number of buckets."""
-        return notes.get("layout") or [[] for _ in range(table_buckets(self.folder.spark))]
+    def _layout(self, notes: dict) -> tuple[int, dict[int, list[int]]]:
+        """The buckets per period, which the first version fixes, and the versions that hold each bucket's rows."""
+        layout = {int(bucket): versions for bucket, versions in notes.get("layout", {}).items()}
+        return notes.get("buckets") or table_buckets(self.folder.spark), layout
 
     def _bucket(self, n_buckets: int) -> Column:
-        return F.pmod(F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self._keys)), F.lit(n_buckets))
+        hashed = F.xxhash64(*(F.col(key).cast(self.schema[key].dataType) for key in self._keys))
+        return F.pmod(hashed, F.lit(n_buckets)) + self._period * n_buckets
 
-    def _scan_buckets(self, layout: list[list[int]], buckets: Iterable[int]) -> DataFrame:
-        parts = ((version, bucket) for bucket in buckets for version in layout[bucket])
+    def _scan_buckets(self, layout: dict[int, list[int]], buckets: Iterable[int]) -> DataFrame:
+        parts = ((version, bucket) for bucket in buckets for version in layout.get(bucket, []))
         return self._scan([version_folder(self.folder, v) / f"{_BUCKET}={b}" for v, b in parts])
 
     def _newest(self, rows: DataFrame) -> DataFrame:

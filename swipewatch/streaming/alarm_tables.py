@@ -17,11 +17,12 @@ from swipewatch.sources.folders import Folder, cached
 from swipewatch.sources.tables import AppendTable, UpsertTable
 from swipewatch.streaming.job import StreamJob, set_aside
 
+_DAY = micros(timedelta(days=1))
 _UNTIMELY = "message_id bigint, ts timestamp, received_at timestamp, payload string"
 _WINDOW = "window_start timestamp, alarm_type string, alarm_count bigint, money_at_risk double"
 _INCIDENT = (
     "card_id string, first_ts timestamp, last_ts timestamp, alarm_count bigint, alarm_types array<string>, "
-    "money_at_risk double"
+    "money_at_risk double, day bigint"
 )
 _CARD_RISK = (
     "card_id string, user_id string, alarm_count bigint, money_at_risk double, last_ts timestamp, "
@@ -40,7 +41,8 @@ class AlarmWindows(StreamJob):
         allowance: timedelta = timedelta(hours=1),
     ):
         super().__init__(folder)
-        self.windows = UpsertTable(folder / "windows", _WINDOW, keys=["window_start", "alarm_type"])
+        day = period_no("window_start", _DAY)
+        self.windows = UpsertTable(folder / "windows", _WINDOW, keys=["window_start", "alarm_type"], period=day)
         self.untimely = AppendTable(folder / "untimely", _UNTIMELY)
         self._window = [f"{micros(duration)} microseconds" for duration in (length, slide)]
         self._allowance = allowance
@@ -58,41 +60,53 @@ class AlarmWindows(StreamJob):
 
 
 class Incidents(StreamJob):
-    """Groups each card's alarms into incidents without a pause longer than ``gap``. A late alarm can join two."""
+    """Groups each card's alarms into incidents without a pause longer than ``gap``. A late alarm can join two.
+
+    The table ``incidents`` is kept by card and day, so a batch reads and rewrites only the days of its own alarms.
+    An incident that lasts over midnight has a row for each day, and ``current`` gives it as one.
+    """
 
     def __init__(
         self, folder: Folder, gap: timedelta = timedelta(minutes=30), allowance: timedelta = timedelta(hours=24)
     ):
         super().__init__(folder)
-        self.incidents = UpsertTable(folder / "incidents", _INCIDENT, keys=["card_id"])
+        self.incidents = UpsertTable(folder / "incidents", _INCIDENT, keys=["card_id", "day"], period=F.col("day"))
         self._gap = micros(gap)
         self._allowance = allowance
 
     def prepare(self, messages: DataFrame) -> DataFrame:
         alarms = _valued_alarms(messages).drop("payload")
-        return alarms.where(F.col("card_id").isNotNull() & _arrived_within(self._allowance))
+        timely = alarms.where(F.col("card_id").isNotNull() & _arrived_within(self._allowance))
+        return timely.withColumn("day", period_no("ts", _DAY))
 
     def handle(self, batch: DataFrame, batch_id: int) -> None:
         # Alarms within a period as long as the gap belong together. After merging them, even the busiest card has
         # only one row per period, so the window below stays small.
-        pieces = batch.groupBy("card_id", period_no("ts", self._gap).alias("period")).agg(
+        pieces = batch.groupBy("card_id", "day", period_no("ts", self._gap).alias("period")).agg(
             F.min("ts").alias("first_ts"),
             F.max("ts").alias("last_ts"),
             F.collect_set("alarm_type").alias("alarm_types"),
             *_added_up(),
         )
         spans = self.incidents.read(before=batch_id, keys_of=batch).unionByName(pieces.drop("period"))
-        in_order = Window.partitionBy("card_id").orderBy("first_ts")
+        self.incidents.upsert(batch_id, self._joined(spans, "card_id", "day"))
+
+    def current(self) -> DataFrame:
+        """One row per incident, open ones included."""
+        spans = self.incidents.read().drop("day")
+        return self._joined(spans, "card_id").select(*spans.columns)
+
+    def _joined(self, spans: DataFrame, *keys: str) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("first_ts")
         reached = F.max("last_ts").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
         marked = spans.withColumn("follows_pause", micros_between(reached, "first_ts") > self._gap)
         numbered = marked.withColumn("incident_no", F.count_if("follows_pause").over(in_order))
-        incidents = numbered.groupBy("card_id", "incident_no").agg(
+        return numbered.groupBy(*keys, "incident_no").agg(
             F.min("first_ts").alias("first_ts"),
             F.max("last_ts").alias("last_ts"),
             F.sort_array(F.array_distinct(F.flatten(F.collect_set("alarm_types")))).alias("alarm_types"),
             *_added_up(),
         )
-        self.incidents.upsert(batch_id, incidents)
 
 
 class CardRisk(StreamJob):

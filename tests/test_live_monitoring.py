@@ -124,13 +124,25 @@ def test_a_late_alarm_joins_two_incidents(spark, folder, tmp_path):
     ahead = [alarm_message(4, 10**7, card_id="B", delay=-(10**7))]
     late = [alarm_message(5, 1800, delay=86_400, amount=2), alarm_message(6, 5000, delay=86_401)]
     job = after_a_failure(lambda: Incidents(folder), Feed(spark, tmp_path / "feed").deliver(early, ahead, late))
-    assert [tuple(row.values()) for row in records(job.incidents.read().orderBy("first_ts"))] == [
+    assert [tuple(row.values()) for row in records(job.current().orderBy("first_ts"))] == [
         ("A", at(0), at(3600), 3, [schemas.LIMIT_EXCEEDED, "UNKNOWN"], 3.5),
         ("A", at(5400.000001), at(5400.000001), 1, [schemas.LIMIT_EXCEEDED], 0),
         ("B", at(10**7), at(10**7), 1, [schemas.LIMIT_EXCEEDED], 0),
     ]
 
 
+def test_incidents_of_past_days_are_not_rewritten_but_can_still_grow_over_midnight(spark, folder, tmp_path):
+    day = 86_400
+    past = [alarm_message(1, 0), alarm_message(2, day - 600)]
+    later = [[alarm_message(hour, 5 * day + hour * 3600)] for hour in range(3, 8)]
+    stream = Feed(spark, tmp_path / "feed").deliver(past, *later, [alarm_message(8, day + 600)])
+    job = Incidents(folder).catch_up(stream)
+    assert job.incidents.read_versions(range(1, 7)).where(F.col("first_ts") < F.lit(at(day))).isEmpty()
+    incidents = records(job.current().orderBy("first_ts"))
+    assert [row["alarm_count"] for row in incidents] == [1, 2, 1, 1, 1, 1, 1]
+    assert (incidents[1]["first_ts"], incidents[1]["last_ts"]) == (at(day - 600), at(day + 600))
+
+
 def test_an_alarm_waits_for_transactions_an_hour_either_way(spark, folder, tmp_path):
     def copy(tx_id, received, **fields):
         return transaction_message(transaction(tx_id, 0, received_at=at(received), amount=float(tx_id), **fields))
