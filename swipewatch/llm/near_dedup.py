@@ -107,20 +107,28 @@ def _components(documents: DataFrame, nodes: DataFrame, similarity: Similarity)
     sizes = neighbours.groupBy("hub").agg(F.count("*").alias("count"), _blocks_for(similarity).alias("blocks"))
     neighbours = staged(salted_join(neighbours, sizes, ["hub"], ["variant"], counts=sizes), "neighbourhoods")
 
-    candidates = nodes.drop("buckets").join(neighbours.select("variant"), "variant", "left_semi")
+    # Texts learn their tiles when they are fetched, which spares them a shuffle of their own for that.
+    candidates = nodes.drop("buckets").join(_first_tiles(neighbours), "variant")
     texts = staged(join_texts(documents, candidates).dropDuplicates([*KEY, "node"]).drop("doc"), "candidate-texts")
-
-    home, visit, lot = (F.xxhash64("hub", "variant", F.lit(draw)) for draw in range(3))
-    second = F.when(F.pmod(lot, F.lit(_VISITOR_SHARE)) == 0, visit).otherwise(home)
-    tiles = F.array_distinct(F.array(*(F.xxhash64("hub", F.pmod(draw, "blocks")) for draw in (home, second))))
-    links = _verified_links(neighbours.select("variant", tiles.alias("tiles")), texts, similarity)
-    components = staged(connected_components(links), "components")
+    components = staged(connected_components(_verified_links(texts, similarity)), "components")
 
     crowds = neighbours.where(F.col("blocks") > 1).select("hub", "variant")
     if crowds.isEmpty():
         return components
-    late_links = _verified_links(_outsider_tiles(crowds, texts, components, similarity), texts, similarity)
-    return _merged(components, late_links)
+    crowded = texts.where("in_crowd").drop("tiles", "in_crowd")
+    # Near copies compress so well that their files say nothing of their size, so they must never be broadcast.
+    seated = crowded.join(_outsider_tiles(crowds, crowded, components, similarity).hint("merge"), "variant")
+    return _merged(components, _verified_links(seated, similarity))
+
+
+def _first_tiles(neighbours: DataFrame) -> DataFrame:
+    """Per text, its ``tiles``, at most two for each band, and whether it is ``in_crowd`` in any neighbourhood."""
+    home, visit, lot = (F.xxhash64("hub", "variant", F.lit(draw)) for draw in range(3))
+    second = F.when(F.pmod(lot, F.lit(_VISITOR_SHARE)) == 0, visit).otherwise(home)
+    tiles = F.array(*(F.xxhash64("hub", F.pmod(draw, "blocks")) for draw in (home, second)))
+    return neighbours.groupBy("variant").agg(
+        F.array_distinct(F.flatten(F.collect_list(tiles))).alias("tiles"), (F.max("blocks") > 1).alias("in_crowd")
+    )
 
 
 def _merged(components: DataFrame, links: DataFrame) -> DataFrame:
@@ -138,9 +146,8 @@ def _blocks_for(similarity: Similarity, counted: Column | None = None) -> Column
 
 def _outsider_tiles(crowds: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity) -> DataFrame:
     """The ``tiles`` in which the members of each crowd meet all of it that lie outside its largest class."""
-    crowded = texts.join(crowds, "variant", "left_semi").join(components, "node", "left")
-    linkable = _linkable(crowded.withColumn("component", F.coalesce("component", "node")), similarity)
-    members = staged(crowds.join(linkable, "variant"), "linkable-members")
+    classed = texts.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    members = staged(crowds.join(_linkable(classed, similarity), "variant"), "linkable-members")
 
     class_sizes = members.groupBy("hub", "component").count()
     largest = F.max(F.struct("count", "component"))["component"]
@@ -181,8 +188,9 @@ def _linkable(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return weighed.where(shared >= similarity.threshold * F.col("weight") - _SLACK).drop("count")
 
 
-def _verified_links(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> DataFrame:
-    seated = seats.join(texts, "variant").select(F.explode("tiles").alias("tile"), "node", "text")
+def _verified_links(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    """Enough links to connect the similar texts within each of their ``tiles``."""
+    seated = texts.select(F.explode("tiles").alias("tile"), "node", "text")
     tiled = seated.repartition("tile").sortWithinPartitions("tile", "node")
     return staged(tiled.mapInArrow(partial(_link_tiles, similarity), "node string, other string"), "links")
 
