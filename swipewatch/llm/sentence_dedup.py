@@ -35,12 +35,12 @@ _SPAN_SCHEMA = "high long, low long, doc long, variant long, start int, end int"
 class SpanRule:
     """Which runs of consecutive sentences are spans.
 
-    A span has at least ``sentences`` sentences and ``min_words`` words, since shorter runs recur by chance. A run of
-    ``enough_words`` words is a span however few sentences it has, so that passages without stops are caught too.
+    Every run of ``sentences`` sentences is a span, however short, unless ``min_words`` is raised to spare short ones. A
+    run of ``enough_words`` words is a span however few sentences it has, so that passages without stops are caught too.
     """
 
     sentences: int = 3
-    min_words: int = 25
+    min_words: int = 1
     enough_words: int = 40
 
     def __post_init__(self):

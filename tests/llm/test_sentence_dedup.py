@@ -62,6 +62,26 @@ def test_planted_passages_go_and_odd_rows_stay(spark):
     assert [row["n_removed_chars"] for row in result[:5]] == [0, len(passage), len(without_stops), len(passage), 0]
 
 
+def texts_left(spark, texts):
+    result = remove_repeated_sentences(documents_frame(spark, numbered_documents(texts)))
+    return [row["text"] for row in in_input_order(result)]
+
+
+def test_three_short_sentences_stay_only_where_they_come_first(spark):
+    bodies = [prose(60, seed) + "\n" for seed in range(4)]
+    three, two = "Like this. Share. Subscribe now.", "Like this. Share."
+    texts = [body + line for body, line in zip(bodies, [three, three, three, two])]
+    assert texts_left(spark, texts) == [texts[0], bodies[1], bodies[2], texts[3]]
+
+
+def test_a_passage_that_begins_and_ends_in_mid_sentence_loses_its_whole_sentences(spark):
+    head, tail = (" ".join(f"{letter}{n}" for n in range(21)) for letter in "ht")
+    passage = f"{head}. One two three. Four five six. Seven eight nine. {tail}"
+    assert len(words(passage)) == 51
+    texts = [f"First {passage} here.", f"Second {passage} there."]
+    assert texts_left(spark, texts) == [texts[0], f"Second {head}. {tail} there."]
+
+
 def test_a_span_needs_a_sentence():
     with pytest.raises(ValueError):
         SpanRule(sentences=0)
