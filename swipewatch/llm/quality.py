@@ -3,28 +3,35 @@
 A language's reference is two histograms over all its documents. One has the median share of each character class, which
 junk in the corpus does not shift; symbol spam and shouting stray from it. The other has the commonest words, with one
 more bin for all the rest; keyword lists, which lack function words, stray from that. Fitting takes one pass with
-pre-aggregated counts, and judging one pass without a shuffle.
+pre-aggregated counts and gives a table with a row for every language. Judging joins that table on the language; only
+the documents that this leaves in doubt are then compared with the other languages.
 """
 
+import json
 import string
 import unicodedata
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from itertools import islice
+from itertools import islice, pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from swipewatch.llm.arrays import blocks, expand, utf8
-from swipewatch.llm.documents import as_text
-from swipewatch.llm.staging import staged
+from swipewatch.llm.arrays import BLOCK_BYTES, blocks, expand, run_bounds, utf8
+from swipewatch.llm.documents import as_text, whole_row
+from swipewatch.llm.skew import lookup_join
+from swipewatch.llm.staging import distilled, staged
 from swipewatch.llm.words import Words
 
+REFERENCE_SCHEMA = "lang string, class_shares array<double>, words array<string>, word_shares array<double>"
+
 # The character classes, by Unicode general category. Sentence punctuation and white space have their own.
 CHARACTER_CLASSES = ("lower", "upper", "other letter", "digit", "space", "punctuation", "symbol")
+# The classes of which no script needs many.
+_NOISY_CLASSES = ("upper", "digit", "symbol")
 _CLASS_OF_CATEGORY = {"Ll": 0, "Lu": 1, "Lt": 1, "Lm": 2, "Lo": 2, "Mn": 2, "Mc": 2, "Nd": 3}
 _PUNCTUATION = ".,;:?!'\"()-‘’“”«»–—…¿¡。、，！？"
 # The characters that ``n_symbols`` counts.
@@ -35,21 +42,28 @@ _REPEAT_WINDOW = 3
 _MOST_VOTES = 200
 _BLOCKS_PER_TALLY = 8
 _TALLY_KEYS = ["lang", "word", "char_class", "per_mille"]
-_MEASURES = (
-    "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
-    "reference_lang string, char_distance double, word_distance double"
-)
-_RESULT_COLUMNS = [*(measure.split()[0] for measure in _MEASURES.split(", ")), "base_failed", "kept"]
+# Documents in doubt meet all references in groups: one tile of about so many texts with one page of references.
+_TEXTS_PER_TILE = 256
+_REFERENCES_PER_PAGE = 512
+_COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
+_DISTANCES = ["reference_lang", "char_distance", "word_distance"]
+# The ``misfit`` is the larger of the distances as a share of its limit, so a text passes at up to 1.
+_FIT = "struct<misfit: double, reference_lang: string, char_distance: double, word_distance: double>"
+_MEASURES = ", ".join([*(f"{name} long" for name in _COUNTS), f"fit {_FIT}"])
+_RESULT_COLUMNS = [*_COUNTS, *_DISTANCES, "base_failed", "kept"]
 
 
 @dataclass(frozen=True)
 class LanguageReference:
-    """The shares of the ``CHARACTER_CLASSES``, and those of the ``words`` followed by that of all other words."""
+    """The shares of the ``CHARACTER_CLASSES``, and those of the ``words`` followed by that of all other words.
+
+    A language that is too small for a histogram of words has neither ``words`` nor ``word_shares``.
+    """
 
     lang: str | None
     class_shares: Sequence[float]
-    words: Sequence[str]
-    word_shares: Sequence[float]
+    words: Sequence[str] | None
+    word_shares: Sequence[float] | None
 
 
 @dataclass(frozen=True)
@@ -67,44 +81,20 @@ class QualityRules:
     word_noise: float = 6.0
 
 
-def fit_references(
-    docs: DataFrame, common_words: int = 32, min_words: int = 2000, max_languages: int = 500
-) -> list[LanguageReference]:
-    """The references of the ``max_languages`` largest values of ``lang`` that have ``min_words`` words.
+def fit_references(docs: DataFrame, common_words: int = 32, min_words: int = 2000) -> DataFrame:
+    """A table of ``REFERENCE_SCHEMA`` with the ``LanguageReference`` of every value of ``lang`` that has a word.
+
+    A language of fewer than ``min_words`` words has only the histogram of characters. Its shares of capitals, digits
+    and symbols are at most those of the whole corpus, so that a lone piece of junk is not its own standard.
 
     All documents count, repeated rows each time. A null ``lang`` is a language of its own. Words are compared in lower
-    case and without outer punctuation; ties between words or languages go by code point.
+    case and without outer punctuation; ties between words go by code point.
     """
-    texts = docs.select(F.col("lang").cast("string").alias("lang"), as_text().alias("text"))
-    tallies = texts.mapInArrow(_tallies, "lang string, word string, char_class long, per_mille long, count long")
-    counts = staged(tallies.groupBy(*_TALLY_KEYS).agg(F.sum("count").alias("count")), "word-counts")
-    of_class = (F.when(F.col("char_class") == number, F.col("per_mille")) for number in range(len(CHARACTER_CLASSES)))
-    totals = counts.groupBy("lang").agg(
-        F.sum(F.when(F.col("word").isNotNull(), F.col("count"))).alias("n_words"),
-        F.array(*(F.percentile(share, 0.5, F.col("count")) for share in of_class)).alias("classes"),
-    )
-    largest = totals.where(F.col("n_words") >= min_words).orderBy(F.desc("n_words"), "lang").limit(max_languages)
-
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
-    commonest = counts.where(F.col("word") != "").withColumn("rank", rank).where(F.col("rank") <= common_words)
-    listed = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common")
-    vocabularies = commonest.groupBy(F.col("lang").alias("of")).agg(listed)
-    languages = largest.join(vocabularies, F.col("lang").eqNullSafe(F.col("of")), "left")
-
-    references = []
-    for language in sorted(languages.collect(), key=lambda row: (-row.n_words, row.lang or "")):
-        common = {entry.word: entry["count"] for entry in language.common or []}
-        word_counts = [*common.values(), language.n_words - sum(common.values())]
-        references.append(
-            LanguageReference(
-                language.lang, _shares(language.classes).tolist(), list(common), _shares(word_counts).tolist()
-            )
-        )
-    return references
+    return distilled(lambda: _references(docs, common_words, min_words), "language-references")
 
 
 def assess_quality(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """Add to every row its measures and the verdict ``kept``. The references default to those of ``docs`` themselves.
 
@@ -115,33 +105,21 @@ def assess_quality(
     - ``char_distance`` and ``word_distance`` to the reference of ``reference_lang``. That is the document's own
       language if it passes there, and otherwise the one that it fits best, since labels can be wrong or missing.
 
+    Foreign words never count against a document whose language has no histogram of words. Unless it passes as another
+    language, its ``word_distance`` is null, and the base rules and its ``char_distance`` decide.
+
     Null and empty texts have counts of 0, null distances and are not kept. Without any reference the distances are null
     and the base rules decide alone. Repeated rows get equal results, and ids play no part. For clashing columns and
     empty tables see ``swipewatch.llm``.
     """
-    references = fit_references(docs) if references is None else references
-
-    def measure(texts: pa.Array, langs: pa.Array) -> pa.Array:
-        parts = (_measure(texts[block], langs[block].to_pylist(), references, rules) for block in blocks(texts))
-        return pa.concat_arrays([part.to_struct_array() for part in parts])
-
-    # Marked as non-deterministic so that a filter on the verdict does not evaluate it a second time.
-    measures = F.arrow_udf(measure, _MEASURES).asNondeterministic()(as_text(), F.col("lang").cast("string"))
-    rows = docs.drop(*_RESULT_COLUMNS).select(F.struct("*").alias("row"), measures.alias("measures"))
-    n_words = F.col("n_words")
-    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
-    word_limit = F.sqrt(rules.max_word_distance**2 + rules.word_noise / F.greatest(n_words, F.lit(1)))
-    close = (F.col("char_distance") <= rules.max_char_distance) & (F.col("word_distance") <= word_limit)
-    kept = ~base_failed & F.coalesce(close, F.lit(True))
-    return rows.select("row.*", "measures.*").withColumns({"base_failed": base_failed, "kept": kept})
+    return _judged(docs.drop(*_RESULT_COLUMNS), references, rules).select("row.*", *_RESULT_COLUMNS)
 
 
 def keep_good_documents(
-    docs: DataFrame, references: Sequence[LanguageReference] | None = None, rules: QualityRules = QualityRules()
+    docs: DataFrame, references: DataFrame | None = None, rules: QualityRules = QualityRules()
 ) -> DataFrame:
     """The rows, unchanged, that ``assess_quality`` keeps."""
-    wrapped = docs.select("text", "lang", F.struct("*").alias("original"))
-    return assess_quality(wrapped, references, rules).where("kept").select("original.*")
+    return _judged(docs, references, rules).where("kept").select("row.*")
 
 
 def jensen_shannon_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
@@ -153,6 +131,111 @@ def jensen_shannon_distance(left: np.ndarray, right: np.ndarray) -> np.ndarray:
     return np.sqrt(np.clip(entropy((left + right) / 2) - (entropy(left) + entropy(right)) / 2, 0, 1))
 
 
+def _references(docs: DataFrame, common_words: int, min_words: int) -> DataFrame:
+    texts = docs.select(F.col("lang").cast("string").alias("lang"), as_text().alias("text"))
+    tallies = texts.mapInArrow(_tallies, "lang string, word string, char_class long, per_mille long, count long")
+    counts = staged(tallies.groupBy(*_TALLY_KEYS).agg(F.sum("count").alias("count")), "word-counts")
+    medians = [
+        F.percentile(F.when(F.col("char_class") == number, F.col("per_mille")), 0.5, F.col("count")).alias(name)
+        for number, name in enumerate(CHARACTER_CLASSES)
+    ]
+    n_words = F.sum(F.when(F.col("word").isNotNull(), F.col("count")))
+    totals = counts.groupBy("lang").agg(n_words.alias("n_words"), *medians).where(F.col("n_words") > 0)
+    overall = counts.where(F.col("char_class").isNotNull()).agg(*medians).first()
+    small = F.col("n_words") < min_words
+    totals = totals.withColumns({name: F.least(name, F.when(small, overall[name] or 0.0)) for name in _NOISY_CLASSES})
+
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("count"), "word"))
+    commonest = counts.where(F.col("word") != "").withColumn("rank", rank).where(F.col("rank") <= common_words)
+    listed = F.sort_array(F.collect_list(F.struct("rank", "word", "count"))).alias("common")
+    vocabularies = commonest.groupBy(F.col("lang").alias("of")).agg(listed, F.sum("count").alias("n_common"))
+    word_counts = F.array_append("common.count", F.col("n_words") - F.col("n_common"))
+    class_total = F.greatest(sum(map(F.col, CHARACTER_CLASSES)), F.lit(1))
+    return totals.join(vocabularies, F.col("lang").eqNullSafe(F.col("of")), "left").select(
+        "lang",
+        F.array(*(F.col(name) / class_total for name in CHARACTER_CLASSES)).alias("class_shares"),
+        F.when(~small, F.col("common.word")).alias("words"),
+        F.when(~small, F.transform(word_counts, lambda count: count / F.col("n_words"))).alias("word_shares"),
+    )
+
+
+def _judged(docs: DataFrame, references: DataFrame | None, rules: QualityRules) -> DataFrame:
+    """Every ``row`` with the ``_RESULT_COLUMNS``."""
+    references = fit_references(docs) if references is None else references
+    # The prefix keeps the null language, which must find its row too, apart from the empty one.
+    language = F.coalesce(F.concat(F.lit(":"), F.col("lang").cast("string")), F.lit("")).alias("language")
+    packed = F.to_json(F.struct("lang", "class_shares", "words", "word_shares"), {"ignoreNullFields": "false"})
+    table = references.select(language, packed.alias("reference"), F.col("words").isNotNull().alias("has_words"))
+    rows = docs.select(whole_row(), language, as_text().alias("text"))
+    joined = lookup_join(rows, table, ["language"], ["text"], how="left")
+    with_measures = joined.select("row", _own_measures(rules).alias("measures")).select("row", "measures.*")
+    measured = staged(with_measures.withColumn("number", F.monotonically_increasing_id()), "quality-measures")
+
+    n_words, own, best = F.col("n_words"), F.col("fit"), F.col("best")
+    by_words = own["word_distance"].isNotNull()
+    settled = (n_words == 0) | (by_words & (own["misfit"] <= 1))
+    doubtful = measured.where(~settled)
+    compared = doubtful.join(_best_fits(doubtful, table.where("has_words"), rules).hint("merge"), "number", "left")
+    chosen = (
+        F.when(by_words | (best["misfit"] <= 1), best)
+        .when(own["misfit"].isNotNull(), own)
+        .otherwise(best.withField("word_distance", F.lit(None).cast("double")))
+    )
+    fitted = measured.where(settled).unionByName(compared.withColumn("fit", chosen).drop("best"))
+
+    base_failed = (n_words < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeat_percent * n_words)
+    kept = ~base_failed & F.coalesce(F.col("fit.misfit") <= 1, F.lit(True))
+    distances = (f"fit.{name}" for name in _DISTANCES)
+    return fitted.select("row", *_COUNTS, *distances, base_failed.alias("base_failed"), kept.alias("kept"))
+
+
+def _own_measures(rules: QualityRules) -> Column:
+    """The counts of each ``text``, and its ``fit`` to the ``reference`` beside it."""
+
+    def measure(texts: pa.Array, references: pa.Array) -> pa.Array:
+        language = references.dictionary_encode(null_encoding="encode").indices.to_numpy()
+        order, parts = np.argsort(language, kind="stable"), []
+        for begin, end in pairwise(run_bounds(language[order]).tolist()):
+            alike, own = texts.take(order[begin:end]), _unpacked(references.take([order[begin]]))
+            parts += [_measure(alike[block], own, rules).to_struct_array() for block in blocks(alike)]
+        return pa.concat_arrays(parts).take(np.argsort(order))
+
+    # Marked as non-deterministic so that it is not evaluated anew for each of its fields.
+    return F.arrow_udf(measure, _MEASURES).asNondeterministic()("text", "reference")
+
+
+def _best_fits(rows: DataFrame, table: DataFrame, rules: QualityRules) -> DataFrame:
+    """By ``number``, each row's ``best`` fit among all references of the table. Ties go by the language's name."""
+
+    def compare(tile: pa.Table, page: pa.Table) -> pa.Table:
+        texts, references = tile["text"].combine_chunks(), _unpacked(page["reference"].combine_chunks())
+        parts = [texts[block] for block in blocks(texts)] or [texts]
+        fits = pa.concat_arrays([_fit(part, Words(part), references, rules) for part in parts])
+        return pa.table({"number": tile["number"], "fit": fits})
+
+    def one_of(count: int, key: str) -> Column:
+        return F.pmod(F.xxhash64(key), F.lit(count)).cast("int")
+
+    def each_of(count: int) -> Column:
+        return F.explode(F.sequence(F.lit(0), F.lit(count - 1)))
+
+    n_texts, n_chars = rows.agg(F.count("*"), F.sum("word_chars")).first()
+    n_tiles = max(n_texts // _TEXTS_PER_TILE, (n_chars or 0) // BLOCK_BYTES) + 1
+    n_pages = table.count() // _REFERENCES_PER_PAGE + 1
+    tiles = rows.select("number", as_text("row.text").alias("text"), one_of(n_tiles, "number").alias("tile"))
+    pages = table.select("reference", one_of(n_pages, "language").alias("page"))
+    of_tiles = tiles.withColumn("page", each_of(n_pages)).groupBy("tile", "page")
+    of_pages = pages.withColumn("tile", each_of(n_tiles)).groupBy("tile", "page")
+    fits = of_tiles.cogroup(of_pages).applyInArrow(compare, f"number long, fit {_FIT}")
+    return fits.where(F.col("fit.misfit").isNotNull()).groupBy("number").agg(F.min("fit").alias("best"))
+
+
+def _unpacked(references: pa.Array) -> list[LanguageReference]:
+    """References from their JSON, in the order of their languages."""
+    parsed = (LanguageReference(**json.loads(packed)) for packed in references.drop_null().to_pylist())
+    return sorted(parsed, key=lambda reference: (reference.lang is not None, reference.lang))
+
+
 def _tallies(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """By language, the count of each word and the votes for each share of a class, summed over a few blocks."""
     by_block = (_block_tallies(batch[block]) for batch in batches for block in blocks(batch["text"]))
@@ -182,9 +265,7 @@ def _block_tallies(rows: pa.RecordBatch) -> pa.Table:
     return pa.concat_tables([pa.table(of_words), pa.table(of_classes)], promote_options="default")
 
 
-def _measure(
-    texts: pa.Array, langs: list[str | None], references: Sequence[LanguageReference], rules: QualityRules
-) -> pa.RecordBatch:
+def _measure(texts: pa.Array, references: Sequence[LanguageReference], rules: QualityRules) -> pa.RecordBatch:
     words, contents = Words(texts), utf8(texts)
     word_chars = np.bincount(words.owner, pc.utf8_length(words.vocabulary).to_numpy()[words.ids], len(texts))
     lines = ([line for line in content.split(b"\n") if line.strip()] for content in contents)
@@ -195,7 +276,7 @@ def _measure(
             "n_symbols": [len(content) - len(content.translate(None, _SYMBOLS)) for content in contents],
             "n_dup_lines": [len(own) - len(set(own)) for own in lines],
             "n_repeat_words": _repeated_words(words),
-            **_distances(texts, words, langs, references, rules),
+            "fit": _fit(texts, words, references, rules),
         }
     )
 
@@ -213,29 +294,31 @@ def _repeated_words(words: Words) -> np.ndarray:
     return np.bincount(words.owner[in_repeat], minlength=len(words.counts))
 
 
-def _distances(
-    texts: pa.Array, words: Words, langs: list[str | None], references: Sequence[LanguageReference], rules: QualityRules
-) -> dict[str, pa.Array]:
+def _fit(texts: pa.Array, words: Words, references: Sequence[LanguageReference], rules: QualityRules) -> pa.Array:
+    """Each text's ``_FIT`` to the reference that suits it best."""
     class_shares, vocabulary = _shares(_class_counts(texts)), _normalized(words.vocabulary)
     word_limit = np.sqrt(rules.max_word_distance**2 + rules.word_noise / np.maximum(words.counts, 1))
     least_misfit = np.full(len(texts), np.inf)
-    chosen, distances = np.full(len(texts), None), np.zeros((2, len(texts)))
+    chosen, distances = np.full(len(texts), None), np.full((2, len(texts)), np.nan)
     for reference in references:
-        n_bins = len(reference.word_shares)
-        bins = pc.index_in(vocabulary, pa.array(reference.words, vocabulary.type)).fill_null(n_bins - 1).to_numpy()
-        by_word = np.bincount(words.owner * n_bins + bins[words.ids], minlength=len(texts) * n_bins)
-        of_words = jensen_shannon_distance(_shares(by_word.reshape(-1, n_bins)), np.array(reference.word_shares))
+        of_words = np.full(len(texts), np.nan)
+        if reference.words is not None:
+            n_bins = len(reference.word_shares)
+            bins = pc.index_in(vocabulary, pa.array(reference.words, vocabulary.type)).fill_null(n_bins - 1).to_numpy()
+            by_word = np.bincount(words.owner * n_bins + bins[words.ids], minlength=len(texts) * n_bins)
+            of_words = jensen_shannon_distance(_shares(by_word.reshape(-1, n_bins)), np.array(reference.word_shares))
         of_chars = jensen_shannon_distance(class_shares, np.array(reference.class_shares))
-        misfit = np.maximum(of_chars / rules.max_char_distance, of_words / word_limit)
-        misfit[np.array([lang == reference.lang for lang in langs]) & (misfit <= 1)] = -1
+        misfit = np.fmax(of_chars / rules.max_char_distance, of_words / word_limit)
         better = (misfit < least_misfit) & (words.counts > 0)
         least_misfit[better], chosen[better] = misfit[better], reference.lang
         distances[:, better] = of_chars[better], of_words[better]
-    return {
+    fields = {
+        "misfit": pa.array(least_misfit, mask=np.isinf(least_misfit)),
         "reference_lang": pa.array(chosen, pa.string()),
-        "char_distance": pa.array(distances[0], mask=np.isinf(least_misfit)),
-        "word_distance": pa.array(distances[1], mask=np.isinf(least_misfit)),
+        "char_distance": pa.array(distances[0], mask=np.isnan(distances[0])),
+        "word_distance": pa.array(distances[1], mask=np.isnan(distances[1])),
     }
+    return pa.record_batch(fields).to_struct_array()
 
 
 def _class_counts(texts: pa.Array) -> np.ndarray:

@@ -51,13 +51,18 @@ def salted_join(
 
 
 def lookup_join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], spread_by: Sequence[str], counts: DataFrame | None = None
+    rows: DataFrame,
+    table: DataFrame,
+    keys: Sequence[str],
+    spread_by: Sequence[str],
+    counts: DataFrame | None = None,
+    how: str = "inner",
 ) -> DataFrame:
-    """An inner ``salted_join`` that leaves the ``rows`` unshuffled if the ``table`` is small enough to broadcast."""
+    """A ``salted_join`` that leaves the ``rows`` unshuffled if the ``table`` is small enough to broadcast."""
     (n_bytes,) = table.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()
     if (n_bytes or 0) <= MAX_BROADCAST_BYTES:
-        return rows.join(F.broadcast(table), list(keys))
-    return salted_join(rows, table, keys, spread_by, counts=counts)
+        return rows.join(F.broadcast(table), list(keys), how)
+    return salted_join(rows, table, keys, spread_by, how, counts)
 
 
 def ranked(rows: DataFrame, rank: str, *order: Column) -> DataFrame:

@@ -5,10 +5,17 @@ from collections import Counter
 import numpy as np
 import pytest
 
+from swipewatch.llm import skew
 from swipewatch.llm.plans import divergence_quality
-from swipewatch.llm.quality import assess_quality, fit_references, jensen_shannon_distance, keep_good_documents
+from swipewatch.llm.quality import (
+    REFERENCE_SCHEMA,
+    assess_quality,
+    fit_references,
+    jensen_shannon_distance,
+    keep_good_documents,
+)
 from tests.llm.corpus import document, documents_frame, in_input_order, numbered_documents, odd_documents, prose, words
-from tests.support import records
+from tests.support import frame, records
 
 
 def base_measures(text):
@@ -36,7 +43,8 @@ def test_base_measures_decide_alone_without_references(spark):
     half_repeated = " ".join([*(f"r{n}" for n in range(13))] * 2 + [f"u{n}" for n in range(26)])
     texts = ["a a a a", "a b c", "x\n \nx\n \nx\r\n#<é>|", prose(49, 1), prose(50, 2), prose(200_000, 3)]
     rows = numbered_documents([*texts, half_repeated, half_repeated.rpartition(" ")[0]]) + odd_documents()
-    for row, got in zip(rows, in_input_order(assess_quality(documents_frame(spark, rows), [])), strict=True):
+    judged = assess_quality(documents_frame(spark, rows), frame(spark, [], REFERENCE_SCHEMA))
+    for row, got in zip(rows, in_input_order(judged), strict=True):
         assert got.items() >= (row | base_measures(row["text"])).items()
         assert got["kept"] != got["base_failed"] and got["char_distance"] is None
 
@@ -49,13 +57,48 @@ def test_junk_goes_even_where_it_is_a_third_of_the_corpus(spark):
     junk += [prose(300, 40).upper(), prose(300, 41, function_share=0)]
     docs = documents_frame(spark, clean + numbered_documents(junk, 100))
     references = fit_references(docs)
-    assert [reference.lang for reference in references] == ["en", "de"] and "der" in references[1].words[:9]
+    common = {reference["lang"]: reference["words"] for reference in records(references)}
+    assert common.keys() == {"en", "de", None} and common[None] is None and "der" in common["de"][:9]
     judged = in_input_order(assess_quality(docs, references))
     assert [row["kept"] for row in judged] == [True] * len(clean) + [False] * len(junk)
     assert [row["reference_lang"] for row in judged[22:26]] == ["en", "de", "de", "en"]
     assert in_input_order(keep_good_documents(docs, references)) == in_input_order(docs)[: len(clean)]
 
 
+def test_clean_documents_of_rare_languages_stay_beside_a_large_one(spark):
+    large = [document(seed, prose(300, seed)) for seed in range(12)]
+    caseless = "".join(chr(0x4E00 + ord(letter)) if letter.isalpha() else letter for letter in prose(300, 21))
+    rare = [document(20, prose(300, 20, "de"), "de"), document(21, caseless, "zh")]
+    # Corrupted texts made up for the test, each the only one of its language.
+    junk = [document(30, prose(300, 30).replace(" ", "### "), "xx"), document(31, prose(300, 31).upper(), None)]
+    docs = documents_frame(spark, large + rare + junk)
+    judged = in_input_order(assess_quality(docs))[len(large) :]
+    verdicts = [(row["reference_lang"], row["word_distance"], row["kept"]) for row in judged]
+    assert verdicts == [("de", None, True), ("zh", None, True), ("xx", None, False), (None, None, False)]
+    assert in_input_order(keep_good_documents(docs)) == in_input_order(docs)[: -len(junk)]
+
+
+def test_characters_are_judged_in_a_corpus_of_few_words(spark):
+    # The last text is symbol spam made up for the test.
+    texts = [*(prose(100, seed) for seed in range(3)), prose(100, 3).replace(" ", "### ")]
+    judged = in_input_order(assess_quality(documents_frame(spark, numbered_documents(texts))))
+    assert [row["kept"] for row in judged] == [True, True, True, False]
+
+
+@pytest.mark.parametrize("broadcast_bytes", [skew.MAX_BROADCAST_BYTES, 0])
+def test_each_of_many_languages_has_its_reference(spark, monkeypatch, broadcast_bytes):
+    def text(n_words, seed, number):
+        ending = "".join(chr(ord("a") + int(digit)) for digit in f"{number:03}")
+        return " ".join(word.strip(".,") + ending for word in words(prose(n_words, seed)))
+
+    monkeypatch.setattr(skew, "MAX_BROADCAST_BYTES", broadcast_bytes)
+    langs = [f"l{number:03}" for number in range(520)]
+    rows = [document(number, text(2000, 0, number), lang) for number, lang in enumerate(langs)]
+    mislabelled = document(1000, text(300, 1, 519), langs[0])
+    judged = in_input_order(assess_quality(documents_frame(spark, [*rows, mislabelled])))
+    assert [row["reference_lang"] for row in judged] == [*langs, langs[-1]] and all(row["kept"] for row in judged)
+
+
 def test_verdicts_agree_with_the_labels(spark, small_dir):
     judged = divergence_quality(spark, small_dir).where("NOT base_failed")
     rows = records(judged.join(spark.read.parquet(f"{small_dir}/labels.parquet"), "doc_id"))
