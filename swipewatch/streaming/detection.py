@@ -14,7 +14,7 @@ from swipewatch.messages.alarms import encode_alarms, readable_alarms
 from swipewatch.messages.transactions import accepted, check_messages, rejected
 from swipewatch.schemas import REJECTED_MESSAGE, TRANSACTION
 from swipewatch.settings import IdleExpiry
-from swipewatch.sources.folders import Folder
+from swipewatch.sources.folders import Folder, cached
 from swipewatch.sources.tables import AppendTable
 from swipewatch.sources.topics import FolderTopic, Topic, producer_name
 from swipewatch.streaming.job import StreamJob, WaitingJob, arrived_until, set_aside
@@ -31,7 +31,9 @@ class AlarmOutlet:
 
     def publish(self, transactions: DataFrame, batch_id: int) -> None:
         """One JSON message per alarm. The topic gives it an id of its own, with the transaction's as ``origin_id``."""
-        self.topic.publish(encode_alarms(raise_alarms(transactions, self.rules), "tx_id"), self._producer, batch_id)
+        # A topic that orders the messages reads them twice.
+        with cached(encode_alarms(raise_alarms(transactions, self.rules), "tx_id")) as messages:
+            self.topic.publish(messages, self._producer, batch_id)
 
     def read(self) -> DataFrame:
         """The alarms on the topic, decoded as ``schemas.RAISED_ALARM``."""

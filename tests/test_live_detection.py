@@ -3,6 +3,7 @@
 import json
 from datetime import UTC, datetime, timedelta
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
 
@@ -11,6 +12,7 @@ from swipewatch.detection.custom import with_card_testing
 from swipewatch.detection.detector import TIME_ORDER, Detector
 from swipewatch.jobs.history import DailyRollup
 from swipewatch.messages.transactions import check_messages
+from swipewatch.operators.slicing import Slicing
 from swipewatch.plans.live_detection import stream_latency_monitor
 from swipewatch.settings import SLICE_ROWS, IdleExpiry
 from swipewatch.sources.topics import FolderTopic
@@ -150,6 +152,17 @@ def test_no_row_is_dropped_for_its_arrival_time(folder, transaction_feed, cuts):
     assert brute_force.raised(job.alarms.read()) == [(index, schemas.LIMIT_EXCEEDED) for index in range(5)]
 
 
+def test_pauses_of_hot_cards_are_found_without_a_second_slicing(folder, transaction_feed, short_slices):
+    traffic = sorted(busy_traffic(800, seed=4), key=lambda row: row["tx_id"])
+    rows = [{**row, "received_at": at(index + index // 290 * 7200)} for index, row in enumerate(traffic)]
+    expected = sorted(alarm for period in pieces(rows, 290, 580) for alarm in brute_force.alarms(period))
+    job = LiveDetector(folder, expiry=IdleExpiry(timedelta(hours=1)))
+    with patch.object(Slicing, "plan", wraps=Slicing.plan) as plan:
+        job.catch_up(transaction_feed.deliver(*pieces(rows, 400)))
+    assert brute_force.raised(job.alarms.read()) == expected != brute_force.alarms(rows)
+    assert plan.call_count == 2
+
+
 def test_the_state_store_refuses_to_expire_cards(folder):
     with pytest.raises(ValueError, match="only in the table"):
         LiveDetector(folder, home=MemoryHome.STATE_STORE, expiry=IdleExpiry(timedelta(hours=72)))

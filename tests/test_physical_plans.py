@@ -8,6 +8,7 @@ from swipewatch import plans
 from swipewatch.detection.detector import Detector
 from swipewatch.messages.transactions import accepted, check_messages
 from swipewatch.sources.datasets import read_table, read_transactions
+from tests.support import setting
 
 PYTHON_STEP = re.compile("Python|InArrow|InPandas")
 WINDOW_PLANS = ["zscore_alarms", "impossible_travel_alarms", "custom_keyed_detector", "alarm_context"]
@@ -58,3 +59,9 @@ def test_slicing_adds_no_scan_to_a_plan(spark, tiny_dir, short_slices, explain,
 
 def test_all_rules_on_hot_cards_still_scan_once(spark, tiny_dir, short_slices, explain):
     assert explain(Detector().alarms(read_transactions(spark, tiny_dir))).count("FileScan") == 1
+
+
+def test_the_rules_compile_to_methods_that_the_jvm_optimizes(spark, tiny_dir, explain):
+    with setting(spark, "spark.sql.adaptive.enabled", "false"):
+        text = explain(Detector().alarms(read_transactions(spark, tiny_dir)), "codegen")
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", text))) <= 8000

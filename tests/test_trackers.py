@@ -11,6 +11,8 @@ from swipewatch.detection.bursts import BurstTracker
 from swipewatch.detection.custom import TinyChargeTracker
 from swipewatch.detection.places import PlaceTracker, VisitCountTracker
 from swipewatch.detection.travel import PreviousTracker
+from swipewatch.operators.expiry import ExpiringTracker
+from swipewatch.operators.trackers import TrackerSet
 from swipewatch.streaming.hygiene import NewestTimeTracker
 
 ROW = st.fixed_dictionaries(
@@ -90,3 +92,26 @@ def test_the_serial_work_for_a_roaming_card_does_not_grow_with_its_slice():
     summary = tracker.summarize(tracker.empty, *columns(tracker, rows))
     assert sum(1 + len(entry["visits"]) for entry in summary["ledger"]) < 30
     assert tracker.advance(tracker.empty, summary) == (scan(tracker, rows)[0], True)
+
+
+@THOROUGH
+@given(TRACKERS, st.sampled_from([0, 10_000_000, 22_000_000]), ROWS, ROWS, ROWS)
+def test_an_expiring_tracker_starts_afresh_after_every_pause(inner, idle, other, earlier, rows):
+    own, expected, seen_at = inner.empty, [], earlier[0]["ts"]
+    for row in earlier + rows:
+        own, outputs = scan(inner, [row], inner.empty if row["ts"] - seen_at > idle else own)
+        expected, seen_at = expected + outputs, row["ts"]
+    tracker, final = ExpiringTracker(inner, "ts", idle), (*own, seen_at)
+    memory = scan(tracker, earlier)[0]
+    assert scan(tracker, rows, memory) == (final, expected[len(earlier) :])
+    assert tracker.advance(memory, tracker.summarize(memory, *columns(tracker, rows))) == (final, True)
+    after, is_certain = tracker.advance(memory, tracker.summarize(scan(tracker, other)[0], *columns(tracker, rows)))
+    assert not is_certain or after == final
+
+
+def test_saved_memory_may_lack_parts_and_hold_numbers_that_are_not_finite():
+    trackers = TrackerSet({"baseline": BaselineTracker(5), "previous": PreviousTracker()})
+    assert trackers.parse_memory(None) == trackers.empty
+    assert trackers.parse_memory('{"previous":{"lat":1.5}}') == (([],), (None, 1.5, None))
+    memory = trackers.parse_memory('{"baseline":{"amounts":[2.0,"-Infinity"]},"previous":{"micros":3,"lon":"NaN"}}')
+    assert repr(memory) == "(([2.0, -inf],), (3, None, nan))"
