@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from swipewatch import schemas
 from swipewatch.messages.transactions import check_messages
-from swipewatch.models import classifiers, features
+from swipewatch.models import classifiers, features, forests
 from swipewatch.models.outliers import score_outliers
 from swipewatch.models.segments import FEATURES, segment_cards
+from swipewatch.operators.slicing import Slicing
 from swipewatch.plans import learning, sql
 from swipewatch.sources.datasets import read_register, read_transactions
 from swipewatch.sources.tables import current_version, versions_in
@@ -21,6 +22,7 @@ from swipewatch.streaming.scoring import LiveScoring, ModelTrainer, RefreshingSc
 from tests.support import (
     Feed,
     at,
+    busy_traffic,
     failing_commit,
     frame,
     records,
@@ -164,3 +166,34 @@ def test_scoring_goes_on_during_a_fit_and_a_better_model_takes_over(spark, folde
     assert decision.challenger_auc > decision.model_auc + 0.1 and versions_in(job.models) == [0, 2]
     scores = job.catch_up(feed.deliver(fourth)).scores.read()
     assert dict(scores.groupBy("model_version").count().collect()) == {0: 900, 2: 300}
+
+
+def counting_reads(rows):
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    return rows.mapInArrow(count, rows.schema), reads
+
+
+def test_one_pass_over_the_archive_gives_examples_and_memory(spark, folder, short_slices):
+    rows = busy_traffic(500, seed=2)
+    homes = [{"card_id": card, "home_location": {"lat": 1.0, "lon": 2.0}} for card in {row["card_id"] for row in rows}]
+    archive, register = transactions_frame(spark, rows), frame(spark, homes, schemas.CARD)
+    with patch.object(Slicing, "plan", wraps=Slicing.plan) as plan:
+        job = LiveScoring(folder / "learnt", register).learn_from(archive)
+    warmed = LiveScoring(folder / "warmed", register).warm_up(archive)
+    assert records(job.memory.read().orderBy("card_id")) == records(warmed.memory.read().orderBy("card_id"))
+    signals = job.detector.signals(archive, keep=["is_anomaly"])
+    expected = features.with_features(signals, register).select(*job.examples.schema.names)
+    assert job.examples.read().orderBy("tx_id").collect() == expected.orderBy("tx_id").collect()
+    assert plan.call_count == 1
+
+
+def test_a_fit_reads_its_examples_once(spark):
+    rows, reads = counting_reads(spark.range(100).selectExpr("id AS tx_id", "id > 80 AS is_anomaly"))
+    forests.train_anomaly_forest(rows.withColumn("features", features.no_features()))
+    assert reads.value == 100
