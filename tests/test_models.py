@@ -197,3 +197,32 @@ def test_a_fit_reads_its_examples_once(spark):
     rows, reads = counting_reads(spark.range(100).selectExpr("id AS tx_id", "id > 80 AS is_anomaly"))
     forests.train_anomaly_forest(rows.withColumn("features", features.no_features()))
     assert reads.value == 100
+
+
+def test_judging_a_model_scores_every_row_once(spark):
+    scored, reads = counting_reads(spark.range(100).selectExpr("id / 100 AS score", "id > 80 AS is_anomaly"))
+    assert forests.area_under_roc(scored) == pytest.approx(1) and reads.value == 100
+
+
+def test_tries_draw_from_all_examples_without_reading_the_archive_again(spark, folder):
+    job, drawn = RefreshingScoring(folder, frame(spark, [], schemas.CARD)), []
+    labelled = spark.range(900).selectExpr("id AS tx_id", "'A' AS card_id", "nullif(id % 3, 2) = 0 AS is_anomaly")
+    examples = labelled.withColumn("features", features.no_features())
+    for version, (first, last) in enumerate([(0, 599), (600, 699), (700, 799), (800, 899)]):
+        job.examples.append(version, examples.where(F.col("tx_id").between(first, last)))
+    model = forests.train_anomaly_forest(job.examples.read_version(0))
+    forests.save_model(model, job.models, 0)
+
+    def note_draw(rows):
+        drawn.append((sorted(row.tx_id for row in rows.collect()), rows.inputFiles()))
+        return model
+
+    for batch_id in (1, 2):
+        job.batches.append(batch_id, spark.createDataFrame([(batch_id, 100, 33)], job.batches.schema))
+        with patch.object(scoring, "train_anomaly_forest", note_draw):
+            ModelTrainer(job, max_examples=100).catch_up()
+        earlier = job.examples.read(before=batch_id + 1).dropna(subset="is_anomaly")
+        expected = earlier.where(F.pmod(F.xxhash64("tx_id"), F.lit(2**32)) < 100 / earlier.count() * 2**32)
+        tx_ids, files = drawn.pop()
+        assert tx_ids == sorted(row.tx_id for row in expected.collect())
+        assert set(files).isdisjoint(job.examples.read_version(0).inputFiles())
